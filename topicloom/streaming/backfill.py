@@ -1,0 +1,33 @@
+"""Catching a stream up on stored posts when it depends on the order of landing."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.jobs.stages import Stages
+from topicloom.sources.files import write_table
+from topicloom.streaming.runner import RunningJob
+
+
+def replay_in_landing_order(
+    posts: DataFrame, folder: str, start_job: Callable[[str], RunningJob], spans: int = 2
+) -> DataFrame:
+    """Hand a store's posts to a job span by span of ``landed_at``, and return the job's final output.
+
+    A store's files are in no particular order. Each span is therefore copied to an inbox below
+    ``folder`` and worked off by ``start_job(inbox)`` before the next is written. Running the replay
+    again keeps the spans that are already there.
+    """
+    landed = F.unix_micros("landed_at")
+    first, last = (bound or 0 for bound in posts.select(F.min(landed), F.max(landed)).first())
+    cuts = [first + (last + 1 - first) * span // spans for span in range(spans + 1)]
+    inbox = Stages(posts.sparkSession, f"{folder}/inbox", settings=cuts)
+    for span, (start, end) in enumerate(pairwise(cuts)):
+        inbox.run(f"span-{span:05d}", partial(write_table, posts.where((landed >= start) & (landed < end))))
+        output = start_job(f"{inbox.work}/*").result()
+    return output

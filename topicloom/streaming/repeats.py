@@ -1,0 +1,30 @@
+"""Letting each post of a stream through once."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_deliveries(posts: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop the deliveries of posts that were seen before.
+
+    Without a ``horizon`` every id is remembered, which is exact in any order of arrival. For posts
+    that arrive in ``landed_at`` order, give or take the horizon, the state can stay bounded: a
+    repeat carries its first ``landed_at``, so one that is no longer remembered is behind the watermark.
+
+    Spark sends all deliveries of a post to one task, so a flood of them is thinned out beforehand.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
+
+    thinned = posts.where(first_in_batch.asNondeterministic()("post_id"))
+    if horizon is None:
+        return thinned.dropDuplicates(["post_id"])
+    return thinned.withWatermark("landed_at", horizon).dropDuplicates(["post_id", "landed_at"])
