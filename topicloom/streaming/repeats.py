@@ -27,4 +27,6 @@ def first_deliveries(posts: DataFrame, horizon: str | None = None) -> DataFrame:
     thinned = posts.where(first_in_batch.asNondeterministic()("post_id"))
     if horizon is None:
         return thinned.dropDuplicates(["post_id"])
-    return thinned.withWatermark("landed_at", horizon).dropDuplicates(["post_id", "landed_at"])
+    # A watermark starts at 1970, and would drop a post whose clock was unset when it landed.
+    clocked = thinned.withColumn("_clock", F.greatest("landed_at", F.timestamp_seconds(F.lit(1))))
+    return clocked.withWatermark("_clock", horizon).dropDuplicates(["post_id", "_clock"]).drop("_clock")
