@@ -3,6 +3,7 @@ import pytest
 from tests.by_hand import TEXT_COLUMNS, TOKEN
 from tests.comparing import assert_rows
 from topicloom.plans import corpus
+from topicloom.sources.stage_folders import read_feature_vectors
 
 KEY = "source string, record_id bigint"
 
@@ -53,9 +54,8 @@ def test_preview(spark, world, from_end):
     )
 
 
-def test_feature_folder(spark, world):
-    assert_rows(
-        corpus.embed_corpus(spark, world.folder),
-        [(*article.key, *world.mean_vector(world.content_tokens(article.text))) for article in world.articles],
-        f"{KEY}, n_tokens int, n_known int, vector array<double>",
-    )
+def test_feature_folder(spark, world, tmp_path):
+    expected = [(*article.key, *world.mean_vector(world.content_tokens(article.text))) for article in world.articles]
+    schema = f"{KEY}, n_tokens int, n_known int, vector array<double>"
+    assert_rows(corpus.embed_corpus(spark, world.folder, str(tmp_path)), expected, schema)
+    assert_rows(read_feature_vectors(spark, f"{tmp_path}/features"), expected, schema)

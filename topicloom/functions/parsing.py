@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.reuse import let
 
+_NUMBER_CHARACTERS = "-+.eE0123456789"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -65,11 +67,11 @@ def parse_instant(text: Column) -> Column:
 
 def parse_vector(text: Column, width: int) -> Column:
     """A printed vector of exactly ``width`` finite decimals, set apart by white space, commas or brackets."""
-    numbers = F.regexp_extract_all(text, F.lit("[-+.0-9eE]+"), 0).try_cast("array<float>")
+    numbers = F.regexp_extract_all(text, F.lit(f"[{_NUMBER_CHARACTERS}]+"), 0).try_cast("array<float>")
     vector = let(
         numbers,
         lambda values: F.when(
             (F.size(values) == width) & F.forall(values, lambda value: F.abs(value) < math.inf), values
         ),
     )
-    return F.when(text.rlike(r"\A[-+.0-9eE\s,\[\]]*+\z"), vector)
+    return F.when(~text.rlike(rf"[^{_NUMBER_CHARACTERS}\s,\[\]]"), vector)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from topicloom.models.network import Network
@@ -12,7 +13,7 @@ from topicloom.operators.catalog import Catalog
 from topicloom.operators.classification import TextClassifier
 from topicloom.operators.cleaning import article_lemmas
 from topicloom.operators.clustering import CLUSTER_NAMES, LemmaClusterer
-from topicloom.operators.distribution import spread
+from topicloom.operators.distribution import concurrently, spread
 from topicloom.operators.examples import parse_examples
 from topicloom.operators.labeling import TopicMatcher
 from topicloom.operators.lexicon import Lexicon
@@ -20,6 +21,10 @@ from topicloom.sources.model_store import load_centers, load_cluster_names, load
 from topicloom.sources.tables import Data, Tables
 
 
+LEMMA_RECIPE = ("lexicon.lemma_stops", "lexicon.lemmas")
+VECTOR_RECIPE = ("lexicon.vector_stops", "lexicon.word_vectors")
+
+
 class Inputs:
     """One job's view of a data folder. Each model is loaded and checked once, when it is first used."""
 
@@ -27,6 +32,15 @@ class Inputs:
         self.spark = spark
         self.tables = Tables.of(spark, data)
 
+    def load(self, *attributes: str) -> Inputs:
+        """Load the named models side by side. Each takes a small job or two, which mostly wait."""
+        loaders = []
+        for attribute in attributes:
+            owner, _, name = attribute.rpartition(".")
+            loaders.append(partial(getattr, getattr(self, owner) if owner else self, name))
+        concurrently(self.spark, *loaders)
+        return self
+
     @cached_property
     def posts(self) -> DataFrame:
         return self.tables.read("posts")
@@ -53,20 +67,25 @@ class Inputs:
 
     @cached_property
     def classifier(self) -> TextClassifier:
+        self.load("network", "catalog", *VECTOR_RECIPE)
         return TextClassifier(self.network, self.catalog, self.lexicon)
 
+    @cached_property
+    def centers(self) -> np.ndarray:
+        return load_centers(self.spark, self.tables.location("model_weights"))
+
     @cached_property
     def clusterer(self) -> LemmaClusterer:
-        model = self.tables.location("model_weights")
-        names = load_cluster_names(self.spark, model) or CLUSTER_NAMES
-        return LemmaClusterer(self.lexicon.word_vectors, load_centers(self.spark, model), names)
+        self.load("centers", "lexicon.word_vectors", *LEMMA_RECIPE)
+        names = load_cluster_names(self.spark, self.tables.location("model_weights")) or CLUSTER_NAMES
+        return LemmaClusterer(self.lexicon.word_vectors, self.centers, names)
 
     def articles(self, *keep: str) -> DataFrame:
         """The corpus, straight from the news sources."""
         return spread(corpus.combine(self.tables.news(), keep))
 
     def lemmatized_articles(self) -> DataFrame:
-        return article_lemmas(self.articles(), self.lexicon)
+        return article_lemmas(self.articles(), self.load(*LEMMA_RECIPE).lexicon)
 
     def labelled_articles(self) -> DataFrame:
         return self.matcher.label(self.articles())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,21 @@ def nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return (squared_lengths(centers) - 2 * (vectors @ centers.T)).argmin(axis=1)
 
 
+def split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Cut an array with one row per centre into one piece per set of centres."""
+    return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1])
+
+
+def cluster_totals(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The ``Moments.totals`` of every set of centres, stacked. All sets share two matrix products."""
+    centers = np.vstack(center_sets)
+    farness = squared_lengths(centers)[:, None] - 2 * (centers @ vectors.T)
+    members = np.zeros_like(farness)
+    for of_set, in_set in zip(split_like(farness, center_sets), split_like(members, center_sets)):
+        in_set[of_set.argmin(axis=0), np.arange(len(vectors))] = 1
+    return np.column_stack([members.sum(axis=1), members @ squared_lengths(vectors), members @ vectors])
+
+
 def spread_seeds(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to ``k`` different rows as starting centres, by k-means++ (Arthur and Vassilvitskii, 2007)."""
     rng = np.random.default_rng(seed)
@@ -39,12 +55,6 @@ class Moments:
     centers: np.ndarray
     totals: np.ndarray
 
-    @classmethod
-    def of(cls, vectors: np.ndarray, centers: np.ndarray) -> Moments:
-        members = np.eye(len(centers))[:, nearest(vectors, centers)]
-        totals = np.column_stack([members.sum(axis=1), members @ squared_lengths(vectors), members @ vectors])
-        return cls(centers, totals)
-
     @property
     def sizes(self) -> np.ndarray:
         return self.totals[:, 0].astype(np.int64)

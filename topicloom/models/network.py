@@ -16,8 +16,7 @@ import numpy as np
 
 TENSOR_NAMES = ("conv1.weight", "conv1.bias", "conv2.weight", "conv2.bias", "fc.weight", "fc.bias")
 
-# Rows convolved together; their activations stay within a core's cache.
-_ROWS_PER_PASS = 8
+_ROWS_PER_PRODUCT = 64
 
 
 def pooled_length(width: int, kernel: int) -> int:
@@ -35,6 +34,10 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
+def _slices(length: int, step: int) -> list[slice]:
+    return [slice(start, min(start + step, length)) for start in range(0, length, step)]
+
+
 @dataclass(frozen=True)
 class Layout:
     """The sizes that fix the shape of every tensor. The pool is as wide as the kernel."""
@@ -158,12 +161,21 @@ class Network:
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """The class scores of each row, with dropout off."""
-        dense, bias = self._layers[-1]
-        features = np.empty((len(vectors), dense.shape[1]), dense.dtype)
-        for start in range(0, len(vectors), _ROWS_PER_PASS):
-            rows = slice(start, start + _ROWS_PER_PASS)
-            self._convolve(vectors[rows], features[rows])
-        return features @ dense.T + bias
+        return self._logits(vectors, convolver=self)
+
+    def predict(self, vectors: np.ndarray) -> np.ndarray:
+        """The class with the highest of the ``logits``, the lowest on a tie, at about half their cost.
+
+        The convolutions run in single precision first. Only rows whose lead is within the
+        worst-case rounding error of that are computed again.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            rough = self._logits(vectors, convolver=Network(self.layout, self.weights.astype(np.float32)))
+            beaten = rough < (rough.max(axis=1) - 2 * self._rounding_bound(vectors))[:, None]
+        classes = rough.argmax(axis=1)
+        unsure = (beaten.sum(axis=1) < self.layout.classes - 1) | ~np.isfinite(rough).all(axis=1)
+        classes[unsure] = self.logits(vectors[unsure]).argmax(axis=1)
+        return classes
 
     def gradient(
         self, vectors: np.ndarray, labels: np.ndarray, keep: np.ndarray | None = None
@@ -177,8 +189,7 @@ class Network:
         features = np.empty((len(vectors), dense.shape[1]), dense.dtype)
         logits = np.empty((len(vectors), len(bias)), dense.dtype)
         errors = -np.eye(len(bias), dtype=dense.dtype)[labels]
-        for start in range(0, len(vectors), _ROWS_PER_PASS):
-            rows = slice(start, start + _ROWS_PER_PASS)
+        for rows in _slices(len(vectors), self._rows_per_pass):
             scale = 1 if keep is None else keep[rows]
             first, second = self._convolve(vectors[rows], features[rows])
             features[rows] *= scale
@@ -208,6 +219,36 @@ class Network:
         ]
         return [*blocks, (tensors["fc.weight"], tensors["fc.bias"])]
 
+    def _logits(self, vectors: np.ndarray, convolver: Network) -> np.ndarray:
+        dense, bias = self._layers[-1]
+        logits = np.empty((len(vectors), len(bias)), dense.dtype)
+        features = np.empty((_ROWS_PER_PRODUCT, dense.shape[1]), dense.dtype)
+        for group in _slices(len(vectors), _ROWS_PER_PRODUCT):
+            filled = features[: group.stop - group.start]
+            for rows in _slices(len(filled), convolver._rows_per_pass):
+                convolver._convolve(vectors[group][rows], filled[rows])
+            logits[group] = filled @ dense.T + bias
+        return logits
+
+    def _rounding_bound(self, vectors: np.ndarray) -> np.ndarray:
+        """Per row, how far single-precision convolutions can move a logit.
+
+        A sum of n products is off by at most n roundings of the sum of their magnitudes, and neither
+        ReLU nor pooling enlarges an error. The magnitudes follow from the row's largest number.
+        """
+        channels, kernel, tensors = self.layout.channels, self.layout.kernel, self.tensors
+        magnitude = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+        for layer in ("conv1", "conv2", "fc"):
+            weight, bias = np.abs(tensors[f"{layer}.weight"]), np.abs(tensors[f"{layer}.bias"])
+            magnitude = magnitude @ weight.reshape(len(bias), magnitude.shape[1], -1).sum(axis=2).T + bias
+        roundings = (kernel + 3) + (kernel * channels + 3)
+        return magnitude.max(axis=1) * math.expm1(roundings * 2.0**-24)
+
+    @property
+    def _rows_per_pass(self) -> int:
+        """Rows convolved together, so that their activations stay within a core's cache."""
+        return 32 // self.weights.itemsize
+
     def _convolve(self, vectors: np.ndarray, features: np.ndarray) -> tuple[_Block, _Block]:
         """Run both blocks and write their result to ``features``, channel by channel.
 

@@ -37,7 +37,7 @@ class VectorClassifier:
 
     def predict(self, rows: DataFrame, vector: str = "vector") -> DataFrame:
         """Add ``topic_idx`` and ``topic``: the class with the highest logit, the lowest on a tie."""
-        best = self._apply(vector, lambda network, matrix: pa.array(network.logits(matrix).argmax(1), "int32"), "int")
+        best = self._apply(vector, lambda network, matrix: pa.array(network.predict(matrix), "int32"), "int")
         return rows.withColumn("topic_idx", best).withColumn("topic", self.catalog.name_of("topic_idx"))
 
     def score(self, examples: DataFrame, vector: str = "features") -> DataFrame:

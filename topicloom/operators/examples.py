@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.numbers import stable_uniform
@@ -34,19 +34,32 @@ def unusable(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("status") != "ok").select("example_id", "article_embedding", "topic", "status")
 
 
-def attach_labels(vectors: DataFrame, labels: DataFrame, key: Sequence[str], catalog: Catalog) -> DataFrame:
-    """Pair ``vector`` and ``topic`` rows by key into ``features``, ``label`` and ``topic``.
+def _unpaired(key: Sequence[str]) -> Column:
+    return F.raise_error(F.concat_ws(" ", F.lit("not exactly one vector and one label for"), *key))
+
+
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Fail if a key occurs twice. Only the keys are read and shuffled."""
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"a key occurs more than once: {repeated}")
+
 
-    The job fails on a key that does not have exactly one of each, and on a topic outside the catalog.
-    The counts reuse the partitioning of the join, so checking adds no shuffle.
+def as_examples(rows: DataFrame, key: Sequence[str], catalog: Catalog) -> DataFrame:
+    """Rows of ``vector`` and ``topic`` as ``features``, ``label`` and ``topic``.
+
+    The job fails on a row that lacks either, and on a topic outside the catalog.
     """
-    copies = F.count("*").over(Window.partitionBy(*key))
-    features = vectors.select(*key, F.col("vector").cast("array<float>").alias("features"), copies.alias("n_vectors"))
-    paired = features.join(labels.select(*key, "topic", copies.alias("n_labels")), list(key), "full")
-    is_pair = (F.col("n_vectors") == 1) & (F.col("n_labels") == 1) & F.col("features").isNotNull()
-    unpaired = F.raise_error(F.concat_ws(" ", F.lit("not exactly one vector and one label for"), *key))
-    label = F.when(is_pair, catalog.index_of(F.col("topic"), strict=True)).otherwise(unpaired)
-    return paired.select(*key, "features", label.alias("label"), "topic")
+    features = F.coalesce(F.col("vector").cast("array<float>"), _unpaired(key))
+    label = catalog.index_of(F.coalesce("topic", _unpaired(key)), strict=True)
+    return rows.select(*key, features.alias("features"), label.alias("label"), "topic")
+
+
+def attach_labels(vectors: DataFrame, labels: DataFrame, key: Sequence[str], catalog: Catalog) -> DataFrame:
+    """``as_examples`` of separately stored vectors and labels, paired by key: texts repeat, and row order is lost."""
+    for side in (vectors, labels):
+        require_unique(side, key)
+    return as_examples(vectors.select(*key, "vector").join(labels.select(*key, "topic"), list(key), "full"), key, catalog)
 
 
 def split_examples(

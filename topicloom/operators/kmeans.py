@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.models.centers import Moments, spread_seeds
+from topicloom.models.centers import Moments, cluster_totals, split_like, spread_seeds
 from topicloom.operators.points import Points
 from topicloom.sources.files import literal_rows
 
@@ -40,14 +40,10 @@ def centers_table(spark: SparkSession, centers: Sequence[np.ndarray]) -> DataFra
     return literal_rows(spark, enumerate(centers), "cluster int, center array<double>")
 
 
-def _split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1])
-
-
 def measure(points: Points, center_sets: Sequence[np.ndarray]) -> list[Moments]:
     """The clusters that each set of centres makes of the points, in one pass."""
-    totals = points.sum(lambda vectors: np.vstack([Moments.of(vectors, centers).totals for centers in center_sets]))
-    return [Moments(centers, part) for centers, part in zip(center_sets, _split_like(totals, center_sets))]
+    totals = points.sum(lambda vectors: cluster_totals(vectors, center_sets))
+    return [Moments(centers, part) for centers, part in zip(center_sets, split_like(totals, center_sets))]
 
 
 def refine(points: Points, center_sets: Sequence[np.ndarray], iterations: int = MAX_ITERATIONS) -> list[Moments]:
@@ -65,7 +61,7 @@ def refine(points: Points, center_sets: Sequence[np.ndarray], iterations: int =
 def silhouette_sums(points: Points, fits: Sequence[Moments]) -> list[np.ndarray | None]:
     """Per fit and cluster the summed silhouette of all members; ``None`` where only one cluster has any."""
     sums = points.sum(lambda vectors: np.concatenate([fit.silhouette_sums(vectors) for fit in fits]))
-    parts = _split_like(sums, [fit.centers for fit in fits])
+    parts = split_like(sums, [fit.centers for fit in fits])
     return [part if np.count_nonzero(fit.sizes) > 1 else None for fit, part in zip(fits, parts)]
 
 

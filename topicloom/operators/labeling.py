@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.numbers import percent_within
-from topicloom.models.arrays import count_per_list
 from topicloom.operators.catalog import Catalog, fetch_topics
 from topicloom.operators.encoders import SentenceEncoder
 from topicloom.operators.similarity import DECIMALS, Anchors
@@ -29,7 +26,8 @@ class TopicMatcher:
     def label(self, documents: DataFrame, text: Column | str = "article") -> DataFrame:
         """Add ``topic_idx``, ``topic`` and ``score``, the ``runner_up`` with its ``margin``, and the encoding.
 
-        There is no threshold, and ties go to the earlier topic: a text without known words gets the first.
+        There is no threshold, and ties go to the earlier topic. A text whose vector is zero, as it has
+        no known words, thus gets the first topic, and no runner-up.
         """
         matched = self.encoder.encode(documents, text).withColumn("_match", self.names.best_two("vector"))
         match = F.col("_match")
@@ -38,7 +36,7 @@ class TopicMatcher:
                 "topic_idx": match.best,
                 "topic": self.catalog.name_of(match.best),
                 "score": match.best_score,
-                "runner_up": self.catalog.name_of(match.second),
+                "runner_up": F.when(~match.is_zero, self.catalog.name_of(match.second)),
                 "margin": F.round(F.abs(match.best_score - match.second_score), DECIMALS),
             }
         ).drop("_match")
@@ -67,13 +65,8 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
 
 def competing_topics(labelled: DataFrame) -> DataFrame:
     """How often, and how narrowly, each topic beats each runner-up. Zero vectors decide nothing and stay out."""
-
-    @F.arrow_udf("boolean")
-    def has_direction(vectors: pa.Array) -> pa.Array:
-        return pa.array(count_per_list(vectors, pc.not_equal(vectors.flatten(), 0.0)) > 0)
-
     return (
-        labelled.where(has_direction("vector") & F.col("runner_up").isNotNull())
+        labelled.where(F.col("runner_up").isNotNull())
         .groupBy("topic", "runner_up")
         .agg(
             F.count("*").alias("n_articles"),

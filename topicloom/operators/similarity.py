@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.models.arrays import from_matrix, regroup, to_matrix, unit_rows
+from topicloom.models.centers import squared_lengths
 from topicloom.operators.ranking import check_count, top_per_group
 
 # Scores that agree to this many decimals are equal: what sets them apart is rounding noise.
@@ -23,41 +24,52 @@ def _pick(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return winners.astype(np.int32), scores[np.arange(len(scores)), winners]
 
 
+def _cosines(vectors: np.ndarray, units: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(squared_lengths(vectors.astype(np.float64, copy=False)))
+    scores = vectors @ units.T / np.where(lengths > 0, lengths, 1)[:, None]
+    return np.where(np.abs(scores) < TOLERANCE, 0.0, scores.clip(-1, 1))
+
+
 class Anchors:
     """The fixed vectors, numbered from 0. The cosine with a zero vector is 0."""
 
     def __init__(self, vectors: pa.ChunkedArray):
         self._units = unit_rows(to_matrix(vectors.combine_chunks(), len(vectors[0])))
 
-    def _from_scores(self, vector: Column | str, result: Callable[[np.ndarray], pa.Array], schema: str) -> Column:
+    def _compare(self, vector: str, result: Callable[[np.ndarray, np.ndarray], pa.Array], schema: str) -> Column:
+        """What ``result`` makes of a batch's scores and vectors."""
         units = self._units
 
         @F.arrow_udf(schema)
         def compare(vectors: pa.Array) -> pa.Array:
-            scores = unit_rows(to_matrix(vectors, units.shape[1])) @ units.T
-            return result(np.where(np.abs(scores) < TOLERANCE, 0.0, scores.clip(-1, 1)))
+            matrix = to_matrix(vectors, units.shape[1])
+            return result(_cosines(matrix, units), matrix)
 
         # Keeps Catalyst from running the comparison again for a filter on its result.
         return compare.asNondeterministic()(vector)
 
-    def scores(self, vector: Column | str) -> Column:
+    def scores(self, vector: str) -> Column:
         """The similarity to every anchor, in order."""
-        return self._from_scores(vector, from_matrix, "array<double>")
+        return self._compare(vector, lambda scores, _: from_matrix(scores), "array<double>")
 
-    def best_two(self, vector: Column | str) -> Column:
-        """The ``best`` and ``second`` anchor with their scores; ties go to the lowest number."""
+    def best_two(self, vector: str) -> Column:
+        """The ``best`` and ``second`` anchor with their scores, and whether the vector ``is_zero``.
+
+        Ties go to the lowest number.
+        """
 
-        def choose(scores: np.ndarray) -> pa.Array:
+        def choose(scores: np.ndarray, vectors: np.ndarray) -> pa.Array:
             best, best_score = _pick(scores)
             scores[np.arange(len(scores)), best] = -np.inf
             second, second_score = _pick(scores)
-            alone = np.isinf(second_score)
+            runner_up = [pa.array(values, mask=np.isinf(second_score)) for values in (second, second_score)]
             return pa.StructArray.from_arrays(
-                [best, best_score, pa.array(second, mask=alone), pa.array(second_score, mask=alone)],
-                ["best", "best_score", "second", "second_score"],
+                [best, best_score, *runner_up, ~vectors.any(axis=1)],
+                ["best", "best_score", "second", "second_score", "is_zero"],
             )
 
-        return self._from_scores(vector, choose, "best int, best_score double, second int, second_score double")
+        schema = "best int, best_score double, second int, second_score double, is_zero boolean"
+        return self._compare(vector, choose, schema)
 
     def closest_rows(self, rows: DataFrame, n: int, tie_order: Sequence[Column | str]) -> DataFrame:
         """Per ``anchor``, the ``n`` rows whose ``vector`` is most similar, with ``score`` and ``place``.
@@ -66,12 +78,12 @@ class Anchors:
         """
         n = check_count(n)
 
-        def contenders(scores: np.ndarray) -> pa.Array:
+        def contenders(scores: np.ndarray, _: np.ndarray) -> pa.Array:
             bar = np.partition(scores, -n, axis=0)[-n] - 2 * TOLERANCE if len(scores) > n else -np.inf
             kept = scores >= bar
             pairs = [np.nonzero(kept)[1].astype(np.int32), scores[kept]]
             return regroup(pa.StructArray.from_arrays(pairs, ["anchor", "score"]), kept.sum(axis=1))
 
-        pairs = self._from_scores("vector", contenders, "array<struct<anchor: int, score: double>>")
+        pairs = self._compare("vector", contenders, "array<struct<anchor: int, score: double>>")
         scored = rows.withColumn("vector", pairs).select("*", F.inline("vector")).drop("vector")
         return top_per_group(scored, ["anchor"], [F.round("score", DECIMALS).desc(), *tie_order], n)

@@ -23,12 +23,11 @@ CONTEXT_REACH = 5
 # MLlib broadcasts two single-precision vectors and about this much bookkeeping for every word.
 _BOOKKEEPING_BYTES = 450
 
-# MLlib averages the models of its partitions, so each needs this much text to learn from.
+# MLlib averages the models of its partitions, so each needs enough text to learn from on its own.
 _MIN_LEMMAS_PER_PARTITION = 50_000
-
-# A corpus is read again until about this many lemmas have been trained on.
-_LEMMAS_TO_CONVERGE = 1_500_000
-_MAX_PASSES = 20
+_LEMMAS_TO_CONVERGE = 100_000
+_MAX_PASSES = 10
+_STEP_SIZE = 0.05
 
 _UNLIMITED_SENTENCE = 2**31 - 1
 
@@ -64,6 +63,7 @@ def learn_word_vectors(
         return counts.withColumn("vector", F.array_repeat(F.lit(0.0), vector_size))
 
     cores = sentences.sparkSession.sparkContext.defaultParallelism
+    partitions = min(cores, math.ceil(trained_lemmas / _MIN_LEMMAS_PER_PARTITION))
     model = Word2Vec(
         inputCol="lemmas",
         vectorSize=vector_size,
@@ -71,8 +71,9 @@ def learn_word_vectors(
         seed=seed,
         windowSize=CONTEXT_REACH,
         maxSentenceLength=_UNLIMITED_SENTENCE,
-        maxIter=passes or min(_MAX_PASSES, math.ceil(_LEMMAS_TO_CONVERGE / trained_lemmas)),
-        numPartitions=min(cores, math.ceil(trained_lemmas / _MIN_LEMMAS_PER_PARTITION)),
+        maxIter=passes or min(_MAX_PASSES, math.ceil(_LEMMAS_TO_CONVERGE * partitions / trained_lemmas)),
+        stepSize=_STEP_SIZE,
+        numPartitions=partitions,
     ).fit(sentences)
     vectors = model.getVectors().select(F.col("word").alias("lemma"), vector_to_array("vector").alias("vector"))
     if trained_words < words:

@@ -6,7 +6,6 @@ on streams. A larger one is joined to the exploded tokens, with the frequent wor
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -92,15 +91,19 @@ class WordSet:
         return documents.withColumn(tokens, remove_stopwords(tokens, self._words))
 
 
-def _mean_decoder(shared: Broadcast) -> Callable[[pa.Array], np.ndarray]:
-    def mean_vectors(lists: pa.Array) -> np.ndarray:
-        words, matrix = shared.value
-        rows = pc.index_in(lists.flatten(), words)
-        sums = sum_rows(matrix, rows.drop_null().to_numpy(), count_per_list(lists, rows.is_valid()))
-        sums /= np.maximum(list_lengths(lists), 1)[:, None]
-        return sums
+def _matrix_rows(tokens: pa.Array, words: pa.Array) -> pa.Array:
+    """Each token's place among the words, or null."""
+    return regroup(pc.index_in(tokens.flatten(), words), list_lengths(tokens))
 
-    return mean_vectors
+
+def _count_known(rows: pa.Array) -> np.ndarray:
+    return count_per_list(rows, rows.flatten().is_valid())
+
+
+def _mean_of_rows(rows: pa.Array, matrix: np.ndarray) -> np.ndarray:
+    sums = sum_rows(matrix, rows.flatten().drop_null().to_numpy(), _count_known(rows))
+    sums /= np.maximum(list_lengths(rows), 1)[:, None]
+    return sums
 
 
 class WordVectors:
@@ -127,7 +130,7 @@ class WordVectors:
         matrix = to_matrix(fetched["vector"].combine_chunks(), self.width)
         if not np.isfinite(matrix).all():
             raise ValueError("word vectors must hold finite numbers")
-        return self.table.sparkSession.sparkContext.broadcast((fetched["word"].combine_chunks(), matrix))
+        return self.table.sparkSession.sparkContext.broadcast({"words": fetched["word"].combine_chunks(), "matrix": matrix})
 
     def average(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Add ``n_known`` and ``vector``, the mean over the column ``tokens`` in double precision.
@@ -137,27 +140,34 @@ class WordVectors:
         """
         if self._shared is None:
             return self._average_by_join(documents, tokens)
-        shared, decode = self._shared, _mean_decoder(self._shared)
+        shared = self._shared
 
         @F.arrow_udf("int")
         def count_known(lists: pa.Array) -> pa.Array:
-            return pa.array(count_per_list(lists, pc.is_in(lists.flatten(), shared.value[0])))
+            return pa.array(_count_known(_matrix_rows(lists, shared.value["words"])))
 
         @F.arrow_udf("array<double>")
         def mean_vector(lists: pa.Array) -> pa.Array:
-            return from_matrix(decode(lists))
+            return from_matrix(_mean_of_rows(_matrix_rows(lists, shared.value["words"]), shared.value["matrix"]))
 
         return documents.withColumns({"n_known": count_known(tokens), "vector": mean_vector(tokens)})
 
     def points(self, documents: DataFrame, tokens: str) -> Points:
         """The mean vectors as input to an iterative fit.
 
-        Tokens take a small fraction of the room of their mean, so they are what gets cached, and
-        each pass averages them anew.
+        A text's word numbers take a small fraction of the room of their mean, so they are what gets
+        cached, and each pass averages them anew.
         """
         if self._shared is None:
             return Points.of_vectors(self.average(documents, tokens), self.width)
-        return Points(documents.select(tokens), self.width, _mean_decoder(self._shared))
+        shared = self._shared
+
+        @F.arrow_udf("array<int>")
+        def word_numbers(lists: pa.Array) -> pa.Array:
+            return _matrix_rows(lists, shared.value["words"])
+
+        numbered = documents.select(word_numbers(tokens).alias("words"))
+        return Points(numbered, self.width, lambda rows: _mean_of_rows(rows, shared.value["matrix"]))
 
     def _average_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
         total = vector_to_array(Summarizer.sum(array_to_vector("vector")))

@@ -56,7 +56,7 @@ def cluster_top_lemmas(spark: SparkSession, data: Data, n: int = 20) -> DataFram
 
 def cluster_topic_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Compare the two tracks: which weak topics make up each cluster, and which would name it."""
-    inputs = Inputs(spark, data)
+    inputs = Inputs(spark, data).load("matcher", "clusterer")
     return clustering.topic_mix(inputs.matcher.label(_clustered_articles(inputs).select("cluster", "article")))
 
 

@@ -58,8 +58,7 @@ def preview_cleaning(spark: SparkSession, data: Data, offset: int = 1000, n: int
 
 
 def embed_corpus(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Write the folder ``corpus``, average its pretrained word vectors into ``features`` and read that back."""
+    """Write the folder ``corpus``, and its articles' mean pretrained word vectors to the folder ``features``."""
     output = output or scratch_folder(spark)
     jobs.combine_sources(spark, data, f"{output}/corpus")
-    jobs.embed(spark, data, f"{output}/corpus", f"{output}/features")
-    return stage_folders.read_feature_vectors(spark, f"{output}/features")
+    return jobs.embed(spark, data, f"{output}/corpus", f"{output}/features")
