@@ -30,11 +30,11 @@ def learn_words(
     vector_size: int = 1,
     min_count: int = 0,
     seed: int = 42,
-    passes: int | None = 1,
+    passes: int = 1,
 ) -> None:
     """Learn word vectors from a lemma folder and save them, replacing an earlier model."""
     sentences = stage_folders.read_lemmas(spark, lemmas)
-    write_table(word2vec.learn_word_vectors(sentences, vector_size, min_count, seed, passes), model)
+    write_table(word2vec.learn_word_vectors(sentences, ARTICLE_KEY, vector_size, min_count, seed, passes), model)
 
 
 def vectorize(spark: SparkSession, lemmas: str, model: str, output: str) -> None:

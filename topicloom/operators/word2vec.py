@@ -1,35 +1,38 @@
-"""Learning skip-gram word vectors from lemma lists."""
+"""Learning skip-gram word vectors from lemma lists.
+
+Rare names keep a news vocabulary growing with its corpus, and MLlib's Word2Vec holds the whole
+vocabulary in every process. Here no process does: each shard of the corpus trains the words it
+contains, and Spark averages each word's vectors over the shards. Averaging is sound only if the
+shards learn in the same coordinates, so all start from one small pilot model.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.distribution import join_lookup
+from topicloom.functions.numbers import stable_uniform
+from topicloom.models import skipgram
+from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.operators.ranking import check_count, top_per_group, top_rows
 from topicloom.operators.similarity import Anchors
-from topicloom.operators.vocabulary import each_lemma
-from topicloom.operators.word_tables import MAX_BROADCAST_BYTES, WordVectors
+from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
-from topicloom.sources.scratch import checkpointed
-
-CONTEXT_REACH = 5
-
-# MLlib broadcasts two single-precision vectors and about this much bookkeeping for every word.
-_BOOKKEEPING_BYTES = 450
 
-# MLlib averages the models of its partitions, so each needs enough text to learn from on its own.
-_MIN_LEMMAS_PER_PARTITION = 50_000
-_LEMMAS_TO_CONVERGE = 100_000
-_MAX_PASSES = 10
-_STEP_SIZE = 0.05
+# A task holds its shard's text and two vectors per word; about one lemma in eight is a new word.
+_SHARD_BYTES = 256 * 2**20
+_BYTES_PER_LEMMA = 48
 
-_UNLIMITED_SENTENCE = 2**31 - 1
+_PILOT_LEMMAS = 60_000
+_PILOT_WORDS = 20_000
+_MAX_PILOT_PASSES = 5
 
 
 def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
@@ -38,77 +41,64 @@ def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
 
 
 def learn_word_vectors(
-    sentences: DataFrame,
-    vector_size: int = 1,
-    min_count: int = 0,
-    seed: int = 42,
-    passes: int | None = 1,
-    max_model_bytes: int = MAX_BROADCAST_BYTES,
+    sentences: DataFrame, key: Sequence[str], vector_size: int = 1, min_count: int = 0, seed: int = 42, passes: int = 1
 ) -> DataFrame:
     """``lemma``, ``occurrences`` and ``vector`` for every lemma that occurs at least ``min_count`` times.
 
-    ``sentences`` has the column ``lemmas`` and is read several times, so it should be stored. With
-    ``passes`` of ``None``, small corpora get more passes than large ones.
-
-    MLlib keeps its whole model in each process. If the vocabulary is too large for that, MLlib trains
-    the commonest words that fit, and every other word gets the mean vector of its contexts.
-    """
-    sentences = sentences.select("lemmas")
-    counts = each_lemma(sentences).dropna().groupBy("lemma").agg(F.count("*").alias("occurrences"))
-    counts = checkpointed(counts.where(F.col("occurrences") >= min_count))
-
-    capacity = max_model_bytes // (_BOOKKEEPING_BYTES + 8 * vector_size)
-    words, trained_words, trained_lemmas, threshold = _plan_vocabulary(counts, capacity)
-    if not trained_words:
-        return counts.withColumn("vector", F.array_repeat(F.lit(0.0), vector_size))
-
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    partitions = min(cores, math.ceil(trained_lemmas / _MIN_LEMMAS_PER_PARTITION))
-    model = Word2Vec(
-        inputCol="lemmas",
-        vectorSize=vector_size,
-        minCount=threshold,
-        seed=seed,
-        windowSize=CONTEXT_REACH,
-        maxSentenceLength=_UNLIMITED_SENTENCE,
-        maxIter=passes or min(_MAX_PASSES, math.ceil(_LEMMAS_TO_CONVERGE * partitions / trained_lemmas)),
-        stepSize=_STEP_SIZE,
-        numPartitions=partitions,
-    ).fit(sentences)
-    vectors = model.getVectors().select(F.col("word").alias("lemma"), vector_to_array("vector").alias("vector"))
-    if trained_words < words:
-        rare = counts.where(F.col("occurrences") < threshold).select("lemma")
-        vectors = vectors.unionByName(_from_contexts(sentences, rare, as_word_vectors(vectors)))
-    return counts.join(vectors, "lemma")
-
-
-def _plan_vocabulary(counts: DataFrame, capacity: int) -> tuple[int, int, int, int]:
-    """All words, and of the commonest that fit ``capacity``: words, occurrences and lowest count.
-
-    The window runs over the distinct counts, of which N lemmas allow fewer than the root of 2N.
+    ``sentences`` has a unique key and the column ``lemmas``; it is read three times, so it should
+    be stored. Every sentence is trained on whole. The same seed and cluster size give the same model.
     """
-    levels = counts.groupBy("occurrences").agg(F.count("*").alias("words"))
-    levels = levels.withColumn("fits", F.sum("words").over(Window.orderBy(F.desc("occurrences"))) <= capacity)
-    fitting = F.when(F.col("fits"), F.col("words"))
-    return levels.select(
-        F.sum("words"),
-        F.sum(fitting),
-        F.sum(fitting * F.col("occurrences")),
-        F.min(F.when(F.col("fits"), F.col("occurrences"))),
-    ).first()
-
-
-def _from_contexts(sentences: DataFrame, rare: DataFrame, trained: WordVectors) -> DataFrame:
-    """Per rare lemma, the mean over its occurrences of the mean vector of the lemmas around it."""
-
-    def around(position: Column) -> Column:
-        reach = F.least(position, F.lit(CONTEXT_REACH))
-        return F.concat(F.slice("lemmas", position - reach + 1, reach), F.slice("lemmas", position + 2, CONTEXT_REACH))
-
-    contexts = F.transform("lemmas", lambda lemma, at: F.struct(lemma.alias("lemma"), around(at).alias("context")))
-    mentions = join_lookup(sentences.select(F.inline(contexts)), rare, "lemma", "left_semi")
-    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    return trained.average(mentions, "context").groupBy("lemma").agg(mean.alias("vector"))
+    if vector_size < 1 or passes < 1:
+        raise ValueError("vector_size and passes must be at least 1")
+    context, sentences = sentences.sparkSession.sparkContext, sentences.where(F.size("lemmas") > 0)
+    n_lemmas = sentences.select(F.sum(F.size("lemmas"))).first()[0] or 1
+
+    sample = sentences.where(stable_uniform(seed, *key) < _PILOT_LEMMAS / n_lemmas)
+    pilot = _train_shards(sample, key, 1, vector_size, seed, passes=min(vector_size, _MAX_PILOT_PASSES))
+    start = context.broadcast(pilot.orderBy(F.desc("occurrences"), "lemma").limit(_PILOT_WORDS).toArrow())
+
+    needed = math.ceil(n_lemmas * (_BYTES_PER_LEMMA + vector_size) / _SHARD_BYTES)
+    trained = _train_shards(sentences, key, max(needed, context.defaultParallelism), vector_size, seed, passes, start)
+    weight = F.col("occurrences")
+    axes = [F.col("vector")[axis].cast("double") for axis in range(vector_size)]
+    mean = F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in axes))
+    model = trained.groupBy("lemma").agg(F.sum(weight).alias("occurrences"), mean.alias("vector"))
+    return model.where(F.col("occurrences") >= min_count)
+
+
+def _train_shards(
+    sentences: DataFrame,
+    key: Sequence[str],
+    shards: int,
+    size: int,
+    seed: int,
+    passes: int,
+    start: Broadcast | None = None,
+) -> DataFrame:
+    """One row per shard and word in it. Shards are fixed by key, so a lost task repeats its work exactly."""
+
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [batch["lemmas"] for batch in batches]
+        if not pieces:
+            return
+        lists = pa.concat_arrays(pieces)
+        text = lists.flatten().dictionary_encode()
+        ids, sentence_numbers = text.indices.to_numpy(), lists.value_parent_indices().to_numpy()
+        vectors = skipgram.starting_vectors(text.dictionary.to_pylist(), size, seed)
+        tables = {"vector": vectors, "context": np.zeros_like(vectors)}
+        if start is not None:
+            rows = pc.index_in(text.dictionary, start.value["lemma"])
+            known = start.value.take(rows.drop_null())
+            for name, table in tables.items():
+                table[np.asarray(rows.is_valid())] = to_matrix(known[name].combine_chunks(), size)
+
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        skipgram.train(*tables.values(), ids, sentence_numbers, passes, rng)
+        learned = {name: from_matrix(table) for name, table in tables.items()}
+        yield pa.record_batch({"lemma": text.dictionary, "occurrences": np.bincount(ids), **learned})
+
+    dealt = sentences.repartition(shards, *key).sortWithinPartitions(F.xxhash64(*key), *key).select("lemmas")
+    return dealt.mapInArrow(train_shard, "lemma string, occurrences bigint, vector array<float>, context array<float>")
 
 
 def nearest_words(model: DataFrame, words: int, neighbours: int) -> DataFrame:

@@ -24,7 +24,7 @@ def train_word_vectors(
     vector_size: int = 1,
     min_count: int = 0,
     seed: int = 42,
-    passes: int | None = 1,
+    passes: int = 1,
     output: str | None = None,
 ) -> DataFrame:
     """Write the folder ``lemmas``, learn a vector per lemma, save them as ``word_model`` and load that."""
@@ -70,7 +70,7 @@ def learned_word_neighbours(
     output: str | None = None,
 ) -> DataFrame:
     """Learn wider word vectors and list the closest words to the commonest lemmas, to judge the embedding."""
-    model = train_word_vectors(spark, data, vector_size, min_count, passes=None, output=output)
+    model = train_word_vectors(spark, data, vector_size, min_count, output=output)
     return word2vec.nearest_words(model, words, neighbours)
 
 
@@ -82,7 +82,7 @@ def discover_topics(
     Saves ``word_model`` and ``cluster_model``, and writes ``cluster_sizes`` and ``cluster_lemmas`` for naming them.
     """
     output = output or scratch_folder(spark)
-    model = train_word_vectors(spark, data, vector_size, min_count, passes=None, output=output)
+    model = train_word_vectors(spark, data, vector_size, min_count, output=output)
     lemmas = stage_folders.read_lemmas(spark, f"{output}/lemmas")
     vectors = word2vec.as_word_vectors(model, vector_size).average(lemmas, "lemmas")
     vectors = checkpointed(vectors.select(*ARTICLE_KEY, "lemmas", "vector"))

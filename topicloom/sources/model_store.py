@@ -74,7 +74,7 @@ def save_centers(spark: SparkSession, centers: np.ndarray, path: str) -> None:
 
 def load_centers(spark: SparkSession, path: str) -> np.ndarray:
     """Cluster centres, one per row, from a weight table or a saved MLlib k-means model."""
-    if Location(spark, f"{path}/metadata").exists():
+    if _is_mllib_model(spark, path):
         return np.array(KMeansModel.load(path).clusterCenters())
     return load_tensors(spark, path, [CENTERS_TENSOR])[CENTERS_TENSOR]
 
@@ -91,5 +91,18 @@ def load_cluster_names(spark: SparkSession, model_path: str) -> list[str] | None
 
 
 def load_word_model(spark: SparkSession, path: str) -> DataFrame:
-    """Learned word vectors. They stay a table, because a vocabulary grows with its corpus."""
+    """Learned word vectors, which stay a table because a vocabulary grows with its corpus.
+
+    A saved MLlib Word2Vec model is read as well; it does not record ``occurrences``.
+    """
+    if _is_mllib_model(spark, path):
+        return spark.read.parquet(f"{path}/data").select(
+            F.col("word").alias("lemma"),
+            F.lit(None).cast("bigint").alias("occurrences"),
+            F.col("vector").cast("array<double>"),
+        )
     return spark.read.schema("lemma string, occurrences bigint, vector array<double>").parquet(path)
+
+
+def _is_mllib_model(spark: SparkSession, path: str) -> bool:
+    return Location(spark, f"{path}/metadata").exists()
