@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# Word vectors gathered at a time, however many and however long the documents are.
-_GATHER_ROWS = 1024
+# Gathered at a time, however many and however long the documents are.
+_GATHER_BYTES = 2**19
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
@@ -38,10 +38,15 @@ def from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.Array:
     return regroup(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]), nulls)
 
 
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length of each row."""
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length one in double precision; zero rows stay zero."""
     matrix = matrix.astype(np.float64, copy=False)
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    lengths = np.sqrt(squared_lengths(matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
@@ -53,12 +58,14 @@ def sum_rows(matrix: np.ndarray, row_ids: np.ndarray, lengths: np.ndarray) -> np
     """
     starts = np.cumsum(lengths) - lengths
     sums = np.zeros((len(lengths), matrix.shape[1]))
+    at_once = max(1, _GATHER_BYTES // (matrix.shape[1] * matrix.itemsize))
     for length in np.unique(lengths[lengths > 0]):
         runs = np.flatnonzero(lengths == length)
         ids = np.sort(row_ids[starts[runs, None] + np.arange(length)], axis=1)
-        together = max(1, _GATHER_ROWS // length)
+        together = max(1, at_once // length)
         for first in range(0, len(runs), together):
             chunk = slice(first, first + together)
-            for offset in range(0, length, _GATHER_ROWS):
-                sums[runs[chunk]] += matrix[ids[chunk, offset : offset + _GATHER_ROWS].T].sum(axis=0, dtype=np.float64)
+            for offset in range(0, length, at_once):
+                gathered = matrix.take(ids[chunk, offset : offset + at_once].T, axis=0)
+                sums[runs[chunk]] += gathered.sum(axis=0, dtype=np.float64)
     return sums

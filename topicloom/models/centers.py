@@ -7,30 +7,32 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from topicloom.models.arrays import squared_lengths
+from topicloom.models.batches import Batch
 
-def squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    """The squared Euclidean length of each row."""
-    return np.einsum("ij,ij->i", vectors, vectors)
 
+def nearest(projections: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre, the lowest on a tie, from its dot products with the centres."""
+    first_copy = {}
+    for number, center in enumerate(centers):
+        first_copy.setdefault(center.tobytes(), number)
+    distinct = np.fromiter(first_copy.values(), int)
+    return distinct[(squared_lengths(centers[distinct]) - 2 * projections[:, distinct]).argmin(axis=1)]
 
-def nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The number of each row's nearest centre; the lowest on a tie."""
-    return (squared_lengths(centers) - 2 * (vectors @ centers.T)).argmin(axis=1)
 
+def split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray], axis: int = 0) -> list[np.ndarray]:
+    """Cut an array with one entry per centre into one piece per set of centres."""
+    return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1], axis)
 
-def split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Cut an array with one row per centre into one piece per set of centres."""
-    return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1])
 
-
-def cluster_totals(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The ``Moments.totals`` of every set of centres, stacked. All sets share two matrix products."""
-    centers = np.vstack(center_sets)
-    farness = squared_lengths(centers)[:, None] - 2 * (centers @ vectors.T)
-    members = np.zeros_like(farness)
-    for of_set, in_set in zip(split_like(farness, center_sets), split_like(members, center_sets)):
-        in_set[of_set.argmin(axis=0), np.arange(len(vectors))] = 1
-    return np.column_stack([members.sum(axis=1), members @ squared_lengths(vectors), members @ vectors])
+def cluster_totals(batch: Batch, center_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The ``Moments.totals`` of every set of centres, stacked."""
+    totals = []
+    for centers, projections in zip(center_sets, split_like(batch.project(np.vstack(center_sets)), center_sets, 1)):
+        own, k = nearest(projections, centers), len(centers)
+        sizes, squares = np.bincount(own, minlength=k), np.bincount(own, batch.squared_lengths, k)
+        totals.append(np.column_stack([sizes, squares, batch.sum_by(own, k)]))
+    return np.vstack(totals)
 
 
 def spread_seeds(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -75,13 +77,14 @@ class Moments:
         """The members' summed squared distance to their centre."""
         return self.sizes * (self.variances + squared_lengths(self.means - self.centers))
 
-    def silhouette_sums(self, vectors: np.ndarray) -> np.ndarray:
-        """Per cluster, the summed silhouette of its members among ``vectors``, by squared distance."""
+    def silhouette_sums(self, batch: Batch) -> np.ndarray:
+        """Per cluster, the summed silhouette of its members in a batch, by squared distance."""
         sizes, means = self.sizes, self.means
         if np.count_nonzero(sizes) < 2:
             return np.zeros(len(sizes))
-        own, rows = nearest(vectors, self.centers), np.arange(len(vectors))
-        distances = squared_lengths(vectors)[:, None] - 2 * (vectors @ means.T) + squared_lengths(means)
+        on_centers, on_means = np.hsplit(batch.project(np.vstack([self.centers, means])), 2)
+        own, rows = nearest(on_centers, self.centers), np.arange(len(on_centers))
+        distances = batch.squared_lengths[:, None] - 2 * on_means + squared_lengths(means)
         distances = np.where(sizes > 0, np.maximum(distances, 0) + self.variances, np.inf)
         inside = distances[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
         distances[rows, own] = np.inf

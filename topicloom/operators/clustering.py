@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.numbers import percent_within
-from topicloom.models.arrays import to_matrix
-from topicloom.models.centers import nearest, squared_lengths
+from topicloom.models.arrays import squared_lengths, to_matrix
+from topicloom.models.centers import nearest
 from topicloom.operators.corpus import corpus_order
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.word_tables import WordVectors
@@ -26,7 +26,7 @@ def assign_clusters(rows: DataFrame, centers: np.ndarray) -> DataFrame:
     @F.arrow_udf("cluster int, squared_distance double")
     def nearest_center(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors, centers.shape[1])
-        clusters = nearest(matrix, centers).astype(np.int32)
+        clusters = nearest(matrix @ centers.T, centers).astype(np.int32)
         distances = squared_lengths(matrix - centers[clusters])
         return pa.StructArray.from_arrays([clusters, distances], ["cluster", "squared_distance"])
 

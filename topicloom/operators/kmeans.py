@@ -42,7 +42,7 @@ def centers_table(spark: SparkSession, centers: Sequence[np.ndarray]) -> DataFra
 
 def measure(points: Points, center_sets: Sequence[np.ndarray]) -> list[Moments]:
     """The clusters that each set of centres makes of the points, in one pass."""
-    totals = points.sum(lambda vectors: cluster_totals(vectors, center_sets))
+    totals = points.sum(lambda batch: cluster_totals(batch, center_sets))
     return [Moments(centers, part) for centers, part in zip(center_sets, split_like(totals, center_sets))]
 
 
@@ -60,7 +60,7 @@ def refine(points: Points, center_sets: Sequence[np.ndarray], iterations: int =
 
 def silhouette_sums(points: Points, fits: Sequence[Moments]) -> list[np.ndarray | None]:
     """Per fit and cluster the summed silhouette of all members; ``None`` where only one cluster has any."""
-    sums = points.sum(lambda vectors: np.concatenate([fit.silhouette_sums(vectors) for fit in fits]))
+    sums = points.sum(lambda batch: np.concatenate([fit.silhouette_sums(batch) for fit in fits]))
     parts = split_like(sums, [fit.centers for fit in fits])
     return [part if np.count_nonzero(fit.sizes) > 1 else None for fit, part in zip(fits, parts)]
 

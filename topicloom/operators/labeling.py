@@ -86,10 +86,9 @@ def score_quantiles(labelled: DataFrame) -> DataFrame:
 
 def catalog_moves(articles: DataFrame, old: TopicMatcher, new: TopicMatcher) -> DataFrame:
     """How many articles go from each topic of one catalog to each of another. Both share ``old``'s encoder."""
-    matches = old.encoder.encode(articles, "article").select(
-        old.names.best_two("vector").best.alias("old_topic_idx"),
-        new.names.best_two("vector").best.alias("new_topic_idx"),
-    )
-    moves = matches.groupBy(old.catalog.name_of("old_topic_idx").alias("old_topic"), "new_topic_idx").count()
-    new_topic = new.catalog.name_of("new_topic_idx").alias("new_topic")
-    return moves.select("old_topic", "new_topic_idx", new_topic, F.col("count").alias("n_articles"))
+    matches = old.encoder.encode(articles, "article").select(old.names.best_in_both(new.names, "vector").alias("best"))
+    return matches.groupBy(
+        old.catalog.name_of("best.here").alias("old_topic"),
+        F.col("best.there").alias("new_topic_idx"),
+        new.catalog.name_of("best.there").alias("new_topic"),
+    ).agg(F.count("*").alias("n_articles"))

@@ -10,22 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.models.arrays import from_matrix, to_matrix
+from topicloom.models.batches import Batch, DenseBatch
 from topicloom.operators.distribution import emit_sum, sum_partials
 
 
 class Points:
-    """A one-column DataFrame and the function that turns a batch of it into a matrix.
+    """A one-column DataFrame and the function that reads a batch of vectors from it.
 
     Used as a context manager, it keeps the rows cached while the passes run.
     """
 
-    def __init__(self, rows: DataFrame, width: int, decode: Callable[[pa.Array], np.ndarray]):
+    def __init__(self, rows: DataFrame, width: int, decode: Callable[[pa.Array], Batch]):
         self.rows, self.width, self._decode = rows, width, decode
 
     @classmethod
     def of_vectors(cls, rows: DataFrame, width: int) -> Points:
         """The column ``vector`` of the rows."""
-        return cls(rows.select("vector"), width, lambda vectors: to_matrix(vectors, width).astype(np.float64))
+        return cls(rows.select("vector"), width, lambda vectors: DenseBatch(to_matrix(vectors, width)))
 
     def __enter__(self) -> Points:
         self.count: int = self.rows.persist().count()
@@ -35,13 +36,13 @@ class Points:
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def sum(self, partial: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum(self, partial: Callable[[Batch], np.ndarray]) -> np.ndarray:
         """One pass: apply ``partial`` to every batch where it lies and add up the results."""
         decode = self._decode
         partials = self.rows.mapInArrow(
             lambda batches: emit_sum(partial(decode(batch.column(0))) for batch in batches), "partial binary"
         )
-        nothing = partial(np.zeros((0, self.width)))
+        nothing = partial(DenseBatch(np.zeros((0, self.width))))
         total = sum_partials(partials, self._partitions)
         return nothing if total is None else total.reshape(nothing.shape)
 
@@ -58,7 +59,7 @@ class Points:
 
         @F.arrow_udf("array<double>")
         def decoded(values: pa.Array) -> pa.Array:
-            return from_matrix(decode(values))
+            return from_matrix(decode(values).vectors())
 
         return rows.select(decoded(rows.columns[0]).alias("vector"))
 

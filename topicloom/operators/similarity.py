@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.models.arrays import from_matrix, regroup, to_matrix, unit_rows
-from topicloom.models.centers import squared_lengths
+from topicloom.models.arrays import from_matrix, regroup, squared_lengths, to_matrix, unit_rows
 from topicloom.operators.ranking import check_count, top_per_group
 
 # Scores that agree to this many decimals are equal: what sets them apart is rounding noise.
@@ -71,6 +70,15 @@ class Anchors:
         schema = "best int, best_score double, second int, second_score double, is_zero boolean"
         return self._compare(vector, choose, schema)
 
+    def best_in_both(self, other: Anchors, vector: str) -> Column:
+        """The best anchor ``here`` and the best one ``there`` among ``other``, from one reading of the vector."""
+        units = other._units
+
+        def choose(scores: np.ndarray, vectors: np.ndarray) -> pa.Array:
+            return pa.StructArray.from_arrays([_pick(scores)[0], _pick(_cosines(vectors, units))[0]], ["here", "there"])
+
+        return self._compare(vector, choose, "here int, there int")
+
     def closest_rows(self, rows: DataFrame, n: int, tie_order: Sequence[Column | str]) -> DataFrame:
         """Per ``anchor``, the ``n`` rows whose ``vector`` is most similar, with ``score`` and ``place``.
 

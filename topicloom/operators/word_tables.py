@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import remove_stopwords
-from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, regroup, sum_rows, to_matrix
+from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, regroup, squared_lengths, to_matrix
+from topicloom.models.batches import MeanBatch
 from topicloom.operators.distribution import MAX_BROADCAST_ROWS, fetch_if_small, join_salted
 from topicloom.operators.points import Points
 from topicloom.sources.scratch import checkpointed
@@ -96,16 +97,6 @@ def _matrix_rows(tokens: pa.Array, words: pa.Array) -> pa.Array:
     return regroup(pc.index_in(tokens.flatten(), words), list_lengths(tokens))
 
 
-def _count_known(rows: pa.Array) -> np.ndarray:
-    return count_per_list(rows, rows.flatten().is_valid())
-
-
-def _mean_of_rows(rows: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    sums = sum_rows(matrix, rows.flatten().drop_null().to_numpy(), _count_known(rows))
-    sums /= np.maximum(list_lengths(rows), 1)[:, None]
-    return sums
-
-
 class WordVectors:
     """Averages word vectors, given as a table of unique ``word`` and its ``vector``.
 
@@ -144,11 +135,11 @@ class WordVectors:
 
         @F.arrow_udf("int")
         def count_known(lists: pa.Array) -> pa.Array:
-            return pa.array(_count_known(_matrix_rows(lists, shared.value["words"])))
+            return pa.array(count_per_list(lists, pc.is_in(lists.flatten(), shared.value["words"])))
 
         @F.arrow_udf("array<double>")
         def mean_vector(lists: pa.Array) -> pa.Array:
-            return from_matrix(_mean_of_rows(_matrix_rows(lists, shared.value["words"]), shared.value["matrix"]))
+            return from_matrix(MeanBatch(_matrix_rows(lists, shared.value["words"]), shared.value["matrix"]).vectors())
 
         return documents.withColumns({"n_known": count_known(tokens), "vector": mean_vector(tokens)})
 
@@ -156,18 +147,22 @@ class WordVectors:
         """The mean vectors as input to an iterative fit.
 
         A text's word numbers take a small fraction of the room of their mean, so they are what gets
-        cached, and each pass averages them anew.
+        cached, along with the mean's squared length.
         """
         if self._shared is None:
             return Points.of_vectors(self.average(documents, tokens), self.width)
         shared = self._shared
 
-        @F.arrow_udf("array<int>")
-        def word_numbers(lists: pa.Array) -> pa.Array:
-            return _matrix_rows(lists, shared.value["words"])
+        @F.arrow_udf("words array<int>, squared_length double")
+        def encode(lists: pa.Array) -> pa.Array:
+            words = _matrix_rows(lists, shared.value["words"])
+            lengths = squared_lengths(MeanBatch(words, shared.value["matrix"]).vectors())
+            return pa.StructArray.from_arrays([words, lengths], ["words", "squared_length"])
+
+        def decode(points: pa.StructArray) -> MeanBatch:
+            return MeanBatch(points.field("words"), shared.value["matrix"], points.field("squared_length").to_numpy())
 
-        numbered = documents.select(word_numbers(tokens).alias("words"))
-        return Points(numbered, self.width, lambda rows: _mean_of_rows(rows, shared.value["matrix"]))
+        return Points(documents.select(encode(tokens).alias("point")), self.width, decode)
 
     def _average_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
         total = vector_to_array(Summarizer.sum(array_to_vector("vector")))

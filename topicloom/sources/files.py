@@ -86,5 +86,6 @@ def write_json_records(rows: DataFrame, path: str) -> None:
         for array in arrays:
             yield pa.record_batch({"value": [array]})
 
-    arrays = rows.select(F.to_json(F.struct("*")).alias("record")).mapInArrow(as_arrays, "value string")
+    records = (rows.coalesce(1) if rows.isEmpty() else rows).select(F.to_json(F.struct("*")).alias("record"))
+    arrays = records.mapInArrow(as_arrays, "value string")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)

@@ -38,6 +38,11 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         filesystem, path = self._resolve()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,8 @@ from topicloom.sources.files import literal_rows, read_csv
 from topicloom.sources.filesystem import Location, open_in_task
 from topicloom.sources.scratch import scratch_folder
 
+_BYTES_PER_TASK = 64 * 2**20
+
 
 def _is_filled(line: Column) -> Column:
     return line.rlike(r"[^ \t]")
@@ -55,7 +58,7 @@ class RawFolder:
         """``path`` and ``line`` for each line that is not blank."""
         if not self._exists():
             return self._no_rows("path", "line")
-        return self._as_lines(self.spark.read.text(self.location, lineSep="\n", recursiveFileLookup=True))
+        return self._packed(self._as_lines(self.spark.read.text(self.location, lineSep="\n", recursiveFileLookup=True)))
 
     def line_stream(self, **options: str) -> DataFrame:
         """``lines`` of the files as they land."""
@@ -68,13 +71,18 @@ class RawFolder:
         if not self._exists():
             return self._no_rows("path", "content")
         files = self.spark.read.text(self.location, wholetext=True, recursiveFileLookup=True)
-        return files.select(self._path(), F.col("value").alias("content"))
+        return self._packed(files.select(self._path(), F.col("value").alias("content")))
 
     def csv_records(self, columns: Sequence[str]) -> DataFrame:
         """The given string columns and ``path`` for each record of headered CSV files."""
         if not self._exists():
             return self._no_rows(*columns, "path")
-        return read_csv(self.spark, self.location, columns, self._path(), recursiveFileLookup="true")
+        return self._packed(read_csv(self.spark, self.location, columns, self._path(), recursiveFileLookup="true"))
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Size tasks by bytes. Spark gives a task only a few dozen files, however tiny, and each task writes a file."""
+        tasks = math.ceil(Location(self.spark, self.location).size() / _BYTES_PER_TASK)
+        return rows.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
 
     def _exists(self) -> bool:
         return Location(self.spark, self.location).exists()

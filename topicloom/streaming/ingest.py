@@ -25,13 +25,15 @@ _LABELLED_STORY_SCHEMA = "path string, article string, topic string, score doubl
 
 def _start(records: DataFrame, folder: str, pace: Pace, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Set each batch's unreadable lines aside and hand its records to ``store``."""
+    spark = records.sparkSession
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+    def on_batch(files: DataFrame, number: int) -> None:
+        # A batch is sized for the cores, but if its files are tiny it comes in far more partitions.
+        with cached(files.coalesce(spark.sparkContext.defaultParallelism)) as batch:
             write_json_lines(deliveries.unreadable(batch), f"{folder}/quarantine/batch={number}")
             store(batch, number)
 
-    return start(records.sparkSession, records.writeStream.foreachBatch(on_batch), folder, pace)
+    return start(spark, records.writeStream.foreachBatch(on_batch), folder, pace)
 
 
 def ingest_posts(pages: RawFolder, folder: str, pace: Pace = Pace()) -> RunningJob:
