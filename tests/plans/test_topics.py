@@ -31,6 +31,11 @@ def test_trending_topics(spark, world, n):
     assert_rows(topics.trending_topics(spark, world.folder, n), expected, TOP_TOPICS)
 
 
+def test_topic_counts(spark, world):
+    expected = Counter(post.topic for post in world.snapshot()).items()
+    assert_rows(topics.topic_counts(spark, world.folder), expected, "topic string, n_posts bigint")
+
+
 @pytest.mark.parametrize("n", [None, "5", 2.5, True])
 def test_n_must_be_an_integer(spark, n):
     with pytest.raises(ValueError, match="integer"):

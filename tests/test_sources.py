@@ -57,14 +57,16 @@ def test_json_arrays_stay_bounded(spark, tmp_path, count):
 def test_lists_in_json_files_keep_their_order(spark, tmp_path):
     (tmp_path / "accounts.json").write_text(json.dumps([{"handle": "b", "id": 2**60}, {"id": 1}], indent=4))
     (tmp_path / "topics.json").write_text('[\n"Z",\n"A & B"\n]\n')
-    tables = Tables(spark, None, {name: f"{tmp_path}/{name}.json" for name in ("accounts", "topics")})
+    (tmp_path / "training_rows.json").write_text('[{"topic": "Z", "article_embedding": "[1 2]"}, {}]')
+    tables = Tables.of(spark, tmp_path)
+    assert_rows(tables.read("training_rows"), [(0, "[1 2]", "Z"), (1, None, None)])
     assert_rows(tables.read("accounts"), [(0, 2**60, "b"), (1, 1, None)], "list_pos bigint, account_id bigint, handle string")
     assert_rows(tables.read("topics"), [("Z", 0), ("A & B", 1)], "topic string, topic_idx int")
 
     (tmp_path / "topics.json").write_text('["Z", "A')
     with pytest.raises(Exception, match="does not hold one JSON array"):
         tables.read("topics").collect()
-    with pytest.raises(ValueError, match="no location"):
+    with pytest.raises(FileNotFoundError, match="posts.parquet"):
         tables.read("posts")
 
 
@@ -115,13 +117,15 @@ class TestKeyedTable:
     def rows(self, table, *rows):
         return literal_rows(table.spark, rows, self.SCHEMA)
 
-    def test_a_key_is_replaced_with_all_its_rows_across_compactions(self, table):
+    def test_a_key_is_replaced_with_all_its_rows_across_compactions(self, table, tmp_path):
         assert_rows(table.read(), [], self.SCHEMA)
-        held = {}
-        for step in range(6):
+        held = {-1: [(-1, "from an earlier run")]}
+        KeyedTable(table.spark, table.path, self.SCHEMA, ["key"]).upsert(self.rows(table, *held[-1]))
+        for step in range(8):
             held[step % 3] = [(step % 3, f"{step}.{copy}") for copy in range(1 + step % 2)]
             table.upsert(self.rows(table, *held[step % 3]))
             assert_rows(table.read(), [row for rows in held.values() for row in rows], self.SCHEMA)
+        assert sorted(folder.name for folder in tmp_path.iterdir())[:2] == ["0000000000-full", "0000000003-changes"]
 
     def test_a_stopped_upsert_is_invisible_and_can_be_run_again(self, table, tmp_path):
         table.upsert(self.rows(table, (1, "old")))

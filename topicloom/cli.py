@@ -25,6 +25,7 @@ _QUERY_MODULES = (topics, posts, corpus_queries, landing, vocabulary, labels, cl
 _JOBS = (
     corpus.combine_sources,
     corpus.combine_deliveries,
+    corpus.combine_files,
     corpus.lemmatize,
     corpus.embed,
     clustering.learn_words,
@@ -64,7 +65,7 @@ def _dashed(name: str) -> str:
 
 def _add_table_options(parser: argparse.ArgumentParser) -> None:
     tables = parser.add_argument_group("input tables", "Parquet, or JSON lines (.jsonl), or a JSON array (.json)")
-    tables.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet for each table not named below")
+    tables.add_argument("--data", metavar="FOLDER", help="holds each table not named below, under its name")
     for table in SCHEMAS:
         tables.add_argument(f"--{_dashed(table)}", metavar="PATH")
 
@@ -82,6 +83,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
                 settings = {"required": True}
             else:
                 settings = {"default": parameter.default, "help": "default: %(default)s"}
+            if typing.get_origin(parameter.annotation) is Sequence:
+                settings["nargs"] = "+"
             parser.add_argument(f"--{_dashed(name)}", type=_PARSERS.get(kind, str), **settings)
     parser.add_argument("--save", metavar="PATH", help="write the resulting rows there as Parquet")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")

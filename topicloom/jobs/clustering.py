@@ -46,16 +46,12 @@ def vectorize(spark: SparkSession, lemmas: str, model: str, output: str) -> None
 
 def fit_clusters(
     spark: SparkSession, vectors: str, model: str, k: int = 5, max_iterations: int = 10, seed: int = 1
-) -> None:
+) -> KMeansModel:
     """Fit k-means to a vector folder, log the centres and save the model, replacing an earlier one."""
-    save_clusters(kmeans.fit_kmeans(stage_folders.read_learned_vectors(spark, vectors), k, max_iterations, seed), model)
-
-
-def save_clusters(fitted: KMeansModel, model: str) -> None:
-    """Log a model's centres and save it, replacing an earlier one."""
+    fitted = kmeans.fit_kmeans(stage_folders.read_learned_vectors(spark, vectors), k, max_iterations, seed)
     for cluster, center in enumerate(fitted.clusterCenters()):
         log.info("centre of cluster %d: %s", cluster, center)
-    fitted.write().overwrite().save(model)
+    return model_store.publish_kmeans(fitted, model)
 
 
 def cluster_snapshot(spark: SparkSession, data: Data, word_model: str, cluster_model: str) -> DataFrame:

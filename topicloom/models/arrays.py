@@ -38,6 +38,13 @@ def from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.Array:
     return regroup(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]), nulls)
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending numbers of the rows that repeat no earlier one, and each row's place among those."""
+    seen = {}
+    originals = [seen.setdefault(row.tobytes(), number) for number, row in enumerate(matrix)]
+    return np.unique(np.array(originals, np.int64), return_inverse=True)
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

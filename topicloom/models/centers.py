@@ -7,16 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from topicloom.models.arrays import squared_lengths
+from topicloom.models.arrays import distinct_rows, squared_lengths
 from topicloom.models.batches import Batch
 
 
 def nearest(projections: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre, the lowest on a tie, from its dot products with the centres."""
-    first_copy = {}
-    for number, center in enumerate(centers):
-        first_copy.setdefault(center.tobytes(), number)
-    distinct = np.fromiter(first_copy.values(), int)
+    distinct, _ = distinct_rows(centers)
     return distinct[(squared_lengths(centers[distinct]) - 2 * projections[:, distinct]).argmin(axis=1)]
 
 

@@ -14,6 +14,8 @@ from functools import cached_property, reduce
 
 import numpy as np
 
+from topicloom.models.arrays import distinct_rows
+
 TENSOR_NAMES = ("conv1.weight", "conv1.bias", "conv2.weight", "conv2.bias", "fc.weight", "fc.bias")
 
 _ROWS_PER_PRODUCT = 64
@@ -167,15 +169,17 @@ class Network:
         """The class with the highest of the ``logits``, the lowest on a tie, at about half their cost.
 
         The convolutions run in single precision first. Only rows whose lead is within the
-        worst-case rounding error of that are computed again.
+        worst-case rounding error of that are computed again. Copies of a row are computed once.
         """
+        distinct, places = distinct_rows(vectors)
+        vectors = vectors[distinct]
         with np.errstate(over="ignore", invalid="ignore"):
             rough = self._logits(vectors, convolver=Network(self.layout, self.weights.astype(np.float32)))
             beaten = rough < (rough.max(axis=1) - 2 * self._rounding_bound(vectors))[:, None]
         classes = rough.argmax(axis=1)
         unsure = (beaten.sum(axis=1) < self.layout.classes - 1) | ~np.isfinite(rough).all(axis=1)
         classes[unsure] = self.logits(vectors[unsure]).argmax(axis=1)
-        return classes
+        return classes[places]
 
     def gradient(
         self, vectors: np.ndarray, labels: np.ndarray, keep: np.ndarray | None = None

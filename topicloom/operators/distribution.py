@@ -24,16 +24,19 @@ FAN_IN = 64
 
 _STREAM_SALTS = 16
 
+# With this many tasks per core, their differences in size even out.
+_EVEN_WAVES = 3
+
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores if the scan they come from is too small to occupy them.
+    """Deal rows out evenly if the scan they come from is too small to keep all cores busy.
 
     Text costs far more to process than its bytes suggest, while Spark sizes partitions by bytes.
     An input with enough splits is left alone. ``scan`` defaults to ``rows`` and must be free of shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits < cores else rows
+    return rows.repartition(cores) if splits < _EVEN_WAVES * cores else rows
 
 
 @contextmanager

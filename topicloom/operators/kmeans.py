@@ -24,8 +24,11 @@ _SEED_CANDIDATES = 2_000
 
 
 def fit_kmeans(rows: DataFrame, k: int = 5, max_iterations: int = MAX_ITERATIONS, seed: int = 1) -> KMeansModel:
-    """Euclidean k-means over the column ``vector``."""
-    estimator = KMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster")
+    """Euclidean k-means over the column ``vector``. No rows give a model with one centre, at zero."""
+    if rows.isEmpty():
+        rows = literal_rows(rows.sparkSession, [([0.0],)], "vector array<double>")
+    # Left to choose, MLlib spends a pass on it, and its block solver fails on fewer than k distinct vectors.
+    estimator = KMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster", solver="row")
     return estimator.fit(rows.select(array_to_vector("vector").alias("features")))
 
 

@@ -119,7 +119,8 @@ def frequent_lemmas(articles: DataFrame, min_share: float) -> DataFrame:
         .groupBy("group")
         .agg(F.count("lemma").alias("n"), F.expr(f"approx_top_k_accumulate(lemma, {tracked})").alias("sketch"))
     )
-    merged = groups.agg(
+    # Without a grouping key, an empty partition would yield an empty sketch, which Spark cannot merge.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_occurrences"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     return (

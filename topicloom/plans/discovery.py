@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from topicloom.operators import kmeans, word2vec
 from topicloom.operators.vocabulary import widespread_lemmas
 from topicloom.sources import stage_folders
 from topicloom.sources.files import write_table
-from topicloom.sources.model_store import load_word_model
+from topicloom.sources.model_store import load_word_model, publish_kmeans
 from topicloom.sources.scratch import checkpointed, scratch_folder
 from topicloom.sources.stage_folders import ARTICLE_KEY
 from topicloom.sources.tables import Data
@@ -46,8 +45,7 @@ def train_clusters(spark: SparkSession, data: Data, k: int = 5, output: str | No
     """Fit clusters to the learned article vectors, save them as ``cluster_model`` and assign every article."""
     output = output or scratch_folder(spark)
     vectors = generate_article_vectors(spark, data, output)
-    jobs.fit_clusters(spark, f"{output}/vectors", f"{output}/cluster_model", k)
-    saved = KMeansModel.load(f"{output}/cluster_model")
+    saved = jobs.fit_clusters(spark, f"{output}/vectors", f"{output}/cluster_model", k)
     centers = F.broadcast(kmeans.centers_table(spark, saved.clusterCenters()))
     assigned = kmeans.apply_kmeans(vectors, saved).join(centers, "cluster", "left")
     return assigned.select(*ARTICLE_KEY, "vector", "cluster", "center")
@@ -87,9 +85,7 @@ def discover_topics(
     vectors = word2vec.as_word_vectors(model, vector_size).average(lemmas, "lemmas")
     vectors = checkpointed(vectors.select(*ARTICLE_KEY, "lemmas", "vector"))
 
-    fitted = kmeans.fit_kmeans(vectors, k)
-    jobs.save_clusters(fitted, f"{output}/cluster_model")
-    articles = kmeans.apply_kmeans(vectors, fitted)
+    articles = kmeans.apply_kmeans(vectors, publish_kmeans(kmeans.fit_kmeans(vectors, k), f"{output}/cluster_model"))
     write_table(articles.groupBy("cluster").agg(F.count("*").alias("n_articles")), f"{output}/cluster_sizes")
     write_table(widespread_lemmas(articles, "cluster", 20), f"{output}/cluster_lemmas")
     return articles.drop("lemmas")

@@ -39,6 +39,11 @@ def trending_topics(spark: SparkSession, data: Data, n: int = 5) -> DataFrame:
     return trends.top_topics(_classified_snapshot(Inputs(spark, data)), n)
 
 
+def topic_counts(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the newest followed posts of every topic that has any: the whole table behind the ranking."""
+    return trends.topic_counts(_classified_snapshot(Inputs(spark, data)))
+
+
 def posts_about_topic(spark: SparkSession, data: Data, topic: str = "orventul") -> DataFrame:
     """List the original texts of the newest followed posts that are about a topic, named in any case."""
     topic = requested_topic(topic)

@@ -29,6 +29,7 @@ _STORY = "struct<title: string, summary: string, site: string>"
 _CORPUS_RECORD = "struct<article: variant>"
 _POLL_ANSWER = "struct<account_id: string, fetched_at: string, data: variant>"
 _POLLED_POSTS = "array<struct<id: string, created_at: string, text: string>>"
+_ACCOUNT_ENTRY = "struct<handle: string, id: variant>"
 
 
 def _records(lines: DataFrame, schema: str) -> DataFrame:
@@ -110,11 +111,9 @@ def array_files(files: DataFrame) -> DataFrame:
 
 def account_entries(lists: DataFrame) -> DataFrame:
     """The ``path``, ``account_id`` and ``handle`` of each entry of ``array_files`` that has an integer id."""
-    entries = lists.select("path", F.explode("elements").alias("entry")).select(
-        "path",
-        json_integer(F.try_variant_get("entry", "$.id", "variant")).alias("account_id"),
-        F.try_variant_get("entry", "$.handle", "string").alias("handle"),
-    )
+    elements = lists.select("path", F.explode("elements").alias("element"))
+    entry = F.try_variant_get("element", "$", _ACCOUNT_ENTRY)
+    entries = elements.select("path", json_integer(entry.id).alias("account_id"), entry.handle.alias("handle"))
     return entries.dropna(subset="account_id")
 
 

@@ -17,6 +17,11 @@ from topicloom.functions.parsing import parse_json
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n"}
 
 
+def string_schema(columns: Sequence[str]) -> str:
+    """The schema in which each of the columns is a string."""
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's summary, as a local table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)
@@ -48,8 +53,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], *extra: Col
     a record's last filled field is taken as part of the line ending. ``extra`` adds columns that
     come from the file's metadata.
     """
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    records = spark.read.schema(schema).options(**(_CSV_OPTIONS | options)).csv(path)
+    records = spark.read.schema(string_schema(columns)).options(**(_CSV_OPTIONS | options)).csv(path)
     fields = [records[f"`{name}`"] for name in columns]
     is_last = [F.coalesce(*fields[position + 1 :], F.lit(None)).isNull() for position in range(len(fields))]
     trimmed = [
@@ -59,6 +63,14 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], *extra: Col
     return records.where(~(fields[0].eqNullSafe("\r") & is_last[0])).select(*trimmed, *extra)
 
 
+def read_dataset(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Some string columns of an undeclared dataset: CSV by its header if the path says so, else JSON lines."""
+    if not path.lower().endswith(".csv"):
+        return read_json_lines(spark, path, string_schema(columns))
+    header = [name.removesuffix("\r") for name in spark.read.options(**_CSV_OPTIONS).csv(path).columns]
+    return read_csv(spark, path, header).select(*columns)
+
+
 def read_json_array(spark: SparkSession, path: str, element: str) -> DataFrame:
     """The elements of a file that holds one JSON array, as ``position`` (from 0) and ``element``."""
     elements = parse_json(F.col("value"), f"array<{element}>")

@@ -72,6 +72,10 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        filesystem, path = self._resolve()
+        filesystem.delete(path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist and have it removed when the application ends."""
         filesystem, path = self._resolve()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,8 @@ class KeyedTable:
 
     A version counts only once its marker is written, and is never touched again. An upsert thus
     costs the size of the change; after ``compact_after`` of them the table is written in full, and
-    the folders before that one are no longer read. There can be one writer at a time.
+    the folders before that one are no longer read. There can be one writer at a time. It clears
+    away the long-superseded versions that it wrote itself, and never those of an earlier run.
     """
 
     spark: SparkSession
@@ -32,6 +34,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     compact_after: int = 16
+    _written: deque[str] = field(default_factory=deque, init=False, repr=False)
 
     @property
     def version(self) -> int:
@@ -75,6 +78,10 @@ class KeyedTable:
         folder = f"{self.path}/{version:010d}-{kind}"
         rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(folder)
         Location(self.spark, f"{folder}/{_MARKER}").write_text("")
+        self._written.append(folder)
+        # One generation beyond the live one stays, for readers that are still at work on it.
+        if len(self._written) > 2 * (self.compact_after + 1):
+            Location(self.spark, self._written.popleft()).remove()
 
     def _read_folder(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")

@@ -67,6 +67,24 @@ def load_network(spark: SparkSession, path: str) -> Network:
     return Network.from_tensors(load_tensors(spark, path, TENSOR_NAMES))
 
 
+def publish_network(spark: SparkSession, network: Network, path: str) -> Network:
+    """Save a classifier and return the saved copy, having made sure that it holds the same weights."""
+    save_network(spark, network, path)
+    saved = load_network(spark, path)
+    if not np.array_equal(saved.weights, network.weights.astype(np.float32)):
+        raise OSError(f"{path} does not hold the weights that were just saved there")
+    return saved
+
+
+def publish_kmeans(model: KMeansModel, path: str) -> KMeansModel:
+    """Save an MLlib k-means model and return the saved copy, having made sure that it holds the same centres."""
+    model.write().overwrite().save(path)
+    saved = KMeansModel.load(path)
+    if not np.array_equal(saved.clusterCenters(), model.clusterCenters()):
+        raise OSError(f"{path} does not hold the centres that were just saved there")
+    return saved
+
+
 def save_centers(spark: SparkSession, centers: np.ndarray, path: str) -> None:
     """Replace a folder with cluster centres."""
     save_tensors(spark, {CENTERS_TENSOR: centers}, path)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.sources.files import literal_rows, read_csv
+from topicloom.sources.files import literal_rows, read_csv, string_schema
 from topicloom.sources.filesystem import Location, open_in_task
 from topicloom.sources.scratch import scratch_folder
 
@@ -88,7 +88,7 @@ class RawFolder:
         return Location(self.spark, self.location).exists()
 
     def _no_rows(self, *columns: str) -> DataFrame:
-        return literal_rows(self.spark, [], ", ".join(f"`{name}` string" for name in columns))
+        return literal_rows(self.spark, [], string_schema(columns))
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
         value = F.col("value")
@@ -121,7 +121,7 @@ def unpack_archive(archive: DataFrame, folders: Sequence[str], root: str | None
 
     The tasks write below ``root``, by default a new scratch folder. Slashes, dots and underscores in
     a name are encoded, so that no name can leave the folder or make Spark hide or decompress the
-    file. A file gets its name only once it is whole, which makes a retried task harmless.
+    file. A file gets its name only once it is whole and is then left alone, so retries are harmless.
     """
     spark = archive.sparkSession
     root = root or scratch_folder(spark)
@@ -135,10 +135,11 @@ def unpack_archive(archive: DataFrame, folders: Sequence[str], root: str | None
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 folder, _, name = path.partition("/")
                 name = quote(name, safe="").replace(".", "%2E").replace("_", "%5F")
-                unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(unfinished, compression=None) as file:
-                    file.write(content.as_buffer())
-                filesystem.move(unfinished, f"{base}/{folder}/{name}")
+                target, unfinished = f"{base}/{folder}/{name}", f"{base}/{folder}/.{uuid.uuid4().hex}"
+                if not filesystem.get_file_info(target).is_file:
+                    with filesystem.open_output_stream(unfinished, compression=None) as file:
+                        file.write(content.as_buffer())
+                    filesystem.move(unfinished, target)
             yield batch.select(["path"])
 
     files = archive.where(in_folders(F.col("path"), folders) & ~F.col("path").endswith("/"))

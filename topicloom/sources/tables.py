@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.sources.files import read_json_array, read_json_lines, read_json_records
+from topicloom.sources.filesystem import Location
 from topicloom.sources.news import NEWS_SOURCES, NewsSource
 from topicloom.sources.raw_folder import RawFolder, unpack_archive
 
@@ -42,15 +43,22 @@ def read_topic_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_ORDERED_LIST_READERS = {"accounts": read_account_file, "topics": read_topic_file}
+def read_training_file(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON array of ``{"article_embedding", "topic"}`` objects as the ``training_rows`` table."""
+    return read_json_array(spark, path, "struct<article_embedding: string, topic: string>").select(
+        F.col("position").cast("bigint").alias("example_id"), "element.*"
+    )
+
+
+_ORDERED_LIST_READERS = {"accounts": read_account_file, "topics": read_topic_file, "training_rows": read_training_file}
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of ``SCHEMAS``, each at ``<folder>/<name>.parquet`` unless ``locations`` names another place.
+    """The tables of ``SCHEMAS``, each in ``folder`` under its name unless ``locations`` gives another place.
 
-    A location ending in ``.jsonl`` holds JSON lines, one ending in ``.json`` holds a JSON array,
-    and any other holds Parquet.
+    The ending tells the format: ``.json`` is a JSON array, ``.jsonl`` JSON lines, and ``.parquet``
+    or any other is Parquet.
     """
 
     spark: SparkSession = field(repr=False)
@@ -66,7 +74,11 @@ class Tables:
             return self.locations[name]
         if self.folder is None:
             raise ValueError(f"no location is given for the table {name}")
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        candidates = [f"{self.folder.rstrip('/')}/{name}.{ending}" for ending in ("parquet", "json", "jsonl")]
+        for candidate in candidates:
+            if Location(self.spark, candidate).exists():
+                return candidate
+        raise FileNotFoundError(f"the table {name} is at none of {candidates}")
 
     def read(self, name: str) -> DataFrame:
         """One table under its declared schema."""

@@ -18,12 +18,22 @@ from topicloom.sources.tables import SCHEMAS
 # A backlog is worked off in batches of this size per core.
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
+# The file source otherwise ignores a file that lands with a date a week before the newest.
+_ANY_FILE_AGE = "36500d"
+
+# Applied to each query unless the session sets them.
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+_STREAM_DEFAULTS = {
+    # Remembered post ids belong on disk, not on the heap.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for the watermark, so a batch without data would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Left unset, looking up the files of a batch takes one task per file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,8 +48,10 @@ class Pace:
 
     def source_options(self, spark: SparkSession) -> dict[str, str]:
         if self.files_per_batch:
-            return {"maxFilesPerTrigger": str(self.files_per_batch)}
-        return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+            limit = {"maxFilesPerTrigger": str(self.files_per_batch)}
+        else:
+            limit = {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+        return limit | {"maxFileAge": _ANY_FILE_AGE}
 
 
 def post_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
@@ -51,9 +63,14 @@ def post_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Start a query. Its state lives in RocksDB rather than on the heap, unless the session chooses a store."""
+    """Start a query with its checkpoint in ``folder``.
+
+    Only the limit on listing tasks stays set afterwards, as the file source reads it from the session for each batch.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in unset.items():
             spark.conf.set(key, value)
