@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, physical_plan
 from topicloom.functions.dates import on_utc_date
 from topicloom.inputs import Inputs
-from topicloom.operators import cleaning, kmeans
-from topicloom.operators.distribution import join_lookup, spread, sum_partials
-from topicloom.operators.word_tables import WordMap, WordSet, WordVectors
+from topicloom.operators.distribution import BROADCAST_SETTING, keep_listed, spread, sum_partials
+from topicloom.operators.word_tables import WordMap
 from topicloom.plans import clusters, labels, landing, posts, topics, vocabulary
 from topicloom.sources.files import literal_rows
 from topicloom.sources.news import NEWS_SOURCES
@@ -24,54 +23,58 @@ def settings(spark):
 
     def apply(options):
         for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
-    apply(dict(before))
+    for key, value in before.items():
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def nothing_fits(settings):
+    """As if every lookup table were too large to broadcast."""
+    settings({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+
 
+def test_clusters_and_labels_without_broadcasts(spark, odd, nothing_fits):
+    expected = [(*article.key, article.cluster, article.distance) for article in odd.articles]
+    assert_rows(clusters.assign_article_clusters(spark, odd.folder), expected)
+    cost = clusters.cluster_quality(spark, odd.folder).agg(F.sum("cost"))
+    assert_rows(cost, [(sum(article.distance for article in odd.articles),)])
+    expected = [(*article.key, article.topic_idx, article.topic, article.score) for article in odd.articles]
+    assert_rows(labels.label_articles(spark, odd.folder), expected)
 
-def test_a_lexicon_too_large_to_broadcast_cleans_alike(spark, odd):
-    inputs = Inputs(spark, odd.folder)
-    lexicon = inputs.lexicon
-    lexicon.lemma_stops = WordSet(lexicon.table.where("lemma_stop"), max_literal_words=0)
-    lexicon.lemmas = WordMap(lexicon.lemmas.table, max_broadcast_rows=0)
-    words = WordVectors(lexicon.word_vectors.table, max_broadcast_bytes=0)
 
-    articles = cleaning.article_lemmas(inputs.articles(), lexicon)
-    assert_rows(
-        words.average(articles, "lemmas").drop("article"),
-        [(*article.key, article.lemmas, *odd.mean_vector(article.lemmas)[1:]) for article in odd.articles],
-    )
-    with words.points(articles, "lemmas") as points:
-        (fit,) = kmeans.measure(points, [inputs.centers])
-    assert fit.costs.sum() == pytest.approx(sum(article.distance for article in odd.articles))
+def test_classification_without_broadcasts(spark, odd, nothing_fits):
+    classified = topics.classify_posts(spark, odd.folder).select("post_id", "topic")
+    assert_rows(classified, [(post.post_id, post.topic) for post in odd.followed])
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 10])
-def test_a_word_map_replaces_once_and_deletes(spark, max_broadcast_rows):
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_word_map_replaces_once_and_deletes(spark, settings, limit):
+    settings({BROADCAST_SETTING: limit})
     table = literal_rows(spark, [("a", "b"), ("b", "c"), ("x", None)], "word string, replacement string")
-    rows = literal_rows(spark, enumerate([["x", "a", "q", "b", "x"], ["x"], ["q"], [], None]), "id int, tokens array<string>")
-    expected = enumerate([["b", "q", "c"], [], ["q"], [], None])
-    assert_rows(WordMap(table, max_broadcast_rows).rewrite(rows, "tokens"), expected)
+    lists = [["x", "a", "q", "b", "x"], ["x"], ["q"], [], None]
+    rewritten = WordMap(table).rewrite(literal_rows(spark, enumerate(lists), "id int, tokens array<string>"), "tokens")
+    assert_rows(rewritten, enumerate([["b", "q", "c"], [], ["q"], [], None]))
 
 
-@pytest.mark.parametrize("how", ["left_semi", "inner"])
-def test_a_hot_key_is_split_when_the_lookup_table_is_large(spark, settings, how):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    settings({"spark.sql.shuffle.partitions": 32})
+def test_a_hot_key_is_split_when_the_list_is_large(spark, settings, nothing_fits):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     rows = spark.range(0, 6_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
-    joined = join_lookup(rows, spark.range(3_000).toDF("key"), "key", how, max_broadcast_rows=0)
-    assert_rows(joined.select("id"), [(n,) for n in range(6_000) if n % 2 == 0 or n < 3_000])
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+    kept = keep_listed(rows, spark.range(3_000).toDF("key"), "key")
+    assert_rows(kept.select("id"), [(n,) for n in range(6_000) if n % 2 == 0 or n < 3_000])
+    assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
 
 
-def test_a_stream_joins_a_large_lookup_table(spark, tmp_path):
+def test_a_stream_is_checked_against_a_large_list(spark, tmp_path, nothing_fits):
     spark.range(0, 100, 1, 4).withColumn("key", F.col("id") % 5).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema("id bigint, key bigint").parquet(f"{tmp_path}/in")
-    joined = join_lookup(stream, spark.range(2).toDF("key"), "key", "left_semi", max_broadcast_rows=0)
-    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
-    writer.start(f"{tmp_path}/out").awaitTermination()
+    writer = keep_listed(stream, spark.range(2).toDF("key"), "key").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("id"), [(n,) for n in range(100) if n % 5 < 2])
 
 

@@ -13,8 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Narrow rows, such as ids or words, that may be sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# The session setting for how much of one lookup table may be sent to every executor.
+BROADCAST_SETTING = "spark.topicloom.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 256 * 2**20
+
+# A generous size for an id or a pair of words in a hash table.
+_NARROW_ROW_BYTES = 256
 
 # A key counts as hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
@@ -55,19 +59,28 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The same limit for a table of ids or words, in rows."""
+    return max_broadcast_bytes(spark) // _NARROW_ROW_BYTES
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows, or ``None`` if there are more than ``max_rows``."""
     fetched = rows.limit(max_rows + 1).toArrow()
     return fetched if len(fetched) <= max_rows else None
 
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Join rows with a skewed key to a narrow table: by broadcast if it is counted small, else with salt."""
-    if table.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), key, how)
-    return join_salted(rows, table, key, how)
+def keep_listed(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """The rows whose skewed key occurs in ``listing``: by broadcast if that is counted small, else with salt."""
+    keys = listing.select(key)
+    if keys.count() <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return join_salted(rows, keys.distinct(), key, "left_semi")
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.distribution import join_lookup
+from topicloom.operators.distribution import keep_listed
 from topicloom.operators.ranking import top_per_group
 
 POSTS_PER_ACCOUNT = 10
@@ -38,7 +38,7 @@ def followed_accounts(accounts: DataFrame) -> DataFrame:
 
 def followed_deliveries(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows of a table or stream of posts that have a text and come from a listed account."""
-    return join_lookup(posts.where(F.col("text").isNotNull()), accounts.select("account_id"), "account_id", "left_semi")
+    return keep_listed(posts.where(F.col("text").isNotNull()), accounts, "account_id")
 
 
 def followed_posts(posts: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -20,18 +20,23 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import remove_stopwords
 from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, regroup, squared_lengths, to_matrix
 from topicloom.models.batches import MeanBatch
-from topicloom.operators.distribution import MAX_BROADCAST_ROWS, fetch_if_small, join_salted
+from topicloom.operators.distribution import (
+    BROADCAST_SETTING,
+    fetch_if_small,
+    join_salted,
+    max_broadcast_bytes,
+    max_broadcast_rows,
+)
 from topicloom.operators.points import Points
 from topicloom.sources.scratch import checkpointed
 
-MAX_LITERAL_WORDS = 2_000
-MAX_BROADCAST_BYTES = 256 * 2**20
+_MAX_LITERAL_WORDS = 2_000
 
 
 def _aggregate_matches(documents: DataFrame, tokens: str, table: DataFrame, *aggregates: Column) -> DataFrame:
     """Documents with aggregates over the rows of ``table`` that their tokens match, by ``position``."""
     if documents.isStreaming:
-        raise ValueError("this word table is too large to broadcast; apply it to each batch of the stream instead")
+        raise ValueError(f"a stream needs its word tables broadcast; raise {BROADCAST_SETTING} or work batch by batch")
     # The row numbers are stored before they are used, so that a retry cannot deal them out differently.
     numbered = checkpointed(documents.withColumn("_row", F.monotonically_increasing_id()))
     words = numbered.select("_row", F.posexplode(tokens).alias("position", "word"))
@@ -42,9 +47,9 @@ def _aggregate_matches(documents: DataFrame, tokens: str, table: DataFrame, *agg
 class WordMap:
     """Rewrites tokens by a table of unique ``word`` and its ``replacement``; a null one deletes the token."""
 
-    def __init__(self, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, table: DataFrame):
         self.table = table
-        fetched = fetch_if_small(table, max_broadcast_rows)
+        fetched = fetch_if_small(table, max_broadcast_rows(table.sparkSession))
         self._shared = None if fetched is None else table.sparkSession.sparkContext.broadcast(fetched)
 
     def rewrite(self, documents: DataFrame, tokens: str) -> DataFrame:
@@ -76,8 +81,8 @@ class WordMap:
 class WordSet:
     """Removes the tokens that a table's ``word`` column lists. A short list becomes part of the expression."""
 
-    def __init__(self, table: DataFrame, max_literal_words: int = MAX_LITERAL_WORDS):
-        fetched = fetch_if_small(table.select("word"), max_literal_words)
+    def __init__(self, table: DataFrame):
+        fetched = fetch_if_small(table.select("word"), min(_MAX_LITERAL_WORDS, max_broadcast_rows(table.sparkSession)))
         self._words = None if fetched is None else fetched["word"].to_pylist()
         self._deletions = table.select("word", F.lit(None).cast("string").alias("replacement"))
 
@@ -103,7 +108,7 @@ class WordVectors:
     ``default_width`` is the width of the zero vectors that a table without any vector gives.
     """
 
-    def __init__(self, table: DataFrame, default_width: int = 1, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, default_width: int = 1):
         self.table = table.select("word", "vector").where(F.col("vector").isNotNull())
         number_bytes = 4 if dict(self.table.dtypes)["vector"] == "array<float>" else 8
         narrowest, widest, size = self.table.select(
@@ -114,7 +119,7 @@ class WordVectors:
         if narrowest != widest:
             raise ValueError(f"word vectors must be equally wide, but have {narrowest} to {widest} numbers")
         self.width: int = widest or default_width
-        self._shared = self._broadcast() if (size or 0) <= max_broadcast_bytes else None
+        self._shared = self._broadcast() if (size or 0) <= max_broadcast_bytes(table.sparkSession) else None
 
     def _broadcast(self) -> Broadcast:
         fetched = self.table.toArrow()

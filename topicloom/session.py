@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,17 @@ def build_session(local_cores: int | None = None) -> SparkSession:
     builder = (
         SparkSession.builder.appName("topicloom")
         .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python call site of every expression doubles the time it takes to build a plan.
+        # Recording the Python call site of every expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A track runs more kinds of stages than the default cache of compiled code holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
         )

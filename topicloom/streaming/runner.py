@@ -67,10 +67,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace
 
     Only the limit on listing tasks stays set afterwards, as the file source reads it from the session for each batch.
     """
+    cores = spark.sparkContext.defaultParallelism
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_LISTING_TASKS, cores)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in unset.items():
             spark.conf.set(key, value)
