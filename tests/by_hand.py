@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import regex
 
+# What counts as a token, a web link and a printed number.
 TOKEN = regex.compile(r"[\p{L}\p{N}]+|[^\p{L}\p{N} \t\n\r]+")
 LINK = re.compile(r"https?://(?:www\.)?[-a-zA-Z0-9@:%._+~#=]{1,256}\.[a-zA-Z0-9()]{1,6}\b[-a-zA-Z0-9()@:%_+.~#?&/=]*")
 DECIMAL = re.compile(r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
@@ -29,6 +30,8 @@ TEXT_COLUMNS = {
     "press_articles": ["title"],
     "city_headlines": ["headline_text"],
 }
+
+# The hand-chosen names of the clusters in service.
 CLUSTER_NAMES = ["pop culture", "finance", "politics", "breaking news", "sports/entertainment"]
 
 
@@ -353,6 +356,6 @@ class World:
         """(post_id, account_id, created_at, fetched_at, text, times seen)."""
         rows = []
         for seen in grouped(self.polled, lambda post: post.post_id).values():
-            post = max(seen, key=lambda post: nulls_lowest(post.fetched_at, post.text, post.created_at, post.account_id))
+            post = max(seen, key=lambda one: nulls_lowest(one.fetched_at, one.text, one.created_at, one.account_id))
             rows.append((post.post_id, post.account_id, post.created_at, post.fetched_at, post.text, len(seen)))
         return rows

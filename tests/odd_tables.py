@@ -144,8 +144,9 @@ def _training_rows(rng: random.Random, numbers: np.random.Generator) -> list[tup
         printed = separator.join(map(form.format, themes[label] + numbers.normal(size=300) / 3))
         rows.append((f"[{printed}]", TOPICS[label]))
     rest = " 0.5" * 299
-    firsts = ["-1.", ".5", "+2e-01", "1E-60", "", "1 1", "nan", "inf", "...", "1e39", "1f", "0x1p3", "1-2", "e", "\u00a01"]
-    rows += [(f"[{first}{rest}]", "SPORT") for first in firsts]
+    readable = ["-1.", ".5", "+2e-01", "1E-60"]
+    unreadable = ["", "1 1", "nan", "inf", "...", "1e39", "1f", "0x1p3", "1-2", "e", "\u00a01"]
+    rows += [(f"[{first}{rest}]", "SPORT") for first in readable + unreadable]
     rows += [(None, "SPORT"), ("", None), ("[]", "nope"), ("0 " * 300, "CATS"), rows[0]]
     rows += [(rows[1][0], topic) for topic in (None, "sport", " SPORT", "NOPE")]
     return [(number * 3 - 7, *row) for number, row in enumerate(rows)]
@@ -168,7 +169,8 @@ def _landed_files() -> dict[str, str]:
         ),
         "web_stories/bad lines+%41.jsonl": (
             '{"title": "cut\n<p>try again</p>\r\n{"title": "a"} junk\n{"title": "a"}{"title": "b"}\n[{"title": "a"}]\n'
-            '{\'title\': \'a\'}\nnull\n5\n"text"\n{"title": NaN}\n{"title": "\\q"}\n{"title": "a",}\n{},{}\n{"title": "a"\n'
+            '{\'title\': \'a\'}\nnull\n5\n"text"\n{"title": NaN}\n{"title": "\\q"}\n'
+            '{"title": "a",}\n{},{}\n{"title": "a"\n'
         ),
         "web_stories/day=1/_late:é.gz": '{"title": "weather\\train"}\n',
         "web_stories/../empty.jsonl": "",
@@ -190,13 +192,14 @@ def _landed_files() -> dict[str, str]:
         ),
         "corpus/_b.json": '{"article": "weather"}\n',
         "corpus/_SUCCESS": "",
-        **dict.fromkeys(["corpus/c.jsonl", "corpus/d.json.tmp", "corpus/e.JSON", "corpus/old/f.json"], '{"article": "no"}'),
+        **{f"corpus/{name}": '{"article": "no"}' for name in ("c.jsonl", "d.json.tmp", "e.JSON", "old/f.json")},
         "posts/a.jsonl": "\n".join(
             [
                 _answer(1, noon, {"id": stored_id, "created_at": noon, "text": "changed"}, {"id": new_id, "text": "b"}),
                 _answer(2, noon, {"id": new_id, "text": "b"}, {"id": new_id, "created_at": noon, "text": "a"}),
                 _answer(7, at_start, {"id": "0", "created_at": noon, "text": "ties with the store"}),
-                _answer(3, noon, {"id": "x1"}, {"id": str(2**63)}, {"text": "no id"}, None, 5, {"id": "77", "text": "z"}),
+                _answer(3, noon, {"id": "x1"}, {"id": str(2**63)}, {"text": "no id"}),
+                _answer(3, noon, None, 5, {"id": "77", "text": "z"}),
                 _answer(None, noon, {"id": "78"}),
                 _answer(3, "2024-02-30T00:00:00Z", {"id": "79"}),
                 '{"account_id": 3, "fetched_at": "2024-03-20T12:00:00Z"}',
@@ -204,7 +207,7 @@ def _landed_files() -> dict[str, str]:
                 _answer(3, noon, {"id": "80"})[:-12],
             ]
         ),
-        "posts/b.jsonl": _answer(3, later, {"id": "77", "created_at": "soon", "text": None}) + "\r\nupstream timed out\r\n",
+        "posts/b.jsonl": _answer(3, later, {"id": "77", "created_at": "soon", "text": None}) + "\r\ntimed out\r\n",
         "posts/c.jsonl": _answer(4, noon, {"id": "81", "text": "\uffff"}, {"id": "81", "text": "🔥"}, {"id": "77"}),
         "accounts/a.json": json.dumps([{"handle": "old", "id": 1}, {"handle": "kept", "id": 50}, {"id": 51}], indent=4),
         "accounts/b.json": json.dumps(
@@ -216,7 +219,9 @@ def _landed_files() -> dict[str, str]:
         "accounts/junk.json": '[{"handle": "lost", "id": 62}] junk',
         "accounts/none.json": "[]",
         "accounts/empty.json": "",
-        "catalog/topics.json": json.dumps(["WEATHER", "drink & food", "BANK", "FOOD & DRINK", "SPORT", "SPORT"], indent=1),
+        "catalog/topics.json": json.dumps(
+            ["WEATHER", "drink & food", "BANK", "FOOD & DRINK", "SPORT", "SPORT"], indent=1
+        ),
         "readme.txt": "é",
     }
 

@@ -82,7 +82,8 @@ def test_topic_mix(spark, world):
 def test_quality_equals_that_from_all_pairs(spark, world):
     numbers, distances = assign(points_of(world), world.tensors["kmeans.centers"])
     scores = silhouettes(points_of(world), numbers)
-    expected = [(n, sum(numbers == n), distances[numbers == n].sum(), scores[numbers == n].mean()) for n in set(numbers)]
+    inside = {number: numbers == number for number in set(numbers)}
+    expected = [(n, chosen.sum(), distances[chosen].sum(), scores[chosen].mean()) for n, chosen in inside.items()]
     schema = "cluster int, n_articles bigint, cost double, silhouette double"
     assert_rows(clusters.cluster_quality(spark, world.folder), expected, schema)
 

@@ -32,7 +32,8 @@ def test_tokens(spark, world):
 
 def test_lemma_folder_keeps_every_list_exactly(spark, world):
     expected = [(*article.key, article.lemmas, ",".join(article.lemmas)) for article in world.articles]
-    assert_rows(corpus.lemmatize_corpus(spark, world.folder), expected, f"{KEY}, lemmas array<string>, lemma_text string")
+    schema = f"{KEY}, lemmas array<string>, lemma_text string"
+    assert_rows(corpus.lemmatize_corpus(spark, world.folder), expected, schema)
 
 
 def test_cutting_at_commas_distorts_some_lists(spark, world):
@@ -40,7 +41,8 @@ def test_cutting_at_commas_distorts_some_lists(spark, world):
         (*article.key, tokens := ",".join(article.lemmas).split(","), tokens == article.lemmas)
         for article in world.articles
     ]
-    assert_rows(corpus.reload_lemma_folder(spark, world.folder), expected, f"{KEY}, tokens array<string>, intact boolean")
+    schema = f"{KEY}, tokens array<string>, intact boolean"
+    assert_rows(corpus.reload_lemma_folder(spark, world.folder), expected, schema)
 
 
 @pytest.mark.parametrize("from_end", [45, 2])

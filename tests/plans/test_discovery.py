@@ -101,7 +101,8 @@ def test_discovered_themes_gather_articles_of_the_same_topic(spark, learnable, t
 
     def together(groups):
         sizes = [Counter(clusters[article.key] for article in group).values() for group in groups]
-        return sum(n * (n - 1) for group in sizes for n in group) / sum(sum(group) * (sum(group) - 1) for group in sizes)
+        pairs = sum(sum(group) * (sum(group) - 1) for group in sizes)
+        return sum(n * (n - 1) for group in sizes for n in group) / pairs
 
     by_topic = grouped(learnable.articles, lambda article: article.topic).values()
     assert together(by_topic) >= 1.3 * together([learnable.articles])

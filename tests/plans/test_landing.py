@@ -4,7 +4,9 @@ from tests.by_hand import as_text, first_filled, grouped, lines_of, read_json, r
 from tests.comparing import assert_rows
 from topicloom.plans import landing
 
-STORED_POST = "post_id bigint, account_id bigint, created_at timestamp, landed_at timestamp, text string, outcome string"
+STORED_POST = (
+    "post_id bigint, account_id bigint, created_at timestamp, landed_at timestamp, text string, outcome string"
+)
 
 
 def assert_quarantined(spark, folder, lines):
@@ -100,9 +102,10 @@ def test_merging_account_lists_and_merging_them_again(spark, world, tmp_path):
     listed = grouped(sorted(world.table("accounts"), key=lambda row: row.list_pos), lambda row: row.account_id)
     expected = []
     for account in {*delivered, *listed}:
-        handles = sorted((path, entry["handle"]) for path, entry in delivered[account] if entry.get("handle") is not None)
-        handle = first_filled(*(handle for _, handle in handles[::-1]), *(row.handle for row in listed[account]))
-        expected.append((account, handle, first_filled(*(row.list_pos for row in listed[account])), not listed[account]))
+        named = [(path, entry["handle"]) for path, entry in delivered[account] if entry.get("handle") is not None]
+        handle = first_filled(*(handle for _, handle in sorted(named)[::-1]), *(row.handle for row in listed[account]))
+        list_pos = first_filled(*(row.list_pos for row in listed[account]))
+        expected.append((account, handle, list_pos, not listed[account]))
 
     for _ in range(2):
         merged = landing.merge_account_lists(spark, world.folder, str(tmp_path))

@@ -113,9 +113,11 @@ def test_hourly_counts_of_posts_that_land_in_order(world, feed):
     assert_rows(counts, hourly_counts(world), f"{WINDOW}, topic string, n_posts bigint")
 
 
-def test_hourly_counts_from_replaying_the_store_twice(spark, world, tmp_path):
+def test_hourly_counts_from_replaying_an_unordered_store_twice(spark, world, feed):
+    feed.land(2, 0, 1)
     for _ in range(2):
-        assert_rows(live.stream_topic_windows(spark, world.folder, output=str(tmp_path)), hourly_counts(world))
+        counts = live.stream_topic_windows(spark, feed.tables, output=str(feed.output), pace=FILE_BY_FILE)
+        assert_rows(counts, hourly_counts(world))
 
 
 def test_sliding_rankings_are_corrected_by_late_posts(world, feed):
@@ -147,7 +149,8 @@ def run_over_files(spark, world, folder, query, pattern):
 def test_post_store_counts_each_sighting_once(spark, world, tmp_path):
     schema = "post_id bigint, account_id bigint, created_at timestamp, fetched_at timestamp, text string, n_seen bigint"
     assert_rows(live.stream_ingest_post_pages(spark, world.folder), world.latest_polled(), schema)
-    assert_rows(run_over_files(spark, world, tmp_path, live.stream_ingest_post_pages, "posts/.*"), world.latest_polled())
+    landed = run_over_files(spark, world, tmp_path, live.stream_ingest_post_pages, "posts/.*")
+    assert_rows(landed, world.latest_polled())
 
 
 def test_each_story_file_is_labelled_once(spark, world, tmp_path):

@@ -107,7 +107,8 @@ def test_daily_shares_and_rerunning_one_day(spark, world, tmp_path):
     day = expected[0][0]
     write_table(tmp_path, "posts", [])
     without_posts = Tables(spark, world.folder, {"posts": f"{tmp_path}/posts.parquet"})
-    assert_rows(topics.daily_topic_shares(spark, without_posts, day, output), [row for row in expected if row[0] != day])
+    other_days = [row for row in expected if row[0] != day]
+    assert_rows(topics.daily_topic_shares(spark, without_posts, day, output), other_days)
     assert_rows(topics.daily_topic_shares(spark, world.folder, day, output), expected, schema)
 
 

@@ -76,7 +76,8 @@ def test_the_split_has_its_shares_and_ignores_partitioning(spark):
         return np.array(examples.split_examples(rows, ["id"], seed=seed).toArrow().sort_by("id")["split"])
 
     drawn = splits(spark.range(50_000))
-    assert [np.mean(drawn == name) for name in ("train", "validation", "test")] == pytest.approx([0.81, 0.09, 0.1], abs=0.006)
+    shares = [np.mean(drawn == name) for name in ("train", "validation", "test")]
+    assert shares == pytest.approx([0.81, 0.09, 0.1], abs=0.006)
     assert (splits(spark.range(50_000).repartition(7)) == drawn).all()
     assert (splits(spark.range(50_000), seed=43) != drawn).any()
 

@@ -24,7 +24,8 @@ from topicloom.sources.raw_folder import RawFolder
 from topicloom.sources.scratch import shared_folder
 from topicloom.sources.tables import Tables
 
-FIELD = st.lists(st.sampled_from(["a", " ", ",", '"', "\\", "\n", "\r\n", "\t", "é", "#", "'"]), max_size=5).map("".join)
+PIECES = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\t", "é", "#", "'"]
+FIELD = st.lists(st.sampled_from(PIECES), max_size=5).map("".join)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -60,7 +61,8 @@ def test_lists_in_json_files_keep_their_order(spark, tmp_path):
     (tmp_path / "training_rows.json").write_text('[{"topic": "Z", "article_embedding": "[1 2]"}, {}]')
     tables = Tables.of(spark, tmp_path)
     assert_rows(tables.read("training_rows"), [(0, "[1 2]", "Z"), (1, None, None)])
-    assert_rows(tables.read("accounts"), [(0, 2**60, "b"), (1, 1, None)], "list_pos bigint, account_id bigint, handle string")
+    schema = "list_pos bigint, account_id bigint, handle string"
+    assert_rows(tables.read("accounts"), [(0, 2**60, "b"), (1, 1, None)], schema)
     assert_rows(tables.read("topics"), [("Z", 0), ("A & B", 1)], "topic string, topic_idx int")
 
     (tmp_path / "topics.json").write_text('["Z", "A')
@@ -75,7 +77,8 @@ def test_raw_folders_name_files_as_they_are(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "50%25 é.jsonl").write_bytes(b"one\r\n \r\ntwo\rthree")
     landing = RawFolder.of(spark, tmp_path / "in box")
-    assert_rows(landing.child("stories").lines(), [("stories/a+b/50%25 é.jsonl", line) for line in ("one", "two\rthree")])
+    expected = [("stories/a+b/50%25 é.jsonl", line) for line in ("one", "two\rthree")]
+    assert_rows(landing.child("stories").lines(), expected)
     assert landing.child("nothing yet").lines().isEmpty()
     with pytest.raises(FileNotFoundError):
         RawFolder.of(spark, tmp_path / "misspelt")

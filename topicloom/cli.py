@@ -92,6 +92,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one sub-command per query and job."""
     parser = argparse.ArgumentParser("topicloom", description="Topic analytics for news articles and short posts.")
     choices = parser.add_subparsers(required=True, metavar="command")
     for name, function in commands().items():
@@ -118,6 +119,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Check the arguments, then start Spark and run the command."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)

@@ -20,7 +20,7 @@ from topicloom.operators.lexicon import Lexicon
 from topicloom.sources.model_store import load_centers, load_cluster_names, load_network
 from topicloom.sources.tables import Data, Tables
 
-
+# What each cleaning recipe needs, as names for ``Inputs.load``.
 LEMMA_RECIPE = ("lexicon.lemma_stops", "lexicon.lemmas")
 VECTOR_RECIPE = ("lexicon.vector_stops", "lexicon.word_vectors")
 

@@ -1,24 +1,21 @@
-"""The clustering track: from lemmas through learned word vectors to named clusters of posts."""
+"""The stages from lemmas through learned word vectors to named clusters of posts."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
-from topicloom.jobs.corpus import combine_sources, lemmatize
-from topicloom.jobs.stages import Stages
 from topicloom.operators import kmeans, word2vec
 from topicloom.operators.cleaning import post_lemmas
-from topicloom.operators.clustering import CLUSTER_NAMES, LemmaClusterer, histogram
+from topicloom.operators.clustering import CLUSTER_NAMES, LemmaClusterer
 from topicloom.sources import model_store, stage_folders
 from topicloom.sources.files import write_json_lines, write_table
 from topicloom.sources.stage_folders import ARTICLE_KEY
-from topicloom.sources.tables import Data, Tables
+from topicloom.sources.tables import Data
 
 log = logging.getLogger(__name__)
 
@@ -65,32 +62,3 @@ def cluster_snapshot(spark: SparkSession, data: Data, word_model: str, cluster_m
     )
     clustered = clusterer.assign(post_lemmas(inputs.snapshot(), inputs.lexicon))
     return clustered.select("post_id", "lemmas", "vector", "cluster", "cluster_name")
-
-
-def run_track(
-    spark: SparkSession,
-    data: Data,
-    work: str,
-    vector_size: int = 1,
-    min_count: int = 0,
-    names: Sequence[str] = CLUSTER_NAMES,
-) -> DataFrame:
-    """Run every stage below ``work``, keeping those that an earlier run finished, with one cluster per name.
-
-    The posts are clustered anew on every run, as they are what changes from one to the next.
-    """
-
-    def fit_named_clusters(model: str) -> None:
-        fit_clusters(spark, vectors, model, k=len(names))
-        model_store.save_cluster_names(spark, names, model)
-
-    stages = Stages(spark, work, settings=(Tables.of(spark, data), vector_size, min_count, list(names)))
-    corpus = stages.run("corpus", lambda folder: combine_sources(spark, data, folder))
-    lemmas = stages.run("lemmas", lambda folder: lemmatize(spark, data, corpus, folder))
-    word_model = stages.run("word_model", lambda folder: learn_words(spark, lemmas, folder, vector_size, min_count))
-    vectors = stages.run("vectors", lambda folder: vectorize(spark, lemmas, word_model, folder))
-    cluster_model = stages.run("cluster_model", fit_named_clusters)
-
-    posts = write_table(cluster_snapshot(spark, data, word_model, cluster_model), f"{work}/posts")
-    write_table(histogram(posts), f"{work}/histogram")
-    return posts

@@ -45,5 +45,6 @@ def merge_accounts(spark: SparkSession, data: Data, lists: Folder, store: str, q
     table = KeyedTable(spark, store, _ACCOUNT_STORE_SCHEMA, ["account_id"])
     with cached(deliveries.array_files(RawFolder.of(spark, lists).whole_files())) as files:
         write_json_lines(files.where(F.col("elements").isNull()).select("path", "content"), quarantine)
-        table.replace(merging.merge_accounts(Tables.of(spark, data).read("accounts"), deliveries.account_entries(files)))
+        listed = Tables.of(spark, data).read("accounts")
+        table.replace(merging.merge_accounts(listed, deliveries.account_entries(files)))
     return table.read()

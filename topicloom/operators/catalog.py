@@ -38,6 +38,8 @@ def requested_topic(topic: object) -> str:
 
 @dataclass(frozen=True)
 class Catalog:
+    """The names, few enough to be part of an expression, which spares every lookup a join."""
+
     names: tuple[str, ...]
 
     @classmethod

@@ -44,9 +44,8 @@ def row_counts(sources: Mapping[NewsSource, DataFrame]) -> DataFrame:
     tallies = records.select(
         "source", F.lit(1).alias("n_records"), F.col("article").isNotNull().cast("int").alias("n_articles")
     )
-    zeros = literal_rows(
-        records.sparkSession, [(source.name, 0, 0) for source in sources], "source string, n_records int, n_articles int"
-    )
+    schema = "source string, n_records int, n_articles int"
+    zeros = literal_rows(records.sparkSession, [(source.name, 0, 0) for source in sources], schema)
     return (
         tallies.unionByName(zeros)
         .rollup("source")

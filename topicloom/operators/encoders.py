@@ -17,6 +17,8 @@ from topicloom.sources.filesystem import Location, open_in_task
 
 
 class SentenceEncoder(Protocol):
+    """What weak labelling needs of an encoder."""
+
     def encode(self, documents: DataFrame, text: Column | str) -> DataFrame:
         """Add ``vector``, of length one or all zero, and ``n_known``, the number of tokens behind it."""
 

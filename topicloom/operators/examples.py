@@ -59,7 +59,8 @@ def attach_labels(vectors: DataFrame, labels: DataFrame, key: Sequence[str], cat
     """``as_examples`` of separately stored vectors and labels, paired by key: texts repeat, and row order is lost."""
     for side in (vectors, labels):
         require_unique(side, key)
-    return as_examples(vectors.select(*key, "vector").join(labels.select(*key, "topic"), list(key), "full"), key, catalog)
+    paired = vectors.select(*key, "vector").join(labels.select(*key, "topic"), list(key), "full")
+    return as_examples(paired, key, catalog)
 
 
 def split_examples(

@@ -24,7 +24,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFram
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group with their ``place`` from 1.
 
-    Each partition sends at most ``n`` rows per group, so a group may be as large as it likes.
+    For ``n`` up to 1,000, each partition sends only ``n`` rows per group, so a group may be of any size.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= check_count(n))

@@ -126,7 +126,8 @@ class WordVectors:
         matrix = to_matrix(fetched["vector"].combine_chunks(), self.width)
         if not np.isfinite(matrix).all():
             raise ValueError("word vectors must hold finite numbers")
-        return self.table.sparkSession.sparkContext.broadcast({"words": fetched["word"].combine_chunks(), "matrix": matrix})
+        words = fetched["word"].combine_chunks()
+        return self.table.sparkSession.sparkContext.broadcast({"words": words, "matrix": matrix})
 
     def average(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Add ``n_known`` and ``vector``, the mean over the column ``tokens`` in double precision.

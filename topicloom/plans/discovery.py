@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
 from topicloom.jobs import clustering as jobs
+from topicloom.jobs.tracks import clustering_track
 from topicloom.operators import kmeans, word2vec
 from topicloom.operators.vocabulary import widespread_lemmas
 from topicloom.sources import stage_folders
@@ -55,7 +56,7 @@ def run_clustering_track(
     spark: SparkSession, data: Data, vector_size: int = 1, min_count: int = 0, output: str | None = None
 ) -> DataFrame:
     """Go from the news sources through both models to named clusters for the newest posts, restartably."""
-    return jobs.run_track(spark, data, output or scratch_folder(spark), vector_size, min_count)
+    return clustering_track(spark, data, output or scratch_folder(spark), vector_size, min_count)
 
 
 def learned_word_neighbours(
@@ -67,7 +68,7 @@ def learned_word_neighbours(
     min_count: int = 5,
     output: str | None = None,
 ) -> DataFrame:
-    """Learn wider word vectors and list the closest words to the commonest lemmas, to judge the embedding."""
+    """Learn wider word vectors and list the closest words to the commonest lemmas, to assess the embedding."""
     model = train_word_vectors(spark, data, vector_size, min_count, output=output)
     return word2vec.nearest_words(model, words, neighbours)
 

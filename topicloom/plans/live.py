@@ -60,10 +60,10 @@ def stream_topic_windows(
     """
     inputs, output = Inputs(spark, data), output or scratch_folder(spark)
 
-    def start_job(folder: str) -> RunningJob:
-        return windows.count_per_window(inputs, folder, output, pace)
+    def start_job(folder: str, batches: Pace) -> RunningJob:
+        return windows.count_per_window(inputs, folder, output, batches)
 
-    return start_job(inbox).result() if inbox else replay_in_landing_order(inputs.posts, output, start_job)
+    return start_job(inbox, pace).result() if inbox else replay_in_landing_order(inputs.posts, output, start_job)
 
 
 def stream_sliding_top_topics(

@@ -85,7 +85,9 @@ def classify_posts(spark: SparkSession, data: Data, output: str | None = None) -
     return write_table(posts, f"{output or scratch_folder(spark)}/classified_posts")
 
 
-def daily_topic_shares(spark: SparkSession, data: Data, day: date | None = None, output: str | None = None) -> DataFrame:
+def daily_topic_shares(
+    spark: SparkSession, data: Data, day: date | None = None, output: str | None = None
+) -> DataFrame:
     """Keep the table ``daily_topic_shares``, partitioned by day, and read it back.
 
     With a ``day``, only that day's posts are classified and only its partition is replaced.

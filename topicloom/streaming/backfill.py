@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.jobs.stages import Stages
-from topicloom.sources.files import write_table
-from topicloom.streaming.runner import RunningJob
+from topicloom.sources.filesystem import Location
+from topicloom.streaming.runner import Pace, RunningJob
 
+_POSTS_PER_CORE_AND_SPAN = 500_000
 
-def replay_in_landing_order(
-    posts: DataFrame, folder: str, start_job: Callable[[str], RunningJob], spans: int = 2
-) -> DataFrame:
+# The files within a span are in no order, so a span must never be cut into several batches.
+_SPAN_BY_SPAN = Pace(files_per_batch=2**31 - 1)
+
+
+def replay_in_landing_order(posts: DataFrame, folder: str, start_job: Callable[[str, Pace], RunningJob]) -> DataFrame:
     """Hand a store's posts to a job span by span of ``landed_at``, and return the job's final output.
 
-    A store's files are in no particular order. Each span is therefore copied to an inbox below
-    ``folder`` and worked off by ``start_job(inbox)`` before the next is written. Running the replay
-    again keeps the spans that are already there.
+    A store's files are in no particular order, so one pass sorts the posts into spans below ``folder``.
+    Each span is then moved to an inbox and worked off by ``start_job(inbox, pace)`` before the next.
+    A stopped replay goes on with the spans that are left.
     """
-    landed = F.unix_micros("landed_at")
-    first, last = (bound or 0 for bound in posts.select(F.min(landed), F.max(landed)).first())
-    cuts = [first + (last + 1 - first) * span // spans for span in range(spans + 1)]
-    inbox = Stages(posts.sparkSession, f"{folder}/inbox", settings=cuts)
-    for span, (start, end) in enumerate(pairwise(cuts)):
-        inbox.run(f"span-{span:05d}", partial(write_table, posts.where((landed >= start) & (landed < end))))
-        output = start_job(f"{inbox.work}/*").result()
-    return output
+    spark, landed = posts.sparkSession, F.unix_micros("landed_at")
+    count, first, last = (value or 0 for value in posts.select(F.count("*"), F.min(landed), F.max(landed)).first())
+    spans = 1 + math.ceil(count / (_POSTS_PER_CORE_AND_SPAN * spark.sparkContext.defaultParallelism))
+    span = F.format_string("%08d", F.floor((landed - first) / ((last + 1 - first) / spans)))
+    writer = posts.withColumn("span", span).hint("rebalance", "span").write.mode("overwrite").partitionBy("span")
+
+    stages = Stages(spark, folder, settings=(count, first, last))
+    waiting, inbox = stages.run("waiting", writer.parquet), f"{folder}/inbox"
+    Location(spark, inbox).make_folder()
+
+    def work_off_inbox() -> DataFrame:
+        return start_job(f"{inbox}/*", _SPAN_BY_SPAN).result()
+
+    output = None
+    for name in Location(spark, waiting).children():
+        if name.startswith("span="):
+            Location(spark, f"{waiting}/{name}").move_to(f"{inbox}/{stages.last_run}-{name.removeprefix('span=')}")
+            output = work_off_inbox()
+    return work_off_inbox() if output is None else output
