@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from topicloom.jobs import clustering, corpus, ingest, labeling
 from topicloom.plans import classifier, clusters, discovery, labels, landing, live, posts, topics, vocabulary
 from topicloom.plans import corpus as corpus_queries
 from topicloom.session import build_session
-from topicloom.sources.files import write_table
+from topicloom.sources.files import write_json_lines, write_json_records, write_table
 from topicloom.sources.tables import SCHEMAS, Tables
 from topicloom.streaming.runner import Pace
 
@@ -46,6 +47,7 @@ _ALWAYS_ASKED = {
 }
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
+_WRITERS = {".jsonl": write_json_lines, ".json": write_json_records}
 
 
 def commands() -> dict[str, Callable]:
@@ -86,7 +88,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             if typing.get_origin(parameter.annotation) is Sequence:
                 settings["nargs"] = "+"
             parser.add_argument(f"--{_dashed(name)}", type=_PARSERS.get(kind, str), **settings)
-    parser.add_argument("--save", metavar="PATH", help="write the resulting rows there as Parquet")
+    parser.add_argument("--save", metavar="PATH", help="write the rows to this .jsonl, .json or Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
@@ -105,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Call the chosen function, then save and print the rows it returns, if any."""
+    """Call the chosen function, then save or print the rows it returns, if any."""
     given = vars(options) | {"spark": spark}
     parameters = inspect.signature(options.function).parameters
     if "data" in parameters:
@@ -114,8 +116,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         given["pace"] = Pace(options.every, options.files_per_batch)
 
     result = options.function(**{name: given[name] for name in parameters})
-    if isinstance(result, DataFrame):
-        (write_table(result, options.save) if options.save else result).show(options.show, truncate=100)
+    if not isinstance(result, DataFrame):
+        return
+    if options.save:
+        _WRITERS.get(PurePath(options.save).suffix, write_table)(result, options.save)
+    else:
+        result.show(options.show, truncate=100)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.reuse import let
 
 _NUMBER_CHARACTERS = "-+.eE0123456789"
+_NUMBER_SEPARATORS = r" \t\n\x0B\f\r,\[\]"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -74,4 +75,4 @@ def parse_vector(text: Column, width: int) -> Column:
             (F.size(values) == width) & F.forall(values, lambda value: F.abs(value) < math.inf), values
         ),
     )
-    return F.when(~text.rlike(rf"[^{_NUMBER_CHARACTERS}\s,\[\]]"), vector)
+    return F.when(text.rlike(rf"\A[{_NUMBER_CHARACTERS}{_NUMBER_SEPARATORS}]*\z"), vector)

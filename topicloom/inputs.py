@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
@@ -85,10 +86,18 @@ class Inputs:
         return spread(corpus.combine(self.tables.news(), keep))
 
     def lemmatized_articles(self) -> DataFrame:
-        return article_lemmas(self.articles(), self.load(*LEMMA_RECIPE).lexicon)
+        """The corpus with its ``lemmas``."""
+        return article_lemmas(self._while_loading(self.articles, *LEMMA_RECIPE), self.lexicon)
 
     def labelled_articles(self) -> DataFrame:
-        return self.matcher.label(self.articles())
+        """The corpus with its weak labels."""
+        articles = self._while_loading(self.articles, "matcher")
+        return self.matcher.label(articles)
+
+    def clustered_articles(self) -> DataFrame:
+        """The corpus with its ``lemmas`` and their cluster."""
+        articles = self._while_loading(self.articles, "clusterer")
+        return self.clusterer.assign(article_lemmas(articles, self.lexicon))
 
     def examples(self) -> DataFrame:
         """Every training row, parsed."""
@@ -106,3 +115,18 @@ class Inputs:
     def snapshot(self) -> DataFrame:
         """The newest posts of each followed account."""
         return spread(posts.latest_posts(self.posts, self.accounts), self.posts)
+
+    def classified_posts(self, condition: Column | None = None) -> DataFrame:
+        """``followed_posts`` with their topic."""
+        followed = self._while_loading(partial(self.followed_posts, condition), "classifier")
+        return self.classifier.classify_posts(followed)
+
+    def classified_snapshot(self) -> DataFrame:
+        """The ``snapshot`` with each post's topic."""
+        snapshot = self._while_loading(self.snapshot, "classifier")
+        return self.classifier.classify_posts(snapshot)
+
+    def _while_loading(self, select_rows: Callable[[], DataFrame], *models: str) -> DataFrame:
+        """Selecting rows lists files and measures tables, for which the models need not wait."""
+        rows, _ = concurrently(self.spark, select_rows, partial(self.load, *models))
+        return rows

@@ -17,10 +17,6 @@ from topicloom.sources.stage_folders import ARTICLE_KEY
 from topicloom.sources.tables import Data
 
 
-def _clustered_articles(inputs: Inputs) -> DataFrame:
-    return inputs.clusterer.assign(inputs.lemmatized_articles())
-
-
 def _article_points(inputs: Inputs) -> Points:
     return inputs.lexicon.word_vectors.points(inputs.lemmatized_articles(), "lemmas")
 
@@ -39,25 +35,25 @@ def cluster_histogram(spark: SparkSession, data: Data) -> DataFrame:
 
 def assign_article_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Assign every article to its nearest stored centre."""
-    return _clustered_articles(Inputs(spark, data)).select(*ARTICLE_KEY, "cluster", "squared_distance")
+    return Inputs(spark, data).clustered_articles().select(*ARTICLE_KEY, "cluster", "squared_distance")
 
 
 def cluster_samples(spark: SparkSession, data: Data, n: int = 10, cluster: int | None = None) -> DataFrame:
     """Show the first articles of each cluster, or of one, for naming the clusters by hand."""
-    articles = _clustered_articles(Inputs(spark, data))
+    articles = Inputs(spark, data).clustered_articles()
     return clustering.first_members(articles if cluster is None else clustering.filter_by_cluster(articles, cluster), n)
 
 
 def cluster_top_lemmas(spark: SparkSession, data: Data, n: int = 20) -> DataFrame:
     """Describe each cluster by its most widespread lemmas."""
-    top = widespread_lemmas(_clustered_articles(Inputs(spark, data)), "cluster", n)
+    top = widespread_lemmas(Inputs(spark, data).clustered_articles(), "cluster", n)
     return top.select("cluster", "place", "lemma", F.col("n_documents").alias("n_articles"), "lift")
 
 
 def cluster_topic_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Compare the two tracks: which weak topics make up each cluster, and which would name it."""
     inputs = Inputs(spark, data).load("matcher", "clusterer")
-    return clustering.topic_mix(inputs.matcher.label(_clustered_articles(inputs).select("cluster", "article")))
+    return clustering.topic_mix(inputs.matcher.label(inputs.clustered_articles().select("cluster", "article")))
 
 
 def cluster_quality(spark: SparkSession, data: Data) -> DataFrame:

@@ -23,44 +23,39 @@ from topicloom.sources.scratch import scratch_folder
 from topicloom.sources.tables import Data
 
 
-def _classified_snapshot(inputs: Inputs) -> DataFrame:
-    return inputs.classifier.classify_posts(inputs.snapshot())
-
-
 def _classified_dated_posts(inputs: Inputs, day: date | None = None) -> DataFrame:
     created_at = F.col("created_at")
-    wanted = created_at.isNotNull() if day is None else on_utc_date(created_at, day)
-    return inputs.classifier.classify_posts(inputs.followed_posts(wanted))
+    return inputs.classified_posts(created_at.isNotNull() if day is None else on_utc_date(created_at, day))
 
 
 def trending_topics(spark: SparkSession, data: Data, n: int = 5) -> DataFrame:
     """Rank the top topics among the ten newest posts of each followed account."""
     n = check_count(n)
-    return trends.top_topics(_classified_snapshot(Inputs(spark, data)), n)
+    return trends.top_topics(Inputs(spark, data).classified_snapshot(), n)
 
 
 def topic_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count the newest followed posts of every topic that has any: the whole table behind the ranking."""
-    return trends.topic_counts(_classified_snapshot(Inputs(spark, data)))
+    return trends.topic_counts(Inputs(spark, data).classified_snapshot())
 
 
 def posts_about_topic(spark: SparkSession, data: Data, topic: str = "orventul") -> DataFrame:
     """List the original texts of the newest followed posts that are about a topic, named in any case."""
     topic = requested_topic(topic)
-    posts = filter_by_topic(_classified_snapshot(Inputs(spark, data)), topic)
+    posts = filter_by_topic(Inputs(spark, data).classified_snapshot(), topic)
     return posts.select("post_id", "list_pos", "recency_rank", "text")
 
 
 def top_topics_with_posts(spark: SparkSession, data: Data, n: int = 5) -> DataFrame:
     """Feed a dashboard in one answer: the top topics now, each with its posts."""
-    posts = trends.posts_of_top_topics(_classified_snapshot(Inputs(spark, data)), n)
+    posts = trends.posts_of_top_topics(Inputs(spark, data).classified_snapshot(), n)
     return posts.select("place", "topic", "n_posts", "post_id", "handle", "created_at", "text")
 
 
 def topic_top_lemmas(spark: SparkSession, data: Data, n: int = 5, lemmas: int = 10) -> DataFrame:
     """Explain each top topic by the lemmas that most of its newest posts hold."""
     inputs = Inputs(spark, data)
-    posts = post_lemmas(trends.posts_of_top_topics(_classified_snapshot(inputs), n), inputs.lexicon)
+    posts = post_lemmas(trends.posts_of_top_topics(inputs.classified_snapshot(), n), inputs.lexicon)
     top = widespread_lemmas(posts, "topic", lemmas)
     return top.select("topic", "place", "lemma", F.col("n_documents").alias("n_posts"))
 
@@ -80,8 +75,7 @@ def trending_topics_history(spark: SparkSession, data: Data, n: int = 5) -> Data
 
 def classify_posts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Give every followed post, of any age, its topic, and write the table ``classified_posts``."""
-    inputs = Inputs(spark, data)
-    posts = inputs.classifier.classify_posts(inputs.followed_posts()).drop("text")
+    posts = Inputs(spark, data).classified_posts().drop("text")
     return write_table(posts, f"{output or scratch_folder(spark)}/classified_posts")
 
 
@@ -113,8 +107,7 @@ def approx_topic_reach(spark: SparkSession, data: Data, days: int = 7) -> DataFr
 
 def account_topic_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Show what each followed account mostly posts about, over its whole history."""
-    inputs = Inputs(spark, data)
-    return trends.account_profiles(inputs.classifier.classify_posts(inputs.followed_posts()))
+    return trends.account_profiles(Inputs(spark, data).classified_posts())
 
 
 def sampled_topic_shares(spark: SparkSession, data: Data, fraction: float = 0.1, seed: int = 42) -> DataFrame:
