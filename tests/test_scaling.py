@@ -117,9 +117,10 @@ def test_each_text_is_cleaned_once_and_visits_python_once(spark, odd, settings,
     assert not any(node in plan for node in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
 
 
-def test_the_snapshot_is_trimmed_before_its_shuffle_and_reads_only_what_it_needs(spark, odd):
+def test_the_snapshot_is_trimmed_before_any_shuffle_and_reads_only_what_it_needs(spark, odd):
     plan = physical_plan(posts.latest_posts(spark, odd.folder))
-    assert "row_number(), 10, Partial" in plan
+    posts_to_first_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in posts_to_first_shuffle and "10, Partial" in posts_to_first_shuffle
     assert "landed_at" not in plan and "handle" not in plan
 
 

@@ -13,7 +13,7 @@ from topicloom.functions.numbers import percent_within
 from topicloom.models.arrays import squared_lengths, to_matrix
 from topicloom.models.centers import nearest
 from topicloom.operators.corpus import corpus_order
-from topicloom.operators.ranking import top_per_group
+from topicloom.operators.ranking import top_per_group, with_places
 from topicloom.operators.word_tables import WordVectors
 
 # The hand-chosen names of the clusters in service, by cluster number.
@@ -55,9 +55,9 @@ class LemmaClusterer:
 
 
 def histogram(posts: DataFrame) -> DataFrame:
-    """``n_posts`` and ``place`` per cluster name. The window sees one row per cluster."""
+    """``n_posts`` per cluster name, with the ``place`` that this gives it."""
     counts = posts.groupBy("cluster_name").agg(F.count("*").alias("n_posts"))
-    return counts.withColumn("place", F.row_number().over(Window.orderBy(F.desc("n_posts"), "cluster_name")))
+    return with_places(counts, [-F.col("n_posts"), "cluster_name"])
 
 
 def filter_by_cluster(rows: DataFrame, cluster: int) -> DataFrame:

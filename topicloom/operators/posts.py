@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.distribution import keep_listed
-from topicloom.operators.ranking import top_per_group
+from topicloom.operators.ranking import check_count
 
 POSTS_PER_ACCOUNT = 10
 LATE_AFTER = timedelta(hours=1)
@@ -51,14 +52,27 @@ def dated(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("created_at").isNotNull())
 
 
-def rankable_posts(posts: DataFrame) -> DataFrame:
-    """The posts that can be among an account's newest, having a text and a date, once each."""
-    return distinct_posts(dated(posts).where(F.col("text").isNotNull()), "account_id", "created_at", "text")
+def rankable(posts: DataFrame) -> DataFrame:
+    """The deliveries that can be among an account's newest posts, having a text and a date."""
+    return posts.select(*POST_COLUMNS).where(F.col("text").isNotNull() & F.col("created_at").isNotNull())
 
 
-def newest_per_account(posts: DataFrame, n: int = POSTS_PER_ACCOUNT) -> DataFrame:
-    """The ``n`` newest of each account's distinct posts, with their ``recency_rank`` from 1."""
-    return top_per_group(posts, ["account_id"], newest_first(), n).withColumnRenamed("place", "recency_rank")
+def newest_within(posts: DataFrame, group: Sequence[str], n: int = POSTS_PER_ACCOUNT) -> DataFrame:
+    """The ``n`` newest posts of each group, once each, with their ``recency_rank`` from 1.
+
+    Each partition sends only its ``n`` newest posts per group, but with all their copies.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(*newest_first()))
+    return posts.withColumn("recency_rank", rank).where(F.col("recency_rank") <= check_count(n)).distinct()
+
+
+def newest_of_deliveries(deliveries: DataFrame, group: Sequence[str], n: int = POSTS_PER_ACCOUNT) -> DataFrame:
+    """``newest_within`` for rows of which a great many may be copies of one post.
+
+    The first step ranks each input split on its own, which deals the copies out over the cluster.
+    """
+    per_split = newest_within(deliveries.withColumn("_split", F.spark_partition_id()), [*group, "_split"], n)
+    return newest_within(per_split.drop("_split"), group, n)
 
 
 def latest_posts(posts: DataFrame, accounts: DataFrame, n: int = POSTS_PER_ACCOUNT) -> DataFrame:
@@ -67,7 +81,7 @@ def latest_posts(posts: DataFrame, accounts: DataFrame, n: int = POSTS_PER_ACCOU
     The account list is joined last. By then no account has more than ``n`` rows and the rows are
     partitioned by account, so the join has no hot key and works for a list of any length.
     """
-    snapshot = newest_per_account(rankable_posts(posts), n).join(followed_accounts(accounts), "account_id")
+    snapshot = newest_of_deliveries(rankable(posts), ["account_id"], n).join(followed_accounts(accounts), "account_id")
     return snapshot.select("post_id", "account_id", "list_pos", "recency_rank", "created_at", "text", "handle")
 
 

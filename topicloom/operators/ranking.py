@@ -15,10 +15,16 @@ def check_count(n: object, name: str = "n") -> int:
     return max(n, 0)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows with their ``place`` from 1. Only those rows pass through the window."""
-    first = rows.orderBy(*order).limit(check_count(n))
-    return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def with_places(few: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Add the ``place`` from 1 by ascending keys to rows that are known to be few."""
+    gathered = few.select(F.collect_list(F.struct(F.struct(*keys), F.struct("*").alias("row"))).alias("entries"))
+    numbered = gathered.select(F.posexplode(F.sort_array("entries")).alias("position", "entry"))
+    return numbered.select("entry.row.*", (F.col("position") + 1).alias("place"))
+
+
+def top_rows(rows: DataFrame, keys: Sequence[Column | str], n: int) -> DataFrame:
+    """The ``n`` rows with the lowest keys, with their ``place`` from 1."""
+    return with_places(rows.orderBy(*keys).limit(check_count(n)), keys)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import utc_date
 from topicloom.functions.numbers import distinct_sketch, percent, percent_within, stable_uniform
 from topicloom.operators.classification import TextClassifier
-from topicloom.operators.posts import POSTS_PER_ACCOUNT, distinct_posts, followed_accounts, newest_first, rankable_posts
+from topicloom.operators.posts import (
+    POSTS_PER_ACCOUNT,
+    distinct_posts,
+    followed_accounts,
+    newest_first,
+    newest_of_deliveries,
+    rankable,
+)
 from topicloom.operators.ranking import top_per_group, top_rows
 from topicloom.sources.scratch import checkpointed
 
@@ -26,7 +33,7 @@ def top_topics(snapshot: DataFrame, n: int) -> DataFrame:
     counts = snapshot.groupBy("topic").agg(
         F.count("*").alias("n_posts"), F.min(F.struct("list_pos", "recency_rank")).alias("first_seen")
     )
-    return top_rows(counts, [F.desc("n_posts"), "first_seen"], n).select("place", "topic", "n_posts")
+    return top_rows(counts, [-F.col("n_posts"), "first_seen"], n).select("place", "topic", "n_posts")
 
 
 def posts_of_top_topics(snapshot: DataFrame, n: int) -> DataFrame:
@@ -41,8 +48,8 @@ def snapshot_spans(posts: DataFrame, accounts: DataFrame, per_account: int = POS
     A post leaves on the day that brings its account's ``per_account``-th newer post. Only that many
     posts per account and day can matter, which bounds an account's rows by the calendar.
     """
-    by_day = rankable_posts(posts).withColumn("first_day", utc_date("created_at"))
-    candidates = top_per_group(by_day, ["account_id", "first_day"], newest_first(), per_account).drop("place")
+    by_day = rankable(posts).withColumn("first_day", utc_date("created_at"))
+    candidates = newest_of_deliveries(by_day, ["account_id", "first_day"], per_account).drop("recency_rank")
     gone_day = F.lag("first_day", per_account).over(Window.partitionBy("account_id").orderBy(*newest_first()))
     return candidates.withColumn("gone_day", gone_day).join(followed_accounts(accounts).drop("handle"), "account_id")
 
@@ -127,11 +134,11 @@ def sample_posts(deliveries: DataFrame, fraction: float, seed: int) -> DataFrame
 
 def estimated_shares(sample: DataFrame, deliveries: DataFrame, classifier: TextClassifier) -> DataFrame:
     """Every topic's share of a sample of posts, beside the exact number of posts it was drawn from."""
-    counts = topic_counts(classifier.classify_posts(sample))
+    counts = checkpointed(topic_counts(classifier.classify_posts(sample)))
     every_topic = classifier.catalog.table(sample.sparkSession).join(counts, "topic", "left").fillna(0)
     return every_topic.select(
         "topic",
         distinct_posts(deliveries).select(F.count("*")).scalar().alias("n_population"),
         F.col("n_posts").alias("n_sampled"),
-        F.try_divide("n_posts", F.sum("n_posts").over(Window.partitionBy())).alias("share"),
+        F.try_divide("n_posts", counts.select(F.sum("n_posts")).scalar()).alias("share"),
     )

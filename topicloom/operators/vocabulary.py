@@ -45,7 +45,7 @@ def lemma_frequencies(articles: DataFrame, words_with_vector: DataFrame) -> Data
 def unknown_lemmas(posts: DataFrame, articles: DataFrame, n: int) -> DataFrame:
     """The ``n`` commonest lemmas of the posts that no article holds."""
     unknown = _lemma_counts(posts, "n_posts").join(each_lemma(articles).distinct(), "lemma", "left_anti")
-    return top_rows(unknown, [F.desc("occurrences"), "lemma"], n).select("place", "lemma", "occurrences", "n_posts")
+    return top_rows(unknown, [-F.col("occurrences"), "lemma"], n).select("place", "lemma", "occurrences", "n_posts")
 
 
 def widespread_lemmas(documents: DataFrame, group: str, n: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.numbers import stable_uniform
 from topicloom.models import skipgram
 from topicloom.models.arrays import from_matrix, to_matrix
-from topicloom.operators.ranking import check_count, top_per_group, top_rows
+from topicloom.operators.ranking import check_count, top_per_group
 from topicloom.operators.similarity import Anchors
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
@@ -103,7 +103,7 @@ def _train_shards(
 
 def nearest_words(model: DataFrame, words: int, neighbours: int) -> DataFrame:
     """For each of the ``words`` commonest lemmas of a model, its closest other lemmas by cosine."""
-    commonest = top_rows(model, [F.desc("occurrences"), "lemma"], words).toArrow()
+    commonest = model.orderBy(F.desc("occurrences"), "lemma").limit(check_count(words)).toArrow()
     if not len(commonest):
         return literal_rows(model.sparkSession, [], "lemma string, place int, neighbour string, similarity double")
     candidates = model.select(F.col("lemma").alias("neighbour"), "vector")

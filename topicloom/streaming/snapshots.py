@@ -15,7 +15,7 @@ from topicloom.inputs import Inputs
 from topicloom.operators.cleaning import post_lemmas
 from topicloom.operators.clustering import histogram
 from topicloom.operators.distribution import cached
-from topicloom.operators.posts import latest_posts, newest_per_account
+from topicloom.operators.posts import latest_posts, newest_within
 from topicloom.operators.ranking import check_count
 from topicloom.operators.trends import top_topics
 from topicloom.sources.keyed_table import KeyedTable
@@ -34,7 +34,7 @@ def _advance(snapshot: KeyedTable, arrivals: DataFrame, describe: Step) -> None:
     with cached(arrivals):
         held = snapshot.read().join(arrivals, "account_id", "left_semi").drop("recency_rank")
         new = describe(arrivals.join(held, ["account_id", "post_id"], "left_anti"))
-        snapshot.upsert(newest_per_account(held.unionByName(new.select(*held.columns))))
+        snapshot.upsert(newest_within(held.unionByName(new.select(*held.columns)), ["account_id"]))
 
 
 def _follow(
