@@ -73,9 +73,9 @@ def test_the_track_clusters_posts_and_a_restart_redoes_only_what_is_unfinished(s
     assert {stage for stage in before if before[stage] != after[stage]} == {"vectors", "cluster_model"}
 
 
-def test_neighbours_are_the_closest_words_and_mean_something(spark, learnable, tmp_path):
-    neighbours = discovery.learned_word_neighbours(spark, learnable.folder, output=str(tmp_path))
-    words, counts = saved_words(spark, tmp_path), occurrences(learnable)
+def test_neighbours_are_the_closest_words(spark, world, tmp_path):
+    neighbours = discovery.learned_word_neighbours(spark, world.folder, output=str(tmp_path))
+    words, counts = saved_words(spark, tmp_path), occurrences(world)
     assert set(words) == {lemma for lemma, count in counts.items() if count >= 5}
 
     units = np.array([vector / np.linalg.norm(vector) for vector in words.values()])
@@ -86,19 +86,27 @@ def test_neighbours_are_the_closest_words_and_mean_something(spark, learnable, t
         expected += [(lemma, *row) for row in ranked(cosines, 5)]
     assert_rows(neighbours, expected, "lemma string, place int, neighbour string, similarity double")
 
+
+def test_neighbours_are_also_close_by_the_pretrained_vectors(spark, learnable):
     known = {word: vector / np.linalg.norm(vector) for word, vector in learnable.lexicon.vectors.items()}
-    assert np.mean([known[a] @ known[b] for a, _, b, _ in expected if a in known and b in known]) >= 0.1
+    pairs = [(row.lemma, row.neighbour) for row in fetch(discovery.learned_word_neighbours(spark, learnable.folder))]
+    assert np.mean([known[a] @ known[b] for a, b in pairs if a in known and b in known]) >= 0.1
 
 
-def test_discovered_themes_gather_articles_of_the_same_topic(spark, learnable, tmp_path):
-    discovered = discovery.discover_topics(spark, learnable.folder, output=str(tmp_path))
+def test_discovered_themes_follow_the_saved_models(spark, world, tmp_path):
+    discovered = discovery.discover_topics(spark, world.folder, output=str(tmp_path))
     words, centers = saved_words(spark, tmp_path), saved_centers(tmp_path)
-    vectors = {article.key: mean_of(article.lemmas, words, 16) for article in learnable.articles}
+    vectors = {article.key: mean_of(article.lemmas, words, 16) for article in world.articles}
     clusters = {key: nearest(vector, centers)[0] for key, vector in vectors.items()}
     expected = [(*key, vectors[key], clusters[key]) for key in vectors]
     assert_rows(discovered, expected, f"{KEY}, vector array<double>, cluster int")
     assert_rows(spark.read.parquet(f"{tmp_path}/cluster_sizes"), Counter(clusters.values()).items())
 
+
+def test_discovered_themes_gather_articles_of_the_same_topic(spark, learnable):
+    rows = fetch(discovery.discover_topics(spark, learnable.folder))
+    clusters = {(row.source, row.record_id): row.cluster for row in rows}
+
     def together(groups):
         sizes = [Counter(clusters[article.key] for article in group).values() for group in groups]
         pairs = sum(sum(group) * (sum(group) - 1) for group in sizes)

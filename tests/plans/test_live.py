@@ -11,8 +11,10 @@ import pytest
 from tests.by_hand import best, grouped, ranked
 from tests.comparing import assert_rows
 from tests.odd_tables import write_table
+from topicloom.inputs import Inputs
 from topicloom.plans import live
 from topicloom.sources.tables import Tables
+from topicloom.streaming import feeds
 from topicloom.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -35,6 +37,11 @@ class Feed:
             write_table(self.inbox, "posts", [tuple(vars(row).values()) for row in rows], f"{third}.parquet")
             os.utime(self.inbox / f"{third}.parquet", (time.time() + third,) * 2)
 
+    def keep_order(self):
+        """Let the posts land in order, and every fifth once more at the very end."""
+        in_order = sorted(self.rows, key=lambda row: row.landed_at)
+        self.rows = in_order + in_order[::5]
+
     def landed_first(self):
         """The dated followed posts of the first two files."""
         ids = {row.post_id for row in self.rows[: len(self.rows) * 2 // 3]}
@@ -42,7 +49,7 @@ class Feed:
 
     def run(self, query, **options):
         """The output after two files, and after a restart with the third."""
-        options |= {"output": str(self.output), "pace": FILE_BY_FILE}
+        options = {"output": str(self.output), "pace": FILE_BY_FILE} | options
         self.land(0, 1)
         early = query(self.tables.spark, self.tables, **options)
         lose_last_confirmation(self.output)
@@ -68,6 +75,14 @@ def test_each_post_is_classified_once(world, feed):
     assert_rows(posts, expected, "post_id bigint, account_id bigint, created_at timestamp, topic_idx int, topic string")
 
 
+def test_forgotten_posts_do_not_return(spark, world, feed):
+    feed.keep_order()
+    feed.land(0, 1, 2)
+    job = feeds.classify(Inputs(spark, feed.tables), str(feed.output), Pace(files_per_batch=1, forget_after="1 hour"))
+    assert_rows(job.result().select("post_id"), [(post.post_id,) for post in world.followed])
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal < len(world.followed) / 2
+
+
 def test_following_a_topic_over_the_stored_posts(spark, world):
     topic = world.followed[0].topic
     assert_rows(
@@ -107,8 +122,7 @@ def hourly_counts(world):
 
 
 def test_hourly_counts_of_posts_that_land_in_order(world, feed):
-    in_order = sorted(feed.rows, key=lambda row: row.landed_at)
-    feed.rows = in_order + in_order[:40]
+    feed.keep_order()
     _, counts = feed.run(live.stream_topic_windows, inbox=str(feed.inbox))
     assert_rows(counts, hourly_counts(world), f"{WINDOW}, topic string, n_posts bigint")
 

@@ -79,6 +79,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif name == "pace":
             parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
             parser.add_argument("--files-per-batch", type=int, metavar="N")
+            parser.add_argument("--forget-after", metavar="INTERVAL", help="how far out of order posts may arrive")
         elif name != "spark":
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             if parameter.default is parameter.empty or _ALWAYS_ASKED.get(function) == name:
@@ -113,7 +114,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "data" in parameters:
         given["data"] = Tables(spark, options.data, {table: given[table] for table in SCHEMAS if given[table]})
     if "pace" in parameters:
-        given["pace"] = Pace(options.every, options.files_per_batch)
+        given["pace"] = Pace(options.every, options.files_per_batch, options.forget_after)
 
     result = options.function(**{name: given[name] for name in parameters})
     if not isinstance(result, DataFrame):

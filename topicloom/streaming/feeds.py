@@ -14,7 +14,7 @@ from topicloom.streaming.runner import Pace, RunningJob, post_stream, start
 
 def _classified(inputs: Inputs, pace: Pace) -> DataFrame:
     deliveries = followed_deliveries(post_stream(inputs.spark, inputs.tables.location("posts"), pace), inputs.accounts)
-    return inputs.classifier.classify_posts(first_deliveries(deliveries))
+    return inputs.classifier.classify_posts(first_deliveries(deliveries, pace.forget_after))
 
 
 def _append(posts: DataFrame, folder: str, pace: Pace) -> RunningJob:

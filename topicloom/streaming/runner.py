@@ -41,10 +41,13 @@ class Pace:
 
     Without ``every``, such as ``"1 minute"``, it works off what has landed and stops. A batch holds
     ``files_per_batch`` files, or by default a number of bytes that suits the cluster.
+    ``forget_after``, such as ``"7 days"``, promises that no post arrives further out of ``landed_at``
+    order than that, which lets the job forget older post ids and so bounds its state.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    forget_after: str | None = None
 
     def source_options(self, spark: SparkSession) -> dict[str, str]:
         if self.files_per_batch:

@@ -55,7 +55,7 @@ def count_per_window(
     created = F.unix_micros("created_at")
     closes = created - F.pmod(created, F.lit(_micros(length))) + _micros(length + grace)
     in_time = _dated_deliveries(inputs, inbox, pace).where(F.unix_micros("landed_at") <= closes)
-    posts = inputs.classifier.classify_posts(first_deliveries(in_time, horizon=_interval(grace)))
+    posts = inputs.classifier.classify_posts(first_deliveries(in_time, pace.forget_after or _interval(grace)))
     counts = posts.groupBy(F.window("created_at", _interval(length)), "topic").agg(F.count("*").alias("n_posts"))
 
     schema = f"{_WINDOW_SCHEMA}, topic string, n_posts bigint"
@@ -81,7 +81,7 @@ def rank_per_window(
     deliveries = _dated_deliveries(inputs, inputs.tables.location("posts"), pace)
     counters = F.array(*(F.count_if(F.col("topic_idx") == number) for number in range(len(catalog))))
     windows = (
-        inputs.classifier.classify_posts(first_deliveries(deliveries))
+        inputs.classifier.classify_posts(first_deliveries(deliveries, pace.forget_after))
         .groupBy(F.window("created_at", _interval(length), _interval(slide)))
         .agg(counters.alias("counters"))
     )
