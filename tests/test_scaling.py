@@ -10,7 +10,7 @@ from tests.comparing import assert_rows, physical_plan
 from topicloom.functions.dates import on_utc_date
 from topicloom.inputs import Inputs
 from topicloom.operators.distribution import BROADCAST_SETTING, keep_listed, spread, sum_partials
-from topicloom.operators.word_tables import WordMap
+from topicloom.operators.word_tables import WordMap, WordVectors
 from topicloom.plans import clusters, labels, landing, posts, topics, vocabulary
 from topicloom.sources.files import literal_rows
 from topicloom.sources.news import NEWS_SOURCES
@@ -62,6 +62,14 @@ def test_a_word_map_replaces_once_and_deletes(spark, settings, limit):
     assert_rows(rewritten, enumerate([["b", "q", "c"], [], ["q"], [], None]))
 
 
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_unknown_words_count_in_the_divisor(spark, settings, limit):
+    settings({BROADCAST_SETTING: limit})
+    words = WordVectors(literal_rows(spark, [("a", [2.0, 4.0]), ("b", None)], "word string, vector array<float>"))
+    rows = literal_rows(spark, enumerate([["a", "zz"], ["b"], []]), "id int, tokens array<string>")
+    assert_rows(words.average(rows, "tokens").drop("tokens"), [(0, 1, [1, 2]), (1, 0, [0, 0]), (2, 0, [0, 0])])
+
+
 def test_a_hot_key_is_split_when_the_list_is_large(spark, settings, nothing_fits):
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     rows = spark.range(0, 6_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))

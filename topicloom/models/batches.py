@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 
 from topicloom.models.arrays import count_per_list, list_lengths, squared_lengths, sum_rows
 
+# Several ways to group the same vectors, each as every vector's group number and the number of groups.
+Groupings = Sequence[tuple[np.ndarray, int]]
+
 
 class DenseBatch:
     """Vectors given as the rows of a matrix."""
@@ -23,8 +27,8 @@ class DenseBatch:
     def project(self, directions: np.ndarray) -> np.ndarray:
         return self._matrix @ directions.T
 
-    def sum_by(self, groups: np.ndarray, count: int) -> np.ndarray:
-        return np.eye(count)[:, groups] @ self._matrix
+    def sum_by(self, groupings: Groupings) -> np.ndarray:
+        return np.vstack([np.eye(count)[:, groups] for groups, count in groupings]) @ self._matrix
 
 
 class MeanBatch:
@@ -47,10 +51,13 @@ class MeanBatch:
     def project(self, directions: np.ndarray) -> np.ndarray:
         return self._average(self._exact_words @ directions.T)
 
-    def sum_by(self, groups: np.ndarray, count: int) -> np.ndarray:
-        cells = np.repeat(groups * len(self._words), self._known) + self._rows
-        weights = np.bincount(cells, np.repeat(1 / self._divisors, self._known), count * len(self._words))
-        return weights.reshape(count, len(self._words)) @ self._exact_words
+    def sum_by(self, groupings: Groupings) -> np.ndarray:
+        n_words, shares = len(self._words), np.repeat(1 / self._divisors, self._known)
+        weights = []
+        for groups, count in groupings:
+            cells = np.repeat(groups * n_words, self._known) + self._rows
+            weights.append(np.bincount(cells, shares, count * n_words).reshape(count, n_words))
+        return np.vstack(weights) @ self._exact_words
 
     @cached_property
     def _exact_words(self) -> np.ndarray:

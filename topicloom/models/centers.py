@@ -24,12 +24,11 @@ def split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray], axis: int
 
 def cluster_totals(batch: Batch, center_sets: Sequence[np.ndarray]) -> np.ndarray:
     """The ``Moments.totals`` of every set of centres, stacked."""
-    totals = []
-    for centers, projections in zip(center_sets, split_like(batch.project(np.vstack(center_sets)), center_sets, 1)):
-        own, k = nearest(projections, centers), len(centers)
-        sizes, squares = np.bincount(own, minlength=k), np.bincount(own, batch.squared_lengths, k)
-        totals.append(np.column_stack([sizes, squares, batch.sum_by(own, k)]))
-    return np.vstack(totals)
+    projections = split_like(batch.project(np.vstack(center_sets)), center_sets, axis=1)
+    groupings = [(nearest(onto, centers), len(centers)) for onto, centers in zip(projections, center_sets)]
+    sizes = np.concatenate([np.bincount(own, minlength=k) for own, k in groupings])
+    squares = np.concatenate([np.bincount(own, batch.squared_lengths, k) for own, k in groupings])
+    return np.column_stack([sizes, squares, batch.sum_by(groupings)])
 
 
 def spread_seeds(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:

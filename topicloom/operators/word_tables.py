@@ -32,6 +32,9 @@ from topicloom.sources.scratch import checkpointed
 
 _MAX_LITERAL_WORDS = 2_000
 
+# A sum per axis is the fastest way to add vectors, as long as Spark can compile the sums into one loop.
+_MAX_COMPILED_SUMS = 64
+
 
 def _aggregate_matches(documents: DataFrame, tokens: str, table: DataFrame, *aggregates: Column) -> DataFrame:
     """Documents with aggregates over the rows of ``table`` that their tokens match, by ``position``."""
@@ -171,7 +174,10 @@ class WordVectors:
         return Points(documents.select(encode(tokens).alias("point")), self.width, decode)
 
     def _average_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
-        total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
+        if self.width <= _MAX_COMPILED_SUMS:
+            total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(self.width)))
+        else:
+            total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
         summed = _aggregate_matches(documents, tokens, self.table, F.count("*").alias("_known"), total.alias("_total"))
         mean = F.transform("_total", lambda value: value / F.size(tokens))
         return summed.withColumns(
