@@ -35,6 +35,7 @@ _JOBS = (
     clustering.cluster_snapshot,
     labeling.label_folder,
     labeling.update_label_store,
+    ingest.archive_deliveries,
     ingest.merge_posts,
     ingest.merge_accounts,
 )

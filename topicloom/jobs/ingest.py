@@ -1,4 +1,4 @@
-"""Merging delivered poll answers and account lists into their stores."""
+"""Archiving deliveries, and merging poll answers and account lists into their stores."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.operators import merging
 from topicloom.operators.distribution import cached
 from topicloom.sources import deliveries
-from topicloom.sources.files import write_json_lines
+from topicloom.sources.files import write_json_lines, write_table
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.raw_folder import Folder, RawFolder
 from topicloom.sources.tables import SCHEMAS, Data, Tables
@@ -17,6 +17,11 @@ _POST_STORE_SCHEMA = f"{SCHEMAS['posts']}, outcome string, revision bigint"
 _ACCOUNT_STORE_SCHEMA = "account_id bigint, handle string, list_pos bigint, is_new boolean"
 
 
+def archive_deliveries(spark: SparkSession, landing: Folder, output: str) -> None:
+    """Pack a landing folder into a ``landed_files`` table. Spark does not see empty and hidden files."""
+    write_table(RawFolder.of(spark, landing).whole_files(), output)
+
+
 def merge_posts(spark: SparkSession, data: Data, pages: Folder, store: str, quarantine: str) -> DataFrame:
     """Upsert a folder of poll answers into the post store, which starts as the ``posts`` table.
 

@@ -36,7 +36,8 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out evenly if the scan they come from is too small to keep all cores busy.
 
     Text costs far more to process than its bytes suggest, while Spark sizes partitions by bytes.
-    An input with enough splits is left alone. ``scan`` defaults to ``rows`` and must be free of shuffles.
+    An input with enough splits is left alone. For shuffled rows, pass the ``scan`` they started from:
+    counting their own partitions would run the shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()

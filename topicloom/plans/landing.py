@@ -53,10 +53,10 @@ def build_corpus_from_files(spark: SparkSession, data: Data, output: str | None
 
 
 def merge_post_pages(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Upsert the poll answers into the store ``posts``, so that each post is held once in its latest form."""
+    """Upsert the poll answers into ``posts.store``, so that each post is held once in its latest form."""
     output = output or scratch_folder(spark)
     pages = Tables.of(spark, data).landed_folder(deliveries.POSTS_FOLDER)
-    return ingest.merge_posts(spark, data, pages, f"{output}/posts", f"{output}/quarantine")
+    return ingest.merge_posts(spark, data, pages, f"{output}/posts.store", f"{output}/quarantine")
 
 
 def merge_account_lists(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

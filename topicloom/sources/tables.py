@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.sources.files import read_json_array, read_json_lines, read_json_records
 from topicloom.sources.filesystem import Location
+from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.news import NEWS_SOURCES, NewsSource
 from topicloom.sources.raw_folder import RawFolder, unpack_archive
 
@@ -57,8 +58,8 @@ _ORDERED_LIST_READERS = {"accounts": read_account_file, "topics": read_topic_fil
 class Tables:
     """The tables of ``SCHEMAS``, each in ``folder`` under its name unless ``locations`` gives another place.
 
-    The ending tells the format: ``.json`` is a JSON array, ``.jsonl`` JSON lines, and ``.parquet``
-    or any other is Parquet.
+    The ending tells the format: ``.json`` is a JSON array, ``.jsonl`` JSON lines, ``.store`` a post
+    store that poll answers are merged into, and ``.parquet`` or any other is Parquet.
     """
 
     spark: SparkSession = field(repr=False)
@@ -85,6 +86,8 @@ class Tables:
         location = self.location(name)
         if location.endswith(".json") and name in _ORDERED_LIST_READERS:
             return _ORDERED_LIST_READERS[name](self.spark, location)
+        if location.endswith(".store") and name == "posts":
+            return KeyedTable(self.spark, location, SCHEMAS[name], ["post_id"]).read()
         return self._read(location, SCHEMAS[name])
 
     def news(self, as_stored: bool = False) -> dict[NewsSource, DataFrame]:
