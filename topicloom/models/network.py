@@ -251,7 +251,7 @@ class Network:
     @property
     def _rows_per_pass(self) -> int:
         """Rows convolved together, so that their activations stay within a core's cache."""
-        return 32 // self.weights.itemsize
+        return 64 // self.weights.itemsize
 
     def _convolve(self, vectors: np.ndarray, features: np.ndarray) -> tuple[_Block, _Block]:
         """Run both blocks and write their result to ``features``, channel by channel.
