@@ -33,12 +33,12 @@ class QualityRules:
     repeat_window: int = 5
     max_repeat_percent: int = 20
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.18
     # Shorter documents have too noisy a histogram to be rejected for it.
-    min_chars_for_classes: int = 100
+    min_chars_for_classes: int = 200
     min_words_for_common_words: int = 50
     # Chance alone adds to a short document's squared distance; so many times its expected share is allowed for.
-    noise_allowance: float = 3.0
+    noise_allowance: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ def judge_quality(
     measured = (
         look_up(rows, references.table, "language")
         .withColumns({"words": F.array_remove(F.split(text, f"[{_SPACE}]"), ""), "marked": _marked(text)})
-        .withColumns({"n_words": F.size(words).cast("bigint"), "word_chars": F.length(F.concat_ws("", words)).cast("bigint")})
+        .withColumn("n_words", F.size(words).cast("bigint"))
+        .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("bigint"))
         .withColumns(
             {
                 "n_symbols": _count_of(_SYMBOLS, F.col("marked")).cast("bigint"),
@@ -213,11 +214,11 @@ def _word_histogram(words: Column, common: Column) -> Column:
     """How often each of the ``common`` words occurs, and then all others together."""
 
     def counted(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, index: F.size(ranks) - F.size(F.array_remove(ranks, (index + 1).cast("bigint"))))
+        each = F.transform(common, lambda _, index: F.size(ranks) - F.size(F.array_remove(ranks, index + 1)))
         return F.array_append(each, F.size(words) - F.size(ranks))
 
     ranks = F.transform(words, lambda word: F.array_position(common, word))
-    return let(F.array_remove(ranks, F.lit(0).cast("bigint")), counted)
+    return let(F.array_remove(ranks, 0), counted)
 
 
 def _duplicate_lines(text: Column) -> Column:
