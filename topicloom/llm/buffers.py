@@ -58,7 +58,7 @@ def split_words(texts: Strings) -> tuple[Strings, np.ndarray]:
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     data[ends], in_word[ends] = 32, True
-    words = Strings(data[in_word], offsets_of(ends - starts))
+    words = Strings(data[in_word], offsets_of(ends - starts + 1))
     return words, np.searchsorted(starts, texts.offsets + np.arange(len(texts) + 1))
 
 
@@ -151,3 +151,8 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         step = min(covered, width - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
+
+
+def classes_of(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal just where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

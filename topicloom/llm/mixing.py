@@ -75,6 +75,15 @@ def mix_sources(
     return carried.restore(shuffled, "repeat_rate", "n_copies", "copy", "shuffle_key").orderBy("shuffle_key")
 
 
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **mixture
+) -> DataFrame:
+    """The rows of ``mix_sources`` with the same arguments, with just their own columns, all unchanged."""
+    carried = Carried(docs)
+    named = carried.rows.withColumns({"doc_id": carried[id_col], "source": carried[source_col]})
+    return carried.restore(mix_sources(named.withColumn("text", carried[text_col]), **mixture))
+
+
 def _source_key(source: Column) -> Column:
     """A join key that is never null and still tells a null source from every named one."""
     return or_empty(F.concat(F.lit("="), source.cast("string")))

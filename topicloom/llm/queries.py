@@ -5,13 +5,28 @@ Results that would repeat whole texts carry digests of them instead; the operato
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.llm.chats import format_chats
 from topicloom.llm.exact_dedup import exact_groups
+from topicloom.llm.language_model import fit_ngram_model
 from topicloom.llm.mixing import mix_sources
+from topicloom.llm.packing import pack_documents
 from topicloom.llm.quality import MEASURES, VERDICTS, judge_quality
 from topicloom.llm.simhash import simhash_groups
+from topicloom.llm.substring_dedup import remove_repeated_passages
+from topicloom.llm.suffix_dedup import remove_repeated_bytes
+from topicloom.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_host_words
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -24,6 +39,36 @@ def simhash_dedup(spark: SparkSession, data: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def url_filter(spark: SparkSession, data: str) -> DataFrame:
+    """A verdict on every page's URL: by ``URL_RULES``, or else by trees trained on weak labels from host names."""
+    pages = read_table(spark, data, "pages").select("page_id", "url")
+    return filter_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES).drop("url")
+
+
+def substring_dedup(spark: SparkSession, data: str) -> DataFrame:
+    """What every document loses to passages of 13 or more words that a document with a smaller id also has."""
+    cut = remove_repeated_passages(read_table(spark, data, "documents"), min_words=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "spans")
+
+
+def perplexity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's probability under a trigram model of four fifths of them; the other fifth is held out."""
+    docs = read_table(spark, data, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = fit_ngram_model(docs.where(~held_out), order=3)
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def suffix_dedup(spark: SparkSession, data: str) -> DataFrame:
+    """What every document loses to strings of 100 bytes that also start earlier in the corpus."""
+    cut = remove_repeated_bytes(read_table(spark, data, "documents"), min_bytes=100)
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"), "spans")
+
+
 def exact_dedup(spark: SparkSession, data: str) -> DataFrame:
     """Every document's group of identical texts, of which the largest id stays."""
     return exact_groups(read_table(spark, data, "documents"), keep="largest")
@@ -34,6 +79,22 @@ def quality_rules(spark: SparkSession, data: str) -> DataFrame:
     return judge_quality(read_table(spark, data, "documents")).select("doc_id", *MEASURES, *VERDICTS)
 
 
+def chat_formatting(spark: SparkSession, data: str) -> DataFrame:
+    """The conversations that no other one continues, rendered as ChatML."""
+    return format_chats(read_table(spark, data, "conversations"))
+
+
 def source_mixing(spark: SparkSession, data: str) -> DataFrame:
     """One shuffled epoch of documents in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, data, "documents"), temperature=2.0)
+
+
+def sequence_packing(spark: SparkSession, data: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return pack_for_training(read_table(spark, data, "documents"))
+
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack by the byte-level BPE in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``."""
+    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return pack_documents(docs, tokenizer_file, capacity=1024, end_id=2, with_ids=False)
