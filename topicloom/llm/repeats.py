@@ -201,7 +201,8 @@ class _Search:
         sizes = np.diff(edges)
         stays = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         kept = Strings(units.data[stays], units.byte_at(units.bounds) - offsets_of(sizes[1::2])[first_spans])
-        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        origins = np.repeat(units.bounds[:-1], np.diff(first_spans))
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return pa.table(
             {
                 "id": rows["id"],
