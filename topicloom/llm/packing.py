@@ -149,6 +149,8 @@ def _group_sizes(counts: np.ndarray, capacity: int, stalled: bool) -> np.ndarray
     sizes = capacity - np.arange(len(counts)) // 2
     left_over = -np.diff(np.minimum.accumulate(_depths(counts)))
     n_left = left_over.sum()
+    if left_over @ sizes <= capacity:
+        return np.full(len(counts), max(n_left, 1))
     longest = sizes[np.argmax(np.cumsum(left_over) > n_left // 16)]
     groups = np.ones(len(counts), np.int64)
     for slot in np.flatnonzero(left_over):
@@ -156,7 +158,7 @@ def _group_sizes(counts: np.ndarray, capacity: int, stalled: bool) -> np.ndarray
         more = np.maximum(sizes[::2] // sizes[slot] - 1, 0)
         spare_places, roomy_gaps = counts[::2] @ more, counts[::2] @ (more > 0)
         if stalled or n_left < 2 * fitting:
-            groups[slot] = fitting if n_left * longest <= capacity else 2
+            groups[slot] = 2
         elif 8 * spare_places > n_left:
             groups[slot] = 2 if spare_places > 4 * roomy_gaps else 1
         elif fitting < 1.5 * (capacity // longest):
