@@ -137,8 +137,8 @@ def as_text(value) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
 
 
-def as_id(value) -> int | None:
-    return int(value) if re.fullmatch("-?[0-9]+", str(value)) and abs(int(value)) < 2**63 else None
+def as_id(value, pattern: str = "[0-9]+") -> int | None:
+    return int(value) if re.fullmatch(pattern, str(value)) and abs(int(value)) < 2**63 else None
 
 
 def as_instant(value) -> datetime | None:
@@ -340,7 +340,7 @@ class World:
             Row(
                 path=line.path,
                 post_id=as_id(post.get("id")),
-                account_id=as_id(line.record.get("account_id")),
+                account_id=as_id(line.record.get("account_id"), "-?[0-9]+"),
                 created_at=as_instant(post.get("created_at")),
                 fetched_at=as_instant(line.record.get("fetched_at")),
                 text=as_text(post.get("text")),

@@ -172,6 +172,10 @@ def _landed_files() -> dict[str, str]:
             '{\'title\': \'a\'}\nnull\n5\n"text"\n{"title": NaN}\n{"title": "\\q"}\n'
             '{"title": "a",}\n{},{}\n{"title": "a"\n'
         ),
+        "web_stories/tricky.jsonl": (
+            '{"title":"dup","tags":{"k":1,"k":2},"words":1e999}\n{"title":"a"}],"closed":true}\n{"title":"a"}]}}\n'
+            '{"title":"a"}],"more":[{"title":"b"}\n{"title":"a"}],"found":[{"title":"b"}\n'
+        ),
         "web_stories/day=1/_late:é.gz": '{"title": "weather\\train"}\n',
         "web_stories/../empty.jsonl": "",
         "web_stories_old/a.jsonl": '{"title": "not a story"}\n',
@@ -183,6 +187,7 @@ def _landed_files() -> dict[str, str]:
             'published,headline_text\n20200101,back\\slash\\\n\n  \n,\n2021,"ends in \\"\r\n2022,\r\n'
             'published,headline_text\n2023,5" of rain\n2024,"\n"\n'
         ),
+        "radio_headlines/returns.csv": 'published,headline_text\n1,"ends in cr\r"\n2,"\r"\r\n"\r"\n3,"a\r",,x\r\n',
         "radio_headlines/header.csv": "published,headline_text\n",
         "radio_headlines/empty.csv": "",
         "press_articles/a.csv": 'published,title,article,publication\n2020,Bank votes,"body,\ntext",P\n2021,Two\r\n',
@@ -209,6 +214,13 @@ def _landed_files() -> dict[str, str]:
         ),
         "posts/b.jsonl": _answer(3, later, {"id": "77", "created_at": "soon", "text": None}) + "\r\ntimed out\r\n",
         "posts/c.jsonl": _answer(4, noon, {"id": "81", "text": "\uffff"}, {"id": "81", "text": "🔥"}, {"id": "77"}),
+        "posts/d.jsonl": "\n".join(
+            [
+                _answer(5, noon, {"id": "82", "text": "first", "again": "last"}, {"id": "-5"}).replace("again", "text"),
+                _answer(4, noon, {"id": "81", "text": "ties with an earlier file"}),
+                _answer(50, noon, {"id": "83", "created_at": noon, "text": "cats of a newly followed account"}),
+            ]
+        ),
         "accounts/a.json": json.dumps([{"handle": "old", "id": 1}, {"handle": "kept", "id": 50}, {"id": 51}], indent=4),
         "accounts/b.json": json.dumps(
             [{"handle": " New", "id": 1}, {"handle": "New", "id": 1}, {"id": 50}, {"handle": "text", "id": "52"}]

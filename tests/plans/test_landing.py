@@ -96,7 +96,7 @@ def test_merging_post_pages_and_merging_them_again(spark, world, tmp_path):
 
 
 def test_merging_account_lists_and_merging_them_again(spark, world, tmp_path):
-    files = {file.path: read_json(file.content, list) for file in world.files("accounts/.*") if file.content}
+    files = {file.path: read_json(file.content, list) for file in world.files("accounts/.*")}
     entries = [(path, entry) for path, listed in files.items() for entry in listed or [] if isinstance(entry, dict)]
     delivered = grouped([pair for pair in entries if type(pair[1].get("id")) is int], lambda pair: pair[1]["id"])
     listed = grouped(sorted(world.table("accounts"), key=lambda row: row.list_pos), lambda row: row.account_id)

@@ -12,6 +12,11 @@ from topicloom.functions.reuse import let
 _NUMBER_CHARACTERS = "-+.eE0123456789"
 _NUMBER_SEPARATORS = r" \t\n\x0B\f\r,\[\]"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
+# The kinds of JSON values by their first character, with "s" as the mark of a string.
+_KINDS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,28 +27,40 @@ _STRICT_JSON = {
 def parse_json(text: Column, schema: str) -> Column:
     """The value of text that is exactly one JSON value of the given type.
 
-    ``from_json`` alone accepts trailing junk and salvages parts of cut-off text. Here the text is
-    parsed inside an envelope, whose end is reached only if the value is whole and stands alone.
+    ``from_json`` alone accepts trailing junk and salvages parts of cut-off text. Here the text is parsed
+    inside an envelope whose only other member is named by the text's own hash. No text can hold that
+    name, so it is reached only if the value is whole and stands alone.
     """
+    seal = F.md5(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found array<{schema}>, closed boolean, unreadable string",
+        F.concat(F.lit('{"members":{"found":['), text, F.lit('],"'), seal, F.lit('":[]}}')),
+        f"members map<string, array<{schema}>>, unreadable string",
         _STRICT_JSON,
     )
-    return let(
-        envelope,
-        lambda read: F.when(read.closed & read.unreadable.isNull() & (F.size(read.found) == 1), F.get(read.found, 0)),
-    )
 
+    def found(read: Column) -> Column:
+        values = F.get(F.map_values(read.members), 0)
+        sealed = F.map_keys(read.members) == F.array(F.lit("found"), seal)
+        return F.when(sealed & read.unreadable.isNull() & (F.size(values) == 1), F.get(values, 0))
 
-def json_kind(value: Column) -> Column:
-    """Whether a variant holds a string, number, boolean, array, object or null."""
-    return let(
-        F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)),
-        lambda name: F.when(name.isin("string", "boolean", "array", "object"), name)
-        .when(name.isNull() | (name == "void"), "null")
-        .otherwise("number"),
-    )
+    return let(envelope, found)
+
+
+def member_kinds(text: Column) -> Column:
+    """The ``field`` and the JSON ``kind`` of each top-level member of text that is exactly one JSON object.
+
+    Values are read as text, with every string marked beforehand, so that their first character tells their kind.
+    """
+
+    def describe(member: Column) -> Column:
+        first = F.left(member.value, F.lit(1))
+        kind = F.when(first.isNull(), "null")
+        for character, name in _KINDS.items():
+            kind = kind.when(first == character, name)
+        return F.struct(F.substr(member.key, F.lit(2)).alias("field"), kind.otherwise("number").alias("kind"))
+
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
+    return let(marked, lambda own: F.transform(F.map_entries(parse_json(own, "map<string, string>")), describe))
 
 
 def json_string(value: Column) -> Column:
@@ -56,9 +73,9 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def parse_id(text: Column) -> Column:
-    """Digits as an exact 64-bit integer."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+def parse_id(text: Column, signed: bool = False) -> Column:
+    """Digits, after a minus only if ``signed``, as an exact 64-bit integer."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z" if signed else r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
 def parse_instant(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.parsing import json_kind, parse_json
+from topicloom.functions.parsing import member_kinds, parse_json
 from topicloom.functions.reuse import fenced, let
 from topicloom.sources import deliveries
 from topicloom.sources.news import HEADLINE_SOURCES, WEB_STORIES
@@ -66,12 +66,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 def json_fields(files: DataFrame) -> DataFrame:
     """Per top-level ``field`` and JSON ``kind``, the lines and files of a JSON-lines source that have it."""
     lines = files.select("path", F.explode(filled_lines("content")).alias("line"))
-    members = F.transform(
-        F.map_entries(parse_json(F.col("line"), "map<string, variant>")),
-        lambda member: F.struct(member.key.alias("field"), json_kind(member.value).alias("kind")),
-    )
     return (
-        lines.select("path", F.inline(F.array_distinct(members)))
+        lines.select("path", F.inline(F.array_distinct(member_kinds(F.col("line")))))
         .groupBy("field", "kind")
         .agg(F.count("*").alias("n_records"), F.count_distinct("path").alias("n_files"))
     )

@@ -27,8 +27,9 @@ CATALOG_FILE = f"{CATALOG_FOLDER}/topics.json"
 # Members are declared as text or variant, so that a value of an unexpected type spoils only itself.
 _STORY = "struct<title: string, summary: string, site: string>"
 _CORPUS_RECORD = "struct<article: variant>"
-_POLL_ANSWER = "struct<account_id: string, fetched_at: string, data: variant>"
-_POLLED_POSTS = "array<struct<id: string, created_at: string, text: string>>"
+_POLL_ANSWER = "struct<account_id: string, fetched_at: string>"
+_POLL_DATA = "struct<data: array<string>>"
+_POLLED_POST = "struct<id: string, created_at: string, text: string>"
 _ACCOUNT_ENTRY = "struct<handle: string, id: variant>"
 
 
@@ -73,27 +74,32 @@ def is_corpus_file(path: Column, prefix: str) -> Column:
     return path.rlike(rf"\A{re.escape(prefix)}[^/]*\.json\z")
 
 
-def corpus_records(folder: RawFolder) -> DataFrame:
-    """The ``article`` of each line of a corpus folder; a line without a string article is not ``ok``."""
-    lines = folder.lines().where(is_corpus_file(F.col("path"), folder.prefix))
+def corpus_records(folder: RawFolder, numbered: bool = False) -> DataFrame:
+    """The ``article`` of each line of a corpus folder, with its ``line_no`` if ``numbered``.
+
+    A line without a string article is not ``ok``.
+    """
+    lines = folder.numbered_lines() if numbered else folder.lines()
+    lines = lines.where(is_corpus_file(F.col("path"), folder.prefix))
     records = _records(lines, _CORPUS_RECORD).withColumn("article", json_string(F.col("record.article")))
-    return _marked(records, F.col("article").isNotNull(), "article")
+    return _marked(records, F.col("article").isNotNull(), "article", *["line_no"] * numbered)
 
 
 def poll_answers(lines: DataFrame) -> DataFrame:
-    """Answers to polling an account: ``account_id``, ``fetched_at`` and the posts in ``data``."""
+    """Answers to polling an account: ``account_id``, ``fetched_at`` and in ``data`` the text of each post."""
     return _marked(
         _records(lines, _POLL_ANSWER),
         F.col("record").isNotNull(),
-        parse_id(F.col("record.account_id")).alias("account_id"),
+        parse_id(F.col("record.account_id"), signed=True).alias("account_id"),
         parse_instant(F.col("record.fetched_at")).alias("fetched_at"),
-        F.try_variant_get("record.data", "$", _POLLED_POSTS).alias("data"),
+        F.from_json("line", _POLL_DATA)["data"].alias("data"),
     )
 
 
 def polled_posts(answers: DataFrame) -> DataFrame:
     """One row per post of each answer, unless its id, account or time of fetching is missing."""
-    posts = answers.withColumn("post", F.explode_outer("data")).select(
+    parsed = F.transform("data", lambda post: F.from_json(post, _POLLED_POST))
+    posts = answers.withColumn("post", F.explode_outer(parsed)).select(
         "path",
         parse_id(F.col("post.id")).alias("post_id"),
         "account_id",
@@ -109,6 +115,11 @@ def array_files(files: DataFrame) -> DataFrame:
     return files.withColumn("elements", fenced(parse_json(F.col("content"), "array<variant>")))
 
 
+def rejected(lists: DataFrame) -> DataFrame:
+    """The ``path`` and ``content`` of the ``array_files`` that could not be read."""
+    return lists.where(F.col("elements").isNull()).select("path", "content")
+
+
 def account_entries(lists: DataFrame) -> DataFrame:
     """The ``path``, ``account_id`` and ``handle`` of each entry of ``array_files`` that has an integer id."""
     elements = lists.select("path", F.explode("elements").alias("element"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,22 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return table if records else table.limit(0)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the first source of some rows, from the listing that Spark has already made."""
+    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that are not empty, without reading them."""
+    return spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file below the paths is added, removed or rewritten."""
+    summary = list_files(spark, *paths).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{}:{}".format(*summary.first())
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A JSON-lines file or folder, failing on a bad line. Without a schema, one is inferred in an extra pass."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
@@ -49,18 +65,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], *extra: Column, **options: str) -> DataFrame:
     """Headered CSV with the given string columns, whose records may end in LF or CRLF.
 
-    Empty and missing fields are null, and surplus fields are ignored. A carriage return that closes
-    a record's last filled field is taken as part of the line ending. ``extra`` adds columns that
+    Empty and missing fields are null, and surplus fields are ignored. ``extra`` adds columns that
     come from the file's metadata.
     """
-    records = spark.read.schema(string_schema(columns)).options(**(_CSV_OPTIONS | options)).csv(path)
+    # With a spare column no record fits the schema, so Spark also hands over its raw text, less its ending. That
+    # shows whether a carriage return at the end of a field stood inside quotes or is part of the line ending.
+    schema = string_schema([*columns, "_spare", "_raw"])
+    records = spark.read.schema(schema).options(**(_CSV_OPTIONS | options), columnNameOfCorruptRecord="_raw").csv(path)
+    raw = F.concat(F.lit(","), "_raw", F.lit("\r"))
     fields = [records[f"`{name}`"] for name in columns]
-    is_last = [F.coalesce(*fields[position + 1 :], F.lit(None)).isNull() for position in range(len(fields))]
-    trimmed = [
-        F.when(last, F.nullif(F.regexp_replace(field, r"\r\z", ""), F.lit(""))).otherwise(field).alias(name)
-        for name, field, last in zip(columns, fields, is_last)
-    ]
-    return records.where(~(fields[0].eqNullSafe("\r") & is_last[0])).select(*trimmed, *extra)
+
+    def without_ending(position: int, field: Column) -> Column:
+        is_last = F.coalesce(*fields[position + 1 :], "_spare").isNull()
+        has_ending = is_last & field.endswith("\r") & raw.endswith(F.concat(F.lit(","), field))
+        return F.when(has_ending, F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
+
+    trimmed = [without_ending(*numbered).alias(name) for name, numbered in zip(columns, enumerate(fields))]
+    return records.where(~raw.eqNullSafe(",\r")).select(*trimmed, *extra)
 
 
 def read_dataset(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -72,12 +93,18 @@ def read_dataset(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 
 
 def read_json_array(spark: SparkSession, path: str, element: str) -> DataFrame:
-    """The elements of a file that holds one JSON array, as ``position`` (from 0) and ``element``."""
-    elements = parse_json(F.col("value"), f"array<{element}>")
-    unreadable = F.raise_error(F.lit(f"{path} does not hold one JSON array of {element}"))
-    return spark.read.text(path, wholetext=True).select(
-        F.posexplode(F.coalesce(elements, unreadable)).alias("position", "element")
-    )
+    """The elements of files that each hold one JSON array, as ``position`` and ``element``.
+
+    Positions count from 0 in the first file by name, from 2**32 in the second, and so on. An array cannot
+    be split, so one task reads each file whole; large tables belong in many files, or in JSON lines.
+    """
+    elements, file = parse_json(F.col("value"), f"array<{element}>"), F.col("_metadata.file_path")
+    unreadable = F.raise_error(F.concat(file, F.lit(f" does not hold one JSON array of {element}")))
+    file_number = (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(file)) - 1).cast("bigint")
+    numbers = list_files(spark, path).select(file, file_number.alias("file_number"))
+    arrays = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    listed = arrays.select(file, F.posexplode(F.coalesce(elements, unreadable)).alias("place", "element"))
+    return listed.join(numbers, "file_path").select(F.expr("(file_number << 32) + place as position"), "element")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -50,6 +50,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def has_child_like(self, pattern: str) -> bool:
+        """Whether a name directly inside this folder fits a glob pattern."""
+        filesystem, path = self._resolve()
+        fitting = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return filesystem.isDirectory(path) and len(filesystem.listStatus(path, fitting)) > 0
+
     def make_folder(self) -> None:
         filesystem, path = self._resolve()
         filesystem.mkdirs(path)

@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.sources.files import literal_rows, read_csv, string_schema
+from topicloom.sources.files import list_files, literal_rows, read_csv, scanned_bytes, string_schema
 from topicloom.sources.filesystem import Location, open_in_task
-from topicloom.sources.scratch import scratch_folder
+from topicloom.sources.scratch import checkpointed, scratch_folder
 
 _BYTES_PER_TASK = 64 * 2**20
 
@@ -24,6 +24,11 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"[^ \t]")
 
 
+def _line() -> Column:
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line")
+
+
 def filled_lines(content: Column | str) -> Column:
     """The lines of a file's content that hold more than spaces and tabs, without their endings."""
     return F.filter(F.split(content, r"\r?\n"), _is_filled)
@@ -60,18 +65,39 @@ class RawFolder:
             return self._no_rows("path", "line")
         return self._packed(self._as_lines(self.spark.read.text(self.location, lineSep="\n", recursiveFileLookup=True)))
 
+    def numbered_lines(self) -> DataFrame:
+        """``lines`` with their ``line_no`` from 1, in which blank lines count. A large file is still read in splits."""
+        if not self._exists():
+            return self.lines().withColumn("line_no", F.lit(0).cast("bigint"))
+        text = self.spark.read.text(self.location, lineSep="\n", recursiveFileLookup=True)
+        place = [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")]
+        rows = checkpointed(self._packed(text.select(self._path(), _line(), *place)))
+        splits = rows.groupBy("path", "split").agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
+        shift = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split")) - F.col("last_row")
+        numbered = rows.where(_is_filled(F.col("line"))).join(splits.withColumn("shift", shift), ["path", "split"])
+        return numbered.select("path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
     def line_stream(self, **options: str) -> DataFrame:
         """``lines`` of the files as they land."""
-        Location(self.spark, self.location).make_folder()
-        reader = self.spark.readStream.options(**options)
-        return self._as_lines(reader.text(self.location, lineSep="\n", recursiveFileLookup=True))
+        return self._as_lines(self._text_stream(**options, lineSep="\n"))
+
+    def file_stream(self, **options: str) -> DataFrame:
+        """``whole_files`` as they land, except for empty ones."""
+        return self._text_stream(**options, wholetext="true").select(self._path(), F.col("value").alias("content"))
 
     def whole_files(self) -> DataFrame:
-        """``path`` and ``content`` for each file that is not empty."""
+        """``path`` and ``content`` for each file."""
         if not self._exists():
             return self._no_rows("path", "content")
         files = self.spark.read.text(self.location, wholetext=True, recursiveFileLookup=True)
-        return self._packed(files.select(self._path(), F.col("value").alias("content")))
+        return self._packed(files.select(self._path(), F.col("value").alias("content"))).union(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """``whole_files`` for the files without a byte, which Spark lists but gives no row."""
+        files = list_files(self.spark, self.location)
+        listed = literal_rows(self.spark, [(uri,) for uri in files.inputFiles()], "uri string")
+        unread = listed.select(self._path("uri")).join(files.select(self._path()), "path", "left_anti")
+        return unread.withColumn("content", F.lit(""))
 
     def csv_records(self, columns: Sequence[str]) -> DataFrame:
         """The given string columns and ``path`` for each record of headered CSV files."""
@@ -81,7 +107,7 @@ class RawFolder:
 
     def _packed(self, rows: DataFrame) -> DataFrame:
         """Size tasks by bytes. Spark gives a task only a few dozen files, however tiny, and each task writes a file."""
-        tasks = math.ceil(Location(self.spark, self.location).size() / _BYTES_PER_TASK)
+        tasks = math.ceil(scanned_bytes(rows) / _BYTES_PER_TASK)
         return rows.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
 
     def _exists(self) -> bool:
@@ -90,14 +116,16 @@ class RawFolder:
     def _no_rows(self, *columns: str) -> DataFrame:
         return literal_rows(self.spark, [], string_schema(columns))
 
+    def _text_stream(self, **options: str) -> DataFrame:
+        Location(self.spark, self.location).make_folder()
+        return self.spark.readStream.load(self.location, format="text", recursiveFileLookup=True, **options)
+
     def _as_lines(self, text: DataFrame) -> DataFrame:
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        return text.select(self._path(), line.alias("line")).where(_is_filled(F.col("line")))
+        return text.select(self._path(), _line()).where(_is_filled(F.col("line")))
 
-    def _path(self) -> Column:
+    def _path(self, uri: str = "_metadata.file_path") -> Column:
         up_to_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Location(self.spark, self.location).depth}}}/"
-        path = _percent_decode(F.regexp_replace("_metadata.file_path", up_to_folder, ""))
+        path = _percent_decode(F.regexp_replace(uri, up_to_folder, ""))
         return F.concat(F.lit(self.prefix), _percent_decode(path) if self.escaped else path).alias("path")
 
 

@@ -12,9 +12,16 @@ ARTICLE_KEY = ("source", "record_id")
 _KEY_SCHEMA = "source string, record_id bigint"
 
 
+def _read_keyed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A folder whose records must have their key, as the stages pair and spread articles by it."""
+    keyless = F.raise_error(f"{folder} has articles without a key; prepare_corpus_folder gives them one")
+    records = read_json_lines(spark, folder, f"{_KEY_SCHEMA}, {schema}")
+    return records.withColumns({name: F.coalesce(name, keyless) for name in ARTICLE_KEY})
+
+
 def read_corpus(spark: SparkSession, folder: str, with_path: bool = False) -> DataFrame:
     """A corpus folder. One built from raw deliveries also knows the ``path`` of each article's file."""
-    return read_json_lines(spark, folder, f"{_KEY_SCHEMA}, {'path string, ' if with_path else ''}article string")
+    return _read_keyed(spark, folder, f"{'path string, ' if with_path else ''}article string")
 
 
 def write_lemmas(articles: DataFrame, folder: str) -> None:
@@ -33,15 +40,15 @@ def write_lemmas(articles: DataFrame, folder: str) -> None:
 
 def read_lemmas(spark: SparkSession, folder: str) -> DataFrame:
     """A lemma folder, with every ``lemmas`` list as it was before writing."""
-    stored = read_json_lines(spark, folder, f"{_KEY_SCHEMA}, lemmas array<string>, lemma_text string")
+    stored = _read_keyed(spark, folder, "lemmas array<string>, lemma_text string")
     return stored.withColumn("lemmas", F.coalesce("lemmas", split_tokens("lemma_text")))
 
 
 def read_learned_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of article vectors made from learned word vectors."""
-    return read_json_lines(spark, folder, f"{_KEY_SCHEMA}, n_lemmas int, vector array<double>")
+    return _read_keyed(spark, folder, "n_lemmas int, vector array<double>")
 
 
 def read_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of article vectors made from pretrained word vectors."""
-    return read_json_lines(spark, folder, f"{_KEY_SCHEMA}, n_tokens int, n_known int, vector array<double>")
+    return _read_keyed(spark, folder, "n_tokens int, n_known int, vector array<double>")
