@@ -10,6 +10,7 @@ import pytest
 
 from tests.by_hand import World
 from tests.odd_tables import write_odd_tables
+from topicloom.operators.distribution import BROADCAST_SETTING
 from topicloom.session import build_session
 
 ODD = "odd_rows"
@@ -37,6 +38,29 @@ def spark():
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Sets session options for one test."""
+    before = {}
+
+    def apply(options):
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def nothing_fits(settings):
+    """As if every lookup table were too large to broadcast."""
+    settings({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
 @cache
 def _stored_world(name: str) -> World:
     return World(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -6,39 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, physical_plan
+from tests.comparing import assert_rows, fetch, physical_plan
 from topicloom.functions.dates import on_utc_date
 from topicloom.inputs import Inputs
 from topicloom.operators.distribution import BROADCAST_SETTING, keep_listed, spread, sum_partials
+from topicloom.operators.posts import latest_posts
+from topicloom.operators.ranking import rows_from, top_per_group
 from topicloom.operators.word_tables import WordMap, WordVectors
 from topicloom.plans import clusters, labels, landing, posts, topics, vocabulary
 from topicloom.sources.files import literal_rows
 from topicloom.sources.news import NEWS_SOURCES
 
 
-@pytest.fixture
-def settings(spark):
-    """Sets session options for one test."""
-    before = {}
-
-    def apply(options):
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.unset(key)
-        if value is not None:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def nothing_fits(settings):
-    """As if every lookup table were too large to broadcast."""
-    settings({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
-
-
 def test_clusters_and_labels_without_broadcasts(spark, odd, nothing_fits):
     expected = [(*article.key, article.cluster, article.distance) for article in odd.articles]
     assert_rows(clusters.assign_article_clusters(spark, odd.folder), expected)
@@ -62,6 +41,20 @@ def test_a_word_map_replaces_once_and_deletes(spark, settings, limit):
     assert_rows(rewritten, enumerate([["b", "q", "c"], [], ["q"], [], None]))
 
 
+def test_means_are_the_same_when_only_the_common_words_are_broadcast(spark, odd, settings):
+    whole = [tuple(vars(row).values()) for row in fetch(posts.post_vectors(spark, odd.folder))]
+    settings({BROADCAST_SETTING: 4 * 300 * len(odd.lexicon.vectors) // 2})
+    assert_rows(posts.post_vectors(spark, odd.folder), whole)
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+@pytest.mark.parametrize("number", [np.nan, -np.inf, None])
+def test_a_word_table_of_any_size_must_be_finite(spark, settings, limit, number):
+    settings({BROADCAST_SETTING: limit})
+    with pytest.raises(ValueError, match="finite"):
+        WordVectors(literal_rows(spark, [("a", [1.0, number])], "word string, vector array<float>"))
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_unknown_words_count_in_the_divisor(spark, settings, limit):
     settings({BROADCAST_SETTING: limit})
@@ -130,6 +123,28 @@ def test_the_snapshot_is_trimmed_before_any_shuffle_and_reads_only_what_it_needs
     posts_to_first_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
     assert "WindowGroupLimit" in posts_to_first_shuffle and "10, Partial" in posts_to_first_shuffle
     assert "landed_at" not in plan and "handle" not in plan
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_a_flood_of_copies_and_a_busy_account_are_cut_down_in_every_partition(spark):
+    post_id = F.when(F.col("id") % 3 == 0, 10**6).otherwise(F.col("id"))
+    account = F.when(F.col("id") % 3 < 2, 0).otherwise(F.col("id") % 5 + 1)
+    columns = {"post_id": post_id, "account_id": account, "created_at": F.timestamp_seconds(post_id), "text": F.lit("")}
+    accounts = literal_rows(spark, [(0, 0, "busy")], "list_pos bigint, account_id bigint, handle string")
+    snapshot = latest_posts(spark.range(0, 120_000, 1, 200).withColumns(columns), accounts, n=3)
+    assert "Union" in physical_plan(snapshot)
+    assert_rows(snapshot.select("recency_rank", "post_id"), [(1, 10**6), (2, 119_998), (3, 119_995)])
+
+
+def test_a_long_top_list_is_still_trimmed_per_partition(spark):
+    top = top_per_group(spark.range(0, 9_000, 1, 3).withColumn("group", F.col("id") % 2), ["group"], ["id"], 2_000)
+    assert "_split" in physical_plan(top)
+    assert_rows(top, [(number, number % 2, number // 2 + 1) for number in range(4_000)])
+
+
+def test_a_slice_far_into_a_table(spark):
+    rows = spark.range(0, 30_000, 1, 5)
+    assert_rows(rows_from(rows, [-F.col("id")], 20_000, 2), [(9_999, 20_001), (9_998, 20_002)])
 
 
 def test_one_day_is_picked_in_the_scan(spark, odd, settings):

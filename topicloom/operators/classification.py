@@ -51,7 +51,7 @@ class VectorClassifier:
 
 
 class TextClassifier:
-    """Cleaning, mean word vector and network in one step with no shuffle, for tables and streams."""
+    """Cleaning, mean word vector and network in one step, with no shuffle if the word tables can be broadcast."""
 
     def __init__(self, network: Network, catalog: Catalog, lexicon: Lexicon):
         self.catalog, self.lexicon = catalog, lexicon

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.ranking import check_count, top_rows
+from topicloom.operators.ranking import rows_from
 from topicloom.sources.files import literal_rows
 from topicloom.sources.news import NEWS_SOURCES, NewsSource
 
@@ -62,6 +62,5 @@ def corpus_order(sources: Sequence[NewsSource] = NEWS_SOURCES) -> list[Column]:
 
 def corpus_slice(articles: DataFrame, offset: int, n: int) -> DataFrame:
     """``n`` articles from ``position`` ``offset`` on, counting from 0 in corpus order."""
-    offset = check_count(offset, "offset")
-    first = top_rows(articles, corpus_order(), offset + check_count(n))
-    return first.where(F.col("place") > offset).withColumn("position", F.col("place").cast("bigint") - 1).drop("place")
+    chosen = rows_from(articles, corpus_order(), offset, n)
+    return chosen.withColumn("position", F.col("place").cast("bigint") - 1).drop("place")

@@ -76,10 +76,15 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if len(fetched) <= max_rows else None
 
 
+def is_short(listing: DataFrame) -> bool:
+    """Whether a table of ids or words is counted small enough to broadcast."""
+    return listing.count() <= max_broadcast_rows(listing.sparkSession)
+
+
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     """The rows whose skewed key occurs in ``listing``: by broadcast if that is counted small, else with salt."""
     keys = listing.select(key)
-    if keys.count() <= max_broadcast_rows(rows.sparkSession):
+    if is_short(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
     return join_salted(rows, keys.distinct(), key, "left_semi")
 

@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.distribution import keep_listed
-from topicloom.operators.ranking import check_count
+from topicloom.operators.distribution import concurrently, is_short, keep_listed
+from topicloom.operators.ranking import first_ranks
 
 POSTS_PER_ACCOUNT = 10
 LATE_AFTER = timedelta(hours=1)
 
 POST_COLUMNS = ("post_id", "account_id", "created_at", "text")
 
+# A post floods its account if this sample holds so many of its copies. Floods beyond the largest few
+# hundred are too small a share of the rows to hold up a task.
+_FLOOD_SAMPLE = 0.001
+_FLOOD_HITS = 10
+_MAX_FLOODS = 500
+
 
 def newest_first() -> list[Column]:
     """The order of an account's posts."""
@@ -31,10 +37,9 @@ def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
 
 
 def followed_accounts(accounts: DataFrame) -> DataFrame:
-    """Each listed account once, with the ``list_pos`` and ``handle`` of its first entry."""
-    return accounts.groupBy("account_id").agg(
-        F.min("list_pos").alias("list_pos"), F.min_by("handle", "list_pos").alias("handle")
-    )
+    """Each listed account once, with the ``list_pos``, possibly null, and the ``handle`` of its first entry."""
+    first_handle = F.min_by("handle", F.coalesce("list_pos", F.lit(2**63 - 1)))
+    return accounts.groupBy("account_id").agg(F.min("list_pos").alias("list_pos"), first_handle.alias("handle"))
 
 
 def followed_deliveries(posts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -62,26 +67,42 @@ def newest_within(posts: DataFrame, group: Sequence[str], n: int = POSTS_PER_ACC
 
     Each partition sends only its ``n`` newest posts per group, but with all their copies.
     """
-    rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(*newest_first()))
-    return posts.withColumn("recency_rank", rank).where(F.col("recency_rank") <= check_count(n)).distinct()
+    ranked = first_ranks(posts, F.dense_rank(), group, newest_first(), n)
+    return ranked.withColumn("recency_rank", F.col("place")).drop("place").distinct()
 
 
-def newest_of_deliveries(deliveries: DataFrame, group: Sequence[str], n: int = POSTS_PER_ACCOUNT) -> DataFrame:
-    """``newest_within`` for rows of which a great many may be copies of one post.
+def _floods(deliveries: DataFrame) -> list[int]:
+    """The posts that were delivered so often that their copies should not all meet in one task."""
+    sampled = deliveries.select("post_id").sample(_FLOOD_SAMPLE, seed=0).groupBy("post_id").count()
+    largest = sampled.where(F.col("count") >= _FLOOD_HITS).orderBy(F.desc("count")).limit(_MAX_FLOODS)
+    return [row.post_id for row in largest.collect()]
 
-    The first step ranks each input split on its own, which deals the copies out over the cluster.
-    """
-    per_split = newest_within(deliveries.withColumn("_split", F.spark_partition_id()), [*group, "_split"], n)
-    return newest_within(per_split.drop("_split"), group, n)
+
+def _thinned(deliveries: DataFrame, floods: list[int]) -> DataFrame:
+    """The deliveries with those of the floods made one, which each partition does for its own share first."""
+    if not floods:
+        return deliveries
+    flooding = F.col("post_id").isin(floods)
+    return deliveries.where(~flooding).union(deliveries.where(flooding).distinct())
+
+
+def newest_of_deliveries(deliveries: DataFrame, group: Sequence[str], n: int = POSTS_PER_ACCOUNT) -> DataFrame:
+    """``newest_within`` for rows of which a great many may be copies of one post."""
+    return newest_within(_thinned(deliveries, _floods(deliveries)), group, n)
 
 
 def latest_posts(posts: DataFrame, accounts: DataFrame, n: int = POSTS_PER_ACCOUNT) -> DataFrame:
     """The snapshot behind all live answers: the ``n`` newest posts of each followed account.
 
-    The account list is joined last. By then no account has more than ``n`` rows and the rows are
-    partitioned by account, so the join has no hot key and works for a list of any length.
+    Posts are shuffled once, by account, after each partition has cut them to its newest. A short account
+    list filters them even before that. Positions and handles are joined last, when no account has more
+    than ``n`` rows, so that join has no hot key and works for a list of any length.
     """
-    snapshot = newest_of_deliveries(rankable(posts), ["account_id"], n).join(followed_accounts(accounts), "account_id")
+    ids = accounts.select("account_id")
+    floods, few_accounts = concurrently(posts.sparkSession, lambda: _floods(posts), lambda: is_short(ids))
+    deliveries = rankable(posts).join(F.broadcast(ids), "account_id", "left_semi") if few_accounts else rankable(posts)
+    newest = newest_within(_thinned(deliveries, floods), ["account_id"], n)
+    snapshot = newest.join(followed_accounts(accounts), "account_id")
     return snapshot.select("post_id", "account_id", "list_pos", "recency_rank", "created_at", "text", "handle")
 
 

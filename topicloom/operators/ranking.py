@@ -1,4 +1,4 @@
-"""Top-n selections in the two forms that Spark trims within each partition, before any shuffle."""
+"""Top-n selections that are trimmed within each partition before their rows meet."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.sources.scratch import checkpointed
+
+_MAX_GATHERED_ROWS = 10_000
+
 
 def check_count(n: object, name: str = "n") -> int:
     """A requested number of rows, which has to be an integer; a negative one asks for none."""
@@ -27,10 +31,43 @@ def top_rows(rows: DataFrame, keys: Sequence[Column | str], n: int) -> DataFrame
     return with_places(rows.orderBy(*keys).limit(check_count(n)), keys)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group with their ``place`` from 1.
+def rows_from(rows: DataFrame, keys: Sequence[Column | str], offset: int, n: int) -> DataFrame:
+    """The ``n`` rows after the ``offset`` with the lowest keys, with their ``place`` from 1.
+
+    A near offset is found by a top-n. Beyond that the rows are sorted in ranges, whose sizes give their places.
+    """
+    offset, n = check_count(offset, "offset"), check_count(n)
+    if offset + n <= _MAX_GATHERED_ROWS:
+        placed = top_rows(rows, keys, offset + n)
+    else:
+        in_order = rows.orderBy(*keys).withColumn("_row", F.monotonically_increasing_id())
+        ranges = checkpointed(in_order.withColumn("_range", F.spark_partition_id()))
+        sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+        shift = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("_range")) - F.col("last")
+        shifted = ranges.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+        placed = shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"))
+    return placed.where(F.col("place").between(offset + 1, offset + n))
+
 
-    For ``n`` up to 1,000, each partition sends only ``n`` rows per group, so a group may be of any size.
+def first_ranks(
+    rows: DataFrame, rank: Column, group: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The rows whose ``rank`` in their group is at most ``n``, which is added as ``place``.
+
+    Each partition sends only its own first ranks to a group's task, so a group may be of any size. Spark
+    arranges that by itself up to some ``n``; beyond it, a step of its own ranks each partition's rows.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= check_count(n))
+
+    def within(ranked: DataFrame, *keys: str) -> DataFrame:
+        placed = ranked.withColumn("place", rank.over(Window.partitionBy(*keys).orderBy(*order)))
+        return placed.where(F.col("place") <= n)
+
+    n = check_count(n)
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = within(rows.withColumn("_split", F.spark_partition_id()), *group, "_split").drop("_split")
+    return within(rows, *group)
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, of any size, with their ``place`` from 1."""
+    return first_ranks(rows, F.row_number(), group, order, n)

@@ -25,15 +25,29 @@ def topic_counts(posts: DataFrame) -> DataFrame:
     return posts.groupBy("topic").agg(F.count("*").alias("n_posts"))
 
 
+def _account_order() -> list[Column]:
+    """Accounts in list order, and after them by id those that were merged in without a position."""
+    return [F.col("list_pos").isNull().alias("unlisted"), F.col("list_pos"), F.col("account_id")]
+
+
+def tally(snapshot: DataFrame, *group: str) -> DataFrame:
+    """Per group of a snapshot's posts, ``n_posts`` and where it is ``first_seen``, reading account by account."""
+    first_seen = F.min(F.struct(*_account_order(), "recency_rank"))
+    return snapshot.groupBy(*group).agg(F.count("*").alias("n_posts"), first_seen.alias("first_seen"))
+
+
+def rank_topics(tallies: DataFrame, n: int) -> DataFrame:
+    """``top_topics`` from the tallies of any parts of a snapshot."""
+    counts = tallies.groupBy("topic").agg(F.sum("n_posts").alias("n_posts"), F.min("first_seen").alias("first_seen"))
+    return top_rows(counts, [-F.col("n_posts"), "first_seen"], n).select("place", "topic", "n_posts")
+
+
 def top_topics(snapshot: DataFrame, n: int) -> DataFrame:
     """The ``n`` commonest topics of a classified snapshot.
 
     A tie goes to the topic that comes first when the accounts are read in list order, newest post first.
     """
-    counts = snapshot.groupBy("topic").agg(
-        F.count("*").alias("n_posts"), F.min(F.struct("list_pos", "recency_rank")).alias("first_seen")
-    )
-    return top_rows(counts, [-F.col("n_posts"), "first_seen"], n).select("place", "topic", "n_posts")
+    return rank_topics(tally(snapshot, "topic"), n)
 
 
 def posts_of_top_topics(snapshot: DataFrame, n: int) -> DataFrame:
@@ -59,7 +73,7 @@ def top_topics_by_day(spans: DataFrame, n: int) -> DataFrame:
 
     Posts are counted per topic and span first, so what is laid out over the days does not grow with the posts.
     """
-    seen = F.struct("list_pos", -F.unix_micros("created_at"), F.bitwise_not("post_id"))
+    seen = F.struct(*_account_order(), -F.unix_micros("created_at"), F.bitwise_not("post_id"))
     counts = checkpointed(
         spans.groupBy("topic", "first_day", "gone_day").agg(F.count("*").alias("n_posts"), F.min(seen).alias("seen"))
     )

@@ -1,49 +1,53 @@
 """Looking up every token of a document in a table of words.
 
-A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle and works
-on streams. A larger one is joined to the exploded tokens, with the frequent words salted.
+A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle. Of a larger
+table of vectors, the words that the documents use most are broadcast and only the rest is joined.
+Joins need a batch, so a stream looks words up in ``foreachBatch``.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import remove_stopwords
-from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, regroup, squared_lengths, to_matrix
-from topicloom.models.batches import MeanBatch
-from topicloom.operators.distribution import (
-    BROADCAST_SETTING,
-    fetch_if_small,
-    join_salted,
-    max_broadcast_bytes,
-    max_broadcast_rows,
+from topicloom.models.arrays import (
+    count_per_list,
+    from_matrix,
+    list_lengths,
+    regroup,
+    squared_lengths,
+    sum_rows,
+    to_matrix,
 )
+from topicloom.models.batches import MeanBatch
+from topicloom.operators.distribution import fetch_if_small, join_salted, max_broadcast_bytes, max_broadcast_rows
 from topicloom.operators.points import Points
 from topicloom.sources.scratch import checkpointed
 
 _MAX_LITERAL_WORDS = 2_000
 
-# A sum per axis is the fastest way to add vectors, as long as Spark can compile the sums into one loop.
-_MAX_COMPILED_SUMS = 64
+# Longer words are never among the broadcast part of a table, which bounds its size.
+_MAX_COMMON_WORD_BYTES = 64
 
 
-def _aggregate_matches(documents: DataFrame, tokens: str, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Documents with aggregates over the rows of ``table`` that their tokens match, by ``position``."""
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a ``_row`` number, stored before it is used so that a retry cannot deal it out differently."""
     if documents.isStreaming:
-        raise ValueError(f"a stream needs its word tables broadcast; raise {BROADCAST_SETTING} or work batch by batch")
-    # The row numbers are stored before they are used, so that a retry cannot deal them out differently.
-    numbered = checkpointed(documents.withColumn("_row", F.monotonically_increasing_id()))
-    words = numbered.select("_row", F.posexplode(tokens).alias("position", "word"))
-    matches = join_salted(words, table, "word", "inner").groupBy("_row").agg(*aggregates)
+        raise ValueError("word tables that are too large to broadcast are looked up batch by batch, in foreachBatch")
+    return checkpointed(documents.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _with_matches(numbered: DataFrame, words: DataFrame, table: DataFrame, aggregate: Column) -> DataFrame:
+    """Numbered documents with an aggregate over the rows of ``table`` that their ``words`` match."""
+    matches = join_salted(words, table, "word", "inner").groupBy("_row").agg(aggregate)
     return numbered.join(matches, "_row", "left").drop("_row")
 
 
@@ -72,7 +76,9 @@ class WordMap:
 
     def _rewrite_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
         edit = F.struct("position", F.col("replacement").alias("token"))
-        edited = _aggregate_matches(documents, tokens, self.table, F.collect_list(edit).alias("_edits"))
+        numbered = _numbered(documents)
+        words = numbered.select("_row", F.posexplode(tokens).alias("position", "word"))
+        edited = _with_matches(numbered, words, self.table, F.collect_list(edit).alias("_edits"))
         untouched = F.transform(
             F.array_except(F.transform(tokens, lambda _, position: position), "_edits.position"),
             lambda position: F.struct(position.alias("position"), F.get(tokens, position).alias("token")),
@@ -114,23 +120,27 @@ class WordVectors:
     def __init__(self, table: DataFrame, default_width: int = 1):
         self.table = table.select("word", "vector").where(F.col("vector").isNotNull())
         number_bytes = 4 if dict(self.table.dtypes)["vector"] == "array<float>" else 8
-        narrowest, widest, size = self.table.select(
+        # NaN counts as greater than any number, so the two extremes show whether all are finite.
+        extreme = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+        narrowest, widest, size, finite = self.table.select(
             F.min(F.size("vector")),
             F.max(F.size("vector")),
             F.sum(F.octet_length("word") + number_bytes * F.size("vector")),
+            F.bool_and((extreme < math.inf) & F.array_contains("vector", math.inf).isNotNull()),
         ).first()
         if narrowest != widest:
             raise ValueError(f"word vectors must be equally wide, but have {narrowest} to {widest} numbers")
+        if finite is False:
+            raise ValueError("word vectors must hold finite numbers")
         self.width: int = widest or default_width
-        self._shared = self._broadcast() if (size or 0) <= max_broadcast_bytes(table.sparkSession) else None
+        limit = max_broadcast_bytes(table.sparkSession)
+        self._n_common = limit // (_MAX_COMMON_WORD_BYTES + number_bytes * self.width)
+        self._shared = self._broadcast(self.table) if (size or 0) <= limit else None
 
-    def _broadcast(self) -> Broadcast:
-        fetched = self.table.toArrow()
-        matrix = to_matrix(fetched["vector"].combine_chunks(), self.width)
-        if not np.isfinite(matrix).all():
-            raise ValueError("word vectors must hold finite numbers")
-        words = fetched["word"].combine_chunks()
-        return self.table.sparkSession.sparkContext.broadcast({"words": words, "matrix": matrix})
+    def _broadcast(self, rows: DataFrame) -> Broadcast:
+        fetched = rows.toArrow()
+        words, matrix = fetched["word"].combine_chunks(), to_matrix(fetched["vector"].combine_chunks(), self.width)
+        return rows.sparkSession.sparkContext.broadcast({"words": words, "matrix": matrix})
 
     def average(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Add ``n_known`` and ``vector``, the mean over the column ``tokens`` in double precision.
@@ -139,7 +149,7 @@ class WordVectors:
         Spark fuses the mean with a model that is applied to it next, so the vectors stay in the worker.
         """
         if self._shared is None:
-            return self._average_by_join(documents, tokens)
+            return self._average_in_two_parts(documents, tokens)
         shared = self._shared
 
         @F.arrow_udf("int")
@@ -173,16 +183,30 @@ class WordVectors:
 
         return Points(documents.select(encode(tokens).alias("point")), self.width, decode)
 
-    def _average_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
-        if self.width <= _MAX_COMPILED_SUMS:
-            total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(self.width)))
-        else:
-            total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
-        summed = _aggregate_matches(documents, tokens, self.table, F.count("*").alias("_known"), total.alias("_total"))
-        mean = F.transform("_total", lambda value: value / F.size(tokens))
-        return summed.withColumns(
-            {
-                "n_known": F.coalesce("_known", F.lit(0)).cast("int"),
-                "vector": F.coalesce(mean, F.array_repeat(F.lit(0.0), self.width)),
-            }
-        ).drop("_known", "_total")
+    def _average_in_two_parts(self, documents: DataFrame, tokens: str) -> DataFrame:
+        """Sum the commonest words, as many as may be broadcast, in place, and add the joined vectors of the others."""
+        numbered, width = _numbered(documents), self.width
+        used = numbered.select(F.explode(tokens).alias("word")).groupBy("word").count()
+        known = used.join(self.table.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES), "word", "left_semi")
+        commonest = known.orderBy(F.desc("count"), "word").limit(self._n_common).select("word")
+        shared = self._broadcast(self.table.join(F.broadcast(commonest), "word", "left_semi"))
+
+        common = F.broadcast(documents.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]})))
+        rare_words = numbered.select("_row", F.explode(tokens).alias("word")).join(common, "word", "left_anti")
+        # Sorted, the vectors add up alike for equal texts, in whatever order they arrive.
+        gathered = F.sort_array(F.collect_list("vector")).alias("_rare")
+        matched = _with_matches(numbered, rare_words, self.table.join(common, "word", "left_anti"), gathered)
+
+        @F.arrow_udf("int")
+        def count_common(lists: pa.Array) -> pa.Array:
+            return pa.array(count_per_list(lists, pc.is_in(lists.flatten(), shared.value["words"])))
+
+        @F.arrow_udf("array<double>")
+        def mean_vector(lists: pa.Array, rare: pa.Array) -> pa.Array:
+            means = MeanBatch(_matrix_rows(lists, shared.value["words"]), shared.value["matrix"]).vectors()
+            joined = to_matrix(rare.flatten(), width)
+            sums = sum_rows(joined, np.arange(len(joined)), list_lengths(rare))
+            return from_matrix(means + sums / np.maximum(list_lengths(lists), 1)[:, None])
+
+        n_known = count_common(tokens) + F.coalesce(F.array_size("_rare"), F.lit(0))
+        return matched.withColumns({"n_known": n_known, "vector": mean_vector(tokens, "_rare")}).drop("_rare")
