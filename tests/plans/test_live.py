@@ -12,6 +12,7 @@ from tests.by_hand import best, grouped, ranked
 from tests.comparing import assert_rows
 from tests.odd_tables import write_table
 from topicloom.inputs import Inputs
+from topicloom.operators.distribution import BROADCAST_SETTING
 from topicloom.plans import live
 from topicloom.sources.tables import Tables
 from topicloom.streaming import feeds
@@ -69,7 +70,13 @@ def feed(spark, world, tmp_path):
     return Feed(spark, world, tmp_path)
 
 
-def test_each_post_is_classified_once(world, feed):
+@pytest.fixture
+def large_vectors(settings, world):
+    """As if only half of the word vectors could be broadcast."""
+    settings({BROADCAST_SETTING: 4 * 300 * len(world.lexicon.vectors) // 2})
+
+
+def test_each_post_is_classified_once_without_any_broadcast(world, feed, nothing_fits):
     _, posts = feed.run(live.stream_classify_posts)
     expected = [(post.post_id, post.account_id, post.created_at, post.topic_idx, post.topic) for post in world.followed]
     assert_rows(posts, expected, "post_id bigint, account_id bigint, created_at timestamp, topic_idx int, topic string")
@@ -83,10 +90,10 @@ def test_forgotten_posts_do_not_return(spark, world, feed):
     assert job.query.lastProgress.stateOperators[0].numRowsTotal < len(world.followed) / 2
 
 
-def test_following_a_topic_over_the_stored_posts(spark, world):
+def test_following_a_topic(spark, world, feed, large_vectors):
     topic = world.followed[0].topic
     assert_rows(
-        live.stream_posts_about_topic(spark, world.folder, topic.lower()),
+        feed.run(live.stream_posts_about_topic, topic=topic.lower())[1],
         [(post.post_id, post.account_id, post.created_at, post.text) for post in world.followed if post.topic == topic],
         "post_id bigint, account_id bigint, created_at timestamp, text string",
     )
@@ -121,19 +128,11 @@ def hourly_counts(world):
     return [(start, start + HOUR, topic, n) for (start, topic), n in counts.items()]
 
 
-def test_hourly_counts_of_posts_that_land_in_order(world, feed):
-    feed.keep_order()
-    _, counts = feed.run(live.stream_topic_windows, inbox=str(feed.inbox))
+def test_hourly_counts_take_in_files_of_any_date(world, feed, large_vectors):
+    _, counts = feed.run(live.stream_topic_windows)
     assert_rows(counts, hourly_counts(world), f"{WINDOW}, topic string, n_posts bigint")
 
 
-def test_hourly_counts_from_replaying_an_unordered_store_twice(spark, world, feed):
-    feed.land(2, 0, 1)
-    for _ in range(2):
-        counts = live.stream_topic_windows(spark, feed.tables, output=str(feed.output), pace=FILE_BY_FILE)
-        assert_rows(counts, hourly_counts(world))
-
-
 def test_sliding_rankings_are_corrected_by_late_posts(world, feed):
     covered = [(hour_of(post) - back * HOUR, post.topic) for post in world.dated for back in range(6)]
     expected = [

@@ -22,9 +22,10 @@ from topicloom.sources.files import literal_rows
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.raw_folder import RawFolder
 from topicloom.sources.scratch import shared_folder
+from topicloom.sources.stage_folders import read_corpus
 from topicloom.sources.tables import Tables
 
-PIECES = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\t", "é", "#", "'"]
+PIECES = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\t", "é", "#", "'"]
 FIELD = st.lists(st.sampled_from(PIECES), max_size=5).map("".join)
 
 
@@ -65,6 +66,12 @@ def test_lists_in_json_files_keep_their_order(spark, tmp_path):
     assert_rows(tables.read("accounts"), [(0, 2**60, "b"), (1, 1, None)], schema)
     assert_rows(tables.read("topics"), [("Z", 0), ("A & B", 1)], "topic string, topic_idx int")
 
+    (tmp_path / "many/training_rows.json").mkdir(parents=True)
+    for name in "ba":
+        (tmp_path / "many/training_rows.json" / name).write_text(json.dumps([{"topic": name}] * 2))
+    examples = Tables.of(spark, tmp_path / "many").read("training_rows").select("example_id", "topic")
+    assert_rows(examples, [(0, "a"), (1, "a"), (2**32, "b"), (2**32 + 1, "b")])
+
     (tmp_path / "topics.json").write_text('["Z", "A')
     with pytest.raises(Exception, match="does not hold one JSON array"):
         tables.read("topics").collect()
@@ -84,6 +91,20 @@ def test_raw_folders_name_files_as_they_are(spark, tmp_path):
         RawFolder.of(spark, tmp_path / "misspelt")
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, request):
+    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": 64})
+    lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 60)]
+    (tmp_path / "a").write_bytes("\r\n".join(lines).encode())
+    expected = [("a", number, line) for number, line in enumerate(lines, start=1) if line]
+    assert_rows(RawFolder.of(spark, tmp_path).numbered_lines(), expected)
+
+
+def test_a_stage_refuses_articles_without_keys(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"article": "no key"}')
+    with pytest.raises(Exception, match="without a key"):
+        read_corpus(spark, str(tmp_path)).collect()
+
+
 def test_weights_survive_saving(spark, tmp_path):
     network = Network.random(40, 3, seed=1, channels=2)
     model_store.save_network(spark, Network.random(40, 3, seed=2), str(tmp_path))
@@ -140,6 +161,25 @@ class TestKeyedTable:
         table.upsert(self.rows(table, (1, "new")))
         assert_rows(table.read(), [(1, "new")])
 
+    def test_small_changes_to_a_large_table_touch_little_of_it(self, table, tmp_path):
+        table.upsert(table.spark.range(5_000).selectExpr("int(id) as key", "md5(string(id)) as value"))
+        for step in range(4):
+            table.upsert(self.rows(table, (step % 2, f"step {step}")))
+        table.upsert(self.rows(table))
+        assert table.version == 4 and len(list(tmp_path.glob("*-full"))) == 1
+        found = table.rows_of(self.rows(table, (0, None)))
+        assert_rows(found, [(0, "step 2")])
+        assert sum("-full" in file for file in found.inputFiles()) == 1 < len(list(tmp_path.glob("*-full/*/part-*")))
+        assert table.read().count() == 5_000
+
+    @pytest.mark.parametrize("lost", ["0000000000-full/_COMMITTED", "0000000001-changes/part-*"])
+    def test_a_damaged_table_is_never_read_as_empty(self, table, tmp_path, lost):
+        for value in ("old", "new"):
+            table.upsert(self.rows(table, (1, value)))
+        next(tmp_path.glob(lost)).unlink()
+        with pytest.raises(OSError):
+            table.read()
+
     def test_a_batch_that_is_already_in_is_skipped(self, table):
         table.upsert(self.rows(table, (1, "first")), version=0)
         table.upsert(self.rows(table, (1, "replayed")), version=0)

@@ -14,11 +14,11 @@ from topicloom.sources.raw_folder import Folder, RawFolder
 from topicloom.sources.tables import SCHEMAS, Data, Tables
 
 _POST_STORE_SCHEMA = f"{SCHEMAS['posts']}, outcome string, revision bigint"
-_ACCOUNT_STORE_SCHEMA = "account_id bigint, handle string, list_pos bigint, is_new boolean"
+_ACCOUNT_STORE_SCHEMA = "account_id bigint, handle string, list_pos bigint, handle_path string"
 
 
 def archive_deliveries(spark: SparkSession, landing: Folder, output: str) -> None:
-    """Pack a landing folder into a ``landed_files`` table. Spark does not see empty and hidden files."""
+    """Pack a landing folder into a ``landed_files`` table. Spark does not see hidden files."""
     write_table(RawFolder.of(spark, landing).whole_files(), output)
 
 
@@ -35,21 +35,34 @@ def merge_posts(spark: SparkSession, data: Data, pages: Folder, store: str, quar
     revision = table.version + 1
     with cached(deliveries.poll_answers(RawFolder.of(spark, pages).lines())) as answers:
         write_json_lines(deliveries.unreadable(answers), quarantine)
-        changes = merging.post_changes(table.read(), deliveries.polled_posts(answers))
-        table.upsert(changes.withColumn("revision", F.lit(revision)))
+        polled = merging.latest_forms(deliveries.polled_posts(answers))
+        table.upsert(merging.post_changes(table.rows_of(polled), polled).withColumn("revision", F.lit(revision)))
 
     outcome = F.when(F.col("revision") == revision, F.col("outcome")).otherwise("kept")
     return table.read().withColumn("outcome", outcome).drop("revision")
 
 
+def account_store(spark: SparkSession, data: Data, store: str) -> KeyedTable:
+    """The store of followed accounts, which starts as the ``accounts`` table."""
+    table = KeyedTable(spark, store, _ACCOUNT_STORE_SCHEMA, ["account_id"])
+    if table.version < 0:
+        table.replace(merging.listed_accounts(Tables.of(spark, data).read("accounts")))
+    return table
+
+
+def upsert_account_lists(table: KeyedTable, files: DataFrame, quarantine: str) -> None:
+    """Merge whole files into an ``account_store``. One that is not a complete JSON array goes to ``quarantine``."""
+    with cached(deliveries.array_files(files)) as lists:
+        write_json_lines(deliveries.rejected(lists), quarantine)
+        entries = deliveries.account_entries(lists)
+        table.upsert(merging.account_changes(table.rows_of(entries), entries))
+
+
 def merge_accounts(spark: SparkSession, data: Data, lists: Folder, store: str, quarantine: str) -> DataFrame:
-    """Merge a folder of JSON account lists with the ``accounts`` table and publish the result in ``store``.
+    """Upsert a folder of JSON account lists into the account store, and return all that it holds.
 
-    A file that is not one complete JSON array goes to ``quarantine`` whole.
+    Accounts that earlier merges brought stay. Files that cannot be read go to ``quarantine`` whole.
     """
-    table = KeyedTable(spark, store, _ACCOUNT_STORE_SCHEMA, ["account_id"])
-    with cached(deliveries.array_files(RawFolder.of(spark, lists).whole_files())) as files:
-        write_json_lines(files.where(F.col("elements").isNull()).select("path", "content"), quarantine)
-        listed = Tables.of(spark, data).read("accounts")
-        table.replace(merging.merge_accounts(listed, deliveries.account_entries(files)))
-    return table.read()
+    table = account_store(spark, data, store)
+    upsert_account_lists(table, RawFolder.of(spark, lists).whole_files(), quarantine)
+    return table.read().select("account_id", "handle", "list_pos", F.col("list_pos").isNull().alias("is_new"))

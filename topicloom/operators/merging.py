@@ -21,37 +21,49 @@ def latest_forms(sightings: DataFrame) -> DataFrame:
     return winners.select("post_id", "form.account_id", "form.created_at", "form.fetched_at", "form.text", "n_seen")
 
 
-def post_changes(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The polled posts that are new or newer than the stored ones, with their ``outcome``."""
-    polled = latest_forms(sightings).withColumnRenamed("fetched_at", "landed_at")
-    compared = polled.join(stored.select("post_id", F.col("landed_at").alias("stored_at")), "post_id", "left")
-    outcome = F.when(F.col("stored_at").isNull(), "inserted").when(F.col("landed_at") > F.col("stored_at"), "updated")
+def post_changes(stored: DataFrame, polled: DataFrame) -> DataFrame:
+    """The ``latest_forms`` that are new or beat the stored ones, with their ``outcome``.
+
+    A stored row wins a tie in time, unless it was polled itself (``revision`` above 0); then the two are
+    compared as if they had arrived together.
+    """
+    form = F.struct("landed_at", "text", "created_at", "account_id")
+    held = stored.select("post_id", form.alias("held"), "revision")
+    compared = polled.withColumnRenamed("fetched_at", "landed_at").join(held, "post_id", "left")
+    wins = (F.col("landed_at") > F.col("held.landed_at")) | ((F.col("revision") > 0) & (form > F.col("held")))
+    outcome = F.when(F.col("held").isNull(), "inserted").when(wins, "updated")
     changes = compared.select("post_id", "account_id", "created_at", "landed_at", "text", outcome.alias("outcome"))
     return changes.dropna(subset="outcome")
 
 
-def merge_accounts(accounts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each account once. A delivered handle, from the last file that has one, replaces the listed one."""
-    named = F.col("handle").isNotNull()
-    listed = accounts.groupBy("account_id").agg(
-        F.min_by("handle", F.when(named, F.col("list_pos"))).alias("listed_handle"), F.min("list_pos").alias("list_pos")
-    )
-    delivered = entries.groupBy("account_id").agg(F.max(F.when(named, F.struct("path", "handle"))).alias("delivery"))
-    return listed.join(delivered, "account_id", "full").select(
-        "account_id",
-        F.coalesce("delivery.handle", "listed_handle").alias("handle"),
-        "list_pos",
-        F.col("list_pos").isNull().alias("is_new"),
-    )
+def listed_accounts(accounts: DataFrame) -> DataFrame:
+    """Each account of a hand-kept list once, with its first position and its first handle that is not null."""
+    first_handle = F.min_by("handle", F.when(F.col("handle").isNotNull(), F.col("list_pos")))
+    listed = accounts.groupBy("account_id").agg(first_handle.alias("handle"), F.min("list_pos").alias("list_pos"))
+    return listed.withColumn("handle_path", F.lit(None).cast("string"))
+
 
+def account_changes(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The delivered accounts that are new or renamed. A handle from a later file, its ``handle_path``, wins."""
+    naming = F.when(F.col("handle").isNotNull(), F.struct(F.col("path").alias("handle_path"), "handle"))
+    delivered = entries.groupBy("account_id").agg(F.max(naming).alias("delivered"))
+    held = stored.select("account_id", "list_pos", F.struct("handle_path", "handle").alias("held"))
+    changed = delivered.join(held, "account_id", "left").where("held is null or delivered > held")
+    return changed.select("account_id", "delivered.handle", "list_pos", "delivered.handle_path")
 
-def article_changes(stored: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The articles that were ``inserted``, ``updated`` or ``removed`` since labelling, with their ``old_topic``."""
-    before = stored.select(*ARTICLE_KEY, F.col("article").alias("old_article"), F.col("topic").alias("old_topic"))
+
+def article_changes(stored: DataFrame, corpus: DataFrame, labeller: str) -> DataFrame:
+    """The articles that were ``inserted``, ``updated`` or ``removed`` since labelling, with their ``old_topic``.
+
+    Those that another ``labeller`` gave their topic have to be ``relabelled``.
+    """
+    before = stored.withColumnsRenamed({"article": "old_article", "old_topic": "older_topic"})
     outcome = (
         F.when(F.col("old_article").isNull(), "inserted")
         .when(F.col("article").isNull(), "removed")
         .when(F.col("article") != F.col("old_article"), "updated")
+        .when(~F.col("labeller").eqNullSafe(labeller), "relabelled")
     )
     compared = corpus.join(before, list(ARTICLE_KEY), "full")
-    return compared.select(*ARTICLE_KEY, "article", "old_topic", outcome.alias("outcome")).dropna(subset="outcome")
+    changes = compared.select(*ARTICLE_KEY, "article", F.col("topic").alias("old_topic"), outcome.alias("outcome"))
+    return changes.dropna(subset="outcome")

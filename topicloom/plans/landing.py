@@ -1,17 +1,17 @@
-"""Reading, checking and merging the raw deliveries that the table ``landed_files`` archives."""
+"""Reading, checking and merging raw deliveries: a ``landing`` folder, or else the archived ``landed_files``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.jobs import corpus, ingest
+from topicloom.jobs import corpus, ingest, serving
 from topicloom.operators import auditing
 from topicloom.sources import deliveries
 from topicloom.sources.files import write_json_lines
 from topicloom.sources.news import HEADLINE_SOURCES, NEWS_SOURCES, WEB_STORIES
-from topicloom.sources.raw_folder import in_folders
-from topicloom.sources.scratch import scratch_folder
+from topicloom.sources.raw_folder import RawFolder, in_folders
+from topicloom.sources.scratch import checkpointed, scratch_folder
 from topicloom.sources.stage_folders import read_corpus
 from topicloom.sources.tables import Data, Tables
 
@@ -27,40 +27,71 @@ def infer_story_schema(spark: SparkSession, data: Data) -> DataFrame:
     return auditing.json_fields(files.where(in_folders(F.col("path"), [WEB_STORIES.name])))
 
 
-def read_story_files(spark: SparkSession, data: Data) -> DataFrame:
+def read_story_files(spark: SparkSession, data: Data, landing: str | None = None) -> DataFrame:
     """Read the JSON-lines news source by its declared schema, keeping unreadable lines visible."""
-    return deliveries.story_records(Tables.of(spark, data).landed_folder(WEB_STORIES.name).lines())
+    return deliveries.story_records(_delivered(spark, data, landing, WEB_STORIES.name).lines())
 
 
-def read_headline_files(spark: SparkSession, data: Data) -> DataFrame:
+def read_headline_files(spark: SparkSession, data: Data, landing: str | None = None) -> DataFrame:
     """Read the four CSV news sources, with quoted commas, quotes and line breaks intact."""
-    return deliveries.headline_records(Tables.of(spark, data).landing(*(source.name for source in HEADLINE_SOURCES)))
+    names = (source.name for source in HEADLINE_SOURCES)
+    return deliveries.headline_records(Tables.of(spark, data).landing(*names, at=landing))
 
 
-def read_post_pages(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def read_post_pages(
+    spark: SparkSession, data: Data, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Flatten the poll answers into typed posts, writing unreadable lines to ``quarantine``."""
-    answers = deliveries.poll_answers(Tables.of(spark, data).landed_folder(deliveries.POSTS_FOLDER).lines())
+    answers = checkpointed(deliveries.poll_answers(_delivered(spark, data, landing, deliveries.POSTS_FOLDER).lines()))
     write_json_lines(deliveries.unreadable(answers), f"{output or scratch_folder(spark)}/quarantine")
     return deliveries.polled_posts(answers)
 
 
-def build_corpus_from_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def build_corpus_from_files(
+    spark: SparkSession, data: Data, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Write the folder ``corpus`` straight from the raw news files, and unreadable lines to ``quarantine``."""
     output = output or scratch_folder(spark)
-    landing = Tables.of(spark, data).landing(*(source.name for source in NEWS_SOURCES))
-    corpus.combine_deliveries(spark, landing, f"{output}/corpus", f"{output}/quarantine")
+    news = Tables.of(spark, data).landing(*(source.name for source in NEWS_SOURCES), at=landing)
+    corpus.combine_deliveries(spark, news, f"{output}/corpus", f"{output}/quarantine")
     return read_corpus(spark, f"{output}/corpus", with_path=True).drop("record_id")
 
 
-def merge_post_pages(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def merge_post_pages(
+    spark: SparkSession, data: Data, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Upsert the poll answers into ``posts.store``, so that each post is held once in its latest form."""
-    output = output or scratch_folder(spark)
-    pages = Tables.of(spark, data).landed_folder(deliveries.POSTS_FOLDER)
+    output, pages = output or scratch_folder(spark), _delivered(spark, data, landing, deliveries.POSTS_FOLDER)
     return ingest.merge_posts(spark, data, pages, f"{output}/posts.store", f"{output}/quarantine")
 
 
-def merge_account_lists(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Upsert the delivered account lists into the followed accounts, and write the table ``accounts``."""
+def merge_account_lists(
+    spark: SparkSession, data: Data, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Upsert the delivered account lists into the followed accounts, which are kept in ``accounts.store``."""
+    output, lists = output or scratch_folder(spark), _delivered(spark, data, landing, deliveries.ACCOUNTS_FOLDER)
+    return ingest.merge_accounts(spark, data, lists, f"{output}/accounts.store", f"{output}/quarantine")
+
+
+def run_serving_track(
+    spark: SparkSession,
+    data: Data,
+    n: int = 5,
+    output: str | None = None,
+    landing: str | None = None,
+    post_store: str | None = None,
+    account_store: str | None = None,
+) -> DataFrame:
+    """Merge poll answers and account lists into their stores, and list the newest posts with their topics' ranks.
+
+    ``output`` gets the ``n`` ``top_topics``, and by default the stores as ``posts.store`` and ``accounts.store``.
+    """
     output = output or scratch_folder(spark)
-    lists = Tables.of(spark, data).landed_folder(deliveries.ACCOUNTS_FOLDER)
-    return ingest.merge_accounts(spark, data, lists, f"{output}/accounts", f"{output}/quarantine")
+    files = Tables.of(spark, data).landing(deliveries.POSTS_FOLDER, deliveries.ACCOUNTS_FOLDER, at=landing)
+    stores = post_store or f"{output}/posts.store", account_store or f"{output}/accounts.store"
+    posts = serving.serve(spark, data, files, *stores, output, n)
+    return posts.select("post_id", "account_id", "handle", "recency_rank", "text", "topic", "n_posts", "place")
+
+
+def _delivered(spark: SparkSession, data: Data, landing: str | None, name: str) -> RawFolder:
+    return Tables.of(spark, data).landing(name, at=landing).child(name)

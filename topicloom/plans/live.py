@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.inputs import Inputs
-from topicloom.sources.deliveries import POSTS_FOLDER
+from topicloom.sources.deliveries import ACCOUNTS_FOLDER, POSTS_FOLDER
 from topicloom.sources.news import WEB_STORIES
 from topicloom.sources.raw_folder import RawFolder
 from topicloom.sources.scratch import scratch_folder
 from topicloom.sources.tables import Data, Tables
 from topicloom.streaming import feeds, ingest, snapshots, windows
-from topicloom.streaming.backfill import replay_in_landing_order
-from topicloom.streaming.runner import Pace, RunningJob
+from topicloom.streaming.runner import Pace
 
 
 def stream_classify_posts(spark: SparkSession, data: Data, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -51,19 +50,9 @@ def stream_cluster_histogram(
     return snapshots.keep_histogram(Inputs(spark, data), output or scratch_folder(spark), pace).result()
 
 
-def stream_topic_windows(
-    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Count followed posts per topic and hour, leaving out those that land over six hours after their hour.
-
-    ``inbox`` is a folder that posts reach in the order of landing; without it the stored posts are replayed.
-    """
-    inputs, output = Inputs(spark, data), output or scratch_folder(spark)
-
-    def start_job(folder: str, batches: Pace) -> RunningJob:
-        return windows.count_per_window(inputs, folder, output, batches)
-
-    return start_job(inbox, pace).result() if inbox else replay_in_landing_order(inputs.posts, output, start_job)
+def stream_topic_windows(spark: SparkSession, data: Data, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Count followed posts per topic and hour, leaving out those that land over six hours after their hour."""
+    return windows.count_per_window(Inputs(spark, data), output or scratch_folder(spark), pace).result()
 
 
 def stream_sliding_top_topics(
@@ -87,6 +76,22 @@ def stream_ingest_post_pages(
     return ingest.ingest_posts(pages, output, pace).result()
 
 
+def stream_polls_to_topics(
+    spark: SparkSession, data: Data, landing: str | None = None, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the ranking of all topics current as poll answers and account lists land, and posts are revised.
+
+    ``landing`` has them in ``posts`` and ``accounts``; without it the archived ones are read. The stores of
+    those names below ``output`` can be given to any query as its tables.
+    """
+    inputs, output = Inputs(spark, data), output or scratch_folder(spark)
+    pages, lists = (
+        RawFolder.of(spark, landing).child(name) if landing else _delivery_folder(inputs.tables, name, None, output)
+        for name in (POSTS_FOLDER, ACCOUNTS_FOLDER)
+    )
+    return ingest.rank_polled_topics(inputs, pages, lists, output, pace).result()
+
+
 def stream_label_articles(
     spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
+import time
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,12 @@ from topicloom.sources.files import literal_rows
 from topicloom.sources.filesystem import Location
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"\d{10}-(changes|full)")
+_VERSION_NAME = re.compile(r"\d{10}-(changes|full|merged)")
+
+# Changes are folded into the full table once they have this share of its bytes.
+_FOLD_SHARE = 0.25
+
+_COMMIT_WAIT_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -24,9 +31,12 @@ class KeyedTable:
     """A folder of numbered versions, each either the full table or the rows of the keys that changed.
 
     A version counts only once its marker is written, and is never touched again. An upsert thus
-    costs the size of the change; after ``compact_after`` of them the table is written in full, and
-    the folders before that one are no longer read. There can be one writer at a time. It clears
-    away the long-superseded versions that it wrote itself, and never those of an earlier run.
+    costs the size of the change. After ``compact_after`` of them the changes are merged into one, or into the
+    full table if they have grown large. The full table is split into parts by a hash of the key, as many
+    as the session had shuffle partitions at first, so that looking up a few keys reads a few parts.
+
+    There can be one writer at a time. It clears away the long-superseded versions that it wrote itself,
+    and never those of an earlier run.
     """
 
     spark: SparkSession
@@ -34,31 +44,52 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     compact_after: int = 16
+    # Whether the table stays so small that one part will do.
+    small: bool = False
     _written: deque[str] = field(default_factory=deque, init=False, repr=False)
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether a folder is laid out as such a table, be it readable or not."""
+        return Location(spark, path).has_child_like(f"{'[0-9]' * 10}-{{changes,full,merged}}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table in a folder, with the schema and key that it was written with."""
+        live = cls(spark, path, "", [])._live()
+        if not live:
+            raise OSError(f"the store {path} has no committed version")
+        marker = next(iter(live.values()))
+        return cls(spark, path, marker["schema"], marker["key"])
+
     @property
     def version(self) -> int:
         """The number of the last committed version, or -1."""
-        live = self._live_folders()
-        return int(live[-1].split("-")[0]) if live else -1
+        return max((int(name[:10]) for name in self._live()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        live = self._live_folders()
-        if not live:
-            return literal_rows(self.spark, [], self.schema)
-        full, *changes = [self._read_folder(name) for name in live]
-        if not changes:
-            return full
-        changed = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)])
-        kept = full.join(changed, list(self.key), "left_anti")
-        if len(changes) > 1:
-            newest = F.min("_age").over(Window.partitionBy(*self.key))
-            changed = changed.withColumn("_newest", newest).where(F.col("_age") == F.col("_newest"))
-        return changed.select(*full.columns).unionByName(kept)
+    @property
+    def part(self) -> Column:
+        """The part to which a row's key belongs."""
+        return F.pmod(F.hash(*self.key), F.lit(self._n_parts))
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The parts that hold the keys of some rows."""
+        return [part for (part,) in keys.select(self.part).distinct().collect()]
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later writes do not affect the returned DataFrame."""
+        versions = [self._read_version(name, marker, parts) for name, marker in self._live().items()]
+        if len(versions) < 2:
+            return versions[0] if versions else literal_rows(self.spark, [], self.schema)
+        changed = self._newest(versions[1:])
+        return changed.unionByName(versions[0].join(changed, list(self.key), "left_anti"))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows that share a key with some cached or stored rows."""
+        return self.read(self.parts_of(keys)).join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let ``rows`` take the place of all stored rows that share a key with one of them.
+        """Let ``rows`` take the place of all stored rows that share a key with one of them. No rows add no version.
 
         A stream passes its batch number as ``version``; a batch that is already in is then skipped.
         """
@@ -67,31 +98,97 @@ class KeyedTable:
         if version <= current:
             return
         self._commit(rows, version, "changes" if current >= 0 else "full")
-        if len(self._live_folders()) > self.compact_after:
+        (_, full), *changes = self._live().items()
+        if len(changes) < self.compact_after:
+            return
+        if sum(marker["bytes"] for _, marker in changes) >= _FOLD_SHARE * full["bytes"]:
             self._commit(self.read(), version, "full")
+        else:
+            self._commit(self._newest([self._read_version(*change) for change in changes]), version, "merged")
 
     def replace(self, rows: DataFrame) -> None:
         """Let ``rows`` be the whole table. Readers see the old rows until the new ones are complete."""
         self._commit(rows, self.version + 1, "full")
 
+    def await_commit(self) -> None:
+        """Give a writer whose newest files are already visible the time to write their marker."""
+        deadline = time.monotonic() + _COMMIT_WAIT_SECONDS
+        while not self._marker(self._versions()[-1]) and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    @property
+    def _n_parts(self) -> int:
+        at_first = 1 if self.small else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return next((marker["parts"] for marker in self._live().values()), at_first)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}"
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(folder)
-        Location(self.spark, f"{folder}/{_MARKER}").write_text("")
-        self._written.append(folder)
+        name, n_parts = f"{version:010d}-{kind}", self._n_parts
+        folder, rows = Location(self.spark, f"{self.path}/{name}"), rows.to(StructType.fromDDL(self.schema))
+        if kind == "full":
+            in_parts = rows.repartition(n_parts, *self.key).withColumn("key_part", self.part)
+            in_parts.write.parquet(folder.path, "overwrite", partitionBy="key_part")
+        else:
+            rows.write.parquet(folder.path, "overwrite")
+        if kind == "changes" and self.spark.read.schema(self.schema).parquet(folder.path).isEmpty():
+            folder.remove()
+            return
+        layout = {"schema": self.schema, "key": list(self.key), "parts": n_parts}
+        content = {"bytes": folder.size(), "names": len(_data_in(folder))}
+        Location(self.spark, f"{folder.path}/{_MARKER}").write_text(json.dumps(layout | content))
+
         # One generation beyond the live one stays, for readers that are still at work on it.
+        self._written.append(name)
         if len(self._written) > 2 * (self.compact_after + 1):
-            Location(self.spark, self._written.popleft()).remove()
-
-    def _read_folder(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
-
-    def _live_folders(self) -> list[str]:
-        """The last committed full version and the committed changes since, oldest first."""
-        live = []
-        for name in reversed(Location(self.spark, self.path).children()):
-            if _VERSION_NAME.fullmatch(name) and Location(self.spark, f"{self.path}/{name}/{_MARKER}").exists():
-                live.insert(0, name)
+            live = self._live()
+            superseded = next(own for own in self._written if own not in live)
+            self._written.remove(superseded)
+            Location(self.spark, f"{self.path}/{superseded}").remove()
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the last of the changes that has it."""
+        if len(changes) == 1:
+            return changes[0]
+        changed = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)])
+        newest = F.min("_age").over(Window.partitionBy(*self.key))
+        return changed.withColumn("_newest", newest).where(F.col("_age") == F.col("_newest")).drop("_age", "_newest")
+
+    def _read_version(self, name: str, marker: dict, parts: Sequence[int] | None = None) -> DataFrame:
+        folder = f"{self.path}/{name}"
+        present = _data_in(Location(self.spark, folder))
+        if len(present) != marker["names"]:
+            raise OSError(f"{folder} does not hold the files that were committed there")
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        if parts is None:
+            return reader.parquet(folder)
+        if not name.endswith("full"):
+            return reader.parquet(folder).where(self.part.isin(*parts))
+        chosen = [f"{folder}/key_part={part}" for part in parts if f"key_part={part}" in present]
+        return reader.parquet(*chosen) if chosen else literal_rows(self.spark, [], self.schema)
+
+    def _versions(self) -> list[str]:
+        names = sorted(_data_in(Location(self.spark, self.path)))
+        if not all(map(_VERSION_NAME.fullmatch, names)):
+            raise OSError(f"{self.path} holds something other than a store")
+        return names
+
+    def _marker(self, name: str) -> dict | None:
+        marker = Location(self.spark, f"{self.path}/{name}/{_MARKER}")
+        return json.loads(marker.read_text() or "null") if marker.exists() else None
+
+    def _live(self) -> dict[str, dict]:
+        """The markers of the last committed full version and of the changes that count since, oldest first."""
+        names, live, merged = self._versions(), {}, False
+        for name in reversed(names):
+            if merged and not name.endswith("full"):
+                continue
+            if marker := self._marker(name):
+                live, merged = {name: marker} | live, name.endswith("merged")
                 if name.endswith("full"):
-                    break
+                    return live
+        if len(names) > 1 or any(not name.endswith("full") for name in names):
+            raise OSError(f"the store {self.path} has lost its full version")
         return live
+
+
+def _data_in(folder: Location) -> set[str]:
+    return {name for name in folder.children() if not name.startswith(("_", "."))}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from topicloom.sources.files import read_json_array, read_json_lines, read_json_records
+from topicloom.sources.files import fingerprint, read_json_array, read_json_lines, read_json_records
 from topicloom.sources.filesystem import Location
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.news import NEWS_SOURCES, NewsSource
@@ -27,30 +28,39 @@ SCHEMAS = {
         " word_vector array<float>, encoder_vector array<float>"
     ),
     "model_weights": "tensor string, shape array<int>, weights array<float>",
+    "transformer_files": "path string, content binary",
 }
 
+# The key by which a store holds a table.
+_STORE_KEYS = {"posts": ["post_id"], "accounts": ["account_id"]}
+
 
 def read_account_file(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of ``{"handle", "id"}`` objects as the ``accounts`` table, in the file's order."""
     return read_json_array(spark, path, "struct<handle: string, id: bigint>").select(
-        F.col("position").cast("bigint").alias("list_pos"), F.col("element.id").alias("account_id"), "element.handle"
+        F.col("position").alias("list_pos"), F.col("element.id").alias("account_id"), "element.handle"
     )
 
 
 def read_topic_file(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of names as the ``topics`` table; a name's position is its class number."""
     return read_json_array(spark, path, "string").select(
-        F.col("element").alias("topic"), F.col("position").alias("topic_idx")
+        F.col("element").alias("topic"), F.col("position").cast("int").alias("topic_idx")
     )
 
 
 def read_training_file(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of ``{"article_embedding", "topic"}`` objects as the ``training_rows`` table."""
     return read_json_array(spark, path, "struct<article_embedding: string, topic: string>").select(
-        F.col("position").cast("bigint").alias("example_id"), "element.*"
+        F.col("position").alias("example_id"), "element.*"
     )
 
 
+def as_table(name: str, stored: DataFrame) -> DataFrame:
+    """Rows of a store in the columns of a table. A polled post counts as landed when it was fetched."""
+    return stored.withColumnRenamed("fetched_at", "landed_at").select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
 _ORDERED_LIST_READERS = {"accounts": read_account_file, "topics": read_topic_file, "training_rows": read_training_file}
 
 
@@ -58,8 +68,8 @@ _ORDERED_LIST_READERS = {"accounts": read_account_file, "topics": read_topic_fil
 class Tables:
     """The tables of ``SCHEMAS``, each in ``folder`` under its name unless ``locations`` gives another place.
 
-    The ending tells the format: ``.json`` is a JSON array, ``.jsonl`` JSON lines, ``.store`` a post
-    store that poll answers are merged into, and ``.parquet`` or any other is Parquet.
+    A store that poll answers or account lists are merged into is known by its layout. Otherwise the ending
+    tells the format: ``.json`` is a JSON array, ``.jsonl`` JSON lines, and any other is Parquet.
     """
 
     spark: SparkSession = field(repr=False)
@@ -81,13 +91,31 @@ class Tables:
                 return candidate
         raise FileNotFoundError(f"the table {name} is at none of {candidates}")
 
+    def relocated(self, **locations: str) -> Tables:
+        """The same tables, with some of them in other places."""
+        return replace(self, locations={**self.locations, **locations})
+
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes with the files of the named tables."""
+        return fingerprint(self.spark, *map(self.location, names))
+
+    def store(self, name: str) -> KeyedTable | None:
+        """The store that holds a table, if it is held in one. A store that cannot be read is an error."""
+        location = self.location(name)
+        if name not in _STORE_KEYS or not (location.endswith(".store") or KeyedTable.is_at(self.spark, location)):
+            return None
+        store = KeyedTable.open(self.spark, location)
+        if store.key != _STORE_KEYS[name]:
+            raise ValueError(f"{location} is no store of {name}")
+        return store
+
     def read(self, name: str) -> DataFrame:
         """One table under its declared schema."""
+        if store := self.store(name):
+            return as_table(name, store.read())
         location = self.location(name)
         if location.endswith(".json") and name in _ORDERED_LIST_READERS:
             return _ORDERED_LIST_READERS[name](self.spark, location)
-        if location.endswith(".store") and name == "posts":
-            return KeyedTable(self.spark, location, SCHEMAS[name], ["post_id"]).read()
         return self._read(location, SCHEMAS[name])
 
     def news(self, as_stored: bool = False) -> dict[NewsSource, DataFrame]:
@@ -97,9 +125,9 @@ class Tables:
             for source in NEWS_SOURCES
         }
 
-    def landing(self, *folders: str) -> RawFolder:
-        """A landing folder with the named top-level folders of ``landed_files``, restored as files."""
-        return unpack_archive(self.read("landed_files"), folders)
+    def landing(self, *folders: str, at: str | None = None) -> RawFolder:
+        """The landing folder ``at`` a location, or else the named top-level folders of ``landed_files`` as files."""
+        return RawFolder.of(self.spark, at) if at else unpack_archive(self.read("landed_files"), folders)
 
     def landed_folder(self, name: str, root: str | None = None) -> RawFolder:
         """One top-level folder of ``landed_files``, restored as files below ``root`` or in scratch space."""

@@ -1,36 +1,65 @@
-"""Streams that add each followed post to a table once, with its topic."""
+"""Streams that take each followed post once and give it its topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from topicloom.inputs import Inputs
 from topicloom.operators.catalog import requested_topic
-from topicloom.operators.classification import filter_by_topic
-from topicloom.operators.posts import POST_COLUMNS, followed_deliveries
+from topicloom.operators.distribution import cached
+from topicloom.operators.posts import followed_deliveries
+from topicloom.sources.files import write_table
+from topicloom.sources.filesystem import Location
 from topicloom.streaming.repeats import first_deliveries
-from topicloom.streaming.runner import Pace, RunningJob, post_stream, start
+from topicloom.streaming.runner import Pace, PostSource, RunningJob, start
+
+
+def start_classifying(
+    inputs: Inputs, folder: str, pace: Pace, store: Callable[[DataFrame, int], None], wanted: Column | None = None
+) -> StreamingQuery:
+    """Hand ``store`` each batch's number and its classified posts: those followed, ``wanted`` and not seen before.
+
+    Classifying batch by batch lets word tables of any size be joined. ``store`` has to bear a repeated batch.
+    """
+    source, classifier = PostSource.of(inputs.tables, pace), inputs.classifier
+
+    def chosen(posts: DataFrame) -> DataFrame:
+        return followed_deliveries(posts if wanted is None else posts.where(wanted), inputs.accounts)
+
+    def on_batch(first_seen: DataFrame, number: int) -> None:
+        with cached(first_seen):
+            # Spark remembers the ids only once the whole batch has been read.
+            first_seen.count()
+            store(classifier.classify_posts(chosen(source.current(first_seen)) if source.store else first_seen), number)
+
+    writer = first_deliveries(chosen(source.stream), pace.forget_after).writeStream.foreachBatch(on_batch)
+    return start(inputs.spark, writer, folder, pace)
 
 
-def _classified(inputs: Inputs, pace: Pace) -> DataFrame:
-    deliveries = followed_deliveries(post_stream(inputs.spark, inputs.tables.location("posts"), pace), inputs.accounts)
-    return inputs.classifier.classify_posts(first_deliveries(deliveries, pace.forget_after))
+def _append(inputs: Inputs, folder: str, pace: Pace, schema: str, kept: Column) -> RunningJob:
+    """What a batch writes is filed under its number, so a replay cannot add to it."""
+    spark, table, columns = inputs.spark, f"{folder}/posts", StructType.fromDDL(schema).names
+    Location(spark, table).make_folder()
 
+    def store(posts: DataFrame, number: int) -> None:
+        write_table(posts.where(kept).select(*columns), f"{table}/batch={number}")
 
-def _append(posts: DataFrame, folder: str, pace: Pace) -> RunningJob:
-    """Spark's file sink lists the files of each finished batch, and readers see no others."""
-    spark, table = posts.sparkSession, f"{folder}/posts"
-    query = start(spark, posts.writeStream.format("parquet").option("path", table), folder, pace)
-    return RunningJob(query, lambda: spark.read.schema(posts.schema).parquet(table))
+    query = start_classifying(inputs, folder, pace, store)
+    return RunningJob(query, lambda: spark.read.schema(schema).parquet(table).drop("batch"))
 
 
 def classify(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Append every followed post with its topic."""
-    posts = _classified(inputs, pace)
-    return _append(posts.select("post_id", "account_id", "created_at", "topic_idx", "topic"), folder, pace)
+    schema = "post_id bigint, account_id bigint, created_at timestamp, topic_idx int, topic string"
+    return _append(inputs, folder, pace, schema, F.lit(True))
 
 
 def follow_topic(inputs: Inputs, topic: str, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Append every followed post about one topic, with its original text."""
-    topic = requested_topic(topic)
-    return _append(filter_by_topic(_classified(inputs, pace), topic).select(*POST_COLUMNS), folder, pace)
+    schema = "post_id bigint, account_id bigint, created_at timestamp, text string"
+    return _append(inputs, folder, pace, schema, F.col("topic") == requested_topic(topic))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.inputs import Inputs
+from topicloom.jobs.ingest import account_store, upsert_account_lists
 from topicloom.operators.distribution import cached
 from topicloom.operators.labeling import TopicMatcher
 from topicloom.operators.merging import latest_forms
@@ -15,7 +19,9 @@ from topicloom.sources.files import write_json_lines, write_table
 from topicloom.sources.filesystem import Location
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.raw_folder import RawFolder
+from topicloom.sources.scratch import checkpointed
 from topicloom.streaming.runner import Pace, RunningJob, start
+from topicloom.streaming.snapshots import topic_snapshot
 
 _POLLED_POST_SCHEMA = (
     "post_id bigint, account_id bigint, created_at timestamp, fetched_at timestamp, text string, n_seen bigint"
@@ -36,17 +42,41 @@ def _start(records: DataFrame, folder: str, pace: Pace, store: Callable[[DataFra
     return start(spark, records.writeStream.foreachBatch(on_batch), folder, pace)
 
 
+def _merge_polls(store: KeyedTable, answers: DataFrame, number: int) -> None:
+    polled = latest_forms(deliveries.polled_posts(answers))
+    store.upsert(latest_forms(polled.unionByName(store.rows_of(polled))), version=number)
+
+
 def ingest_posts(pages: RawFolder, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Keep a store with each polled post in its latest form, and how often it was seen."""
     table = KeyedTable(pages.spark, f"{folder}/posts", _POLLED_POST_SCHEMA, ["post_id"])
+    answers = deliveries.poll_answers(pages.line_stream(**pace.source_options(pages.spark)))
+    return RunningJob(_start(answers, folder, pace, partial(_merge_polls, table)), table.read)
 
-    def merge(answers: DataFrame, number: int) -> None:
-        polled = latest_forms(deliveries.polled_posts(answers))
-        held = table.read().join(polled, "post_id", "left_semi")
-        table.upsert(latest_forms(polled.unionByName(held)), version=number)
 
-    answers = deliveries.poll_answers(pages.line_stream(**pace.source_options(pages.spark)))
-    return RunningJob(_start(answers, folder, pace, merge), table.read)
+def rank_polled_topics(
+    inputs: Inputs, pages: RawFolder, lists: RawFolder, folder: str, pace: Pace = Pace()
+) -> RunningJob:
+    """Keep the stores ``posts`` and ``accounts`` current, and publish the ranking of all topics after each batch."""
+    spark, options = inputs.spark, pace.source_options(inputs.spark)
+    posts = KeyedTable(spark, f"{folder}/posts", _POLLED_POST_SCHEMA, ["post_id"])
+    accounts = account_store(spark, inputs.tables, f"{folder}/accounts")
+    snapshot = topic_snapshot(inputs, len(inputs.catalog), folder)
+
+    def on_batch(files: DataFrame, number: int) -> None:
+        # One source gives lines and the other whole files; storing the batch reads each of them once.
+        batch = checkpointed(files.coalesce(spark.sparkContext.defaultParallelism))
+        if not (delivered := batch.where(F.col("content").isNotNull())).isEmpty():
+            upsert_account_lists(accounts, delivered, f"{folder}/quarantine/accounts/batch={number}")
+        write_json_lines(lists.empty_files(), f"{folder}/quarantine/accounts/batch=empty")
+        with cached(deliveries.poll_answers(batch.where(F.col("line").isNotNull()))) as answers:
+            write_json_lines(deliveries.unreadable(answers), f"{folder}/quarantine/posts/batch={number}")
+            _merge_polls(posts, answers, number)
+            changed = checkpointed(posts.rows_of(deliveries.polled_posts(answers)))
+        snapshot.revise(changed, posts.read(), accounts.read())
+
+    files = pages.line_stream(**options).unionByName(lists.file_stream(**options), allowMissingColumns=True)
+    return RunningJob(start(spark, files.writeStream.foreachBatch(on_batch), folder, pace), snapshot.read)
 
 
 def label_stories(stories: RawFolder, matcher: TopicMatcher, folder: str, pace: Pace = Pace()) -> RunningJob:

@@ -6,6 +6,7 @@ where it stopped.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicloom.sources.filesystem import Location
-from topicloom.sources.tables import SCHEMAS
+from topicloom.sources.keyed_table import KeyedTable
+from topicloom.sources.tables import SCHEMAS, Tables, as_table
+
+log = logging.getLogger(__name__)
 
 # A backlog is worked off in batches of this size per core.
 _BATCH_BYTES_PER_CORE = 64 * 2**20
@@ -57,12 +61,34 @@ class Pace:
         return limit | {"maxFileAge": _ANY_FILE_AGE}
 
 
-def post_stream(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
-    """The Parquet files of a post store as they land."""
-    if Location(spark, location).is_file():
-        # The file source takes folders and patterns only, so a single file is named by a pattern.
-        location = f"{location[:-1]}[{location[-1]}]"
-    return spark.readStream.schema(SCHEMAS["posts"]).options(**pace.source_options(spark)).parquet(location)
+@dataclass(frozen=True)
+class PostSource:
+    """The posts as a ``stream`` of the files that land, and the ``store`` that holds them, if one does."""
+
+    stream: DataFrame
+    store: KeyedTable | None
+
+    @classmethod
+    def of(cls, tables: Tables, pace: Pace) -> PostSource:
+        spark, location, store = tables.spark, tables.location("posts"), tables.store("posts")
+        reader = spark.readStream.options(**pace.source_options(spark))
+        if store:
+            # A version that is cleared away before it is read has gone into a later one.
+            files = reader.schema(store.schema).option("ignoreMissingFiles", True)
+            return cls(as_table("posts", files.parquet(location, recursiveFileLookup=True)), store)
+        if location.endswith((".json", ".jsonl")):
+            reader = reader.format("json").options(mode="FAILFAST", multiLine=location.endswith(".json"))
+        else:
+            reader = reader.format("parquet")
+        if Location(spark, location).is_file():
+            # The file source takes folders and patterns only, so a single file is named by a pattern.
+            location = f"{location[:-1]}[{location[-1]}]"
+        return cls(reader.schema(SCHEMAS["posts"]).load(location), None)
+
+    def current(self, batch: DataFrame) -> DataFrame:
+        """A batch's posts as the store holds them now; its files also have forms that were revised since."""
+        self.store.await_commit()
+        return as_table("posts", self.store.rows_of(batch))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
@@ -95,4 +121,7 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the query to end and read its output."""
         self.query.awaitTermination()
+        states = [state for progress in self.query.recentProgress for state in progress.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("%d deliveries came later than forget_after allows, and were taken for repeats", dropped)
         return self.read()

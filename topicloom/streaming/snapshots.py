@@ -3,88 +3,164 @@
 The snapshot table is the only state. A batch is cut to its newest posts per account, merged with
 the stored posts of just those accounts, and upserted. Merging a batch twice changes nothing, so a
 replay after a stop is harmless, and a busy account never sends more than its newest posts to one task.
+An answer is added up from tallies of the table's parts, of which a batch renews only those it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
 from topicloom.operators.cleaning import post_lemmas
-from topicloom.operators.clustering import histogram
-from topicloom.operators.distribution import cached
-from topicloom.operators.posts import latest_posts, newest_within
-from topicloom.operators.ranking import check_count
-from topicloom.operators.trends import top_topics
+from topicloom.operators.distribution import cached, keep_listed
+from topicloom.operators.posts import POST_COLUMNS, latest_posts, newest_within
+from topicloom.operators.ranking import check_count, with_places
+from topicloom.operators.trends import rank_topics, tally
 from topicloom.sources.keyed_table import KeyedTable
-from topicloom.streaming.runner import Pace, RunningJob, post_stream, start
+from topicloom.sources.scratch import checkpointed
+from topicloom.streaming.runner import Pace, PostSource, RunningJob, start
 
 Step = Callable[[DataFrame], DataFrame]
 
 _RANKED_POST = "post_id bigint, account_id bigint, list_pos bigint, recency_rank int, created_at timestamp"
+_FIRST_SEEN = "struct<unlisted: boolean, list_pos: bigint, account_id: bigint, recency_rank: int>"
+
+
+@dataclass(frozen=True)
+class Answer:
+    """A table that ``rank`` makes of the snapshot's tallies."""
+
+    name: str
+    schema: str
+    rank: Step
+
+
+class Snapshot:
+    """The newest posts of each account with the one string column, ``label``, that ``describe`` gives them.
+
+    An account that has lost all its posts, or was looked up and has none, is held as a row without a post.
+    """
+
+    def __init__(self, inputs: Inputs, folder: str, label: str, describe: Step, answer: Answer | None = None):
+        spark, self._label, self._describe, self._answer = inputs.spark, label, describe, answer
+        schema = f"{_RANKED_POST}, text_hash bigint, {label} string"
+        self._posts = KeyedTable(spark, f"{folder}/snapshot", schema, ["account_id"])
+        if answer:
+            schema = f"part int, {label} string, n_posts bigint, first_seen {_FIRST_SEEN}"
+            self._tallies = KeyedTable(spark, f"{folder}/tallies", schema, ["part"], small=True)
+            self._published = KeyedTable(spark, f"{folder}/{answer.name}", answer.schema, [label], small=True)
+
+    def read(self) -> DataFrame:
+        """The published answer, or without one the posts."""
+        return self._published.read() if self._answer else self._held().drop("text_hash")
+
+    def add(self, posts: DataFrame, accounts: DataFrame) -> None:
+        """Merge posts that never change once they have been delivered."""
+        self._merge(latest_posts(posts, accounts), renewed=accounts.select("account_id").limit(0))
+
+    def revise(self, changed: DataFrame, stored: DataFrame, accounts: DataFrame) -> None:
+        """Merge the posts that ``changed`` in a store of posts, which now holds ``stored``.
+
+        The store itself is read only if an account is newly followed, or if one of its newest posts lost its
+        text or moved in time, so that older ones may move up.
+        """
+        if self._posts.version < 0:
+            self.add(stored, accounts)
+            return
+        held = self._posts.read().select("post_id", "account_id", "created_at")
+        in_place = changed.where(F.col("text").isNotNull())
+        displaced = held.join(changed, "post_id", "left_semi").join(in_place, held.columns, "left_anti")
+        unseen = accounts.join(held, "account_id", "left_anti")
+        renewed = checkpointed(displaced.select("account_id").union(unseen.select("account_id")).distinct())
+        posts = changed.select(*POST_COLUMNS)
+        if not renewed.isEmpty():
+            posts = posts.union(keep_listed(stored, renewed, "account_id").select(*POST_COLUMNS))
+        self._merge(latest_posts(posts, accounts), renewed)
+
+    def _held(self, parts: list[int] | None = None) -> DataFrame:
+        return self._posts.read(parts).where(F.col("post_id").isNotNull())
+
+    def _merge(self, newest: DataFrame, renewed: DataFrame) -> None:
+        """Upsert the accounts of a batch's newest posts, and ``renewed`` ones, which keep none of their held posts."""
+        arrivals, parts = newest.drop("handle").withColumn("text_hash", F.xxhash64("text")), None
+        if self._posts.version < 0:
+            self._posts.upsert(self._describe(arrivals))
+        else:
+            with cached(arrivals):
+                accounts = arrivals.select("account_id").union(renewed)
+                parts = self._posts.parts_of(accounts)
+                held = self._held(parts).join(accounts, "account_id", "left_semi").drop("recency_rank")
+                staying = held.join(renewed, "account_id", "left_anti").join(arrivals, "post_id", "left_anti")
+                described = self._describe_new(arrivals, held).select(*held.columns)
+                merged = newest_within(staying.unionByName(described), ["account_id"])
+                self._posts.upsert(merged.unionByName(renewed, allowMissingColumns=True))
+        if self._answer:
+            self._publish(parts if self._tallies.version >= 0 else None)
+
+    def _describe_new(self, arrivals: DataFrame, held: DataFrame) -> DataFrame:
+        """The arrivals with their label, which is computed only for those not held with the same text."""
+        same = ["post_id", "text_hash"]
+        known = arrivals.join(held.select(*same, F.col(self._label).alias("_label")), same)
+        new = self._describe(arrivals.join(held, same, "left_anti"))
+        return known.withColumn(self._label, F.col("_label")).unionByName(new, allowMissingColumns=True)
+
+    def _publish(self, parts: list[int] | None) -> None:
+        tallies = tally(self._held(parts).withColumn("part", self._posts.part), "part", self._label)
+        if parts is not None:
+            tallies = tallies.unionByName(self._tallies.read().where(~F.col("part").isin(*parts)))
+        self._tallies.replace(tallies)
+        self._published.replace(self._answer.rank(self._tallies.read()))
 
 
-def _advance(snapshot: KeyedTable, arrivals: DataFrame, describe: Step) -> None:
-    """Merge a batch's newest posts into the snapshot, running ``describe`` only on those it does not hold."""
-    if snapshot.version < 0:
-        snapshot.upsert(describe(arrivals))
-        return
-    with cached(arrivals):
-        held = snapshot.read().join(arrivals, "account_id", "left_semi").drop("recency_rank")
-        new = describe(arrivals.join(held, ["account_id", "post_id"], "left_anti"))
-        snapshot.upsert(newest_within(held.unionByName(new.select(*held.columns)), ["account_id"]))
+def _on_all_cores(posts: DataFrame) -> DataFrame:
+    return posts.repartition(posts.sparkSession.sparkContext.defaultParallelism)
 
 
-def _follow(
-    inputs: Inputs, folder: str, pace: Pace, described_by: str, describe: Step, then: Callable[[DataFrame], None]
-) -> RunningJob:
-    snapshot = KeyedTable(inputs.spark, f"{folder}/snapshot", f"{_RANKED_POST}, {described_by}", ["account_id"])
+def topic_snapshot(inputs: Inputs, n: int, folder: str) -> Snapshot:
+    """A snapshot that publishes its ``n`` top topics as ``top_topics``."""
+    n, classifier = check_count(n), inputs.classifier
+    answer = Answer("top_topics", "place int, topic string, n_posts bigint", lambda tallies: rank_topics(tallies, n))
+    return Snapshot(inputs, folder, "topic", lambda posts: classifier.classify_posts(_on_all_cores(posts)), answer)
 
-    def on_batch(posts: DataFrame, _: int) -> None:
-        _advance(snapshot, latest_posts(posts, inputs.accounts).drop("handle"), describe)
-        then(snapshot.read())
 
-    posts = post_stream(inputs.spark, inputs.tables.location("posts"), pace)
-    return RunningJob(start(inputs.spark, posts.writeStream.foreachBatch(on_batch), folder, pace), snapshot.read)
+def _follow(inputs: Inputs, snapshot: Snapshot, folder: str, pace: Pace) -> RunningJob:
+    source = PostSource.of(inputs.tables, pace)
 
+    def on_batch(posts: DataFrame, _: int) -> None:
+        if source.store:
+            with cached(source.current(posts)) as changed:
+                snapshot.revise(changed, inputs.tables.read("posts"), inputs.tables.read("accounts"))
+        else:
+            snapshot.add(posts, inputs.accounts)
 
-def _on_all_cores(posts: DataFrame) -> DataFrame:
-    return posts.repartition(posts.sparkSession.sparkContext.defaultParallelism)
+    query = start(inputs.spark, source.stream.writeStream.foreachBatch(on_batch), folder, pace)
+    return RunningJob(query, snapshot.read)
 
 
 def keep_latest_posts(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Keep the snapshot itself, with each post's text."""
-    return _follow(inputs, folder, pace, "text string", describe=lambda posts: posts, then=lambda _: None)
+    return _follow(inputs, Snapshot(inputs, folder, "text", describe=lambda posts: posts), folder, pace)
 
 
 def keep_top_topics(inputs: Inputs, n: int, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Publish the snapshot's ``n`` top topics after each batch."""
-    n, classifier = check_count(n), inputs.classifier
-    answer = KeyedTable(inputs.spark, f"{folder}/top_topics", "place int, topic string, n_posts bigint", ["topic"])
-    job = _follow(
-        inputs,
-        folder,
-        pace,
-        "topic string",
-        describe=lambda posts: classifier.classify_posts(_on_all_cores(posts)),
-        then=lambda snapshot: answer.replace(top_topics(snapshot, n)),
-    )
-    return RunningJob(job.query, answer.read)
+    return _follow(inputs, topic_snapshot(inputs, n, folder), folder, pace)
 
 
 def keep_histogram(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
     """Publish the snapshot's posts per named cluster after each batch."""
     clusterer = inputs.clusterer
-    schema = "cluster_name string, n_posts bigint, place int"
-    answer = KeyedTable(inputs.spark, f"{folder}/histogram", schema, ["cluster_name"])
-    job = _follow(
-        inputs,
-        folder,
-        pace,
-        "cluster_name string",
-        describe=lambda posts: clusterer.assign(post_lemmas(_on_all_cores(posts), inputs.lexicon)),
-        then=lambda snapshot: answer.replace(histogram(snapshot)),
-    )
-    return RunningJob(job.query, answer.read)
+
+    def describe(posts: DataFrame) -> DataFrame:
+        return clusterer.assign(post_lemmas(_on_all_cores(posts), inputs.lexicon))
+
+    def rank(tallies: DataFrame) -> DataFrame:
+        counts = tallies.groupBy("cluster_name").agg(F.sum("n_posts").alias("n_posts"))
+        return with_places(counts, [-F.col("n_posts"), "cluster_name"])
+
+    answer = Answer("histogram", "cluster_name string, n_posts bigint, place int", rank)
+    return _follow(inputs, Snapshot(inputs, folder, "cluster_name", describe, answer), folder, pace)

@@ -1,26 +1,27 @@
 """Streams that count topics per span of time.
 
-The counts are Spark's streaming aggregates. Each batch emits the windows that changed, in full,
-and these are upserted, so writing a batch twice changes nothing.
+The counts live in a table and not in Spark's state. A batch adds its posts to the windows that it touches,
+under its own number, so writing it twice changes nothing and posts may arrive in any order.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
-from topicloom.operators.posts import dated, followed_deliveries
-from topicloom.operators.ranking import check_count, top_per_group
+from topicloom.operators.distribution import cached
+from topicloom.operators.ranking import check_count
 from topicloom.sources.keyed_table import KeyedTable
-from topicloom.streaming.repeats import first_deliveries
-from topicloom.streaming.runner import Pace, RunningJob, post_stream, start
+from topicloom.streaming.feeds import start_classifying
+from topicloom.streaming.runner import Pace, RunningJob
 
 HOUR = timedelta(hours=1)
 
-_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp"
+_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, place int, topic string, n_posts bigint"
+_COUNT_KEY = ("window_start", "window_end", "topic")
 
 
 def _micros(span: timedelta) -> int:
@@ -31,37 +32,33 @@ def _interval(span: timedelta) -> str:
     return f"{_micros(span)} microseconds"
 
 
-def _dated_deliveries(inputs: Inputs, inbox: str, pace: Pace) -> DataFrame:
-    return followed_deliveries(dated(post_stream(inputs.spark, inbox, pace)), inputs.accounts)
+def _count(inputs: Inputs, folder: str, pace: Pace, wanted: Column, length: timedelta, slide: timedelta) -> RunningJob:
+    """Keep the table ``counts``: every topic of every window, with its posts and its place."""
+    table = KeyedTable(inputs.spark, f"{folder}/counts", _COUNT_SCHEMA, ["window_start"])
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("n_posts"), "topic"))
 
+    def add(posts: DataFrame, number: int) -> None:
+        windows = posts.groupBy(F.window("created_at", _interval(length), _interval(slide)), "topic").count()
+        with cached(windows.select("window.*", "topic", "count").toDF(*_COUNT_KEY, "n_posts")) as added:
+            both = added.unionByName(table.rows_of(added).drop("place"))
+            counts = both.groupBy(*_COUNT_KEY).agg(F.sum("n_posts").alias("n_posts"))
+            table.upsert(counts.withColumn("place", place), version=number)
 
-def _with_bounds(counts: DataFrame) -> DataFrame:
-    return counts.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+    return RunningJob(start_classifying(inputs, folder, pace, add, wanted), table.read)
 
 
 def count_per_window(
-    inputs: Inputs,
-    inbox: str,
-    folder: str,
-    pace: Pace = Pace(),
-    length: timedelta = HOUR,
-    grace: timedelta = 6 * HOUR,
+    inputs: Inputs, folder: str, pace: Pace = Pace(), length: timedelta = HOUR, grace: timedelta = 6 * HOUR
 ) -> RunningJob:
     """Count posts per topic and tumbling window, but none that landed over ``grace`` after its window ended.
 
-    Lateness is judged by each post's own ``landed_at``, so batch boundaries cannot change a count.
-    Posts must reach ``inbox`` in that order, give or take ``grace``, which lets old ids be forgotten.
+    Lateness is judged by each post's own ``landed_at``, so neither batch boundaries nor the order of files
+    can change a count.
     """
     created = F.unix_micros("created_at")
     closes = created - F.pmod(created, F.lit(_micros(length))) + _micros(length + grace)
-    in_time = _dated_deliveries(inputs, inbox, pace).where(F.unix_micros("landed_at") <= closes)
-    posts = inputs.classifier.classify_posts(first_deliveries(in_time, pace.forget_after or _interval(grace)))
-    counts = posts.groupBy(F.window("created_at", _interval(length)), "topic").agg(F.count("*").alias("n_posts"))
-
-    schema = f"{_WINDOW_SCHEMA}, topic string, n_posts bigint"
-    table = KeyedTable(inputs.spark, f"{folder}/counts", schema, ["window_start", "topic"])
-    writer = _with_bounds(counts).writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return RunningJob(start(inputs.spark, writer, folder, pace), table.read)
+    job = _count(inputs, folder, pace, F.unix_micros("landed_at") <= closes, length, slide=length)
+    return RunningJob(job.query, lambda: job.read().drop("place"))
 
 
 def rank_per_window(
@@ -72,27 +69,7 @@ def rank_per_window(
     length: timedelta = 6 * HOUR,
     slide: timedelta = HOUR,
 ) -> RunningJob:
-    """Keep the ``n`` top topics of every sliding window, correcting them however late a post lands.
-
-    A window's state is one row with a counter per topic, so a changed window brings all that is
-    needed to rank it again.
-    """
-    n, catalog = check_count(n), inputs.catalog
-    deliveries = _dated_deliveries(inputs, inputs.tables.location("posts"), pace)
-    counters = F.array(*(F.count_if(F.col("topic_idx") == number) for number in range(len(catalog))))
-    windows = (
-        inputs.classifier.classify_posts(first_deliveries(deliveries, pace.forget_after))
-        .groupBy(F.window("created_at", _interval(length), _interval(slide)))
-        .agg(counters.alias("counters"))
-    )
-
-    schema = f"{_WINDOW_SCHEMA}, place int, topic string, n_posts bigint"
-    table = KeyedTable(inputs.spark, f"{folder}/top_topics", schema, ["window_start"])
-
-    def rank_changed(changed: DataFrame, _: int) -> None:
-        counts = changed.select("window_start", "window_end", F.posexplode("counters").alias("topic_idx", "n_posts"))
-        named = counts.where(F.col("n_posts") > 0).withColumn("topic", catalog.name_of("topic_idx"))
-        table.upsert(top_per_group(named, ["window_start"], [F.desc("n_posts"), "topic"], n))
-
-    writer = _with_bounds(windows).writeStream.outputMode("update").foreachBatch(rank_changed)
-    return RunningJob(start(inputs.spark, writer, folder, pace), table.read)
+    """Keep the ``n`` top topics of every sliding window, correcting them however late a post lands."""
+    n = check_count(n)
+    job = _count(inputs, folder, pace, F.col("created_at").isNotNull(), length, slide)
+    return RunningJob(job.query, lambda: job.read().where(F.col("place") <= n))
