@@ -1,11 +1,15 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.ml.clustering import KMeansModel
 
 from tests.by_hand import CLUSTER_NAMES, grouped, nearest, ranked
 from tests.comparing import assert_rows, fetch
+from tests.odd_tables import write_table
+from topicloom.operators.word2vec import nearest_words
 from topicloom.plans import discovery
+from topicloom.sources.tables import Tables
 
 KEY = "source string, record_id bigint"
 
@@ -73,6 +77,15 @@ def test_the_track_clusters_posts_and_a_restart_redoes_only_what_is_unfinished(s
     assert {stage for stage in before if before[stage] != after[stage]} == {"vectors", "cluster_model"}
 
 
+def test_the_track_notices_a_new_news_file(spark, odd, tmp_path):
+    (tmp_path / "radio").mkdir()
+    tables = Tables(spark, odd.folder, {"radio_headlines": f"{tmp_path}/radio"})
+    for number in (1, 2):
+        write_table(tmp_path / "radio", "radio_headlines", [(number, None, f"novelty{number}")], f"{number}.parquet")
+        discovery.run_clustering_track(spark, tables, output=f"{tmp_path}/work")
+    assert {"novelty1", "novelty2"} <= set(saved_words(spark, tmp_path / "work"))
+
+
 def test_neighbours_are_the_closest_words(spark, world, tmp_path):
     neighbours = discovery.learned_word_neighbours(spark, world.folder, output=str(tmp_path))
     words, counts = saved_words(spark, tmp_path), occurrences(world)
@@ -87,9 +100,13 @@ def test_neighbours_are_the_closest_words(spark, world, tmp_path):
     assert_rows(neighbours, expected, "lemma string, place int, neighbour string, similarity double")
 
 
-def test_neighbours_are_also_close_by_the_pretrained_vectors(spark, learnable):
+@pytest.mark.parametrize("shards", [4, 64])
+def test_neighbours_and_themes_are_meaningful_with_few_and_many_shards(spark, learnable, tmp_path, shards):
+    rows = fetch(discovery.discover_topics(spark, learnable.folder, shards=shards, output=str(tmp_path)))
+    assert_themes_gather_articles_of_the_same_topic(rows, learnable)
+    neighbours = nearest_words(spark.read.parquet(f"{tmp_path}/word_model"), 200, 5)
     known = {word: vector / np.linalg.norm(vector) for word, vector in learnable.lexicon.vectors.items()}
-    pairs = [(row.lemma, row.neighbour) for row in fetch(discovery.learned_word_neighbours(spark, learnable.folder))]
+    pairs = [(row.lemma, row.neighbour) for row in fetch(neighbours)]
     assert np.mean([known[a] @ known[b] for a, b in pairs if a in known and b in known]) >= 0.1
 
 
@@ -103,8 +120,7 @@ def test_discovered_themes_follow_the_saved_models(spark, world, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/cluster_sizes"), Counter(clusters.values()).items())
 
 
-def test_discovered_themes_gather_articles_of_the_same_topic(spark, learnable):
-    rows = fetch(discovery.discover_topics(spark, learnable.folder))
+def assert_themes_gather_articles_of_the_same_topic(rows, learnable):
     clusters = {(row.source, row.record_id): row.cluster for row in rows}
 
     def together(groups):

@@ -27,11 +27,13 @@ def learn_words(
     vector_size: int = 1,
     min_count: int = 0,
     seed: int = 42,
-    passes: int = 1,
+    passes: int = 2,
+    shards: int = word2vec.SHARDS,
 ) -> None:
     """Learn word vectors from a lemma folder and save them, replacing an earlier model."""
     sentences = stage_folders.read_lemmas(spark, lemmas)
-    write_table(word2vec.learn_word_vectors(sentences, ARTICLE_KEY, vector_size, min_count, seed, passes), model)
+    learned = word2vec.learn_word_vectors(sentences, ARTICLE_KEY, vector_size, min_count, seed, passes, shards)
+    write_table(learned, model)
 
 
 def vectorize(spark: SparkSession, lemmas: str, model: str, output: str) -> None:

@@ -10,6 +10,8 @@ import numpy as np
 from topicloom.models.arrays import distinct_rows, squared_lengths
 from topicloom.models.batches import Batch
 
+_ROUNDING = 1e-12
+
 
 def nearest(projections: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre, the lowest on a tie, from its dot products with the centres."""
@@ -31,15 +33,18 @@ def cluster_totals(batch: Batch, center_sets: Sequence[np.ndarray]) -> np.ndarra
     return np.column_stack([sizes, squares, batch.sum_by(groupings)])
 
 
-def spread_seeds(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` different rows as starting centres, by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    rng = np.random.default_rng(seed)
-    chosen = [vectors[rng.integers(len(vectors))]]
-    distances = squared_lengths(vectors - chosen[0])
-    while len(chosen) < k and distances.any():
-        chosen.append(vectors[rng.choice(len(vectors), p=distances / distances.sum())])
-        distances = np.minimum(distances, squared_lengths(vectors - chosen[-1]))
-    return np.array(chosen)
+def seeding_draws(batch: Batch, seeds: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """Numbers of which each vector has the highest with a chance in proportion to its squared distance to the seeds.
+
+    That is the choice of k-means++ (Arthur and Vassilvitskii, 2007). A vector's luck is read off the low
+    digits of its projection on a random ``direction``, so it does not depend on the batch that the vector is in.
+    """
+    projections = batch.project(np.vstack([direction, seeds]))
+    distances = (batch.squared_lengths[:, None] - 2 * projections[:, 1:] + squared_lengths(seeds)).T
+    weights = distances.min(axis=0) if len(seeds) else np.ones(len(projections))
+    weights[(weights <= _ROUNDING * batch.squared_lengths) & (len(seeds) > 0)] = 0
+    luck = (np.frexp(projections[:, 0])[0] * 2**24 + direction[0]) % 1
+    return weights / -np.log(np.clip(luck, _ROUNDING, 1 - _ROUNDING))
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from topicloom.models.arrays import squared_lengths
+
 CONTEXT_REACH = 5
 
 _NEGATIVES_PER_PAIR = 5
@@ -14,6 +16,9 @@ _NOISE_WORDS_PER_BATCH = 64
 _POSITIONS_PER_BATCH = 512
 _LEARNING_RATE = 0.05
 
+# The log odds of a true pair among noise. Built into every score, it spares the vectors from learning it.
+_PRIOR = np.float32(-np.log(_NEGATIVES_PER_PAIR))
+
 # A common word fills many positions of a batch; the sum of their pulls is cut to this length.
 _LONGEST_MOVE = 1.0
 
@@ -37,18 +42,13 @@ def _move(table: np.ndarray, ids: np.ndarray, pulls: np.ndarray) -> None:
 
 
 def train(
-    vectors: np.ndarray,
-    contexts: np.ndarray,
-    ids: np.ndarray,
-    sentences: np.ndarray,
-    passes: int,
-    rng: np.random.Generator,
+    vectors: np.ndarray, contexts: np.ndarray, ids: np.ndarray, sentences: np.ndarray, rng: np.random.Generator
 ) -> None:
-    """Train both tables in place on running text, given as a word number and a sentence number per position.
+    """Train both tables in place by one pass over running text: a word number and a sentence number per position.
 
     A neighbour counts the less the farther away it is, as it would on average under a window of random width.
     """
-    starts = np.concatenate([rng.permutation(np.arange(0, len(ids), _POSITIONS_PER_BATCH)) for _ in range(passes)])
+    starts = rng.permutation(np.arange(0, len(ids), _POSITIONS_PER_BATCH))
     odds = np.bincount(ids) ** 0.75
     noise_words = rng.choice(len(odds), (len(starts), _NOISE_WORDS_PER_BATCH), p=odds / odds.sum())
 
@@ -64,12 +64,26 @@ def train(
             early, late = slice(0, count), slice(distance, distance + count)
             weight = (sentence[early] == sentence[late]) * np.float32(1 - (distance - 1) / CONTEXT_REACH)
             for center, context in ((early, late), (late, early)):
-                pull = (weight * _sigmoid(-np.einsum("ij,ij->i", centers[center], around[context])))[:, None]
+                scores = np.einsum("ij,ij->i", centers[center], around[context]) + _PRIOR
+                pull = (weight * _sigmoid(-scores))[:, None]
                 center_pull[center] += pull * around[context]
                 context_pull[context] += pull * centers[center]
                 pairs[center] += weight
 
-        push = _sigmoid(centers @ contexts[noise].T) * (pairs * (_NEGATIVES_PER_PAIR / len(noise)))[:, None]
+        push = _sigmoid(centers @ contexts[noise].T + _PRIOR) * (pairs * (_NEGATIVES_PER_PAIR / len(noise)))[:, None]
         rate = _LEARNING_RATE * (1 - step / len(starts))
         _move(vectors, words, rate * (center_pull - push @ contexts[noise]))
         _move(contexts, np.concatenate([words, noise]), rate * np.vstack([context_pull, -push.T @ centers]))
+
+
+def joint_moves(moves: np.ndarray, words: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """One move per word from those that it made in several shards, given by ascending word and with their shares.
+
+    Where the shards disagree, their mean move is much shorter than each one's own, and many shards would hardly
+    learn. So it is stretched to their typical length, but no further than chance alone would have shortened it.
+    """
+    firsts = np.flatnonzero(np.diff(words, prepend=-1))
+    means = np.add.reduceat(moves * shares[:, None], firsts)
+    typical = np.add.reduceat(squared_lengths(moves) * shares, firsts)
+    stretch = np.minimum(typical / np.maximum(squared_lengths(means), 1e-30), np.bincount(words))
+    return means * np.sqrt(stretch)[:, None]

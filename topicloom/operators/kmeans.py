@@ -7,21 +7,19 @@ fit several k at once, so those fits run here, with all sets of centres sharing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.models.centers import Moments, cluster_totals, split_like, spread_seeds
+from topicloom.models.centers import Moments, cluster_totals, seeding_draws, split_like
 from topicloom.operators.points import Points
 from topicloom.sources.files import literal_rows
 
 MAX_ITERATIONS = 10
 
-# Vectors from which the starting centres are picked. The fit itself uses every vector.
-_SEED_CANDIDATES = 2_000
-
 
 def fit_kmeans(rows: DataFrame, k: int = 5, max_iterations: int = MAX_ITERATIONS, seed: int = 1) -> KMeansModel:
     """Euclidean k-means over the column ``vector``. No rows give a model with one centre, at zero."""
@@ -43,6 +41,17 @@ def centers_table(spark: SparkSession, centers: Sequence[np.ndarray]) -> DataFra
     return literal_rows(spark, enumerate(centers), "cluster int, center array<double>")
 
 
+def spread_seeds(points: Points, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` different vectors as starting centres, each drawn from all points; any first few suit a smaller k."""
+    seeds = np.empty((0, points.width))
+    for direction in np.random.default_rng(seed).normal(size=(k, points.width)):
+        drawn = points.best(partial(seeding_draws, seeds=seeds, direction=direction))
+        if drawn is None:
+            break
+        seeds = np.vstack([seeds, drawn])
+    return seeds
+
+
 def measure(points: Points, center_sets: Sequence[np.ndarray]) -> list[Moments]:
     """The clusters that each set of centres makes of the points, in one pass."""
     totals = points.sum(lambda batch: cluster_totals(batch, center_sets))
@@ -88,10 +97,8 @@ def sweep(points: Points, ks: Sequence[int], iterations: int = MAX_ITERATIONS, s
     if not points.count:
         return literal_rows(points.rows.sparkSession, [(k, 0, [], 0.0, None, False) for k in ks], schema)
 
-    candidates = points.sample(_SEED_CANDIDATES, seed)
-    if len(np.unique(candidates, axis=0)) < ks[-1]:
-        candidates = np.vstack([candidates, points.distinct(ks[-1])])
-    fits = refine(points, [spread_seeds(candidates, k, seed) for k in ks], iterations)
+    seeds = spread_seeds(points, ks[-1], seed)
+    fits = refine(points, [seeds[:k] for k in ks], iterations)
 
     scores = [None if sums is None else sums.sum() / points.count for sums in silhouette_sums(points, fits)]
     scored = [number for number, score in enumerate(scores) if score is not None]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,22 +46,17 @@ class Points:
         total = sum_partials(partials, self._partitions)
         return nothing if total is None else total.reshape(nothing.shape)
 
-    def sample(self, size: int, seed: int) -> np.ndarray:
-        """About ``size`` vectors, drawn evenly from all."""
-        return self._fetch(self._vectors(self.rows.sample(min(1.0, size / max(self.count, 1)), seed)), 2 * size)
-
-    def distinct(self, size: int) -> np.ndarray:
-        """``size`` different vectors, or all that there are."""
-        return self._fetch(self._vectors(self.rows).distinct().orderBy(F.xxhash64("vector")), size)
-
-    def _vectors(self, rows: DataFrame) -> DataFrame:
+    def best(self, score: Callable[[Batch], np.ndarray]) -> np.ndarray | None:
+        """One pass: the vector with the highest score, unless none has a positive one."""
         decode = self._decode
 
-        @F.arrow_udf("array<double>")
-        def decoded(values: pa.Array) -> pa.Array:
-            return from_matrix(decode(values).vectors())
-
-        return rows.select(decoded(rows.columns[0]).alias("vector"))
+        def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = score(decode(batch.column(0)))
+                if scores[row := int(scores.argmax())] > 0:
+                    vector = from_matrix(decode(batch.column(0).take([row])).vectors())
+                    yield pa.record_batch({"score": scores[[row]], "vector": vector})
 
-    def _fetch(self, vectors: DataFrame, size: int) -> np.ndarray:
-        return to_matrix(vectors.limit(size).toArrow()["vector"].combine_chunks(), self.width)
+        found = self.rows.mapInArrow(leaders, "score double, vector array<double>")
+        winner = found.orderBy(F.desc("score"), "vector").first()
+        return None if winner is None else np.array(winner.vector)

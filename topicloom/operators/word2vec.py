@@ -1,38 +1,42 @@
 """Learning skip-gram word vectors from lemma lists.
 
 Rare names keep a news vocabulary growing with its corpus, and MLlib's Word2Vec holds the whole
-vocabulary in every process. Here no process does: each shard of the corpus trains the words it
-contains, and Spark averages each word's vectors over the shards. Averaging is sound only if the
-shards learn in the same coordinates, so all start from one small pilot model.
+vocabulary in every process. Here no process does. The vocabulary is fixed first. In every pass each
+shard of the corpus trains the words it contains on all its sentences, from the same vectors as the
+other shards, and Spark then averages each word's moves over the shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.numbers import stable_uniform
 from topicloom.models import skipgram
 from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.operators.ranking import check_count, top_per_group
 from topicloom.operators.similarity import Anchors
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
+from topicloom.sources.scratch import checkpointed
+
+SHARDS = 8
 
 # A task holds its shard's text and two vectors per word; about one lemma in eight is a new word.
 _SHARD_BYTES = 256 * 2**20
 _BYTES_PER_LEMMA = 48
 
-_PILOT_LEMMAS = 60_000
-_PILOT_WORDS = 20_000
-_MAX_PILOT_PASSES = 5
+_PASSES_PER_CHECKPOINT = 4
+
+# A shard's word, with its vector and its context vector end to end, and how far a pass moved them.
+_WORDS = "shard int, lemma string, count bigint, occurrences bigint, pair array<float>"
+_TRAINED = f"{_WORDS}, move array<float>"
+_COUNTS = ["shard", "lemma", "count", "occurrences"]
 
 
 def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
@@ -41,64 +45,74 @@ def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
 
 
 def learn_word_vectors(
-    sentences: DataFrame, key: Sequence[str], vector_size: int = 1, min_count: int = 0, seed: int = 42, passes: int = 1
+    sentences: DataFrame,
+    key: Sequence[str],
+    vector_size: int = 1,
+    min_count: int = 0,
+    seed: int = 42,
+    passes: int = 2,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """``lemma``, ``occurrences`` and ``vector`` for every lemma that occurs at least ``min_count`` times.
 
-    ``sentences`` has a unique key and the column ``lemmas``; it is read three times, so it should
-    be stored. Every sentence is trained on whole. The same seed and cluster size give the same model.
+    ``sentences`` has a unique key and the column ``lemmas``, and is read once. Wide vectors need about six
+    ``passes``. There are more than ``shards`` shards only if one would outgrow a task's memory, so the same
+    sentences and settings give the same model on any cluster.
     """
-    if vector_size < 1 or passes < 1:
-        raise ValueError("vector_size and passes must be at least 1")
-    context, sentences = sentences.sparkSession.sparkContext, sentences.where(F.size("lemmas") > 0)
-    n_lemmas = sentences.select(F.sum(F.size("lemmas"))).first()[0] or 1
-
-    sample = sentences.where(stable_uniform(seed, *key) < _PILOT_LEMMAS / n_lemmas)
-    pilot = _train_shards(sample, key, 1, vector_size, seed, passes=min(vector_size, _MAX_PILOT_PASSES))
-    start = context.broadcast(pilot.orderBy(F.desc("occurrences"), "lemma").limit(_PILOT_WORDS).toArrow())
-
-    needed = math.ceil(n_lemmas * (_BYTES_PER_LEMMA + vector_size) / _SHARD_BYTES)
-    trained = _train_shards(sentences, key, max(needed, context.defaultParallelism), vector_size, seed, passes, start)
-    weight = F.col("occurrences")
-    axes = [F.col("vector")[axis].cast("double") for axis in range(vector_size)]
-    mean = F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in axes))
-    model = trained.groupBy("lemma").agg(F.sum(weight).alias("occurrences"), mean.alias("vector"))
-    return model.where(F.col("occurrences") >= min_count)
-
-
-def _train_shards(
-    sentences: DataFrame,
-    key: Sequence[str],
-    shards: int,
-    size: int,
-    seed: int,
-    passes: int,
-    start: Broadcast | None = None,
-) -> DataFrame:
-    """One row per shard and word in it. Shards are fixed by key, so a lost task repeats its work exactly."""
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [batch["lemmas"] for batch in batches]
-        if not pieces:
-            return
-        lists = pa.concat_arrays(pieces)
-        text = lists.flatten().dictionary_encode()
-        ids, sentence_numbers = text.indices.to_numpy(), lists.value_parent_indices().to_numpy()
-        vectors = skipgram.starting_vectors(text.dictionary.to_pylist(), size, seed)
-        tables = {"vector": vectors, "context": np.zeros_like(vectors)}
-        if start is not None:
-            rows = pc.index_in(text.dictionary, start.value["lemma"])
-            known = start.value.take(rows.drop_null())
-            for name, table in tables.items():
-                table[np.asarray(rows.is_valid())] = to_matrix(known[name].combine_chunks(), size)
-
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        skipgram.train(*tables.values(), ids, sentence_numbers, passes, rng)
-        learned = {name: from_matrix(table) for name, table in tables.items()}
-        yield pa.record_batch({"lemma": text.dictionary, "occurrences": np.bincount(ids), **learned})
-
-    dealt = sentences.repartition(shards, *key).sortWithinPartitions(F.xxhash64(*key), *key).select("lemmas")
-    return dealt.mapInArrow(train_shard, "lemma string, occurrences bigint, vector array<float>, context array<float>")
+    if min(vector_size, passes, shards) < 1:
+        raise ValueError("vector_size, passes and shards must be at least 1")
+    text = checkpointed(sentences.where(F.size("lemmas") > 0).select(F.xxhash64(*key).alias("draw"), "lemmas"))
+    n_lemmas = text.select(F.sum(F.size("lemmas"))).first()[0] or 0
+    shards = max(shards, math.ceil(n_lemmas * (_BYTES_PER_LEMMA + 3 * vector_size) / _SHARD_BYTES))
+    shard = F.pmod("draw", F.lit(shards)).cast("int")
+
+    def dealt(rows: DataFrame, by: str = "shard") -> GroupedData:
+        return rows.repartitionById(shards, by).groupBy(by)
+
+    counts = text.select(shard.alias("shard"), F.explode("lemmas").alias("lemma")).groupBy("shard", "lemma").count()
+    totals = counts.withColumn("occurrences", F.sum("count").over(Window.partitionBy("lemma")))
+    words = totals.where(F.col("occurrences") >= min_count)
+    for number in range(1, passes + 1):
+        together = dealt(text.select(shard.alias("shard"), "draw", "lemmas")).cogroup(dealt(words))
+        trained = together.applyInArrow(_shard_pass(vector_size, seed, number), _TRAINED)
+        if number < passes:
+            by_word = trained.withColumn("share", F.pmod(F.hash("lemma"), F.lit(shards)))
+            words = dealt(by_word, "share").applyInArrow(lambda rows: _step_together(rows), _WORDS)
+            words = words if number % _PASSES_PER_CHECKPOINT else checkpointed(words)
+
+    ends = [F.col("pair")[axis].cast("double") + F.col("move")[axis] for axis in range(vector_size)]
+    mean = F.array(*(F.sum(F.col("count") * end) / F.sum("count") for end in ends))
+    return trained.groupBy("lemma", "occurrences").agg(mean.alias("vector"))
+
+
+def _shard_pass(size: int, seed: int, number: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """One shard's work in a pass. It follows from the shard's rows alone, so a lost task repeats it exactly."""
+
+    def train(text: pa.Table, words: pa.Table) -> pa.Table:
+        lists, words = text.sort_by("draw")["lemmas"].combine_chunks(), words.sort_by("lemma")
+        if number == 1:
+            pairs = np.tile(skipgram.starting_vectors(words["lemma"].to_pylist(), size, seed), 2)
+        else:
+            pairs = to_matrix(words["pair"].combine_chunks(), 2 * size)
+        vectors, contexts = (half.copy() for half in np.hsplit(pairs, 2))
+        if len(words):
+            ids = pc.index_in(lists.flatten(), words["lemma"])
+            sentences = lists.value_parent_indices().filter(ids.is_valid()).to_numpy()
+            rng = np.random.default_rng([seed, number, text["shard"][0].as_py()])
+            skipgram.train(vectors, contexts, ids.drop_null().to_numpy(), sentences, rng)
+        moves = from_matrix(np.hstack([vectors, contexts]) - pairs)
+        return words.select(_COUNTS).append_column("pair", from_matrix(pairs)).append_column("move", moves)
+
+    return train
+
+
+def _step_together(trained: pa.Table) -> pa.Table:
+    """For some words in all their shards, the rows after the step that those shards take together."""
+    trained = trained.sort_by([("lemma", "ascending"), ("shard", "ascending")])
+    width, words = len(trained["pair"][0]), trained["lemma"].combine_chunks().dictionary_encode().indices.to_numpy()
+    pairs, moves = (to_matrix(trained[name].combine_chunks(), width) for name in ("pair", "move"))
+    steps = skipgram.joint_moves(moves, words, trained["count"].to_numpy() / trained["occurrences"].to_numpy())
+    return trained.select(_COUNTS).append_column("pair", from_matrix(pairs + steps[words].astype(np.float32)))
 
 
 def nearest_words(model: DataFrame, words: int, neighbours: int) -> DataFrame:

@@ -24,13 +24,14 @@ def train_word_vectors(
     vector_size: int = 1,
     min_count: int = 0,
     seed: int = 42,
-    passes: int = 1,
+    passes: int = 2,
+    shards: int = word2vec.SHARDS,
     output: str | None = None,
 ) -> DataFrame:
     """Write the folder ``lemmas``, learn a vector per lemma, save them as ``word_model`` and load that."""
     output = output or scratch_folder(spark)
     stage_folders.write_lemmas(Inputs(spark, data).lemmatized_articles(), f"{output}/lemmas")
-    jobs.learn_words(spark, f"{output}/lemmas", f"{output}/word_model", vector_size, min_count, seed, passes)
+    jobs.learn_words(spark, f"{output}/lemmas", f"{output}/word_model", vector_size, min_count, seed, passes, shards)
     return load_word_model(spark, f"{output}/word_model")
 
 
@@ -66,22 +67,31 @@ def learned_word_neighbours(
     neighbours: int = 5,
     vector_size: int = 16,
     min_count: int = 5,
+    passes: int = 6,
+    shards: int = word2vec.SHARDS,
     output: str | None = None,
 ) -> DataFrame:
     """Learn wider word vectors and list the closest words to the commonest lemmas, to assess the embedding."""
-    model = train_word_vectors(spark, data, vector_size, min_count, output=output)
+    model = train_word_vectors(spark, data, vector_size, min_count, passes=passes, shards=shards, output=output)
     return word2vec.nearest_words(model, words, neighbours)
 
 
 def discover_topics(
-    spark: SparkSession, data: Data, k: int = 5, vector_size: int = 16, min_count: int = 5, output: str | None = None
+    spark: SparkSession,
+    data: Data,
+    k: int = 5,
+    vector_size: int = 16,
+    min_count: int = 5,
+    passes: int = 6,
+    shards: int = word2vec.SHARDS,
+    output: str | None = None,
 ) -> DataFrame:
     """Discover themes with word vectors wide enough to separate them.
 
     Saves ``word_model`` and ``cluster_model``, and writes ``cluster_sizes`` and ``cluster_lemmas`` for naming them.
     """
     output = output or scratch_folder(spark)
-    model = train_word_vectors(spark, data, vector_size, min_count, output=output)
+    model = train_word_vectors(spark, data, vector_size, min_count, passes=passes, shards=shards, output=output)
     lemmas = stage_folders.read_lemmas(spark, f"{output}/lemmas")
     vectors = word2vec.as_word_vectors(model, vector_size).average(lemmas, "lemmas")
     vectors = checkpointed(vectors.select(*ARTICLE_KEY, "lemmas", "vector"))
