@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.by_hand import backward
 from tests.comparing import assert_rows, fetch
 from topicloom.models.network import Network
 from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, trends, word2vec
@@ -23,9 +24,10 @@ def test_a_source_needs_its_text_columns(spark):
 
 
 def test_a_tie_goes_to_the_topic_seen_first(spark):
-    rows = [("B", 1, 9), ("A", 1, 10), ("A", 2, 1), ("B", 3, 1), ("C", 0, 1)]
-    snapshot = literal_rows(spark, rows, "topic string, list_pos bigint, recency_rank int")
-    assert_rows(trends.top_topics(snapshot, 9), [(1, "B", 2), (2, "A", 2), (3, "C", 1)])
+    rows = [("B", 1, 7, 9), ("A", 1, 7, 10), ("A", 2, 6, 1), ("B", 3, 5, 1), ("C", 0, 4, 1)]
+    rows += [("D", None, 2, 1), ("E", None, 1, 2)]
+    snapshot = literal_rows(spark, rows, "topic string, list_pos bigint, account_id bigint, recency_rank int")
+    assert_rows(trends.top_topics(snapshot, 9), [(1, "B", 2), (2, "A", 2), (3, "C", 1), (4, "E", 1), (5, "D", 1)])
 
 
 @pytest.mark.parametrize("topics", [[], [(0, "A"), (2, "B")], [(0, "A"), (0, "B")], [(0, None)]])
@@ -88,21 +90,39 @@ def test_epoch_metrics_weigh_batches_by_size(spark):
 
 
 def test_shards_are_never_too_small_to_learn_nor_too_large_to_hold():
-    assert [shard_count(size, cores=8) for size in (0, 280, 2_800, 40_000)] == [1, 1, 6, 8]
-    assert 10**11 / shard_count(10**11, cores=8_000) <= MAX_SHARD_ROWS
+    assert [shard_count(size) for size in (0, 280, 2_800, 40_000)] == [1, 1, 6, 8]
+    assert 10**11 / shard_count(10**11, Schedule(shards=8_000)) <= MAX_SHARD_ROWS
 
 
-def test_averaging_one_step_per_shard_is_one_step_on_all_rows(spark):
+def training_rows(spark, features, labels):
+    return literal_rows(spark, zip(range(len(labels)), features, labels), "id int, features array<float>, label int")
+
+
+def test_averaging_one_step_per_shard_is_one_step_on_all_rows(spark, monkeypatch):
+    monkeypatch.setattr("topicloom.operators.training.MAX_SHARD_ROWS", 8)
     rng = np.random.default_rng(0)
     features, labels = rng.normal(size=(30, 20)).astype(np.float32), rng.integers(3, size=30)
-    rows = literal_rows(spark, zip(range(30), features, labels), "id int, features array<float>, label int")
     schedule = Schedule(learning_rate=0.5, epochs=1, batch_size=30, dropout=0)
-    with Shards(rows, ["id"], 20, shards=4) as shards:
+    with Shards(training_rows(spark, features, labels), ["id"], 20, schedule) as shards:
         trained = shards.train(3, schedule)
     start = Network.random(20, 3, schedule.seed)
+    assert shards.count == 4
     assert np.allclose(trained.weights, start.weights - 0.5 / 30 * start.gradient(features, labels)[0], atol=1e-5)
 
 
+def test_every_batch_takes_a_full_step_on_its_mean_loss(spark):
+    rng = np.random.default_rng(0)
+    features, labels = rng.normal(size=(65, 40)).astype(np.float32), rng.integers(3, size=65)
+    schedule = Schedule(epochs=1, dropout=0, channels=4, kernel=2)
+    with Shards(training_rows(spark, features, labels), ["id"], 40, schedule) as shards:
+        trained = shards.train(3, schedule)
+    tensors = schedule.fresh_network(40, 3).tensors
+    for batch in np.split(np.random.default_rng([schedule.seed, 1, 0]).permutation(65), [1]):
+        slopes = [backward(tensors, features[row], labels[row]) for row in batch]
+        tensors = {name: tensors[name] - 0.05 * np.mean([own[name] for own in slopes], axis=0) for name in tensors}
+    assert all(np.allclose(trained.tensors[name], own, atol=1e-5) for name, own in tensors.items())
+
+
 def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(0)
     planted = [(number % 3, 10 * np.eye(3)[number % 3] + rng.normal(size=3)) for number in range(150)]
@@ -110,7 +130,10 @@ def test_planted_clusters_are_recovered(spark):
     pairs = fetch(kmeans.apply_kmeans(rows, kmeans.fit_kmeans(rows, k=3)).select("planted", "cluster").distinct())
     assert sorted(pair.cluster for pair in pairs) == [0, 1, 2]
     with Points.of_vectors(rows, 3) as points:
-        assert [row.k for row in fetch(kmeans.sweep(points, range(2, 6))) if row.is_best] == [3]
+        swept = fetch(kmeans.sweep(points, range(2, 6)))
+    assert [row.k for row in swept if row.is_best] == [3]
+    with Points.of_vectors(rows.repartition(3), 3) as points:
+        assert_rows(kmeans.sweep(points, range(2, 6)), [tuple(vars(row).values()) for row in swept])
 
 
 def test_a_sweep_finds_rare_vectors_among_a_flood_of_copies(spark):

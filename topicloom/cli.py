@@ -7,12 +7,14 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 from datetime import date
 from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.jobs import clustering, corpus, ingest, labeling
+from topicloom.operators.training import Schedule
 from topicloom.plans import classifier, clusters, discovery, labels, landing, live, posts, topics, vocabulary
 from topicloom.plans import corpus as corpus_queries
 from topicloom.session import build_session
@@ -27,6 +29,7 @@ _JOBS = (
     corpus.combine_sources,
     corpus.combine_deliveries,
     corpus.combine_files,
+    corpus.number_articles,
     corpus.lemmatize,
     corpus.embed,
     clustering.learn_words,
@@ -67,7 +70,7 @@ def _dashed(name: str) -> str:
 
 
 def _add_table_options(parser: argparse.ArgumentParser) -> None:
-    tables = parser.add_argument_group("input tables", "Parquet, or JSON lines (.jsonl), or a JSON array (.json)")
+    tables = parser.add_argument_group("input tables", "Parquet, a store, JSON lines (.jsonl) or a JSON array (.json)")
     tables.add_argument("--data", metavar="FOLDER", help="holds each table not named below, under its name")
     for table in SCHEMAS:
         tables.add_argument(f"--{_dashed(table)}", metavar="PATH")
@@ -81,6 +84,9 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
             parser.add_argument("--files-per-batch", type=int, metavar="N")
             parser.add_argument("--forget-after", metavar="INTERVAL", help="how far out of order posts may arrive")
+        elif name == "schedule":
+            for key, value in asdict(parameter.default).items():
+                parser.add_argument(f"--{_dashed(key)}", type=type(value), default=value, help="default: %(default)s")
         elif name != "spark":
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             if parameter.default is parameter.empty or _ALWAYS_ASKED.get(function) == name:
@@ -116,6 +122,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         given["data"] = Tables(spark, options.data, {table: given[table] for table in SCHEMAS if given[table]})
     if "pace" in parameters:
         given["pace"] = Pace(options.every, options.files_per_batch, options.forget_after)
+    if "schedule" in parameters:
+        given["schedule"] = Schedule(**{setting.name: given[setting.name] for setting in fields(Schedule)})
 
     result = options.function(**{name: given[name] for name in parameters})
     if not isinstance(result, DataFrame):
