@@ -1,6 +1,6 @@
 import pytest
 
-from tests.by_hand import TEXT_COLUMNS, TOKEN
+from tests.by_hand import TEXT_COLUMNS, TOKEN, read_json
 from tests.comparing import assert_rows
 from topicloom.plans import corpus
 from topicloom.sources.stage_folders import read_feature_vectors
@@ -61,3 +61,16 @@ def test_feature_folder(spark, world, tmp_path):
     schema = f"{KEY}, n_tokens int, n_known int, vector array<double>"
     assert_rows(corpus.embed_corpus(spark, world.folder, str(tmp_path)), expected, schema)
     assert_rows(read_feature_vectors(spark, f"{tmp_path}/features"), expected, schema)
+
+
+def test_plain_articles_get_keys_that_all_stages_share(spark, world, tmp_path):
+    expected = [
+        (file.path, number, text, world.lemmas(text), world.mean_vector(world.content_tokens(text))[2])
+        for file in world.files(r"corpus/[^/]*\.json")
+        for number, line in enumerate(file.content.split("\n"), start=1)
+        if isinstance(text := (read_json(line, dict) or {}).get("article"), str)
+    ]
+    schema = "path string, line_no bigint, article string, lemmas array<string>, vector array<double>"
+    assert_rows(corpus.prepare_corpus_folder(spark, world.folder, output=str(tmp_path)), expected, schema)
+    learned = spark.read.parquet(f"{tmp_path}/word_model").select("lemma")
+    assert_rows(learned, {(lemma,) for row in expected for lemma in row[3]})

@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.odd_tables import NEWS_COLUMNS, TOPICS, write_table
-from topicloom.plans import classifier, clusters, corpus, discovery, live, topics, vocabulary
+from topicloom.plans import classifier, clusters, corpus, discovery, landing, live, topics, vocabulary
 from topicloom.sources.tables import Tables
 
 UNTRAINED = [(1, 0.1, 20, False), (2, 0.05, 20, True), (3, 0.01, 50, False)]
@@ -25,6 +25,10 @@ UNTRAINED = [(1, 0.1, 20, False), (2, 0.05, 20, True), (3, 0.01, 50, False)]
         (topics.sampled_topic_shares, [(topic, 0, 0, None) for topic in TOPICS]),
         (live.stream_topic_windows, []),
         (live.stream_ingest_post_pages, []),
+        (live.stream_polls_to_topics, []),
+        (landing.run_serving_track, []),
+        (corpus.prepare_corpus_folder, []),
+        (classifier.train_custom_classifier, []),
     ],
 )
 def test_without_rows(spark, odd, tmp_path, query, expected):

@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from tests.comparing import fetch
 from topicloom.models.transformer import Transformer
 from topicloom.operators.encoders import TransformerEncoder
+from topicloom.plans.labels import encode_sentences_transformer
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -26,3 +28,18 @@ def test_long_texts_are_encoded_whole_and_padding_is_ignored():
 def test_a_folder_without_a_model_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         TransformerEncoder(spark, str(tmp_path))
+
+
+def test_articles_and_topic_names_get_the_pooled_states_of_the_archived_model(spark, small):
+    files = {file.path: file.content for file in small.table("transformer_files")}
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    session = pytest.importorskip("onnxruntime").InferenceSession(files["model.onnx"])
+    texts = {article.key: article.text for article in small.articles}
+    texts |= {("topics", number): topic for number, topic in enumerate(small.topics)}
+    rows = fetch(encode_sentences_transformer(spark, small.folder))
+    assert sorted((row.source, row.record_id) for row in rows) == sorted(texts)
+    for row in (row for row in rows[::10] if 0 < row.n_tokens < 255):
+        ids = np.array([tokenizer.encode(texts[row.source, row.record_id]).ids])
+        feed = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
+        (states,) = session.run(None, feed)
+        assert np.allclose(row.vector, states[0].sum(axis=0) / np.linalg.norm(states[0].sum(axis=0)), atol=1e-4)

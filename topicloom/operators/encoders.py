@@ -13,7 +13,9 @@ from topicloom.functions.text import tokenize
 from topicloom.models.arrays import from_matrix, to_matrix, unit_rows
 from topicloom.models.transformer import Transformer
 from topicloom.operators.word_tables import WordVectors
+from topicloom.sources.files import fingerprint
 from topicloom.sources.filesystem import Location, open_in_task
+from topicloom.sources.scratch import scratch_folder
 
 
 class SentenceEncoder(Protocol):
@@ -22,6 +24,9 @@ class SentenceEncoder(Protocol):
     def encode(self, documents: DataFrame, text: Column | str) -> DataFrame:
         """Add ``vector``, of length one or all zero, and ``n_known``, the number of tokens behind it."""
 
+    def fingerprint(self) -> str:
+        """A short text that changes with the encoder's weights."""
+
 
 class WordSumEncoder:
     """Adds up a vector per lower-cased token, stop words and signs included."""
@@ -29,6 +34,9 @@ class WordSumEncoder:
     def __init__(self, vectors: WordVectors):
         self.vectors = vectors
 
+    def fingerprint(self) -> str:
+        return str(self.vectors.table.select(F.bit_xor(F.xxhash64("word", "vector"))).first()[0])
+
     def encode(self, documents: DataFrame, text: Column | str) -> DataFrame:
         width = self.vectors.width
 
@@ -55,7 +63,27 @@ class TransformerEncoder:
         if missing:
             raise FileNotFoundError(f"the transformer lacks {missing}")
         self._uris = [file.uri for file in files]
-        self._window = window
+        self._spark, self._folder, self._window = spark, folder, window
+
+    @classmethod
+    def from_table(cls, files: DataFrame) -> TransformerEncoder:
+        """The transformer whose folder is archived as rows of ``path`` and binary ``content``."""
+        spark, folder = files.sparkSession, scratch_folder(files.sparkSession)
+        uri = Location(spark, folder).uri
+
+        def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, path = open_in_task(uri)
+            for batch in batches:
+                for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+                    with filesystem.open_output_stream(f"{path}/{name}") as file:
+                        file.write(content.as_buffer())
+                yield batch.select(["path"])
+
+        files.where(F.col("path").isin(*cls.FILES)).mapInArrow(restore, "path string").collect()
+        return cls(spark, folder)
+
+    def fingerprint(self) -> str:
+        return f"{fingerprint(self._spark, self._folder)}:{self._window}"
 
     def encode(self, documents: DataFrame, text: Column | str) -> DataFrame:
         uris, window = self._uris, self._window

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ class TopicMatcher:
         self.catalog = Catalog(tuple(encoded["topic"].to_pylist()))
         self.names = Anchors(encoded["vector"])
 
+    def fingerprint(self) -> str:
+        """A short text that changes with the catalog or the encoder, and so with the labels that they give."""
+        return hashlib.sha256(repr((self.catalog.names, self.encoder.fingerprint())).encode()).hexdigest()[:16]
+
     def label(self, documents: DataFrame, text: Column | str = "article") -> DataFrame:
         """Add ``topic_idx``, ``topic`` and ``score``, the ``runner_up`` with its ``margin``, and the encoding.
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import join_tokens, split_tokens, tokenize
 from topicloom.inputs import Inputs
 from topicloom.jobs import corpus as jobs
+from topicloom.jobs.clustering import learn_words
 from topicloom.operators import corpus
 from topicloom.operators.cleaning import article_lemmas
+from topicloom.operators.distribution import concurrently
 from topicloom.sources import stage_folders
+from topicloom.sources.deliveries import CORPUS_FOLDER
 from topicloom.sources.scratch import scratch_folder
 from topicloom.sources.stage_folders import ARTICLE_KEY
 from topicloom.sources.tables import Data, Tables
@@ -62,3 +65,28 @@ def embed_corpus(spark: SparkSession, data: Data, output: str | None = None) ->
     output = output or scratch_folder(spark)
     jobs.combine_sources(spark, data, f"{output}/corpus")
     return jobs.embed(spark, data, f"{output}/corpus", f"{output}/features")
+
+
+def prepare_corpus_folder(
+    spark: SparkSession, data: Data, articles: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Give the plain articles of a folder, by default the archived one, keys and take them through the stages.
+
+    Writes ``corpus``, ``lemmas``, ``features``, ``word_model`` and ``quarantine`` anew, and returns what the first
+    three hold for each file and line.
+    """
+    output, folder = output or scratch_folder(spark), articles or Tables.of(spark, data).landed_folder(CORPUS_FOLDER)
+    keyed, lemmas, features = (f"{output}/{name}" for name in ("corpus", "lemmas", "features"))
+    jobs.number_articles(spark, folder, keyed, f"{output}/quarantine")
+    jobs.lemmatize(spark, data, keyed, lemmas)
+    concurrently(
+        spark,
+        lambda: jobs.embed(spark, data, keyed, features),
+        lambda: learn_words(spark, lemmas, f"{output}/word_model"),
+    )
+    return (
+        stage_folders.read_corpus(spark, keyed)
+        .join(stage_folders.read_lemmas(spark, lemmas), list(ARTICLE_KEY))
+        .join(stage_folders.read_feature_vectors(spark, features), list(ARTICLE_KEY))
+        .select(F.col("source").alias("path"), F.col("record_id").alias("line_no"), "article", "lemmas", "vector")
+    )
