@@ -14,8 +14,8 @@ def test_rows_reach_their_buckets_through_relays(spark):
 
     def unpack(parcels):
         received = exchange.receive(parcels)
-        columns = [pa.repeat(parcels["bucket"][0], len(received)), *received.columns[:2], received["text"].cast("binary")]
-        return pa.table(columns, names=["bucket", *received.column_names])
+        bucket, text = pa.repeat(parcels["bucket"][0], len(received)), received["text"].cast("binary")
+        return pa.table([bucket, *received.columns[:2], text], names=["bucket", *received.column_names])
 
     parcels = spark.createDataFrame(exchange.send([(buckets, rows)]), PARCELS)
     arrived = exchange.deliver(parcels).applyInArrow(unpack, "bucket bigint, wide bigint, narrow bigint, text binary")

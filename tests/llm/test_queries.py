@@ -36,7 +36,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = stored(stage(spark, docs, "unused"))
-        ids.append(sorted(row.doc_id for row in fetch(docs) if 100 <= row.doc_id < 300 and not getattr(row, "piece", 0)))
+        firsts = [row.doc_id for row in fetch(docs) if not getattr(row, "piece", 0)]
+        ids.append(sorted(key for key in firsts if 100 <= key < 300))
     clean_ids = [key for key, _ in clean]
     assert ids[:3] == [[100, *clean_ids, 200, 201, 202], [*clean_ids, 201, 202], [*clean_ids, 201]]
     assert set(ids[3]) < set(ids[2]) and len(set(ids[3])) < len(ids[3])

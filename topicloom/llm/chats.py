@@ -96,6 +96,7 @@ def _maximal_segments(placed: DataFrame) -> DataFrame:
     hashes = stored(placed.select("id", "segment", "turn", *_HALVES).distinct())
     whole = Window.partitionBy("id")
     before = whole.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.coalesce(F.bit_xor(half).over(before), F.lit(0)).alias(half) for half in _HALVES))
     segments = stored(
         hashes.groupBy("id", "segment")
         .agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HALVES))
@@ -105,7 +106,7 @@ def _maximal_segments(placed: DataFrame) -> DataFrame:
             F.count("*").over(before).alias("part"),
             F.count("*").over(whole).alias("n_parts"),
             F.sum("size").over(whole).alias("n_turns"),
-            F.struct(*(F.coalesce(F.bit_xor(half).over(before), F.lit(0)).alias(half) for half in _HALVES)).alias("carry"),
+            carry.alias("carry"),
             F.struct(*(F.bit_xor(half).over(whole).alias(half) for half in _HALVES)).alias("whole"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.distribution import join_salted, max_broadcast_bytes
+from topicloom.sources.files import scanned_bytes
 from topicloom.sources.scratch import scratch_folder
 
 
@@ -50,8 +51,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    estimate = int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimate < cores * split_bytes else rows
+    return rows.repartition(cores) if scanned_bytes(rows) < cores * split_bytes else rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

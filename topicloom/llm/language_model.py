@@ -139,11 +139,12 @@ class NgramModel:
         return _FALLBACK_DISCOUNTS
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Per input row its id, ``n_tokens``, ``n_known`` (seen in training), ``base_score``, ``score``, ``perplexity``.
+        """Per input row its id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under word frequencies
-        with a half added to each count. All unseen words are one token. A null text is empty, which is
-        the end mark alone; repeated rows and null ids are scored like any other. Other columns are ignored.
+        with a half added to each count. Known tokens were seen in training; all unseen words are one token.
+        A null text is empty, which is the end mark alone. Repeated rows and null ids are scored like any other.
+        Other columns are ignored, and an empty table gives no rows.
         """
         texts = on_all_cores(docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text")))
         schema = f"id {texts.dtypes[0][1]}, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -236,9 +237,9 @@ def _write_table(parcels: DataFrame, tables: list[_Table], length: int) -> DataF
     table, shorter = tables[length], tables[length - 1]
 
     def write(group: pa.Table) -> pa.Table:
-        shard, n_words = group["bucket"][0].as_py(), max(length, 1)
+        shard = group["bucket"][0].as_py()
         columns = [column.to_numpy() for column in table.exchange.receive(group).columns]
-        words, values = _add_up(columns[:n_words], columns[n_words:]) if length else _number_words(*columns, table, shard)
+        words, values = _add_up(columns[:length], columns[length:]) if length else _number_words(*columns, table, shard)
         del columns
         key_type = np.uint32 if length else np.uint64
         Shard.build(table.address(words)[1], np.stack(values), key_type).write(shard_file(table.uri, shard))
@@ -304,7 +305,7 @@ def _score(model: NgramModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
-    """Discounted relative counts, with what was taken off given to the shorter order; an unseen context has only that."""
+    """Discounted relative counts, with what was taken off given to the shorter order, or all of it if unseen."""
     totals, taken = contexts[0], sum(discount * n_with for discount, n_with in zip(discounts, contexts[1:]))
     kept = counts - np.array([0.0, *discounts])[np.minimum(counts, 3)]
     return np.where(totals > 0, (kept + taken * lower) / np.maximum(totals, 1), lower)

@@ -42,7 +42,9 @@ def pack_documents(
     return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, with_ids, id_col, text_col), capacity)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", range_rows: int = RANGE_ROWS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, length_col: str = "length", range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """Add each row's ``sequence_id`` and its ``offset`` there, replacing input columns of those names.
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. Its id is an arbitrary number.
@@ -128,12 +130,13 @@ def _merge_neighbours(levelled: DataFrame, counts: np.ndarray, group_sizes: np.n
     """
     has_partner = F.col("level") > _at(np.minimum.accumulate(_depths(counts)), "slot")
     grouped = levelled.withColumn("together", F.when(has_partner, 0).otherwise(_at(group_sizes, "slot")))
+    members = F.flatten(F.collect_list("members")).alias("members")
     lane = Window.partitionBy("together", "lane").orderBy("slot")
     return (
         grouped.withColumn("lane", F.expr("if(together = 0, level, -level div together)"))
         .withColumn("gap", F.count_if(F.col("slot") % 2 == 0).over(lane))
         .groupBy("together", "lane", "gap")
-        .agg(F.min("key").alias("key"), F.sum("fill").alias("fill"), F.flatten(F.collect_list("members")).alias("members"))
+        .agg(F.min("key").alias("key"), F.sum("fill").alias("fill"), members)
         .select("key", "fill", "members")
     )
 

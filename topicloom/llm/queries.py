@@ -65,8 +65,8 @@ def perplexity_scores(spark: SparkSession, data: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, data: str) -> DataFrame:
     """What every document loses to strings of 100 bytes that also start earlier in the corpus."""
     cut = remove_repeated_bytes(read_table(spark, data, "documents"), min_bytes=100)
-    n_spans = F.size("spans").cast("bigint").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"), "spans")
+    digested = cut.withColumns({"n_spans": F.size("spans").cast("bigint"), "kept_sha256": F.sha2("kept_bytes", 256)})
+    return digested.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
 
 
 def exact_dedup(spark: SparkSession, data: str) -> DataFrame:

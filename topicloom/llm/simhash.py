@@ -127,7 +127,8 @@ def _segment_tables(segments: int, max_distance: int) -> Iterator[tuple[Column,
     for segment in range(segments if radius else spare + 1):
         low, high = 64 * segment // segments, 64 * (segment + 1) // segments
         value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(2 ** (high - low) - 1)
-        flips = (bits for count in range(radius + (segment <= spare)) for bits in combinations(range(high - low), count))
+        own_radius = radius if segment <= spare else radius - 1
+        flips = (bits for count in range(own_radius + 1) for bits in combinations(range(high - low), count))
         yield value + (segment << 32), [sum(1 << bit for bit in bits) for bits in flips]
 
 

@@ -15,7 +15,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.buffers import Strings, classes_of, expand, hash_rows, offsets_of, run_heads, sliding_min, split_words
+from topicloom.llm.buffers import (
+    Strings,
+    classes_of,
+    expand,
+    hash_rows,
+    offsets_of,
+    run_heads,
+    sliding_min,
+    split_words,
+)
 from topicloom.llm.repeats import Anchors, Layout, Units, has_older, remove_repeats
 
 _PLACE_BITS = np.uint64(2**32 - 1)

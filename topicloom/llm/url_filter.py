@@ -156,7 +156,7 @@ def _suffix(n_labels: int) -> Column:
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
-    """Rows of a ``url`` and its ``fold``, null outside training, with ``host``, ``path`` and the struct ``features``."""
+    """Rows of a ``url`` and its ``fold``, null outside training, with ``host``, ``path`` and ``features``."""
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1)
 
