@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +29,7 @@ PIECES = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\t", "é", "#", "'"]
 FIELD = st.lists(st.sampled_from(PIECES), max_size=5).map("".join)
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.lists(FIELD, min_size=1, max_size=4), min_size=30, max_size=30), st.sampled_from(["\n", "\r\n"]))
 def test_csv_reads_back_what_python_wrote(spark, tmp_path_factory, records, ending):
     path = tmp_path_factory.mktemp("csv") / "a.csv"

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from topicloom.functions.parsing import member_kinds, parse_json
 from topicloom.functions.reuse import fenced, let
 from topicloom.sources import deliveries
+from topicloom.sources.files import QUOTED_FIELD
 from topicloom.sources.news import HEADLINE_SOURCES, WEB_STORIES
 from topicloom.sources.raw_folder import filled_lines, in_folders
 
-_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
-
 # Any object fits a struct whose only member it lacks.
 _ANY_OBJECT = "struct<_: string>"
 
@@ -27,7 +26,7 @@ def _tally_json_lines(content: Column) -> Column:
 
 
 def _tally_csv(content: Column) -> Column:
-    records = F.array_remove(F.split(F.regexp_replace(content, _QUOTED_FIELD, "_"), r"\r?\n"), "")
+    records = F.array_remove(F.split(F.regexp_replace(content, QUOTED_FIELD, "_"), r"\r?\n"), "")
     return let(
         F.transform(records, lambda record: F.size(F.split(record, ","))),
         lambda widths: _tally(

@@ -16,6 +16,8 @@ from topicloom.functions.parsing import parse_json
 # from guessing one per file and from rewriting the line breaks inside quotes.
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n"}
 
+QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+
 
 def string_schema(columns: Sequence[str]) -> str:
     """The schema in which each of the columns is a string."""
@@ -72,16 +74,15 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str], *extra: Col
     # shows whether a carriage return at the end of a field stood inside quotes or is part of the line ending.
     schema = string_schema([*columns, "_spare", "_raw"])
     records = spark.read.schema(schema).options(**(_CSV_OPTIONS | options), columnNameOfCorruptRecord="_raw").csv(path)
-    raw = F.concat(F.lit(","), "_raw", F.lit("\r"))
-    fields = [records[f"`{name}`"] for name in columns]
+    raw = F.col("_raw")
+    last_position = F.regexp_count(F.regexp_replace(raw, QUOTED_FIELD, ""), F.lit(","))
 
     def without_ending(position: int, field: Column) -> Column:
-        is_last = F.coalesce(*fields[position + 1 :], "_spare").isNull()
-        has_ending = is_last & field.endswith("\r") & raw.endswith(F.concat(F.lit(","), field))
+        has_ending = field.endswith("\r") & ~raw.endswith('\r"') & (last_position == position)
         return F.when(has_ending, F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
 
-    trimmed = [without_ending(*numbered).alias(name) for name, numbered in zip(columns, enumerate(fields))]
-    return records.where(~raw.eqNullSafe(",\r")).select(*trimmed, *extra)
+    trimmed = [without_ending(position, records[f"`{name}`"]).alias(name) for position, name in enumerate(columns)]
+    return records.where(~raw.eqNullSafe("")).select(*trimmed, *extra)
 
 
 def read_dataset(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
