@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from topicloom.functions.reuse import fenced, let
 from topicloom.llm.frames import Carried, long_array, look_up, on_all_cores, or_empty, stored
 
-_SPACE = r"\x20\x09-\x0D"
+# With the space, these separate words.
+_OTHER_SPACES = "\t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 
 # Character classes. A histogram counts these, then other signs, plain letters, and the gaps between words.
@@ -59,7 +60,7 @@ def fit_references(
     than ``min_words`` words gets no reference of its own and only adds to the pooled classes.
     """
     texts = on_all_cores(docs.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")))
-    words = texts.select("language", F.explode(F.split(or_empty("text"), f"[{_SPACE}]")).alias("word"))
+    words = texts.select("language", F.explode(F.split(_spaced(or_empty("text")), " ")).alias("word"))
     vocabulary = stored(words.groupBy("language", "word").count().where(F.col("word") != ""))
 
     histogram = let(_marked(F.col("word")), lambda marked: _class_histogram(marked, F.length("word"), F.lit(1)))
@@ -107,20 +108,21 @@ def judge_quality(
     """
     references = references or fit_references(docs, text_col=text_col, lang_col=lang_col)
     carried = Carried(docs)
-    text, words, n_words = or_empty(carried[text_col]), F.col("words"), F.col("n_words")
+    text, spaced, n_words = or_empty(carried[text_col]), F.col("spaced"), F.col("n_words")
     rows = on_all_cores(carried.rows).withColumn("language", carried[lang_col].cast("string"))
+    n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
     measured = (
         look_up(rows, references.table, "language")
-        .withColumns({"words": F.array_remove(F.split(text, f"[{_SPACE}]"), ""), "marked": _marked(text)})
-        .withColumn("n_words", F.size(words).cast("bigint"))
-        .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("bigint"))
+        .withColumn("spaced", _spaced(text))
+        .withColumn("n_words", n_spaces.cast("bigint") - 1)
+        .withColumns({"word_chars": F.length(spaced) - n_words - 1, "marked": _marked(spaced)})
         .withColumns(
             {
                 "n_symbols": _count_of(_SYMBOLS, F.col("marked")).cast("bigint"),
                 "n_dup_lines": _duplicate_lines(text).cast("bigint"),
-                "n_repeat_words": _words_in_repeated_windows(words, rules.repeat_window).cast("bigint"),
+                "n_repeat_words": _words_in_repeated_windows(spaced, rules.repeat_window).cast("bigint"),
                 "classes": _class_histogram(F.col("marked"), F.col("word_chars"), n_words),
-                "common": _word_histogram(words, F.col("common_words")),
+                "common": _word_histogram(spaced, n_words, F.col("common_words")),
             }
         )
     )
@@ -193,9 +195,17 @@ def _sum_histograms(histogram: Column, weight: Column) -> Column:
     return F.array(*(F.sum(histogram[number] * weight) for number in range(_N_CLASSES)))
 
 
-def _marked(text: Column) -> Column:
+def _spaced(text: Column) -> Column:
+    """The words with one space between them and at both ends. Searching that is cheaper than looping over an array."""
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return let(padded, lambda own: F.when(own.contains("  "), F.regexp_replace(own, "  +", " ")).otherwise(own))
+
+
+def _marked(spaced: Column) -> Column:
     """What is neither a plain letter nor space. In prose that is little, so its classes are cheap to count."""
-    return F.regexp_replace(F.regexp_replace(text, f"[a-z{_SPACE}]+", ""), f"[{_PLAIN_LETTERS}]+", "")
+    return F.regexp_replace(F.regexp_replace(spaced, "[a-z ]+", ""), f"[{_PLAIN_LETTERS}]+", "")
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -210,28 +220,34 @@ def _class_histogram(marked: Column, word_chars: Column, n_words: Column) -> Col
     return let(F.array(*(_count_of(characters, marked) for characters in _MARKED_CLASSES)), completed)
 
 
-def _word_histogram(words: Column, common: Column) -> Column:
+def _word_histogram(spaced: Column, n_words: Column, common: Column) -> Column:
     """How often each of the ``common`` words occurs, and then all others together."""
 
-    def counted(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, index: F.size(ranks) - F.size(F.array_remove(ranks, index + 1)))
-        return F.array_append(each, F.size(words) - F.size(ranks))
+    def counts_in(found: Column) -> Column:
+        def count(word: Column) -> Column:
+            without = F.replace(found, F.concat(F.lit(" "), word, F.lit(" ")))
+            return (F.octet_length(found) - F.octet_length(without)) / (F.octet_length(word) + 2)
+
+        return F.transform(common, count)
 
-    ranks = F.transform(words, lambda word: F.array_position(common, word))
-    return let(F.array_remove(ranks, 0), counted)
+    matches = F.regexp_extract_all(spaced, F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(")(?= )")))
+    counts = let(F.concat(F.lit(" "), F.concat_ws("  ", matches), F.lit(" ")), counts_in)
+    return let(counts, lambda each: F.array_append(each, n_words - _total(each)))
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
+    def count(lines: Column) -> Column:
+        return F.size(lines) - F.size(F.array_distinct(lines))
 
+    def count_filled(lines: Column) -> Column:
+        filled = F.filter(lines, lambda line: line.rlike(f"[^ {_OTHER_SPACES}]"))
+        return F.when(count(lines) > 0, let(filled, count)).otherwise(0)
 
-def _words_in_repeated_windows(words: Column, width: int) -> Column:
-    """Windows are told apart by a 64-bit hash within their document, and sorted only if two are equal."""
+    return let(F.split(text, "\n"), count_filled)
 
-    def windows_of(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - width + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, width)))
+
+def _words_in_repeated_windows(spaced: Column, width: int) -> Column:
+    """Only where two windows are equal are they sorted, by a 64-bit hash, to find which."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -244,10 +260,11 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(width))))
 
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(F.xxhash64(window).alias("hash"), start.alias("start"))
+
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
-        in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
+        in_repeats = let(let(F.sort_array(F.transform(windows, placed)), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
-    windows = let(F.transform(words, lambda word: F.xxhash64(word)), windows_of)
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    return let(F.regexp_extract_all(spaced, F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++")), count)
