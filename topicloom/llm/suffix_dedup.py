@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topicloom.llm.buffers import (
     BYTE_MASKS,
