@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from topicloom.functions.reuse import fenced, let
 from topicloom.llm.frames import Carried, long_array, look_up, on_all_cores, or_empty, stored
 
-# With the space, these separate words.
-_OTHER_SPACES = "\t\n\v\f\r"
+# With the space and the line feed, these separate words.
+_RARE_SPACES = "\t\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 
 # Character classes. A histogram counts these, then other signs, plain letters, and the gaps between words.
@@ -60,12 +60,15 @@ def fit_references(
     than ``min_words`` words gets no reference of its own and only adds to the pooled classes.
     """
     texts = on_all_cores(docs.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")))
-    words = texts.select("language", F.explode(F.split(_spaced(or_empty("text")), " ")).alias("word"))
+    words = texts.select("language", F.explode(F.split(or_empty("text"), r"[ \t-\r]")).alias("word"))
     vocabulary = stored(words.groupBy("language", "word").count().where(F.col("word") != ""))
 
-    histogram = let(_marked(F.col("word")), lambda marked: _class_histogram(marked, F.length("word"), F.lit(1)))
+    # Words that differ only in plain letters have their classes counted together.
+    alike = vocabulary.groupBy("language", _marked(F.col("word")).alias("marked"), F.length("word").alias("length"))
+    histogram = _class_histogram(F.col("marked"), F.col("length"), F.lit(1))
     classes = stored(
-        vocabulary.select("language", "count", fenced(histogram).alias("classes"))
+        alike.agg(F.sum("count").alias("count"))
+        .select("language", "count", fenced(histogram).alias("classes"))
         .groupBy("language")
         .agg(_sum_histograms(F.col("classes"), F.col("count")).alias("class_reference"), F.sum("count").alias("total"))
     )
@@ -110,17 +113,21 @@ def judge_quality(
     carried = Carried(docs)
     text, spaced, n_words = or_empty(carried[text_col]), F.col("spaced"), F.col("n_words")
     rows = on_all_cores(carried.rows).withColumn("language", carried[lang_col].cast("string"))
-    n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    windows, width = F.col("windows"), rules.repeat_window
+    counted = F.when(F.size(windows) > 0, F.size(windows) + width - 1).otherwise(F.size(F.split(spaced, " ")) - 2)
     measured = (
         look_up(rows, references.table, "language")
-        .withColumn("spaced", _spaced(text))
-        .withColumn("n_words", n_spaces.cast("bigint") - 1)
-        .withColumns({"word_chars": F.length(spaced) - n_words - 1, "marked": _marked(spaced)})
+        .withColumn("marked", _marked(text))
+        .withColumn("spaced", _spaced(text, F.col("marked").rlike(f"[{_RARE_SPACES}]")))
+        .withColumn("marked", F.regexp_replace("marked", f"[{_RARE_SPACES}]+", ""))
+        .withColumn("windows", F.regexp_extract_all(spaced, F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++")))
+        .withColumn("n_words", counted.cast("bigint"))
+        .withColumn("word_chars", F.length(spaced) - n_words - 1)
         .withColumns(
             {
                 "n_symbols": _count_of(_SYMBOLS, F.col("marked")).cast("bigint"),
                 "n_dup_lines": _duplicate_lines(text).cast("bigint"),
-                "n_repeat_words": _words_in_repeated_windows(spaced, rules.repeat_window).cast("bigint"),
+                "n_repeat_words": _words_in_repeated_windows(windows, width).cast("bigint"),
                 "classes": _class_histogram(F.col("marked"), F.col("word_chars"), n_words),
                 "common": _word_histogram(spaced, n_words, F.col("common_words")),
             }
@@ -195,17 +202,16 @@ def _sum_histograms(histogram: Column, weight: Column) -> Column:
     return F.array(*(F.sum(histogram[number] * weight) for number in range(_N_CLASSES)))
 
 
-def _spaced(text: Column) -> Column:
+def _spaced(text: Column, has_rare_spaces: Column) -> Column:
     """The words with one space between them and at both ends. Searching that is cheaper than looping over an array."""
-    for space in _OTHER_SPACES:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    plain = F.when(has_rare_spaces, F.regexp_replace(text, f"[{_RARE_SPACES}]", " ")).otherwise(text)
+    padded = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" ")), F.lit(" "))
     return let(padded, lambda own: F.when(own.contains("  "), F.regexp_replace(own, "  +", " ")).otherwise(own))
 
 
-def _marked(spaced: Column) -> Column:
-    """What is neither a plain letter nor space. In prose that is little, so its classes are cheap to count."""
-    return F.regexp_replace(F.regexp_replace(spaced, "[a-z ]+", ""), f"[{_PLAIN_LETTERS}]+", "")
+def _marked(text: Column) -> Column:
+    """All but plain letters, spaces and line feeds. In prose that is little, so it is cheap to search."""
+    return F.regexp_replace(F.regexp_replace(text, "[a-z \n]+", ""), f"[{_PLAIN_LETTERS}]+", "")
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -240,20 +246,18 @@ def _duplicate_lines(text: Column) -> Column:
         return F.size(lines) - F.size(F.array_distinct(lines))
 
     def count_filled(lines: Column) -> Column:
-        filled = F.filter(lines, lambda line: line.rlike(f"[^ {_OTHER_SPACES}]"))
+        filled = F.filter(lines, lambda line: line.rlike(f"[^ {_RARE_SPACES}]"))
         return F.when(count(lines) > 0, let(filled, count)).otherwise(0)
 
     return let(F.split(text, "\n"), count_filled)
 
 
-def _words_in_repeated_windows(spaced: Column, width: int) -> Column:
+def _words_in_repeated_windows(windows: Column, width: int) -> Column:
     """Only where two windows are equal are they sorted, by a 64-bit hash, to find which."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            return (F.get(ordered, index - 1)["hash"] == window["hash"]) | (
-                F.get(ordered, index + 1)["hash"] == window["hash"]
-            )
+            return window["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -263,8 +267,5 @@ def _words_in_repeated_windows(spaced: Column, width: int) -> Column:
     def placed(window: Column, start: Column) -> Column:
         return F.struct(F.xxhash64(window).alias("hash"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        in_repeats = let(let(F.sort_array(F.transform(windows, placed)), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
-
-    return let(F.regexp_extract_all(spaced, F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++")), count)
+    in_repeats = let(let(F.sort_array(F.transform(windows, placed)), repeated_starts), covered)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
