@@ -126,6 +126,12 @@ def test_the_streamed_ranking_follows_revisions_and_new_accounts_across_a_restar
         ranking = live.stream_polls_to_topics(spark, odd.folder, f"{tmp_path}/landing", str(output))
         assert_rows(ranking, ranking_by_hand(odd, count), "place int, topic string, n_posts bigint")
         lose_last_confirmation(output)
+
+    # As if the job had stopped between the snapshot and its tallies.
+    max(output.glob("tallies/*/_COMMITTED")).unlink()
+    replayed = live.stream_polls_to_topics(spark, odd.folder, f"{tmp_path}/landing", str(output))
+    assert_rows(replayed, ranking_by_hand(odd, 2))
+
     stores = Tables(spark, odd.folder, {"posts": f"{output}/posts", "accounts": f"{output}/accounts"})
     assert_rows(topics.trending_topics(spark, stores, n=99), ranking_by_hand(odd, 2))
     assert_rows(quarantined_paths(spark, output), QUARANTINED)

@@ -78,11 +78,6 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: str) -> None:
-        filesystem, path = self._resolve()
-        if not filesystem.rename(path, Location(self.spark, target)._resolve()[1]):
-            raise OSError(f"could not move {self.path} to {target}")
-
     def remove(self) -> None:
         filesystem, path = self._resolve()
         filesystem.delete(path, True)

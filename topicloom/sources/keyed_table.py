@@ -106,9 +106,9 @@ class KeyedTable:
         else:
             self._commit(self._newest([self._read_version(*change) for change in changes]), version, "merged")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Let ``rows`` be the whole table. Readers see the old rows until the new ones are complete."""
-        self._commit(rows, self.version + 1, "full")
+        self._commit(rows, self.version + 1 if version is None else version, "full")
 
     def await_commit(self) -> None:
         """Give a writer whose newest files are already visible the time to write their marker."""
@@ -185,7 +185,7 @@ class KeyedTable:
                 live, merged = {name: marker} | live, name.endswith("merged")
                 if name.endswith("full"):
                     return live
-        if len(names) > 1 or any(not name.endswith("full") for name in names):
+        if any(not name.endswith("full") for name in names):
             raise OSError(f"the store {self.path} has lost its full version")
         return live
 

@@ -87,7 +87,8 @@ class Snapshot:
     def _merge(self, newest: DataFrame, renewed: DataFrame) -> None:
         """Upsert the accounts of a batch's newest posts, and ``renewed`` ones, which keep none of their held posts."""
         arrivals, parts = newest.drop("handle").withColumn("text_hash", F.xxhash64("text")), None
-        if self._posts.version < 0:
+        before = self._posts.version
+        if before < 0:
             self._posts.upsert(self._describe(arrivals))
         else:
             with cached(arrivals):
@@ -99,7 +100,8 @@ class Snapshot:
                 merged = newest_within(staying.unionByName(described), ["account_id"])
                 self._posts.upsert(merged.unionByName(renewed, allowMissingColumns=True))
         if self._answer:
-            self._publish(parts if self._tallies.version >= 0 else None)
+            # Tallies carry the version of the posts. If a stop left them behind, it is unknown in which parts.
+            self._publish(parts if self._tallies.version == before else None)
 
     def _describe_new(self, arrivals: DataFrame, held: DataFrame) -> DataFrame:
         """The arrivals with their label, which is computed only for those not held with the same text."""
@@ -112,7 +114,8 @@ class Snapshot:
         tallies = tally(self._held(parts).withColumn("part", self._posts.part), "part", self._label)
         if parts is not None:
             tallies = tallies.unionByName(self._tallies.read().where(~F.col("part").isin(*parts)))
-        self._tallies.replace(tallies)
+        if self._tallies.version < self._posts.version:
+            self._tallies.replace(tallies, self._posts.version)
         self._published.replace(self._answer.rank(self._tallies.read()))
 
 
