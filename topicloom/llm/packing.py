@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.buffers import offsets_of
-from topicloom.llm.frames import Carried, long_array, stored
+from topicloom.llm.frames import Carried, long_array, shuffle_partitions, stored
 from topicloom.llm.tokenizing import token_pieces
 
-# More bundles of one size are split over several ranges, and so over several tasks.
+# The bundles of one size are split into ranges of an even share for each task, but within these bounds.
 RANGE_ROWS = 500_000
+_MIN_RANGE_ROWS = 128
 
 
 def pack_documents(
@@ -113,7 +114,8 @@ def _depths(counts: np.ndarray, slots: np.ndarray | None = None) -> np.ndarray:
 
 def _nesting_levels(bundles: DataFrame, counts: np.ndarray, range_rows: int) -> DataFrame:
     """The bundles with their ``level``: the depth just after a gap, or just before a waiting bundle."""
-    n_ranges = np.maximum(-(-counts // range_rows), 1)
+    even_share = max(counts.sum() // (2 * shuffle_partitions(bundles.sparkSession)), _MIN_RANGE_ROWS)
+    n_ranges = np.maximum(-(-counts // min(even_share, range_rows)), 1)
     own_range = _at(offsets_of(n_ranges), "slot") + F.pmod(F.xxhash64("key"), _at(n_ranges, "slot"))
     ranged = bundles.withColumn("range", own_range.cast("int"))
     sizes = counts if n_ranges.max() == 1 else _count_by(ranged, F.col("range"), n_ranges.sum())
