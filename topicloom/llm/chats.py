@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.frames import look_up, or_empty, stored
+from topicloom.llm.ranges import sortable_hex
 
 _HALVES = ("high", "low")
 
@@ -83,11 +84,9 @@ def _with_segments(turns: DataFrame, part_turns: int) -> DataFrame:
     spans = turns.withColumn("span", F.xxhash64("id", span))
     lanes = F.ceil(F.approx_count_distinct("high", 0.1) / part_turns).alias("lanes")
     crowded = stored(spans.groupBy("span").agg(lanes).where("lanes > 2"))
-    segment = F.struct(
-        span.alias("span"),
-        F.when(F.col("lanes").isNotNull(), F.col("turn")).alias("turn"),
-        F.floor((F.col("high") / 2.0**64 + 0.5) * F.col("lanes")).alias("lane"),
-    )
+    lane = F.floor((F.col("high") / 2.0**64 + 0.5) * F.col("lanes"))
+    number = F.coalesce(F.concat(F.lit("1"), sortable_hex(F.col("turn"))), F.lit("0"))
+    segment = F.concat(sortable_hex(span), or_empty(F.concat(number, sortable_hex(lane))))
     return look_up(spans, crowded, "span").withColumn("segment", segment)
 
 
