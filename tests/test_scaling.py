@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, fetch, physical_plan
 from topicloom.functions.dates import on_utc_date
 from topicloom.inputs import Inputs
-from topicloom.operators.distribution import BROADCAST_SETTING, keep_listed, spread, sum_partials
+from topicloom.operators.distribution import BROADCAST_SETTING, hot_keys, keep_listed, spread, sum_partials
 from topicloom.operators.posts import latest_posts
 from topicloom.operators.ranking import rows_from, top_per_group
 from topicloom.operators.word_tables import WordMap, WordVectors
 from topicloom.plans import clusters, labels, landing, posts, topics, vocabulary
-from topicloom.sources.files import literal_rows
+from topicloom.sources.files import literal_rows, scanned_bytes
 from topicloom.sources.news import NEWS_SOURCES
 
 
@@ -71,6 +71,18 @@ def test_a_hot_key_is_split_when_the_list_is_large(spark, settings, nothing_fits
     assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
 
 
+def test_only_frequent_keys_count_as_hot(spark):
+    key = "case when id % 3 = 0 then -1 when id % 300 = 1 then -2 when id % 7 != 0 then id end as key"
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(key)
+    assert hot_keys(rows, "key") == [-1, -2]
+    assert hot_keys(rows.selectExpr("string(key) as key"), "key") == ["-1", "-2"]
+    assert hot_keys(rows.limit(0), "key") == []
+
+
+def test_a_small_source_does_not_hide_the_size_of_a_large_one(spark):
+    assert scanned_bytes(spark.range(1).union(spark.range(10**9))) > scanned_bytes(spark.range(10**9))
+
+
 def test_a_stream_is_checked_against_a_large_list(spark, tmp_path, nothing_fits):
     spark.range(0, 100, 1, 4).withColumn("key", F.col("id") % 5).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema("id bigint, key bigint").parquet(f"{tmp_path}/in")

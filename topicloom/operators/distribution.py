@@ -23,6 +23,9 @@ _NARROW_ROW_BYTES = 256
 # A key counts as hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 
+# A sketch of so many keys miscounts none by more than a quarter of that share.
+_TRACKED_KEYS = 10_000
+
 # Partial results that one task adds up, and that the application may fetch.
 FAN_IN = 64
 
@@ -89,6 +92,13 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     return join_salted(rows, keys.distinct(), key, "left_semi")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values other than null that make up about ``HOT_SHARE`` of a column or more, from one pass over it."""
+    sketch = f"approx_top_k(`{key}`, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})"
+    total, commonest = rows.selectExpr("count(*)", sketch).first()
+    return [value for value, count in commonest if value is not None and count >= max(HOT_SHARE * total, 2)]
+
+
 def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over many tasks.
 
@@ -99,9 +109,8 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     if rows.isStreaming:
         ways = F.lit(_STREAM_SALTS)
     else:
-        hot = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] or [] if value is not None]
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        ways = F.when(F.col(key).isNull() | F.col(key).isin(hot), cores).otherwise(1)
+        ways = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key)), cores).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

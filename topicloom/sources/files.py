@@ -33,8 +33,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the first source of some rows, from the listing that Spark has already made."""
-    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    """The size of all sources of some rows, from the listings that Spark has already made."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
