@@ -31,6 +31,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
+    # One JVM runs all tests and keeps the plans of recent queries, for which its default heap leaves little room.
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 4g pyspark-shell")
     session = build_session(local_cores=4)
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the session's time zone.
