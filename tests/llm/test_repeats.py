@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.documents import frame, odd_documents, prose, with_clashing_columns, words_of
@@ -27,14 +29,20 @@ LAYOUTS = pytest.mark.parametrize(
 def corpus():
     rng = random.Random(3)
     two_words = [(100 + number, " ".join(rng.choices(["yes!", "no"], [9, 1], k=80))) for number in range(30)]
-    return [*odd_documents(), *two_words, (200, prose(20, 50)), (200, prose(20, 50)), (None, prose(1, 90))]
+    same_id = [(key, f"{prose(number, 9)} {prose(21, 30)}") for key in (150, None) for number in range(30, 38)]
+    return [*odd_documents(), *two_words, *same_id, (200, prose(20, 50)), (200, prose(20, 50)), (None, prose(1, 90))]
+
+
+def place_in_corpus(doc):
+    doc_id, text = doc[0], (doc[1] or "").encode()
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    return doc_id is None, doc_id, xxhash.xxh64_intdigest(text, seed) >> 32, text
 
 
 def cut_by_hand(docs, units_of, window, within_document):
     """Each document's id, units, removed spans and kept units."""
     first_seen = {}
-    in_order = sorted(docs, key=lambda doc: (doc[0] is None, doc[0], (doc[1] or "").encode()))
-    for row, (doc_id, text) in enumerate(in_order):
+    for row, (doc_id, text) in enumerate(sorted(docs, key=place_in_corpus)):
         units = units_of(text)
         removed = [False] * len(units)
         for start in range(len(units) - window + 1):
@@ -68,6 +76,13 @@ def test_byte_strings(spark, layout):
     assert_rows(remove_repeated_bytes(docs, layout=layout), bytes_by_hand(corpus()))
 
 
+def test_rows_without_an_id_do_not_meet_in_one_task(spark, request):
+    request.getfixturevalue("settings")({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    docs = frame(spark, [(None, prose(number, 20)) for number in range(600)])
+    cut = remove_repeated_passages(docs, layout=Layout(block_bytes=4_000))
+    assert max(count for _, count in cut.groupBy(F.spark_partition_id()).count().collect()) < 350
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(frame(spark, [])).collect() == []

@@ -3,7 +3,8 @@
 A window is a fixed number of units, words or bytes. A ``Matcher`` gives each window an anchor that depends
 only on the window's content, so equal windows meet wherever their anchor is sent:
 
-1. The documents are dealt into blocks by id. That is the only shuffle of whole texts; all later steps reread it.
+1. The documents are dealt into blocks by a hash of id and text. That is the only shuffle of whole texts; all
+   later steps reread it.
 2. The anchors are counted over the corpus. One that occurs once rules out all its windows.
 3. The stretches of text around the other anchors go to the anchors' buckets, where the matcher compares them.
 4. The repeated windows return to their blocks, which join them into maximal spans and cut those out.
@@ -101,11 +102,13 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout, id_col: st
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     n_blocks = max(math.ceil(total_bytes / layout.block_bytes), shuffle_partitions(docs.sparkSession))
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
+    # Blocks are ranges of the draw, so rows that share an id are in one order whatever the number of blocks.
+    draw = F.shiftrightunsigned(F.xxhash64("id", "text"), 32)
+    block = F.shiftright(draw * n_blocks, 32)
     search = _Search(matcher, n_blocks, layout.crowded_from, key_bits=min(total_bytes.bit_length() + 4, 63))
 
     def blocks():
-        return texts.select(block.alias("bucket"), "id", "text").groupBy("bucket")
+        return texts.select(block.alias("bucket"), "id", draw.alias("draw"), "text").groupBy("bucket")
 
     counts = blocks().applyInArrow(lambda rows: search.count_anchors(rows), PARCELS)
     seeds = search.counts.deliver(counts).applyInArrow(lambda parcels: search.find_seeds(parcels), PARCELS)
@@ -283,7 +286,7 @@ def has_older(classes: np.ndarray, ages: np.ndarray) -> np.ndarray:
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """A block's rows in the one order that every step and every attempt gives them."""
-    return rows.sort_by([("id", "ascending"), ("text", "ascending")])
+    return rows.sort_by([("id", "ascending"), ("draw", "ascending"), ("text", "ascending")])
 
 
 def _parts(stretches: pa.Table) -> Iterator[pa.Table]:

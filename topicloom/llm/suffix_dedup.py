@@ -44,8 +44,9 @@ def remove_repeated_bytes(
     ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (byte offsets, end excluded) and ``kept_bytes``. A
     cut may fall inside a character, so ``make_valid_utf8`` is the way back to text.
 
-    A null text is empty. Rows that share an id follow each other in the order of their texts, so a repeated
-    row is a repeat. A null id comes after all others. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty. Rows that share an id follow each other in the order of a hash of id and text, so a
+    repeated row is a repeat. A null id comes after all others. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4")
