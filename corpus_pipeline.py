@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, unchanged, whatever extra columns are called. Every stage takes
+texts of any length whole, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -17,27 +18,44 @@ from topicloom.llm.simhash import drop_near_copies
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike their language."""
+    """Drop documents that are too short, too repetitive or unlike their language.
+
+    A null or empty text is too short. Without a language, a text is held only against the characters of all
+    texts. Repeated rows stay or go together, and no other column plays a part.
+    """
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals an empty one, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of close fingerprints, keep the document with the smallest id."""
+    """Of each group of close fingerprints, keep the document with the smallest id.
+
+    Null and blank texts form one group. Rows that share an id stay or go together, and rows without one stay.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch with shares by the square root of source size. Copies keep their document's id."""
+    """Draw one shuffled epoch with shares by the square root of source size. Copies keep their document's id.
+
+    A null source is a source like any other. Repeated rows each count and get equally many copies. Texts, null
+    ones too, play no part, except that a row without an id draws by its text.
+    """
     return mixed_documents(docs, temperature=2.0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 1024 tokens."""
+    """Place every piece of every copy in a sequence of 1024 tokens.
+
+    A null or empty text is the end token alone. Repeated rows and rows without an id are placed like any other.
+    """
     return pack_for_training(docs)
 
 

@@ -7,6 +7,8 @@ from tests.llm.documents import odd_documents, prose, with_clashing_columns
 from topicloom.llm import queries, sql
 from topicloom.llm.frames import stored
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+
 
 @pytest.mark.parametrize(
     ("query", "statement"),
@@ -30,7 +32,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     clean = [(100 + number, prose(100 + number, 150)) for number in range(30)]
     planted = [(200, story), (201, story), (202, f"{story} the"), (203, prose(51, 300).upper()), clean[0]]
     rows = [(key, text, "xx", ["a", "b", None][key % 3]) for key, text in [*odd_documents(), *clean, *planted]]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    docs = spark.createDataFrame(rows, DOCUMENTS)
     docs, ids = with_clashing_columns(docs, "kept", "copy"), []
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES:
@@ -42,3 +44,22 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert ids[:3] == [[100, *clean_ids, 200, 201, 202], [*clean_ids, 201, 202], [*clean_ids, 201]]
     assert set(ids[3]) < set(ids[2]) and len(set(ids[3])) < len(ids[3])
     assert ids[4] == ids[3]
+
+
+def test_each_stage_on_nulls_and_repeated_rows(spark):
+    texts = [(1, None), (2, ""), *[(3, prose(60, 80))] * 2, (None, prose(60, 80)), (None, None)]
+    docs = spark.createDataFrame([(*doc, None, None) for doc in texts], DOCUMENTS)
+    for stage, ids in [
+        (corpus_pipeline.filter_quality, [3, 3, None]),
+        (corpus_pipeline.remove_exact_copies, [2, 3]),
+        (corpus_pipeline.remove_near_copies, [1, 3, 3, None, None]),
+        (corpus_pipeline.pack, [1, 2, 3, 3, None, None]),
+    ]:
+        assert_rows(stage(spark, docs, "unused").select("doc_id"), [(key,) for key in ids])
+    mixed = [(row.doc_id, row.text) for row in fetch(corpus_pipeline.mix(spark, docs, "unused"), DOCUMENTS)]
+    assert mixed and set(mixed) <= set(texts) and mixed.count(texts[2]) % 2 == 0
+
+
+def test_an_empty_table_runs_through_all_stages(spark, tmp_path):
+    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
