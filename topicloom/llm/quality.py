@@ -6,6 +6,9 @@ Built-in functions only. Learning the references shuffles word counts; judging a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +63,7 @@ def fit_references(
     than ``min_words`` words gets no reference of its own and only adds to the pooled classes.
     """
     texts = on_all_cores(docs.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")))
-    words = texts.select("language", F.explode(F.split(or_empty("text"), r"[ \t-\r]")).alias("word"))
+    words = texts.select("language", F.explode(_split_at_spaces(or_empty("text"))).alias("word"))
     vocabulary = stored(words.groupBy("language", "word").count().where(F.col("word") != ""))
 
     # Words that differ only in plain letters have their classes counted together.
@@ -121,13 +124,13 @@ def judge_quality(
         .withColumn("spaced", _spaced(text, F.col("marked").rlike(f"[{_RARE_SPACES}]")))
         .withColumn("marked", F.regexp_replace("marked", f"[{_RARE_SPACES}]+", ""))
         .withColumn("windows", F.regexp_extract_all(spaced, F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++")))
-        .withColumn("n_words", counted.cast("bigint"))
+        .withColumns({"n_words": counted.cast("bigint"), "ordered": _sorted_if_repeating(windows)})
         .withColumn("word_chars", F.length(spaced) - n_words - 1)
         .withColumns(
             {
                 "n_symbols": _count_of(_SYMBOLS, F.col("marked")).cast("bigint"),
                 "n_dup_lines": _duplicate_lines(text).cast("bigint"),
-                "n_repeat_words": _words_in_repeated_windows(windows, width).cast("bigint"),
+                "n_repeat_words": _words_in_repeated_windows(F.col("ordered"), width).cast("bigint"),
                 "classes": _class_histogram(F.col("marked"), F.col("word_chars"), n_words),
                 "common": _word_histogram(spaced, n_words, F.col("common_words")),
             }
@@ -202,6 +205,13 @@ def _sum_histograms(histogram: Column, weight: Column) -> Column:
     return F.array(*(F.sum(histogram[number] * weight) for number in range(_N_CLASSES)))
 
 
+def _split_at_spaces(text: Column) -> Column:
+    """The words, and empty strings. Most texts can be split at one character, which takes no pattern matching."""
+    has_rare_spaces = reduce(or_, map(text.contains, _RARE_SPACES))
+    one_line = F.replace(text, F.lit("\n"), F.lit(" "))
+    return F.when(has_rare_spaces, F.split(one_line, f"[ {_RARE_SPACES}]")).otherwise(F.split(one_line, " "))
+
+
 def _spaced(text: Column, has_rare_spaces: Column) -> Column:
     """The words with one space between them and at both ends. Searching that is cheaper than looping over an array."""
     plain = F.when(has_rare_spaces, F.regexp_replace(text, f"[{_RARE_SPACES}]", " ")).otherwise(text)
@@ -211,7 +221,8 @@ def _spaced(text: Column, has_rare_spaces: Column) -> Column:
 
 def _marked(text: Column) -> Column:
     """All but plain letters, spaces and line feeds. In prose that is little, so it is cheap to search."""
-    return F.regexp_replace(F.regexp_replace(text, "[a-z \n]+", ""), f"[{_PLAIN_LETTERS}]+", "")
+    # Java looks listed characters up in one table, but tests a range apart from them.
+    return F.regexp_replace(F.regexp_replace(text, f"[{ascii_lowercase} \n]+", ""), f"[{_PLAIN_LETTERS}]+", "")
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -252,20 +263,20 @@ def _duplicate_lines(text: Column) -> Column:
     return let(F.split(text, "\n"), count_filled)
 
 
-def _words_in_repeated_windows(windows: Column, width: int) -> Column:
-    """Only where two windows are equal are they sorted, by a 64-bit hash, to find which."""
+def _sorted_if_repeating(windows: Column) -> Column:
+    """Each ``window`` with its ``start``, equal ones next to each other; null if all differ.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
+    As a column of its own this is compiled, whereas Spark interprets whatever feeds a lambda expression.
+    """
+    placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+def _words_in_repeated_windows(ordered: Column, width: int) -> Column:
+    def has_twin(own: Column, index: Column) -> Column:
+        return own["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(width))))
 
-    def placed(window: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(window).alias("hash"), start.alias("start"))
-
-    in_repeats = let(let(F.sort_array(F.transform(windows, placed)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    return F.coalesce(let(F.sort_array(F.filter(ordered, has_twin)["start"]), covered), F.lit(0))
