@@ -23,8 +23,8 @@ _NARROW_ROW_BYTES = 256
 # A key counts as hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 
-# A sketch of so many keys miscounts none by more than a quarter of that share.
-_TRACKED_KEYS = 10_000
+# A sketch of so many keys miscounts none by as much as that share.
+_TRACKED_KEYS = 3_000
 
 # Partial results that one task adds up, and that the application may fetch.
 FAN_IN = 64
