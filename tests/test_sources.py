@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,7 +20,7 @@ from topicloom.models.network import Network
 from topicloom.operators.word2vec import as_word_vectors
 from topicloom.sources import files, model_store
 from topicloom.sources.files import literal_rows
-from topicloom.sources.keyed_table import KeyedTable
+from topicloom.sources.json_arrays import read_json_array, read_json_records
 from topicloom.sources.raw_folder import RawFolder
 from topicloom.sources.scratch import shared_folder
 from topicloom.sources.stage_folders import read_corpus
@@ -53,7 +54,7 @@ def test_json_arrays_stay_bounded(spark, tmp_path, count):
     files.write_json_records(spark.range(count, numPartitions=1), str(tmp_path))
     lengths = [len(json.loads(file.read_text())) for file in tmp_path.glob("part-*")]
     assert sum(lengths) == count and max(lengths) <= 10_000
-    assert_rows(files.read_json_records(spark, str(tmp_path), "id bigint"), [(number,) for number in range(count)])
+    assert_rows(read_json_records(spark, str(tmp_path), "id bigint"), [(number,) for number in range(count)])
 
 
 def test_lists_in_json_files_keep_their_order(spark, tmp_path):
@@ -79,6 +80,50 @@ def test_lists_in_json_files_keep_their_order(spark, tmp_path):
         tables.read("posts")
 
 
+@pytest.mark.parametrize("kind", ["string", "struct<text: string, nested: array<struct<text: string>>>"])
+def test_an_array_is_read_alike_wherever_splits_and_chunks_cut_it(spark, tmp_path, request, kind):
+    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": 3_000})
+    rng = random.Random(0)
+
+    def text():
+        return "".join(rng.choices([*PIECES, *"[]{}}:", '\\"', '"},{"', "🙂"], k=rng.choice([0, 3, 8, 200])))
+
+    def element():
+        return text() if kind == "string" else {"text": text(), "nested": [{"text": text()}] * rng.randrange(3)}
+
+    arrays = [[element() for _ in range(60)] + [None, element()], [], [element()], [element() for _ in range(20)]]
+    for number, array in enumerate(arrays):
+        (tmp_path / f"{number}.json").write_text(json.dumps(array, ensure_ascii=False, indent=number or None))
+    found = fetch(read_json_array(spark, str(tmp_path), kind, chunk_bytes=100).orderBy("position"))
+    expected = [((number << 32) + place, own) for number, array in enumerate(arrays) for place, own in enumerate(array)]
+    assert [(row.position, row.element) for row in found] == expected
+
+
+def test_a_large_array_is_shared_by_many_tasks(spark, tmp_path, request):
+    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": 2**20})
+    records = [{"topic": str(number), "article_embedding": str([number] * 100)} for number in range(12_000)]
+    (tmp_path / "training_rows.json").write_text(json.dumps(records))
+    rows = Tables.of(spark, tmp_path).read("training_rows").withColumn("task", F.spark_partition_id())
+    in_place = fetch(rows.where("topic = string(example_id)").groupBy("task").count())
+    assert sum(task.count for task in in_place) == 12_000 and max(task.count for task in in_place) < 2_000
+
+
+@pytest.mark.parametrize("content", ["[1,,2]", "[,1]", "[1,2,]", "[1,2", "[1,2]]", "[1],[2]", '{"a":[1,2]}', '[1,"x"]'])
+def test_what_is_not_one_array_of_the_type_is_refused(spark, tmp_path, content):
+    (tmp_path / "a.json").write_text(content)
+    with pytest.raises(Exception, match="a.json does not hold one JSON array"):
+        read_json_array(spark, str(tmp_path), "int", chunk_bytes=2).collect()
+
+
+def test_empty_files_are_found_at_any_depth_unless_hidden(spark, tmp_path):
+    visible = ["top", "a b/50%25 é", "a b/c/deep", "_day=1/kept"]
+    for name in [*visible, "_SUCCESS", "a b/.draft", "_temporary/x", "d/upload._COPYING_", "d/filled"]:
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text("text" * name.endswith("filled"))
+    expected = [("in box/d/filled", "text"), *((f"in box/{name}", "") for name in visible)]
+    assert_rows(RawFolder.of(spark, tmp_path).child("in box").whole_files(), expected)
+
+
 def test_raw_folders_name_files_as_they_are(spark, tmp_path):
     folder = tmp_path / "in box/stories/a+b"
     folder.mkdir(parents=True)
@@ -131,61 +176,6 @@ def test_an_mllib_word_model_gives_the_same_means_here(spark, tmp_path):
     assert_rows(words.average(rows, "lemmas").select("id", "vector"), [(row.id, row.mean) for row in expected])
 
 
-class TestKeyedTable:
-    SCHEMA = "key int, value string"
-
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], compact_after=3)
-
-    def rows(self, table, *rows):
-        return literal_rows(table.spark, rows, self.SCHEMA)
-
-    def test_a_key_is_replaced_with_all_its_rows_across_compactions(self, table, tmp_path):
-        assert_rows(table.read(), [], self.SCHEMA)
-        held = {-1: [(-1, "from an earlier run")]}
-        KeyedTable(table.spark, table.path, self.SCHEMA, ["key"]).upsert(self.rows(table, *held[-1]))
-        for step in range(8):
-            held[step % 3] = [(step % 3, f"{step}.{copy}") for copy in range(1 + step % 2)]
-            table.upsert(self.rows(table, *held[step % 3]))
-            assert_rows(table.read(), [row for rows in held.values() for row in rows], self.SCHEMA)
-        assert sorted(folder.name for folder in tmp_path.iterdir())[:2] == ["0000000000-full", "0000000003-changes"]
-
-    def test_a_stopped_upsert_is_invisible_and_can_be_run_again(self, table, tmp_path):
-        table.upsert(self.rows(table, (1, "old")))
-        with pytest.raises(Exception, match="stopped"):
-            table.upsert(table.spark.range(4).select(F.lit(1).alias("key"), F.raise_error("stopped").alias("value")))
-        (tmp_path / "0000000001-changes").mkdir(exist_ok=True)
-        (tmp_path / "0000000001-changes/part-cut.parquet").write_bytes(b"PAR1")
-        assert_rows(table.read(), [(1, "old")])
-        table.upsert(self.rows(table, (1, "new")))
-        assert_rows(table.read(), [(1, "new")])
-
-    def test_small_changes_to_a_large_table_touch_little_of_it(self, table, tmp_path):
-        table.upsert(table.spark.range(5_000).selectExpr("int(id) as key", "md5(string(id)) as value"))
-        for step in range(4):
-            table.upsert(self.rows(table, (step % 2, f"step {step}")))
-        table.upsert(self.rows(table))
-        assert table.version == 4 and len(list(tmp_path.glob("*-full"))) == 1
-        found = table.rows_of(self.rows(table, (0, None)))
-        assert_rows(found, [(0, "step 2")])
-        assert sum("-full" in file for file in found.inputFiles()) == 1 < len(list(tmp_path.glob("*-full/*/part-*")))
-        assert table.read().count() == 5_000
-
-    @pytest.mark.parametrize("lost", ["0000000000-full/_COMMITTED", "0000000001-changes/part-*"])
-    def test_a_damaged_table_is_never_read_as_empty(self, table, tmp_path, lost):
-        for value in ("old", "new"):
-            table.upsert(self.rows(table, (1, value)))
-        next(tmp_path.glob(lost)).unlink()
-        with pytest.raises(OSError):
-            table.read()
-
-    def test_a_batch_that_is_already_in_is_skipped(self, table):
-        table.upsert(self.rows(table, (1, "first")), version=0)
-        table.upsert(self.rows(table, (1, "replayed")), version=0)
-        assert_rows(table.read(), [(1, "first")])
-
-
 def test_stages_run_again_after_a_stop_a_redone_stage_or_new_settings(spark, tmp_path):
     def run(settings=1, stop_in=None):
         built, stages = [], Stages(spark, str(tmp_path), settings)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicloom.functions.parsing import parse_json
-
 # Quoted fields may hold line breaks and doubled quotes. Naming the line separator keeps the reader
 # from guessing one per file and from rewriting the line breaks inside quotes.
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n"}
 
+# What Spark gives as the size of a source that it has not measured.
+_UNKNOWN_SIZE = 2**63 - 1
+
 QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 
 
@@ -32,10 +33,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return table if records else table.limit(0)
 
 
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of all sources of some rows, from the listings that Spark has already made."""
+def scanned_bytes(rows: DataFrame, unknown: int = _UNKNOWN_SIZE) -> int:
+    """The size of all sources of some rows, from the listings that Spark has already made, or else ``unknown``."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(unknown if size >= _UNKNOWN_SIZE else size for size in sizes)
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -94,26 +96,6 @@ def read_dataset(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return read_csv(spark, path, header).select(*columns)
 
 
-def read_json_array(spark: SparkSession, path: str, element: str) -> DataFrame:
-    """The elements of files that each hold one JSON array, as ``position`` and ``element``.
-
-    Positions count from 0 in the first file by name, from 2**32 in the second, and so on. An array cannot
-    be split, so one task reads each file whole; large tables belong in many files, or in JSON lines.
-    """
-    elements, file = parse_json(F.col("value"), f"array<{element}>"), F.col("_metadata.file_path")
-    unreadable = F.raise_error(F.concat(file, F.lit(f" does not hold one JSON array of {element}")))
-    file_number = (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(file)) - 1).cast("bigint")
-    numbers = list_files(spark, path).select(file, file_number.alias("file_number"))
-    arrays = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    listed = arrays.select(file, F.posexplode(F.coalesce(elements, unreadable)).alias("place", "element"))
-    return listed.join(numbers, "file_path").select(F.expr("(file_number << 32) + place as position"), "element")
-
-
-def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of files that each hold one JSON array of objects."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
-
-
 def write_json_records(rows: DataFrame, path: str) -> None:
     """Replace a folder with files that each hold one JSON array.
 

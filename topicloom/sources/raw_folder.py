@@ -7,18 +7,23 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.sources.files import list_files, literal_rows, read_csv, scanned_bytes, string_schema
+from topicloom.sources.files import literal_rows, read_csv, scanned_bytes, string_schema
 from topicloom.sources.filesystem import Location, open_in_task
 from topicloom.sources.scratch import checkpointed, scratch_folder
 
 _BYTES_PER_TASK = 64 * 2**20
 
+_ENTRY = "name string, is_folder boolean"
+
 
 def _is_filled(line: Column) -> Column:
     return line.rlike(r"[^ \t]")
@@ -93,11 +98,15 @@ class RawFolder:
         return self._packed(files.select(self._path(), F.col("value").alias("content"))).union(self.empty_files())
 
     def empty_files(self) -> DataFrame:
-        """``whole_files`` for the files without a byte, which Spark lists but gives no row."""
-        files = list_files(self.spark, self.location)
-        listed = literal_rows(self.spark, [(uri,) for uri in files.inputFiles()], "uri string")
-        unread = listed.select(self._path("uri")).join(files.select(self._path()), "path", "left_anti")
-        return unread.withColumn("content", F.lit(""))
+        """``whole_files`` for the files without a byte, to which Spark's readers give no row.
+
+        Tasks look for them: one in the folder itself, and then all of them in its subfolders.
+        """
+        uri, cores = Location(self.spark, self.location).uri, self.spark.sparkContext.defaultParallelism
+        root = literal_rows(self.spark, [("", True)], _ENTRY)
+        top = root.mapInArrow(partial(_list_empty, uri, False), _ENTRY)
+        found = top.repartition(cores, "name").mapInArrow(partial(_list_empty, uri, True), _ENTRY)
+        return found.select(self._prefixed(F.col("name")), F.lit("").alias("content"))
 
     def csv_records(self, columns: Sequence[str]) -> DataFrame:
         """The given string columns and ``path`` for each record of headered CSV files."""
@@ -123,15 +132,38 @@ class RawFolder:
     def _as_lines(self, text: DataFrame) -> DataFrame:
         return text.select(self._path(), _line()).where(_is_filled(F.col("line")))
 
-    def _path(self, uri: str = "_metadata.file_path") -> Column:
+    def _path(self) -> Column:
         up_to_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Location(self.spark, self.location).depth}}}/"
-        path = _percent_decode(F.regexp_replace(uri, up_to_folder, ""))
-        return F.concat(F.lit(self.prefix), _percent_decode(path) if self.escaped else path).alias("path")
+        return self._prefixed(_percent_decode(F.regexp_replace("_metadata.file_path", up_to_folder, "")))
+
+    def _prefixed(self, name: Column) -> Column:
+        return F.concat(F.lit(self.prefix), _percent_decode(name) if self.escaped else name).alias("path")
 
 
 Folder = str | os.PathLike | RawFolder
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+
+
+def _list_empty(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by its empty files and, unless they are searched too, its subfolders."""
+    filesystem, root = open_in_task(uri)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch["name"].filter(batch["is_folder"]).to_pylist():
+            listed = filesystem.get_file_info(FileSelector(f"{root}/{folder}".removesuffix("/"), recursive=recursive))
+            entries = [
+                {"name": entry.path.removeprefix(f"{root}/"), "is_folder": not entry.is_file}
+                for entry in listed
+                if (entry.size == 0 if entry.is_file else not recursive)
+            ]
+            visible = [entry for entry in entries if not any(map(_is_hidden, entry["name"].split("/")))]
+            yield pa.RecordBatch.from_pylist(visible, batch.schema)
+
+
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

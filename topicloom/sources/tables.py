@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.sources.files import fingerprint, read_json_array, read_json_lines, read_json_records
+from topicloom.sources.files import fingerprint, read_json_lines
 from topicloom.sources.filesystem import Location
+from topicloom.sources.json_arrays import read_json_array, read_json_records
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.news import NEWS_SOURCES, NewsSource
 from topicloom.sources.raw_folder import RawFolder, unpack_archive
@@ -99,14 +100,18 @@ class Tables:
         """A short text that changes with the files of the named tables."""
         return fingerprint(self.spark, *map(self.location, names))
 
+    def is_store(self, name: str) -> bool:
+        """Whether a table is held in a store, be its first commit finished or not."""
+        location = self.location(name)
+        return name in _STORE_KEYS and (location.endswith(".store") or KeyedTable.is_at(self.spark, location))
+
     def store(self, name: str) -> KeyedTable | None:
         """The store that holds a table, if it is held in one. A store that cannot be read is an error."""
-        location = self.location(name)
-        if name not in _STORE_KEYS or not (location.endswith(".store") or KeyedTable.is_at(self.spark, location)):
+        if not self.is_store(name):
             return None
-        store = KeyedTable.open(self.spark, location)
+        store = KeyedTable.open(self.spark, self.location(name))
         if store.key != _STORE_KEYS[name]:
-            raise ValueError(f"{location} is no store of {name}")
+            raise ValueError(f"{store.path} is no store of {name}")
         return store
 
     def read(self, name: str) -> DataFrame:
