@@ -82,12 +82,12 @@ def test_each_post_is_classified_once_without_any_broadcast(world, feed, nothing
     assert_rows(posts, expected, "post_id bigint, account_id bigint, created_at timestamp, topic_idx int, topic string")
 
 
-def test_forgotten_posts_do_not_return(spark, world, feed):
+def test_old_posts_do_not_return_though_spark_keeps_no_state(spark, world, feed):
     feed.keep_order()
     feed.land(0, 1, 2)
-    job = feeds.classify(Inputs(spark, feed.tables), str(feed.output), Pace(files_per_batch=1, forget_after="1 hour"))
+    job = feeds.classify(Inputs(spark, feed.tables), str(feed.output), FILE_BY_FILE)
     assert_rows(job.result().select("post_id"), [(post.post_id,) for post in world.followed])
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal < len(world.followed) / 2
+    assert [progress.stateOperators for progress in job.query.recentProgress] == [[]] * 3
 
 
 def test_following_a_topic(spark, world, feed, large_vectors):
@@ -133,15 +133,25 @@ def test_hourly_counts_take_in_files_of_any_date(world, feed, large_vectors):
     assert_rows(counts, hourly_counts(world), f"{WINDOW}, topic string, n_posts bigint")
 
 
-def test_sliding_rankings_are_corrected_by_late_posts(world, feed):
+def test_hourly_counts_are_the_same_when_the_newest_file_comes_first(spark, world, feed):
+    feed.keep_order()
+    feed.rows.reverse()
+    feed.land(0, 1, 2)
+    assert_rows(live.stream_topic_windows(spark, feed.tables, pace=FILE_BY_FILE), hourly_counts(world))
+
+
+def sliding_rankings(world):
     covered = [(hour_of(post) - back * HOUR, post.topic) for post in world.dated for back in range(6)]
-    expected = [
+    return [
         (start, start + 6 * HOUR, *row)
         for start, pairs in grouped(covered, lambda pair: pair[0]).items()
         for row in ranked(Counter(topic for _, topic in pairs), 5)
     ]
+
+
+def test_sliding_rankings_are_corrected_by_late_posts(world, feed):
     _, rankings = feed.run(live.stream_sliding_top_topics)
-    assert_rows(rankings, expected, f"{WINDOW}, place int, topic string, n_posts bigint")
+    assert_rows(rankings, sliding_rankings(world), f"{WINDOW}, place int, topic string, n_posts bigint")
 
 
 def run_over_files(spark, world, folder, query, pattern):

@@ -128,7 +128,8 @@ def test_the_streamed_ranking_follows_revisions_and_new_accounts_across_a_restar
         lose_last_confirmation(output)
 
     # As if the job had stopped between the snapshot and its tallies.
-    max(output.glob("tallies/*/_COMMITTED")).unlink()
+    for table in ("tallies", "top_topics"):
+        max(output.glob(f"{table}/commits/*.json")).unlink()
     replayed = live.stream_polls_to_topics(spark, odd.folder, f"{tmp_path}/landing", str(output))
     assert_rows(replayed, ranking_by_hand(odd, 2))
 

@@ -13,7 +13,7 @@ from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.jobs import clustering, corpus, ingest, labeling
+from topicloom.jobs import clustering, corpus, ingest, labeling, serving
 from topicloom.operators.training import Schedule
 from topicloom.plans import classifier, clusters, discovery, labels, landing, live, posts, topics, vocabulary
 from topicloom.plans import corpus as corpus_queries
@@ -41,6 +41,7 @@ _JOBS = (
     ingest.archive_deliveries,
     ingest.merge_posts,
     ingest.merge_accounts,
+    serving.follow_post_store,
 )
 
 # These parameters are the question that the user asks, so their defaults do not apply here.
@@ -83,7 +84,6 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif name == "pace":
             parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
             parser.add_argument("--files-per-batch", type=int, metavar="N")
-            parser.add_argument("--forget-after", metavar="INTERVAL", help="how far out of order posts may arrive")
         elif name == "schedule":
             for key, value in asdict(parameter.default).items():
                 parser.add_argument(f"--{_dashed(key)}", type=type(value), default=value, help="default: %(default)s")
@@ -121,7 +121,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "data" in parameters:
         given["data"] = Tables(spark, options.data, {table: given[table] for table in SCHEMAS if given[table]})
     if "pace" in parameters:
-        given["pace"] = Pace(options.every, options.files_per_batch, options.forget_after)
+        given["pace"] = Pace(options.every, options.files_per_batch)
     if "schedule" in parameters:
         given["schedule"] = Schedule(**{setting.name: given[setting.name] for setting in fields(Schedule)})
 

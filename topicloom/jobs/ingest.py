@@ -22,21 +22,26 @@ def archive_deliveries(spark: SparkSession, landing: Folder, output: str) -> Non
     write_table(RawFolder.of(spark, landing).whole_files(), output)
 
 
-def merge_posts(spark: SparkSession, data: Data, pages: Folder, store: str, quarantine: str) -> DataFrame:
-    """Upsert a folder of poll answers into the post store, which starts as the ``posts`` table.
-
-    Only new and newer posts are written. Returns the whole store with this merge's ``outcome`` per post.
-    """
+def post_store(spark: SparkSession, data: Data, store: str) -> KeyedTable:
+    """The store of posts, which starts as the ``posts`` table."""
     table = KeyedTable(spark, store, _POST_STORE_SCHEMA, ["post_id"])
     if table.version < 0:
         posts = Tables.of(spark, data).read("posts").distinct()
         table.replace(posts.withColumns({"outcome": F.lit("inserted"), "revision": F.lit(0)}))
+    return table
 
+
+def merge_posts(spark: SparkSession, data: Data, pages: Folder, store: str, quarantine: str) -> DataFrame:
+    """Upsert a folder of poll answers into the post store, which starts as the ``posts`` table.
+
+    Only new and newer posts are written. Returns the whole store with this merge's ``outcome`` per post.
+    """
+    table = post_store(spark, data, store)
     revision = table.version + 1
     with cached(deliveries.poll_answers(RawFolder.of(spark, pages).lines())) as answers:
         write_json_lines(deliveries.unreadable(answers), quarantine)
-        polled = merging.latest_forms(deliveries.polled_posts(answers))
-        table.upsert(merging.post_changes(table.rows_of(polled), polled).withColumn("revision", F.lit(revision)))
+        with cached(merging.latest_forms(deliveries.polled_posts(answers))) as polled:
+            table.upsert(merging.post_changes(table.rows_of(polled), polled).withColumn("revision", F.lit(revision)))
 
     outcome = F.when(F.col("revision") == revision, F.col("outcome")).otherwise("kept")
     return table.read().withColumn("outcome", outcome).drop("revision")

@@ -13,6 +13,8 @@ from topicloom.sources.deliveries import ACCOUNTS_FOLDER, POSTS_FOLDER
 from topicloom.sources.files import write_table
 from topicloom.sources.raw_folder import Folder, RawFolder
 from topicloom.sources.tables import Data, Tables
+from topicloom.streaming.feeds import classify_and_count_daily
+from topicloom.streaming.runner import Pace
 
 
 def serve(
@@ -34,3 +36,16 @@ def serve(
     posts = posts_of_top_topics(inputs.classified_snapshot(), len(inputs.catalog))
     write_table(posts.where(posts.place <= n).select("place", "topic", "n_posts").distinct(), f"{work}/top_topics")
     return posts
+
+
+def follow_post_store(spark: SparkSession, data: Data, store: str, output: str, pace: Pace = Pace()) -> DataFrame:
+    """Follow a post store that another job writes, keeping its classified history and daily topic counts right.
+
+    ``output`` gets the tables ``posts`` and ``daily_counts``. A revised post leaves its old date and topic, and
+    disappears if it has lost its text or its account is not followed. Returns the posts, each with the count of
+    its date and topic.
+    """
+    inputs = Inputs(spark, Tables.of(spark, data).relocated(posts=store))
+    if not inputs.tables.is_store("posts"):
+        raise ValueError(f"{store} is no store of posts")
+    return classify_and_count_daily(inputs, output, pace).result()

@@ -84,10 +84,13 @@ def is_short(listing: DataFrame) -> bool:
     return listing.count() <= max_broadcast_rows(listing.sparkSession)
 
 
-def keep_listed(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
-    """The rows whose skewed key occurs in ``listing``: by broadcast if that is counted small, else with salt."""
+def keep_listed(rows: DataFrame, listing: DataFrame, key: str, n_listed: int | None = None) -> DataFrame:
+    """The rows whose skewed key occurs in ``listing``: by broadcast if that is counted small, else with salt.
+
+    A caller that has counted the listing already passes ``n_listed``.
+    """
     keys = listing.select(key)
-    if is_short(keys):
+    if (keys.count() if n_listed is None else n_listed) <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(keys), key, "left_semi")
     return join_salted(rows, keys.distinct(), key, "left_semi")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
@@ -16,7 +17,7 @@ class Location:
     path: str
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         filesystem = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return filesystem, filesystem.makeQualified(path)
 
@@ -38,23 +39,24 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.isFile(path)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
+    def _listed_like(self, pattern: str):
         filesystem, path = self._resolve()
-        return filesystem.getContentSummary(path).getLength()
-
-    def children(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
-        filesystem, path = self._resolve()
-        if not filesystem.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
-
-    def has_child_like(self, pattern: str) -> bool:
-        """Whether a name directly inside this folder fits a glob pattern."""
-        filesystem, path = self._resolve()
-        fitting = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return filesystem.isDirectory(path) and len(filesystem.listStatus(path, fitting)) > 0
+        fitting = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return filesystem.listStatus(path, fitting) if filesystem.isDirectory(path) else []
+
+    def count_like(self, pattern: str) -> int:
+        """How many names directly inside this folder fit a glob pattern."""
+        return len(self._listed_like(pattern))
+
+    def last_like(self, pattern: str) -> str | None:
+        """The greatest name directly inside this folder that fits a glob pattern."""
+        listed, jvm = self._listed_like(pattern), self.spark._jvm
+        if not len(listed):
+            return None
+        # The paths come as one text, since fetching them one by one would take several calls for each.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        printed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return max(f",{printed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def make_folder(self) -> None:
         filesystem, path = self._resolve()
@@ -78,6 +80,15 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all, and only if there is none of its name."""
+        filesystem, path = self._resolve()
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if filesystem.exists(path) or not filesystem.rename(draft._resolve()[1], path):
+            draft.remove()
+            raise FileExistsError(f"another writer has made {self.path}")
+
     def remove(self) -> None:
         filesystem, path = self._resolve()
         filesystem.delete(path, True)

@@ -1,194 +1,322 @@
-"""Upserts on plain Parquet that a stop cannot leave half done."""
+"""Upserts on plain Parquet that a stop cannot leave half done, and that other jobs can follow.
+
+A commit writes its rows, sorted by key, to a new folder, and then a marker to ``commits``. Only the marker makes
+them count. It names the commits beneath, whose rows hold for the other keys, and the bounds of the keys in each file,
+so an upsert and a lookup cost about what they touch. Every row carries the version that wrote it, and keeps it when
+commits are merged; so what changed since a version can always be told, however far behind a follower is.
+"""
 
 from __future__ import annotations
 
 import json
-import re
+import math
 import time
-from collections import deque
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicloom.operators.distribution import cached, keep_listed
 from topicloom.sources.files import literal_rows
 from topicloom.sources.filesystem import Location
+from topicloom.sources.key_ranges import HIGHEST, LOWEST, KeyRanges, position_of
+
+# How far the job that writes a table has taken in its own sources, in values that JSON can hold.
+Progress = dict[str, object]
+
+_COMMITS = "commits"
+_MARKERS = "[0-9]*.json"
+
+# Ends the name of a compaction, whose marker thus sorts after that of the version it stands for.
+_MERGED = "_merged"
+
+# A commit is cut into so many files, as long as their rows stay within these bounds.
+_FILES = 32
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 2_000, 1_000_000
+_MIN_TASK_ROWS = 100_000
 
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"\d{10}-(changes|full|merged)")
+# A commit is merged with those above it once they have this share of its rows, so no row is rewritten often.
+_MERGE_SHARE = 0.25
 
-# Changes are folded into the full table once they have this share of its bytes.
-_FOLD_SHARE = 0.25
 
-_COMMIT_WAIT_SECONDS = 60
+class Part(NamedTuple):
+    """A Parquet file, the bounds of its keys' positions, and the last version that wrote one of its rows."""
+
+    file: str
+    low: int
+    high: int
+    n_rows: int
+    version: int
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A folder of numbered versions, each either the full table or the rows of the keys that changed.
+class Commit:
+    """What a marker holds."""
 
-    A version counts only once its marker is written, and is never touched again. An upsert thus
-    costs the size of the change. After ``compact_after`` of them the changes are merged into one, or into the
-    full table if they have grown large. The full table is split into parts by a hash of the key, as many
-    as the session had shuffle partitions at first, so that looking up a few keys reads a few parts.
+    name: str
+    version: int
+    layout: dict
+    progress: Progress
+    beneath: list[str]
+    folder: str
+    parts: list[Part]
+
+    @property
+    def n_rows(self) -> int:
+        return sum(part.n_rows for part in self.parts)
 
-    There can be one writer at a time. It clears away the long-superseded versions that it wrote itself,
-    and never those of an earlier run.
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose rows are replaced key by key. A row in which the column ``present`` is null removes its key.
+
+    There can be one writer at a time. It merges commits whenever more than ``compact_after`` count, and
+    ``keep_for`` later clears away the superseded ones that it wrote itself; never those of an earlier run.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    present: str | None = None
     compact_after: int = 16
-    # Whether the table stays so small that one part will do.
+    keep_for: timedelta = timedelta(hours=6)
+    # Whether the table stays so small that one file will do.
     small: bool = False
-    _written: deque[str] = field(default_factory=deque, init=False, repr=False)
+    # By name, the folder of each own commit and when it was last seen to count.
+    _written: dict[str, tuple[str, float]] = field(default_factory=dict, init=False, repr=False)
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Whether a folder is laid out as such a table, be it readable or not."""
-        return Location(spark, path).has_child_like(f"{'[0-9]' * 10}-{{changes,full,merged}}")
+        return Location(spark, path).count_like(_COMMITS) > 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """The table in a folder, with the schema and key that it was written with."""
-        live = cls(spark, path, "", [])._live()
-        if not live:
+        commits = cls(spark, path, "", []).at().commits
+        if not commits:
             raise OSError(f"the store {path} has no committed version")
-        marker = next(iter(live.values()))
-        return cls(spark, path, marker["schema"], marker["key"])
+        return cls(spark, path, **commits[-1].layout)
+
+    @staticmethod
+    def commit_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
+        """The ``version`` of each commit as its marker appears. One that was cleared away has gone into a later one."""
+        reader = spark.readStream.schema("version bigint").options(**options, ignoreMissingFiles=True)
+        return reader.json(f"{path}/{_COMMITS}", mode="FAILFAST")
+
+    def at(self, number: float = math.inf) -> Version:
+        """The latest version, or that with a ``number``; if it has been merged away, the next that is left."""
+        last = Location(self.spark, f"{self.path}/{_COMMITS}").last_like(_MARKERS)
+        if last is None:
+            if not self.is_at(self.spark, self.path) and Location(self.spark, self.path).count_like("[!._]*"):
+                raise OSError(f"{self.path} holds something other than a store")
+            return Version(self, [])
+        latest = self._read_marker(last.removesuffix(".json"))
+        commits = [*map(self._read_marker, latest.beneath), latest]
+        return Version(self, commits[: sum(commit.version < number for commit in commits) + 1])
 
     @property
     def version(self) -> int:
         """The number of the last committed version, or -1."""
-        return max((int(name[:10]) for name in self._live()), default=-1)
+        return self.at().number
 
-    @property
-    def part(self) -> Column:
-        """The part to which a row's key belongs."""
-        return F.pmod(F.hash(*self.key), F.lit(self._n_parts))
-
-    def parts_of(self, keys: DataFrame) -> list[int]:
-        """The parts that hold the keys of some rows."""
-        return [part for (part,) in keys.select(self.part).distinct().collect()]
-
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. Later writes do not affect the returned DataFrame."""
-        versions = [self._read_version(name, marker, parts) for name, marker in self._live().items()]
-        if len(versions) < 2:
-            return versions[0] if versions else literal_rows(self.spark, [], self.schema)
-        changed = self._newest(versions[1:])
-        return changed.unionByName(versions[0].join(changed, list(self.key), "left_anti"))
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self.at().read()
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows that share a key with some cached or stored rows."""
-        return self.read(self.parts_of(keys)).join(keys, list(self.key), "left_semi")
+        """``Version.rows_of`` in the latest version."""
+        return self.at().rows_of(keys)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let ``rows`` take the place of all stored rows that share a key with one of them. No rows add no version.
+    def upsert(self, rows: DataFrame, version: int | None = None, progress: Progress | None = None) -> None:
+        """Let ``rows`` take the place of all stored rows that share a key with one of them.
 
-        A stream passes its batch number as ``version``; a batch that is already in is then skipped.
+        A stream passes its batch number as ``version``; a batch that is already in is then skipped. The ``progress``
+        is committed along with the rows. Without either, no rows add no version.
         """
-        current = self.version
-        version = current + 1 if version is None else version
-        if version <= current:
-            return
-        self._commit(rows, version, "changes" if current >= 0 else "full")
-        (_, full), *changes = self._live().items()
-        if len(changes) < self.compact_after:
+        current = self.at()
+        number = current.number + 1 if version is None else version
+        if number <= current.number:
             return
-        if sum(marker["bytes"] for _, marker in changes) >= _FOLD_SHARE * full["bytes"]:
-            self._commit(self.read(), version, "full")
+        with cached(self._stamped(rows, number)) as changes:
+            n_rows = changes.count()
+            if n_rows or progress or version is not None or not current.commits:
+                self._commit(changes, n_rows, number, progress or current.progress, current.commits)
+        if len(current.commits) >= self.compact_after:
+            self.compact()
+
+    def replace(self, rows: DataFrame, version: int | None = None, progress: Progress | None = None) -> None:
+        """Let ``rows`` be the whole table. Readers see the old rows until the new ones are complete."""
+        number = self.version + 1 if version is None else version
+        if self.small:
+            self._commit(self._stamped(rows, number), 1, number, progress or {}, [])
         else:
-            self._commit(self._newest([self._read_version(*change) for change in changes]), version, "merged")
+            with cached(self._stamped(rows, number)) as whole:
+                self._commit(whole, whole.count(), number, progress or {}, [])
+
+    def compact(self) -> None:
+        """Merge the newest commits into one, down to the first that is much larger than they are. No row changes."""
+        latest = self.at()
+        beneath, merged = latest.commits[:-2], latest.commits[-2:]
+        if len(merged) < 2 or merged[-1].name.endswith(_MERGED):
+            return
+        while beneath and _MERGE_SHARE * beneath[-1].n_rows <= sum(commit.n_rows for commit in merged):
+            merged.insert(0, beneath.pop())
+        rows, n_rows = Version(self, merged).stored_rows(), sum(commit.n_rows for commit in merged)
+        self._commit(rows, n_rows, latest.number, latest.progress, beneath, suffix=_MERGED)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let ``rows`` be the whole table. Readers see the old rows until the new ones are complete."""
-        self._commit(rows, self.version + 1 if version is None else version, "full")
+    @cached_property
+    def position(self) -> Column:
+        """What the bounds of a file are given in."""
+        return position_of(StructType.fromDDL(self.schema)[self.key[0]])
+
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, _version bigint"
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.withColumn("_version", F.lit(version)).to(StructType.fromDDL(self.stored_schema))
+
+    def _marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{_COMMITS}/{name}.json")
+
+    def _read_marker(self, name: str) -> Commit:
+        if not self._marker(name).exists():
+            raise OSError(f"the store {self.path} has lost its commit {name}")
+        commit = Commit(**json.loads(self._marker(name).read_text()))
+        return replace(commit, parts=[Part(*part) for part in commit.parts])
+
+    def _commit(
+        self, rows: DataFrame, n_rows: int, version: int, progress: Progress, beneath: list[Commit], suffix: str = ""
+    ) -> None:
+        """Each attempt has a folder of its own, so one that was stopped is never read, nor in the way."""
+        name = f"{version:010d}{suffix}"
+        folder, counting = f"{name}-{uuid.uuid4().hex[:8]}", [commit.name for commit in beneath if commit.parts]
+        Location(self.spark, f"{self.path}/{_COMMITS}").make_folder()
+        parts = self._write_parts(rows, n_rows, version, f"{self.path}/{folder}") if n_rows else []
+        layout = {"schema": self.schema, "key": list(self.key), "present": self.present}
+        commit = Commit(name, version, layout, progress, counting, folder, parts)
+        self._marker(name).publish_text(json.dumps(asdict(commit)))
+        self._written[name] = (folder, math.inf)
+        self._clear_away({*counting, name})
+
+    def _write_parts(self, rows: DataFrame, n_rows: int, version: int, folder: str) -> list[Part]:
+        if self.small:
+            rows.repartition(1).write.parquet(folder)
+            return [Part(Location(self.spark, folder).last_like("part-*"), LOWEST, HIGHEST, n_rows, version)]
+        file_rows = min(max(n_rows // _FILES, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+        n_tasks = math.ceil(n_rows / max(file_rows, _MIN_TASK_ROWS))
+        in_order = rows.repartitionByRange(n_tasks, *self.key).sortWithinPartitions(*self.key)
+        in_order.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+        files = self.spark.read.schema(self.stored_schema).parquet(folder).groupBy("_metadata.file_name")
+        bounds = files.agg(F.min(self.position), F.max(self.position), F.count("*"), F.max("_version"))
+        return sorted(Part(*row) for row in bounds.collect())
+
+    def _clear_away(self, counting: set[str]) -> None:
+        """Superseded commits stay for a while, for readers that are still at work on them."""
+        now = time.monotonic()
+        for name in self._written.keys() - counting:
+            folder, counted_until = self._written.pop(name)
+            if now - counted_until < self.keep_for.total_seconds():
+                self._written[name] = (folder, min(counted_until, now))
+            else:
+                self._marker(name).remove()
+                Location(self.spark, f"{self.path}/{folder}").remove()
 
-    def await_commit(self) -> None:
-        """Give a writer whose newest files are already visible the time to write their marker."""
-        deadline = time.monotonic() + _COMMIT_WAIT_SECONDS
-        while not self._marker(self._versions()[-1]) and time.monotonic() < deadline:
-            time.sleep(0.2)
+
+@dataclass(frozen=True)
+class Version:
+    """A table as the last of ``commits``, which are given oldest first, left it. Later writes do not affect it."""
+
+    table: KeyedTable
+    commits: list[Commit]
 
     @property
-    def _n_parts(self) -> int:
-        at_first = 1 if self.small else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return next((marker["parts"] for marker in self._live().values()), at_first)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name, n_parts = f"{version:010d}-{kind}", self._n_parts
-        folder, rows = Location(self.spark, f"{self.path}/{name}"), rows.to(StructType.fromDDL(self.schema))
-        if kind == "full":
-            in_parts = rows.repartition(n_parts, *self.key).withColumn("key_part", self.part)
-            in_parts.write.parquet(folder.path, "overwrite", partitionBy="key_part")
-        else:
-            rows.write.parquet(folder.path, "overwrite")
-        if kind == "changes" and self.spark.read.schema(self.schema).parquet(folder.path).isEmpty():
-            folder.remove()
-            return
-        layout = {"schema": self.schema, "key": list(self.key), "parts": n_parts}
-        content = {"bytes": folder.size(), "names": len(_data_in(folder))}
-        Location(self.spark, f"{folder.path}/{_MARKER}").write_text(json.dumps(layout | content))
-
-        # One generation beyond the live one stays, for readers that are still at work on it.
-        self._written.append(name)
-        if len(self._written) > 2 * (self.compact_after + 1):
-            live = self._live()
-            superseded = next(own for own in self._written if own not in live)
-            self._written.remove(superseded)
-            Location(self.spark, f"{self.path}/{superseded}").remove()
-
-    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        """Each key's rows from the last of the changes that has it."""
-        if len(changes) == 1:
-            return changes[0]
-        changed = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)])
-        newest = F.min("_age").over(Window.partitionBy(*self.key))
-        return changed.withColumn("_newest", newest).where(F.col("_age") == F.col("_newest")).drop("_age", "_newest")
-
-    def _read_version(self, name: str, marker: dict, parts: Sequence[int] | None = None) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        present = _data_in(Location(self.spark, folder))
-        if len(present) != marker["names"]:
+    def number(self) -> int:
+        return self.commits[-1].version if self.commits else -1
+
+    @property
+    def progress(self) -> Progress:
+        return self.commits[-1].progress if self.commits else {}
+
+    @property
+    def ranges(self) -> KeyRanges:
+        """Ranges of about a file each. They stay the same until the oldest commit is merged with the others."""
+        lows = sorted({part.low for commit in self.commits[:1] for part in commit.parts})
+        return KeyRanges(self.table.position, lows[1:])
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._visible(self.stored_rows())
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows that share their first key column with some cached or stored rows, from the files that may."""
+        spans = [(part.low, part.high) for commit in self.commits for part in commit.parts]
+        ranges = KeyRanges.between(self.table.position, spans)
+        sizes = ranges.sizes(keys) if spans else {}
+        numbers = list(sizes)
+        found = self._newest(
+            self.commits,
+            lambda part: ranges.overlap(numbers, part.low, part.high),
+            lambda rows: keep_listed(rows, keys, self.table.key[0], n_listed=sum(sizes.values())),
+        )
+        return self._visible(found)
+
+    def rows_in(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the ``ranges`` with these ascending numbers."""
+        ranges = self.ranges
+        found = self._newest(
+            self.commits,
+            lambda part: ranges.overlap(numbers, part.low, part.high),
+            lambda rows: rows.where(ranges.number.isin(*numbers)),
+        )
+        return self._visible(found)
+
+    def changed_since(self, number: int) -> DataFrame:
+        """The rows written after the version of that number and not replaced since; also those that remove a key."""
+        changed = self._newest(
+            self.commits, lambda part: part.version > number, lambda rows: rows.where(F.col("_version") > number)
+        )
+        return changed.drop("_version")
+
+    def stored_rows(self) -> DataFrame:
+        """All rows with their ``_version``; also those that remove a key. The oldest commit is only probed."""
+        oldest, changed = self._newest(self.commits[:1]), self._newest(self.commits[1:])
+        if len(self.commits) < 2:
+            return oldest
+        return changed.unionByName(oldest.join(changed, list(self.table.key), "left_anti"))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        rows = rows.dropna(subset=self.table.present) if self.table.present else rows
+        return rows.select(*StructType.fromDDL(self.table.schema).names)
+
+    def _newest(
+        self,
+        commits: list[Commit],
+        is_needed: Callable[[Part], bool] = lambda part: True,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Each key's rows of the highest version, among those that ``narrow`` leaves of the needed files."""
+        spark, schema = self.table.spark, self.table.stored_schema
+        paths = [own for commit in commits if (own := self._paths(commit, list(filter(is_needed, commit.parts))))]
+        if not paths:
+            return literal_rows(spark, [], schema)
+        rows = narrow(spark.read.schema(schema).parquet(*chain(*paths), recursiveFileLookup=True))
+        if len(paths) == 1:
+            return rows
+        newest = F.max("_version").over(Window.partitionBy(*self.table.key))
+        return rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest")).drop("_newest")
+
+    def _paths(self, commit: Commit, parts: list[Part]) -> list[str]:
+        folder = f"{self.table.path}/{commit.folder}"
+        if parts and Location(self.table.spark, folder).count_like("part-*") != len(commit.parts):
             raise OSError(f"{folder} does not hold the files that were committed there")
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        if parts is None:
-            return reader.parquet(folder)
-        if not name.endswith("full"):
-            return reader.parquet(folder).where(self.part.isin(*parts))
-        chosen = [f"{folder}/key_part={part}" for part in parts if f"key_part={part}" in present]
-        return reader.parquet(*chosen) if chosen else literal_rows(self.spark, [], self.schema)
-
-    def _versions(self) -> list[str]:
-        names = sorted(_data_in(Location(self.spark, self.path)))
-        if not all(map(_VERSION_NAME.fullmatch, names)):
-            raise OSError(f"{self.path} holds something other than a store")
-        return names
-
-    def _marker(self, name: str) -> dict | None:
-        marker = Location(self.spark, f"{self.path}/{name}/{_MARKER}")
-        return json.loads(marker.read_text() or "null") if marker.exists() else None
-
-    def _live(self) -> dict[str, dict]:
-        """The markers of the last committed full version and of the changes that count since, oldest first."""
-        names, live, merged = self._versions(), {}, False
-        for name in reversed(names):
-            if merged and not name.endswith("full"):
-                continue
-            if marker := self._marker(name):
-                live, merged = {name: marker} | live, name.endswith("merged")
-                if name.endswith("full"):
-                    return live
-        if any(not name.endswith("full") for name in names):
-            raise OSError(f"the store {self.path} has lost its full version")
-        return live
-
-
-def _data_in(folder: Location) -> set[str]:
-    return {name for name in folder.children() if not name.startswith(("_", "."))}
+        return [folder] if parts and parts == commit.parts else [f"{folder}/{part.file}" for part in parts]

@@ -1,65 +1,52 @@
-"""Streams that take each followed post once and give it its topic."""
+"""Streams that hold each followed post once, with its topic. Over a store, they follow its revisions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from topicloom.functions.dates import utc_date
 from topicloom.inputs import Inputs
 from topicloom.operators.catalog import requested_topic
-from topicloom.operators.distribution import cached
-from topicloom.operators.posts import followed_deliveries
-from topicloom.sources.files import write_table
-from topicloom.sources.filesystem import Location
-from topicloom.streaming.repeats import first_deliveries
-from topicloom.streaming.runner import Pace, PostSource, RunningJob, start
-
-
-def start_classifying(
-    inputs: Inputs, folder: str, pace: Pace, store: Callable[[DataFrame, int], None], wanted: Column | None = None
-) -> StreamingQuery:
-    """Hand ``store`` each batch's number and its classified posts: those followed, ``wanted`` and not seen before.
-
-    Classifying batch by batch lets word tables of any size be joined. ``store`` has to bear a repeated batch.
-    """
-    source, classifier = PostSource.of(inputs.tables, pace), inputs.classifier
+from topicloom.operators.distribution import is_short, join_salted
+from topicloom.operators.posts import POST_COLUMNS
+from topicloom.streaming.following import follow_posts
+from topicloom.streaming.history import History, TopicCounts
+from topicloom.streaming.runner import Pace, RunningJob
 
-    def chosen(posts: DataFrame) -> DataFrame:
-        return followed_deliveries(posts if wanted is None else posts.where(wanted), inputs.accounts)
 
-    def on_batch(first_seen: DataFrame, number: int) -> None:
-        with cached(first_seen):
-            # Spark remembers the ids only once the whole batch has been read.
-            first_seen.count()
-            store(classifier.classify_posts(chosen(source.current(first_seen)) if source.store else first_seen), number)
+def classify(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
+    """Keep the table ``posts``: every followed post with its topic."""
+    history = History(inputs, f"{folder}/posts")
+    return RunningJob(follow_posts(inputs, history, folder, pace), history.read)
 
-    writer = first_deliveries(chosen(source.stream), pace.forget_after).writeStream.foreachBatch(on_batch)
-    return start(inputs.spark, writer, folder, pace)
 
+def follow_topic(inputs: Inputs, topic: str, folder: str, pace: Pace = Pace()) -> RunningJob:
+    """Keep the table ``posts``: every followed post about one topic, with its original text."""
+    history = History(inputs, f"{folder}/posts", topic=requested_topic(topic), with_text=True)
+    return RunningJob(follow_posts(inputs, history, folder, pace), lambda: history.read().select(*POST_COLUMNS))
 
-def _append(inputs: Inputs, folder: str, pace: Pace, schema: str, kept: Column) -> RunningJob:
-    """What a batch writes is filed under its number, so a replay cannot add to it."""
-    spark, table, columns = inputs.spark, f"{folder}/posts", StructType.fromDDL(schema).names
-    Location(spark, table).make_folder()
 
-    def store(posts: DataFrame, number: int) -> None:
-        write_table(posts.where(kept).select(*columns), f"{table}/batch={number}")
+def classify_and_count_daily(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
+    """Keep the tables ``posts``, with text and topic, and ``daily_counts``, per UTC date and topic.
 
-    query = start_classifying(inputs, folder, pace, store)
-    return RunningJob(query, lambda: spark.read.schema(schema).parquet(table).drop("batch"))
+    The job is read as the posts with the ``n_posts`` of their date and topic, which is null for an undated post.
+    """
 
+    def with_day(posts: DataFrame) -> DataFrame:
+        return posts.withColumn("day", utc_date("created_at"))
 
-def classify(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
-    """Append every followed post with its topic."""
-    schema = "post_id bigint, account_id bigint, created_at timestamp, topic_idx int, topic string"
-    return _append(inputs, folder, pace, schema, F.lit(True))
+    counts = TopicCounts(inputs.spark, f"{folder}/daily_counts", "day date", with_day)
+    history = History(inputs, f"{folder}/posts", with_text=True, counts=counts)
 
+    def read() -> DataFrame:
+        group = F.concat_ws(" ", F.unix_date("day"), "topic").alias("group")
+        posts, sizes = with_day(history.read()).select("*", group), counts.read().select(group, "n_posts")
+        if is_short(sizes):
+            counted = posts.join(F.broadcast(sizes), "group", "left")
+        else:
+            counted = join_salted(posts, sizes, "group", "left")
+        n_posts = F.when(F.col("day").isNotNull(), F.col("n_posts"))
+        return counted.select(*POST_COLUMNS, "topic", n_posts.alias("n_posts"))
 
-def follow_topic(inputs: Inputs, topic: str, folder: str, pace: Pace = Pace()) -> RunningJob:
-    """Append every followed post about one topic, with its original text."""
-    schema = "post_id bigint, account_id bigint, created_at timestamp, text string"
-    return _append(inputs, folder, pace, schema, F.col("topic") == requested_topic(topic))
+    return RunningJob(follow_posts(inputs, history, folder, pace), read)

@@ -20,6 +20,7 @@ from topicloom.sources.filesystem import Location
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.raw_folder import RawFolder
 from topicloom.sources.scratch import checkpointed
+from topicloom.streaming.following import catch_up
 from topicloom.streaming.runner import Pace, RunningJob, start
 from topicloom.streaming.snapshots import topic_snapshot
 
@@ -43,8 +44,8 @@ def _start(records: DataFrame, folder: str, pace: Pace, store: Callable[[DataFra
 
 
 def _merge_polls(store: KeyedTable, answers: DataFrame, number: int) -> None:
-    polled = latest_forms(deliveries.polled_posts(answers))
-    store.upsert(latest_forms(polled.unionByName(store.rows_of(polled))), version=number)
+    with cached(latest_forms(deliveries.polled_posts(answers))) as polled:
+        store.upsert(latest_forms(polled.unionByName(store.rows_of(polled))), version=number)
 
 
 def ingest_posts(pages: RawFolder, folder: str, pace: Pace = Pace()) -> RunningJob:
@@ -72,8 +73,7 @@ def rank_polled_topics(
         with cached(deliveries.poll_answers(batch.where(F.col("line").isNotNull()))) as answers:
             write_json_lines(deliveries.unreadable(answers), f"{folder}/quarantine/posts/batch={number}")
             _merge_polls(posts, answers, number)
-            changed = checkpointed(posts.rows_of(deliveries.polled_posts(answers)))
-        snapshot.revise(changed, posts.read(), accounts.read())
+        catch_up(snapshot, posts.at(), accounts.at())
 
     files = pages.line_stream(**options).unionByName(lists.file_stream(**options), allowMissingColumns=True)
     return RunningJob(start(spark, files.writeStream.foreachBatch(on_batch), folder, pace), snapshot.read)

@@ -1,4 +1,4 @@
-"""Reading posts as a stream, and starting a streaming job in its folder.
+"""Starting a streaming job in its folder.
 
 A job keeps its checkpoint and its tables in one folder. Started again on that folder, it goes on
 where it stopped.
@@ -6,34 +6,19 @@ where it stopped.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicloom.sources.filesystem import Location
-from topicloom.sources.keyed_table import KeyedTable
-from topicloom.sources.tables import SCHEMAS, Tables, as_table
-
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in batches of this size per core.
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
 # The file source otherwise ignores a file that lands with a date a week before the newest.
 _ANY_FILE_AGE = "36500d"
 
-# Applied to each query unless the session sets them.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_DEFAULTS = {
-    # Remembered post ids belong on disk, not on the heap.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output waits for the watermark, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Left unset, looking up the files of a batch takes one task per file.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -44,14 +29,11 @@ class Pace:
     """How a job takes its input.
 
     Without ``every``, such as ``"1 minute"``, it works off what has landed and stops. A batch holds
-    ``files_per_batch`` files, or by default a number of bytes that suits the cluster.
-    ``forget_after``, such as ``"7 days"``, promises that no post arrives further out of ``landed_at``
-    order than that, which lets the job forget older post ids and so bounds its state.
+    ``files_per_batch`` files, or commits of a store; by default a number of bytes that suits the cluster.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    forget_after: str | None = None
 
     def source_options(self, spark: SparkSession) -> dict[str, str]:
         if self.files_per_batch:
@@ -61,54 +43,21 @@ class Pace:
         return limit | {"maxFileAge": _ANY_FILE_AGE}
 
 
-@dataclass(frozen=True)
-class PostSource:
-    """The posts as a ``stream`` of the files that land, and the ``store`` that holds them, if one does."""
-
-    stream: DataFrame
-    store: KeyedTable | None
-
-    @classmethod
-    def of(cls, tables: Tables, pace: Pace) -> PostSource:
-        spark, location, store = tables.spark, tables.location("posts"), tables.store("posts")
-        reader = spark.readStream.options(**pace.source_options(spark))
-        if store:
-            # A version that is cleared away before it is read has gone into a later one.
-            files = reader.schema(store.schema).option("ignoreMissingFiles", True)
-            return cls(as_table("posts", files.parquet(location, recursiveFileLookup=True)), store)
-        if location.endswith((".json", ".jsonl")):
-            reader = reader.format("json").options(mode="FAILFAST", multiLine=location.endswith(".json"))
-        else:
-            reader = reader.format("parquet")
-        if Location(spark, location).is_file():
-            # The file source takes folders and patterns only, so a single file is named by a pattern.
-            location = f"{location[:-1]}[{location[-1]}]"
-        return cls(reader.schema(SCHEMAS["posts"]).load(location), None)
-
-    def current(self, batch: DataFrame) -> DataFrame:
-        """A batch's posts as the store holds them now; its files also have forms that were revised since."""
-        self.store.await_commit()
-        return as_table("posts", self.store.rows_of(batch))
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Start a query with its checkpoint in ``folder``.
+    """Start a query with its checkpoint in ``folder``, and a shuffle partition per core unless the session sets them.
 
     Only the limit on listing tasks stays set afterwards, as the file source reads it from the session for each batch.
     """
     cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, cores)
+    unset = [key for key in (_LISTING_TASKS, _SHUFFLE_PARTITIONS) if spark.conf.get(key, None) is None]
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, cores)
         return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        if _SHUFFLE_PARTITIONS in unset:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -121,7 +70,12 @@ class RunningJob:
     def result(self) -> DataFrame:
         """Wait for the query to end and read its output."""
         self.query.awaitTermination()
-        states = [state for progress in self.query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%d deliveries came later than forget_after allows, and were taken for repeats", dropped)
         return self.read()
+
+    def finish(self) -> DataFrame:
+        """Let a query that keeps running work off what has landed, then stop it and read its output."""
+        try:
+            self.query.processAllAvailable()
+        finally:
+            self.query.stop()
+        return self.result()

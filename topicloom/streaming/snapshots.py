@@ -1,14 +1,16 @@
 """Streams that keep the newest posts of each account, and an answer drawn from them, current.
 
-The snapshot table is the only state. A batch is cut to its newest posts per account, merged with
-the stored posts of just those accounts, and upserted. Merging a batch twice changes nothing, so a
-replay after a stop is harmless, and a busy account never sends more than its newest posts to one task.
-An answer is added up from tallies of the table's parts, of which a batch renews only those it touches.
+A batch is cut to its newest posts per account, merged with the stored posts of just those accounts, and upserted.
+Merging a batch twice changes nothing, so a replay after a stop is harmless, and a busy account never sends more
+than its newest posts to one task. An answer is added up from tallies over ranges of accounts, of which a batch
+renews only those it touches. Over a store, an index leads from a revised post to the account that held it, and
+from there to the older posts that move up; so neither the snapshot nor the store is scanned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,15 +18,14 @@ from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
 from topicloom.operators.cleaning import post_lemmas
-from topicloom.operators.distribution import cached, keep_listed
+from topicloom.operators.distribution import cached, concurrently
 from topicloom.operators.posts import POST_COLUMNS, latest_posts, newest_within
 from topicloom.operators.ranking import check_count, with_places
 from topicloom.operators.trends import rank_topics, tally
-from topicloom.sources.keyed_table import KeyedTable
-from topicloom.sources.scratch import checkpointed
-from topicloom.streaming.runner import Pace, PostSource, RunningJob, start
-
-Step = Callable[[DataFrame], DataFrame]
+from topicloom.sources.keyed_table import KeyedTable, Progress, Version
+from topicloom.streaming.following import Changes, Step, follow_posts, label_new_texts
+from topicloom.streaming.post_index import PostIndex
+from topicloom.streaming.runner import Pace, RunningJob
 
 _RANKED_POST = "post_id bigint, account_id bigint, list_pos bigint, recency_rank int, created_at timestamp"
 _FIRST_SEEN = "struct<unlisted: boolean, list_pos: bigint, account_id: bigint, recency_rank: int>"
@@ -40,83 +41,98 @@ class Answer:
 
 
 class Snapshot:
-    """The newest posts of each account with the one string column, ``label``, that ``describe`` gives them.
-
-    An account that has lost all its posts, or was looked up and has none, is held as a row without a post.
-    """
+    """A ``Follower`` that holds each account's newest posts, with the string column ``label`` from ``describe``."""
 
     def __init__(self, inputs: Inputs, folder: str, label: str, describe: Step, answer: Answer | None = None):
         spark, self._label, self._describe, self._answer = inputs.spark, label, describe, answer
         schema = f"{_RANKED_POST}, text_hash bigint, {label} string"
-        self._posts = KeyedTable(spark, f"{folder}/snapshot", schema, ["account_id"])
+        self._posts = KeyedTable(spark, f"{folder}/snapshot", schema, ["account_id"], present="post_id")
+        self._index = PostIndex(spark, folder)
         if answer:
-            schema = f"part int, {label} string, n_posts bigint, first_seen {_FIRST_SEEN}"
-            self._tallies = KeyedTable(spark, f"{folder}/tallies", schema, ["part"], small=True)
+            schema = f"range int, {label} string, n_posts bigint, first_seen {_FIRST_SEEN}"
+            self._tallies = KeyedTable(spark, f"{folder}/tallies", schema, ["range"], small=True)
             self._published = KeyedTable(spark, f"{folder}/{answer.name}", answer.schema, [label], small=True)
 
     def read(self) -> DataFrame:
         """The published answer, or without one the posts."""
-        return self._published.read() if self._answer else self._held().drop("text_hash")
-
-    def add(self, posts: DataFrame, accounts: DataFrame) -> None:
-        """Merge posts that never change once they have been delivered."""
-        self._merge(latest_posts(posts, accounts), renewed=accounts.select("account_id").limit(0))
+        return self._published.read() if self._answer else self._posts.read().drop("text_hash")
 
-    def revise(self, changed: DataFrame, stored: DataFrame, accounts: DataFrame) -> None:
-        """Merge the posts that ``changed`` in a store of posts, which now holds ``stored``.
+    @property
+    def progress(self) -> Progress:
+        return self._posts.at().progress
 
-        The store itself is read only if an account is newly followed, or if one of its newest posts lost its
-        text or moved in time, so that older ones may move up.
-        """
+    def add(self, deliveries: DataFrame, accounts: DataFrame) -> None:
+        arrivals = _arrivals(deliveries, accounts)
         if self._posts.version < 0:
-            self.add(stored, accounts)
+            self._posts.replace(self._describe(arrivals))
+            return
+        with cached(arrivals), cached(self._posts.rows_of(arrivals)) as held:
+            self._posts.upsert(self._merged(arrivals, held, staying=held))
+
+    def revise(self, changes: Changes) -> None:
+        if changes.afresh:
+            self._start_afresh(changes)
+            return
+        with ExitStack() as caches:
+
+            def kept(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            entries = kept(self._index.entries_of(changes.posts))
+            self._index.update(entries)
+            relisted = entries.select("account_id").limit(0) if changes.relisted is None else changes.relisted
+            touched = entries.select("account_id").union(relisted)
+            held = kept(self._posts.rows_of(touched))
+
+            # An account is drawn anew from the store if it is newly followed, or if older posts may have moved up.
+            compared = held.join(entries.withColumnRenamed("created_at", "dated_now"), ["post_id", "account_id"])
+            displaced = compared.where(~F.col("created_at").eqNullSafe(F.col("dated_now")))
+            renewed = kept(displaced.select("account_id").union(relisted).distinct())
+            posts = changes.posts.select(*POST_COLUMNS)
+            if renewed.count():
+                posts = posts.union(changes.store.rows_of(kept(self._index.newest_of(renewed))).select(*POST_COLUMNS))
+
+            arrivals = kept(_arrivals(posts, changes.accounts.rows_of(touched)))
+            merged = self._merged(arrivals, held, staying=held.join(renewed, "account_id", "left_anti"))
+            self._posts.upsert(merged.unionByName(renewed, allowMissingColumns=True), progress=changes.progress)
+
+    def publish(self) -> None:
+        if not self._answer:
             return
-        held = self._posts.read().select("post_id", "account_id", "created_at")
-        in_place = changed.where(F.col("text").isNotNull())
-        displaced = held.join(changed, "post_id", "left_semi").join(in_place, held.columns, "left_anti")
-        unseen = accounts.join(held, "account_id", "left_anti")
-        renewed = checkpointed(displaced.select("account_id").union(unseen.select("account_id")).distinct())
-        posts = changed.select(*POST_COLUMNS)
-        if not renewed.isEmpty():
-            posts = posts.union(keep_listed(stored, renewed, "account_id").select(*POST_COLUMNS))
-        self._merge(latest_posts(posts, accounts), renewed)
-
-    def _held(self, parts: list[int] | None = None) -> DataFrame:
-        return self._posts.read(parts).where(F.col("post_id").isNotNull())
-
-    def _merge(self, newest: DataFrame, renewed: DataFrame) -> None:
-        """Upsert the accounts of a batch's newest posts, and ``renewed`` ones, which keep none of their held posts."""
-        arrivals, parts = newest.drop("handle").withColumn("text_hash", F.xxhash64("text")), None
-        before = self._posts.version
-        if before < 0:
-            self._posts.upsert(self._describe(arrivals))
+        posts = self._posts.at()
+        self._renew_tallies(posts)
+        if self._published.version < posts.number:
+            self._published.replace(self._answer.rank(self._tallies.read()), posts.number)
+
+    def _start_afresh(self, changes: Changes) -> None:
+        """The snapshot carries the progress, so it is committed only when the index is complete."""
+        with cached(self._describe(_arrivals(changes.posts, changes.accounts.read()))) as described:
+            concurrently(self._posts.spark, described.count, lambda: self._index.rebuild(changes.posts))
+            self._posts.replace(described, progress=changes.progress)
+
+    def _merged(self, arrivals: DataFrame, held: DataFrame, staying: DataFrame) -> DataFrame:
+        """The newest per account among the arrivals and the ``staying`` ones of the held posts."""
+        described = label_new_texts(arrivals, held, [self._label], self._describe).select(*held.columns)
+        together = staying.join(arrivals, "post_id", "left_anti").unionByName(described)
+        return newest_within(together.drop("recency_rank"), ["account_id"])
+
+    def _renew_tallies(self, posts: Version) -> None:
+        """Tallies carry the version of the posts and a digest of their ranges, which tell what is out of date."""
+        tallies, ranges = self._tallies.at(), posts.ranges
+        if tallies.number >= posts.number:
+            return
+        progress = {"ranges": hashlib.sha256(repr(ranges.cuts).encode()).hexdigest()}
+        if tallies.progress == progress:
+            stale = list(ranges.sizes(posts.changed_since(tallies.number)))
+            recounted, valid = posts.rows_in(stale), tallies.read().where(~F.col("range").isin(stale))
         else:
-            with cached(arrivals):
-                accounts = arrivals.select("account_id").union(renewed)
-                parts = self._posts.parts_of(accounts)
-                held = self._held(parts).join(accounts, "account_id", "left_semi").drop("recency_rank")
-                staying = held.join(renewed, "account_id", "left_anti").join(arrivals, "post_id", "left_anti")
-                described = self._describe_new(arrivals, held).select(*held.columns)
-                merged = newest_within(staying.unionByName(described), ["account_id"])
-                self._posts.upsert(merged.unionByName(renewed, allowMissingColumns=True))
-        if self._answer:
-            # Tallies carry the version of the posts. If a stop left them behind, it is unknown in which parts.
-            self._publish(parts if self._tallies.version == before else None)
-
-    def _describe_new(self, arrivals: DataFrame, held: DataFrame) -> DataFrame:
-        """The arrivals with their label, which is computed only for those not held with the same text."""
-        same = ["post_id", "text_hash"]
-        known = arrivals.join(held.select(*same, F.col(self._label).alias("_label")), same)
-        new = self._describe(arrivals.join(held, same, "left_anti"))
-        return known.withColumn(self._label, F.col("_label")).unionByName(new, allowMissingColumns=True)
-
-    def _publish(self, parts: list[int] | None) -> None:
-        tallies = tally(self._held(parts).withColumn("part", self._posts.part), "part", self._label)
-        if parts is not None:
-            tallies = tallies.unionByName(self._tallies.read().where(~F.col("part").isin(*parts)))
-        if self._tallies.version < self._posts.version:
-            self._tallies.replace(tallies, self._posts.version)
-        self._published.replace(self._answer.rank(self._tallies.read()))
+            recounted, valid = posts.read(), tallies.read().limit(0)
+        renewed = tally(recounted.withColumn("range", ranges.number), "range", self._label)
+        self._tallies.replace(renewed.unionByName(valid), posts.number, progress)
+
+
+def _arrivals(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    return latest_posts(posts, accounts).drop("handle").withColumn("text_hash", F.xxhash64("text"))
 
 
 def _on_all_cores(posts: DataFrame) -> DataFrame:
@@ -131,17 +147,7 @@ def topic_snapshot(inputs: Inputs, n: int, folder: str) -> Snapshot:
 
 
 def _follow(inputs: Inputs, snapshot: Snapshot, folder: str, pace: Pace) -> RunningJob:
-    source = PostSource.of(inputs.tables, pace)
-
-    def on_batch(posts: DataFrame, _: int) -> None:
-        if source.store:
-            with cached(source.current(posts)) as changed:
-                snapshot.revise(changed, inputs.tables.read("posts"), inputs.tables.read("accounts"))
-        else:
-            snapshot.add(posts, inputs.accounts)
-
-    query = start(inputs.spark, source.stream.writeStream.foreachBatch(on_batch), folder, pace)
-    return RunningJob(query, snapshot.read)
+    return RunningJob(follow_posts(inputs, snapshot, folder, pace), snapshot.read)
 
 
 def keep_latest_posts(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJob:
@@ -159,7 +165,8 @@ def keep_histogram(inputs: Inputs, folder: str, pace: Pace = Pace()) -> RunningJ
     clusterer = inputs.clusterer
 
     def describe(posts: DataFrame) -> DataFrame:
-        return clusterer.assign(post_lemmas(_on_all_cores(posts), inputs.lexicon))
+        clustered = clusterer.assign(post_lemmas(_on_all_cores(posts), inputs.lexicon))
+        return clustered.select(*posts.columns, "cluster_name")
 
     def rank(tallies: DataFrame) -> DataFrame:
         counts = tallies.groupBy("cluster_name").agg(F.sum("n_posts").alias("n_posts"))

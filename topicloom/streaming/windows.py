@@ -1,28 +1,24 @@
-"""Streams that count topics per span of time.
+"""Streams that count topics per window of time.
 
-The counts live in a table and not in Spark's state. A batch adds its posts to the windows that it touches,
-under its own number, so writing it twice changes nothing and posts may arrive in any order.
+The counts live in a table and not in Spark's state, beside the history of the posts that they hold. A batch
+corrects just the windows that it touches, so posts may arrive in any order, and be revised.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.inputs import Inputs
-from topicloom.operators.distribution import cached
 from topicloom.operators.ranking import check_count
-from topicloom.sources.keyed_table import KeyedTable
-from topicloom.streaming.feeds import start_classifying
+from topicloom.streaming.following import follow_posts
+from topicloom.streaming.history import History, TopicCounts
 from topicloom.streaming.runner import Pace, RunningJob
 
 HOUR = timedelta(hours=1)
 
-_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, place int, topic string, n_posts bigint"
-_COUNT_KEY = ("window_start", "window_end", "topic")
-
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -34,17 +30,14 @@ def _interval(span: timedelta) -> str:
 
 def _count(inputs: Inputs, folder: str, pace: Pace, wanted: Column, length: timedelta, slide: timedelta) -> RunningJob:
     """Keep the table ``counts``: every topic of every window, with its posts and its place."""
-    table = KeyedTable(inputs.spark, f"{folder}/counts", _COUNT_SCHEMA, ["window_start"])
-    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("n_posts"), "topic"))
 
-    def add(posts: DataFrame, number: int) -> None:
-        windows = posts.groupBy(F.window("created_at", _interval(length), _interval(slide)), "topic").count()
-        with cached(windows.select("window.*", "topic", "count").toDF(*_COUNT_KEY, "n_posts")) as added:
-            both = added.unionByName(table.rows_of(added).drop("place"))
-            counts = both.groupBy(*_COUNT_KEY).agg(F.sum("n_posts").alias("n_posts"))
-            table.upsert(counts.withColumn("place", place), version=number)
+    def with_windows(posts: DataFrame) -> DataFrame:
+        windowed = posts.withColumn("window", F.window("created_at", _interval(length), _interval(slide)))
+        return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
 
-    return RunningJob(start_classifying(inputs, folder, pace, add, wanted), table.read)
+    counts = TopicCounts(inputs.spark, f"{folder}/counts", "window_start timestamp, window_end timestamp", with_windows)
+    history = History(inputs, f"{folder}/posts", wanted, counts=counts)
+    return RunningJob(follow_posts(inputs, history, folder, pace), counts.read)
 
 
 def count_per_window(
