@@ -47,6 +47,22 @@ def test_means_are_the_same_when_only_the_common_words_are_broadcast(spark, odd,
     assert_rows(posts.post_vectors(spark, odd.folder), whole)
 
 
+def test_a_later_batch_neither_broadcasts_vectors_again_nor_shuffles_the_word_table(spark, settings, monkeypatch):
+    settings({BROADCAST_SETTING: 400, "spark.sql.adaptive.enabled": False})
+    words = WordVectors(spark.range(100).selectExpr("string(id) as word", "array(float(id), float(1)) as vector"))
+    schema = "id int, tokens array<string>"
+    first = words.average(literal_rows(spark, [(0, ["70", "70", "80", "unknown"])], schema), "tokens")
+    assert_rows(first.drop("tokens"), [(0, 3, [55, 0.75])])
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    later = literal_rows(spark, [(1, ["70", "91", "91", "0"]), (2, ["99"]), (3, None)], schema)
+    second = words.average(later, "tokens")
+    assert_rows(second.drop("tokens"), [(1, 4, [63, 1]), (2, 1, [99, 1]), (3, 0, [0, 0])])
+    plan = physical_plan(second)
+    join_to_table = plan[plan.index("ShuffledHashJoin") : plan.index("FileScan")]
+    assert "Exchange" not in join_to_table and "Broadcast" not in plan and "Range" not in plan
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 @pytest.mark.parametrize("number", [np.nan, -np.inf, None])
 def test_a_word_table_of_any_size_must_be_finite(spark, settings, limit, number):

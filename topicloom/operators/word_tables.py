@@ -1,42 +1,44 @@
 """Looking up every token of a document in a table of words.
 
 A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle. Of a larger
-table of vectors, the words that the documents use most are broadcast and only the rest is joined.
+table of vectors, the words that the first documents use most are broadcast and the rest is stored in
+buckets, both once for the whole job; after that only the rare vectors that documents ask for move.
 Joins need a batch, so a stream looks words up in ``foreachBatch``.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicloom.functions.text import remove_stopwords
-from topicloom.models.arrays import (
-    count_per_list,
-    from_matrix,
-    list_lengths,
-    regroup,
-    squared_lengths,
-    sum_rows,
-    to_matrix,
-)
+from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, regroup, squared_lengths, to_matrix
 from topicloom.models.batches import MeanBatch
 from topicloom.operators.distribution import fetch_if_small, join_salted, max_broadcast_bytes, max_broadcast_rows
 from topicloom.operators.points import Points
-from topicloom.sources.scratch import checkpointed
+from topicloom.sources.scratch import bucketed, checkpointed
 
 _MAX_LITERAL_WORDS = 2_000
 
 # Longer words are never among the broadcast part of a table, which bounds its size.
 _MAX_COMMON_WORD_BYTES = 64
 
+# The size of a bucket of stored vectors, and the most that a block of documents needs if all its words are rare.
+_BUCKET_BYTES = _BLOCK_BYTES = 128 * 2**20
+
+# Up to so many requests per bucket are held in a hash table, which spares sorting the bucket's vectors.
+_MAX_HASHED_REQUESTS = 1_000_000
+
 
 def _numbered(documents: DataFrame) -> DataFrame:
     """The documents with a ``_row`` number, stored before it is used so that a retry cannot deal it out differently."""
@@ -45,12 +47,6 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return checkpointed(documents.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def _with_matches(numbered: DataFrame, words: DataFrame, table: DataFrame, aggregate: Column) -> DataFrame:
-    """Numbered documents with an aggregate over the rows of ``table`` that their ``words`` match."""
-    matches = join_salted(words, table, "word", "inner").groupBy("_row").agg(aggregate)
-    return numbered.join(matches, "_row", "left").drop("_row")
-
-
 class WordMap:
     """Rewrites tokens by a table of unique ``word`` and its ``replacement``; a null one deletes the token."""
 
@@ -78,13 +74,14 @@ class WordMap:
         edit = F.struct("position", F.col("replacement").alias("token"))
         numbered = _numbered(documents)
         words = numbered.select("_row", F.posexplode(tokens).alias("position", "word"))
-        edited = _with_matches(numbered, words, self.table, F.collect_list(edit).alias("_edits"))
+        matches = join_salted(words, self.table, "word", "inner")
+        edited = numbered.join(matches.groupBy("_row").agg(F.collect_list(edit).alias("_edits")), "_row", "left")
         untouched = F.transform(
             F.array_except(F.transform(tokens, lambda _, position: position), "_edits.position"),
             lambda position: F.struct(position.alias("position"), F.get(tokens, position).alias("token")),
         )
         rewritten = F.array_compact(F.sort_array(F.concat(untouched, "_edits"))["token"])
-        return edited.withColumn(tokens, F.coalesce(rewritten, tokens)).drop("_edits")
+        return edited.withColumn(tokens, F.coalesce(rewritten, tokens)).drop("_row", "_edits")
 
 
 class WordSet:
@@ -134,8 +131,11 @@ class WordVectors:
             raise ValueError("word vectors must hold finite numbers")
         self.width: int = widest or default_width
         limit = max_broadcast_bytes(table.sparkSession)
-        self._n_common = limit // (_MAX_COMMON_WORD_BYTES + number_bytes * self.width)
-        self._shared = self._broadcast(self.table) if (size or 0) <= limit else None
+        self._size, self._entry_bytes = size or 0, _MAX_COMMON_WORD_BYTES + number_bytes * self.width
+        self._n_common = limit // self._entry_bytes
+        self._shared = self._broadcast(self.table) if self._size <= limit else None
+        self._parts: tuple[Broadcast, DataFrame] | None = None
+        self._splitting = threading.Lock()
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:
         fetched = rows.toArrow()
@@ -183,30 +183,56 @@ class WordVectors:
 
         return Points(documents.select(encode(tokens).alias("point")), self.width, decode)
 
-    def _average_in_two_parts(self, documents: DataFrame, tokens: str) -> DataFrame:
-        """Sum the commonest words, as many as may be broadcast, in place, and add the joined vectors of the others."""
-        numbered, width = _numbered(documents), self.width
-        used = numbered.select(F.explode(tokens).alias("word")).groupBy("word").count()
-        known = used.join(self.table.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES), "word", "left_semi")
-        commonest = known.orderBy(F.desc("count"), "word").limit(self._n_common).select("word")
-        shared = self._broadcast(self.table.join(F.broadcast(commonest), "word", "left_semi"))
-
-        common = F.broadcast(documents.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]})))
-        rare_words = numbered.select("_row", F.explode(tokens).alias("word")).join(common, "word", "left_anti")
-        # Sorted, the vectors add up alike for equal texts, in whatever order they arrive.
-        gathered = F.sort_array(F.collect_list("vector")).alias("_rare")
-        matched = _with_matches(numbered, rare_words, self.table.join(common, "word", "left_anti"), gathered)
+    @property
+    def _n_buckets(self) -> int:
+        return max(math.ceil(self._size / _BUCKET_BYTES), self.table.sparkSession.sparkContext.defaultParallelism)
 
-        @F.arrow_udf("int")
-        def count_common(lists: pa.Array) -> pa.Array:
-            return pa.array(count_per_list(lists, pc.is_in(lists.flatten(), shared.value["words"])))
+    def _split_by_use(self, documents: DataFrame, tokens: str) -> tuple[Broadcast, DataFrame]:
+        """The broadcast common words and the stored others. The choice affects only how many vectors move.
 
-        @F.arrow_udf("array<double>")
-        def mean_vector(lists: pa.Array, rare: pa.Array) -> pa.Array:
-            means = MeanBatch(_matrix_rows(lists, shared.value["words"]), shared.value["matrix"]).vectors()
-            joined = to_matrix(rare.flatten(), width)
-            sums = sum_rows(joined, np.arange(len(joined)), list_lengths(rare))
-            return from_matrix(means + sums / np.maximum(list_lengths(lists), 1)[:, None])
-
-        n_known = count_common(tokens) + F.coalesce(F.array_size("_rare"), F.lit(0))
-        return matched.withColumns({"n_known": n_known, "vector": mean_vector(tokens, "_rare")}).drop("_rare")
+        Room that the documents' words leave goes to the shortest others, which tend to be the most frequent.
+        """
+        used = documents.select(F.explode(tokens).alias("word")).groupBy("word").count()
+        short = self.table.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES).select("word")
+        ranked = short.join(used, "word", "left").orderBy(F.desc_nulls_last("count"), F.length("word"), "word")
+        shared = self._broadcast(self.table.join(F.broadcast(ranked.limit(self._n_common)), "word", "left_semi"))
+        common = self.table.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]}))
+        return shared, bucketed(self.table.join(F.broadcast(common), "word", "left_anti"), "word", self._n_buckets)
+
+    def _average_in_two_parts(self, documents: DataFrame, tokens: str) -> DataFrame:
+        """Deal the documents into blocks of bounded size, and send each block the rare vectors that it needs.
+
+        A block asks for a word once, so no word is a hot key, however common it has become since the split.
+        """
+        numbered, width = _numbered(documents.drop("n_known", "vector")), self.width
+        with self._splitting:
+            self._parts = self._parts or self._split_by_use(numbered, tokens)
+        shared, stored = self._parts
+
+        # A document's own mean takes the room of two vectors.
+        n_entries = numbered.select(F.sum(F.coalesce(F.array_size(tokens), F.lit(0)) + 2)).first()[0] or 0
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(n_entries * self._entry_bytes / _BLOCK_BYTES), cores)
+        blocks = numbered.withColumn("_block", F.pmod(F.hash("_row"), F.lit(n_blocks))).drop("_row")
+        requests = blocks.select("_block", F.explode(tokens)).distinct().toDF("_asker", "word")
+        strategy = "shuffle_hash" if n_entries <= _MAX_HASHED_REQUESTS * self._n_buckets else "merge"
+        answers = stored.join(requests.hint(strategy), "word")
+
+        names = blocks.columns[:-1]
+        schema = StructType([*blocks.schema[:-1], *StructType.fromDDL("n_known int, vector array<double>")])
+        arrow_schema = to_arrow_schema(schema)
+
+        def average_block(rows: pa.Table, rare: pa.Table) -> pa.Table:
+            lists = rows[tokens].combine_chunks()
+            common = pc.index_in(lists.flatten().unique(), shared.value["words"]).drop_null()
+            words = pa.concat_arrays([shared.value["words"].take(common), rare["word"].combine_chunks()])
+            vectors = [shared.value["matrix"][common.to_numpy()], to_matrix(rare["vector"].combine_chunks(), width)]
+            places = _matrix_rows(lists, words)
+            n_known = count_per_list(places, places.flatten().is_valid())
+            means = from_matrix(MeanBatch(places, np.vstack(vectors)).vectors())
+            return pa.table([*rows.select(names).columns, n_known, means], schema=arrow_schema)
+
+        def by(block: str, rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(n_blocks, block).groupBy(block)
+
+        return by("_block", blocks).cogroup(by("_asker", answers)).applyInArrow(average_block, schema)
