@@ -100,9 +100,10 @@ def test_neighbours_are_the_closest_words(spark, world, tmp_path):
     assert_rows(neighbours, expected, "lemma string, place int, neighbour string, similarity double")
 
 
-@pytest.mark.parametrize("shards", [4, 64])
-def test_neighbours_and_themes_are_meaningful_with_few_and_many_shards(spark, learnable, tmp_path, shards):
-    rows = fetch(discovery.discover_topics(spark, learnable.folder, shards=shards, output=str(tmp_path)))
+@pytest.mark.parametrize(("shards", "rounds"), [(4, 1), (64, 1), (4, 3)])
+def test_neighbours_and_themes_are_meaningful_with_any_shards_and_rounds(spark, learnable, tmp_path, shards, rounds):
+    layout = {"shards": shards, "round_lemmas": occurrences(learnable).total() // (shards * rounds) + 1}
+    rows = fetch(discovery.discover_topics(spark, learnable.folder, output=str(tmp_path), **layout))
     assert_themes_gather_articles_of_the_same_topic(rows, learnable)
     neighbours = nearest_words(spark.read.parquet(f"{tmp_path}/word_model"), 200, 5)
     known = {word: vector / np.linalg.norm(vector) for word, vector in learnable.lexicon.vectors.items()}

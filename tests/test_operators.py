@@ -1,5 +1,9 @@
 """Operators on hand-made rows, above all the ways in which they refuse bad input."""
 
+from collections import Counter
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from topicloom.models.network import Network
 from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, trends, word2vec
 from topicloom.operators.catalog import Catalog
 from topicloom.operators.points import Points
-from topicloom.operators.training import BATCH_LOG_SCHEMA, MAX_SHARD_ROWS, Schedule, Shards, shard_count
+from topicloom.operators.training import BATCH_LOG_SCHEMA, Schedule, Shards, shard_count
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
 from topicloom.sources.news import WEB_STORIES
@@ -89,9 +93,9 @@ def test_epoch_metrics_weigh_batches_by_size(spark):
     assert_rows(evaluation.epoch_metrics(log), [(1, 80, 48, 60.0, 1.0, 1.8)])
 
 
-def test_shards_are_never_too_small_to_learn_nor_too_large_to_hold():
+def test_shards_are_never_too_small_to_learn_nor_more_than_the_schedule_allows():
     assert [shard_count(size) for size in (0, 280, 2_800, 40_000)] == [1, 1, 6, 8]
-    assert 10**11 / shard_count(10**11, Schedule(shards=8_000)) <= MAX_SHARD_ROWS
+    assert [shard_count(10**11, Schedule(shards=shards)) for shards in (1, 8, 8_000)] == [1, 8, 8_000]
 
 
 def training_rows(spark, features, labels):
@@ -99,7 +103,7 @@ def training_rows(spark, features, labels):
 
 
 def test_averaging_one_step_per_shard_is_one_step_on_all_rows(spark, monkeypatch):
-    monkeypatch.setattr("topicloom.operators.training.MAX_SHARD_ROWS", 8)
+    monkeypatch.setattr("topicloom.operators.training.shard_count", lambda *_: 4)
     rng = np.random.default_rng(0)
     features, labels = rng.normal(size=(30, 20)).astype(np.float32), rng.integers(3, size=30)
     schedule = Schedule(learning_rate=0.5, epochs=1, batch_size=30, dropout=0)
@@ -110,19 +114,44 @@ def test_averaging_one_step_per_shard_is_one_step_on_all_rows(spark, monkeypatch
     assert np.allclose(trained.weights, start.weights - 0.5 / 30 * start.gradient(features, labels)[0], atol=1e-5)
 
 
-def test_every_batch_takes_a_full_step_on_its_mean_loss(spark):
+def test_every_batch_takes_a_full_step_on_its_mean_loss_in_the_order_of_its_epoch(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
     rng = np.random.default_rng(0)
     features, labels = rng.normal(size=(65, 40)).astype(np.float32), rng.integers(3, size=65)
-    schedule = Schedule(epochs=1, dropout=0, channels=4, kernel=2)
-    with Shards(training_rows(spark, features, labels), ["id"], 40, schedule) as shards:
+    schedule, rows = Schedule(epochs=2, dropout=0, channels=4, kernel=2), training_rows(spark, features, labels)
+    with Shards(rows, ["id"], 40, schedule) as shards:
         trained = shards.train(3, schedule)
     tensors = schedule.fresh_network(40, 3).tensors
-    for batch in np.split(np.random.default_rng([schedule.seed, 1, 0]).permutation(65), [1]):
-        slopes = [backward(tensors, features[row], labels[row]) for row in batch]
-        tensors = {name: tensors[name] - 0.05 * np.mean([own[name] for own in slopes], axis=0) for name in tensors}
+    for epoch in (1, 2):
+        order = [row.id for row in fetch(rows.orderBy(F.expr(f"xxhash64({schedule.seed}, {epoch}, xxhash64(id))")))]
+        for batch in (order[64:], order[:64]):
+            slopes = [backward(tensors, features[row], labels[row]) for row in batch]
+            tensors = {name: tensors[name] - 0.05 * np.mean([own[name] for own in slopes], axis=0) for name in tensors}
     assert all(np.allclose(trained.tensors[name], own, atol=1e-5) for name, own in tensors.items())
 
 
+def test_more_examples_add_rounds_in_which_each_is_trained_on_once(spark):
+    rng = np.random.default_rng(0)
+    labels = rng.integers(3, size=1_500)
+    features = (rng.normal(size=(3, 40))[labels] + rng.normal(size=(1_500, 40))).astype(np.float32)
+    schedule = Schedule(epochs=2, batch_size=8, channels=8, shards=2, round_steps=25)
+    rows, logs = training_rows(spark, features[:1_200], labels[:1_200]), []
+    with Shards(rows, ["id"], 40, schedule) as shards:
+        start = schedule.fresh_network(40, 3)
+        trained = shards.continue_training(start, schedule, 0, lambda _, __, log: logs.append(fetch(log)))
+    assert (shards.count, len(shards.rounds)) == (2, 3)
+    assert [sum(batch.n_examples for batch in log) for log in logs] == [1_200, 1_200]
+    steps = sorted(batch.step for batch in logs[0] if batch.shard == 1)
+    assert steps == list(range(1, len(steps) + 1)) and max(batch.n_examples for batch in logs[0]) == 8
+    with Shards(rows.repartition(5), ["id"], 40, schedule) as shards:
+        assert np.allclose(shards.train(3, schedule).weights, trained.weights, atol=1e-6)
+
+    with Shards(rows, ["id"], 40, replace(schedule, round_steps=1_000)) as shards:
+        networks = [trained, shards.train(3, schedule)]
+    in_rounds, at_once = (np.mean(network.predict(features[1_200:]) == labels[1_200:]) for network in networks)
+    assert in_rounds >= at_once - 0.03 > 2 / 3
+
+
 def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(0)
     planted = [(number % 3, 10 * np.eye(3)[number % 3] + rng.normal(size=3)) for number in range(150)]
@@ -143,11 +172,16 @@ def test_a_sweep_finds_rare_vectors_among_a_flood_of_copies(spark):
     assert (sorted(row.centers), row.cost) == ([[0], [1], [2]], 0)
 
 
-def test_word_vectors_separate_themes_and_ignore_partitioning(spark):
+@pytest.mark.parametrize("round_lemmas", [word2vec.ROUND_LEMMAS, 400], ids=["one round", "three rounds"])
+def test_word_vectors_separate_themes_and_ignore_partitioning(spark, round_lemmas):
     rng = np.random.default_rng(0)
     sentences = [(n, [f"{'ab'[n % 2]}{word}" for word in rng.integers(20, size=8)]) for n in range(1_000)]
-    rows = literal_rows(spark, [*sentences, (-1, []), (-2, ["lone"])], "id int, lemmas array<string>")
-    model = word2vec.learn_word_vectors(rows, ["id"], vector_size=8, min_count=2)
-    assert all(row.lemma[0] == row.neighbour[0] for row in fetch(word2vec.nearest_words(model, 40, 5)))
-    again = word2vec.learn_word_vectors(rows.repartition(7), ["id"], vector_size=8, min_count=2)
-    assert_rows(again, [tuple(vars(row).values()) for row in fetch(model)])
+    rare = [(-1, []), (-2, ["lone"]), *((-n, [f"c{n}"] * 2) for n in range(3, 12))]
+    rows = literal_rows(spark, sentences + rare, "id int, lemmas array<string>")
+    learn = partial(word2vec.learn_word_vectors, key=["id"], vector_size=8, min_count=2, round_lemmas=round_lemmas)
+    model = learn(rows)
+    counts = Counter(lemma for _, lemmas in sentences + rare for lemma in lemmas if lemma != "lone")
+    assert_rows(model.select("lemma", "occurrences"), counts.items())
+    themed = model.where("lemma not like 'c%'")
+    assert all(row.lemma[0] == row.neighbour[0] for row in fetch(word2vec.nearest_words(themed, 40, 5)))
+    assert_rows(learn(rows.repartition(7)), [tuple(vars(row).values()) for row in fetch(model)])

@@ -29,11 +29,12 @@ def learn_words(
     seed: int = 42,
     passes: int = 2,
     shards: int = word2vec.SHARDS,
+    round_lemmas: int = word2vec.ROUND_LEMMAS,
 ) -> None:
     """Learn word vectors from a lemma folder and save them, replacing an earlier model."""
     sentences = stage_folders.read_lemmas(spark, lemmas)
-    learned = word2vec.learn_word_vectors(sentences, ARTICLE_KEY, vector_size, min_count, seed, passes, shards)
-    write_table(learned, model)
+    settings = (vector_size, min_count, seed, passes, shards, round_lemmas)
+    write_table(word2vec.learn_word_vectors(sentences, ARTICLE_KEY, *settings), model)
 
 
 def vectorize(spark: SparkSession, lemmas: str, model: str, output: str) -> None:

@@ -42,11 +42,17 @@ def _move(table: np.ndarray, ids: np.ndarray, pulls: np.ndarray) -> None:
 
 
 def train(
-    vectors: np.ndarray, contexts: np.ndarray, ids: np.ndarray, sentences: np.ndarray, rng: np.random.Generator
+    vectors: np.ndarray,
+    contexts: np.ndarray,
+    ids: np.ndarray,
+    sentences: np.ndarray,
+    rng: np.random.Generator,
+    share: tuple[float, float] = (0.0, 1.0),
 ) -> None:
-    """Train both tables in place by one pass over running text: a word number and a sentence number per position.
+    """Train both tables in place on running text: a word number and a sentence number per position.
 
     A neighbour counts the less the farther away it is, as it would on average under a window of random width.
+    The learning rate falls to zero over a pass, of which this text is the ``share`` from and to.
     """
     starts = rng.permutation(np.arange(0, len(ids), _POSITIONS_PER_BATCH))
     odds = np.bincount(ids) ** 0.75
@@ -71,19 +77,21 @@ def train(
                 pairs[center] += weight
 
         push = _sigmoid(centers @ contexts[noise].T + _PRIOR) * (pairs * (_NEGATIVES_PER_PAIR / len(noise)))[:, None]
-        rate = _LEARNING_RATE * (1 - step / len(starts))
+        rate = _LEARNING_RATE * (1 - share[0] - (share[1] - share[0]) * step / len(starts))
         _move(vectors, words, rate * (center_pull - push @ contexts[noise]))
         _move(contexts, np.concatenate([words, noise]), rate * np.vstack([context_pull, -push.T @ centers]))
 
 
-def joint_moves(moves: np.ndarray, words: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def joint_moves(moves: np.ndarray, words: np.ndarray, shares: np.ndarray, stretch: bool) -> np.ndarray:
     """One move per word from those that it made in several shards, given by ascending word and with their shares.
 
     Where the shards disagree, their mean move is much shorter than each one's own, and many shards would hardly
-    learn. So it is stretched to their typical length, but no further than chance alone would have shortened it.
+    learn. To ``stretch`` it gives it their typical length, but makes up for no more than chance alone would take.
     """
     firsts = np.flatnonzero(np.diff(words, prepend=-1))
     means = np.add.reduceat(moves * shares[:, None], firsts)
+    if not stretch:
+        return means
     typical = np.add.reduceat(squared_lengths(moves) * shares, firsts)
-    stretch = np.minimum(typical / np.maximum(squared_lengths(means), 1e-30), np.bincount(words))
-    return means * np.sqrt(stretch)[:, None]
+    factors = np.minimum(typical / np.maximum(squared_lengths(means), 1e-30), np.bincount(words))
+    return means * np.sqrt(factors)[:, None]

@@ -1,25 +1,28 @@
 """Learning skip-gram word vectors from lemma lists.
 
 Rare names keep a news vocabulary growing with its corpus, and MLlib's Word2Vec holds the whole
-vocabulary in every process. Here no process does. The vocabulary is fixed first. In every pass each
-shard of the corpus trains the words it contains on all its sentences, from the same vectors as the
-other shards, and Spark then averages each word's moves over the shards.
+vocabulary in every process. Here no process does. The vocabulary is fixed first. A pass over the corpus is
+cut into rounds of bounded size. In a round each shard trains the words of its own sentences, from the same
+vectors as the other shards, and Spark then averages each word's moves over the shards. Words that a round
+does not use keep their vectors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.models import skipgram
 from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.operators.ranking import check_count, top_per_group
+from topicloom.operators.rounds import Rounds
 from topicloom.operators.similarity import Anchors
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
@@ -27,16 +30,14 @@ from topicloom.sources.scratch import checkpointed
 
 SHARDS = 8
 
-# A task holds its shard's text and two vectors per word; about one lemma in eight is a new word.
-_SHARD_BYTES = 256 * 2**20
-_BYTES_PER_LEMMA = 48
+# A task holds this much text and two vectors for each of its words, of which there is about one in eight lemmas.
+ROUND_LEMMAS = 2_000_000
 
 _PASSES_PER_CHECKPOINT = 4
 
-# A shard's word, with its vector and its context vector end to end, and how far a pass moved them.
-_WORDS = "shard int, lemma string, count bigint, occurrences bigint, pair array<float>"
-_TRAINED = f"{_WORDS}, move array<float>"
-_COUNTS = ["shard", "lemma", "count", "occurrences"]
+# A word with its vector and its context vector end to end; and a shard's word, with how far a round moved them.
+_WORDS = "lemma string, occurrences bigint, pair array<float>"
+_TRAINED = f"shard int, count bigint, {_WORDS}, move array<float>"
 
 
 def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
@@ -52,67 +53,80 @@ def learn_word_vectors(
     seed: int = 42,
     passes: int = 2,
     shards: int = SHARDS,
+    round_lemmas: int = ROUND_LEMMAS,
 ) -> DataFrame:
     """``lemma``, ``occurrences`` and ``vector`` for every lemma that occurs at least ``min_count`` times.
 
     ``sentences`` has a unique key and the column ``lemmas``, and is read once. Wide vectors need about six
-    ``passes``. There are more than ``shards`` shards only if one would outgrow a task's memory, so the same
-    sentences and settings give the same model on any cluster.
+    ``passes``. The ``shards`` meet after about ``round_lemmas`` lemmas each, so more text adds rounds and never
+    shards, and the same sentences and settings give the same model on any cluster.
     """
-    if min(vector_size, passes, shards) < 1:
-        raise ValueError("vector_size, passes and shards must be at least 1")
+    if min(vector_size, passes, shards, round_lemmas) < 1:
+        raise ValueError("vector_size, passes, shards and round_lemmas must be at least 1")
     text = checkpointed(sentences.where(F.size("lemmas") > 0).select(F.xxhash64(*key).alias("draw"), "lemmas"))
     n_lemmas = text.select(F.sum(F.size("lemmas"))).first()[0] or 0
-    shards = max(shards, math.ceil(n_lemmas * (_BYTES_PER_LEMMA + 3 * vector_size) / _SHARD_BYTES))
-    shard = F.pmod("draw", F.lit(shards)).cast("int")
-
-    def dealt(rows: DataFrame, by: str = "shard") -> GroupedData:
-        return rows.repartitionById(shards, by).groupBy(by)
-
-    counts = text.select(shard.alias("shard"), F.explode("lemmas").alias("lemma")).groupBy("shard", "lemma").count()
-    totals = counts.withColumn("occurrences", F.sum("count").over(Window.partitionBy("lemma")))
-    words = totals.where(F.col("occurrences") >= min_count)
-    for number in range(1, passes + 1):
-        together = dealt(text.select(shard.alias("shard"), "draw", "lemmas")).cogroup(dealt(words))
-        trained = together.applyInArrow(_shard_pass(vector_size, seed, number), _TRAINED)
-        if number < passes:
-            by_word = trained.withColumn("share", F.pmod(F.hash("lemma"), F.lit(shards)))
-            words = dealt(by_word, "share").applyInArrow(lambda rows: _step_together(rows), _WORDS)
-            words = words if number % _PASSES_PER_CHECKPOINT else checkpointed(words)
-
-    ends = [F.col("pair")[axis].cast("double") + F.col("move")[axis] for axis in range(vector_size)]
-    mean = F.array(*(F.sum(F.col("count") * end) / F.sum("count") for end in ends))
-    return trained.groupBy("lemma", "occurrences").agg(mean.alias("vector"))
-
-
-def _shard_pass(size: int, seed: int, number: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """One shard's work in a pass. It follows from the shard's rows alone, so a lost task repeats it exactly."""
+    n_rounds = math.ceil(n_lemmas / (shards * round_lemmas))
+
+    with Rounds(text, shards, n_rounds) as texts:
+        used = texts.rows.select("round", "shard", F.explode("lemmas")).toDF("round", "shard", "lemma")
+        counts = used.groupBy("round", "shard", "lemma").count()
+        totals = counts.withColumn("occurrences", F.sum("count").over(Window.partitionBy("lemma")))
+        vocabularies, model = texts.filed(totals.where(F.col("occurrences") >= min_count)), None
+        for done, number in product(range(passes), range(len(texts))):
+            is_last = (done + 1, number + 1) == (passes, len(texts))
+            own = vocabularies.where(F.col("round") == number)
+            words = own if model is None else own.join(model.drop("occurrences"), "lemma", "left")
+            together = texts[number].groupBy("shard").cogroup(texts.dealt(words).groupBy("shard"))
+            trained = together.applyInArrow(_shard_round(vector_size, seed, done, number, len(texts)), _TRAINED)
+            moved = _step_together(trained, shards, stretch=not is_last)
+            if len(texts) > 1 and model is not None:
+                moved = moved.unionByName(model.join(own, "lemma", "left_anti"))
+            is_due = is_last or len(texts) > 1 or (done + 1) % _PASSES_PER_CHECKPOINT == 0
+            model = checkpointed(moved) if is_due else moved
+    return model.select("lemma", "occurrences", F.slice("pair", 1, vector_size).cast("array<double>").alias("vector"))
+
+
+def _shard_round(
+    size: int, seed: int, passes_done: int, number: int, n_rounds: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """One shard's work in a round. It follows from the shard's rows alone, so a lost task repeats it exactly."""
 
     def train(text: pa.Table, words: pa.Table) -> pa.Table:
         lists, words = text.sort_by("draw")["lemmas"].combine_chunks(), words.sort_by("lemma")
-        if number == 1:
-            pairs = np.tile(skipgram.starting_vectors(words["lemma"].to_pylist(), size, seed), 2)
-        else:
-            pairs = to_matrix(words["pair"].combine_chunks(), 2 * size)
+        learned = words["pair"].combine_chunks() if "pair" in words.column_names else pa.nulls(len(words))
+        is_new = learned.is_null().to_numpy(zero_copy_only=False)
+        pairs = np.empty((len(words), 2 * size), np.float32)
+        pairs[is_new] = np.tile(skipgram.starting_vectors(words["lemma"].filter(is_new).to_pylist(), size, seed), 2)
+        if not is_new.all():
+            pairs[~is_new] = to_matrix(learned.drop_null(), 2 * size)
         vectors, contexts = (half.copy() for half in np.hsplit(pairs, 2))
         if len(words):
             ids = pc.index_in(lists.flatten(), words["lemma"])
             sentences = lists.value_parent_indices().filter(ids.is_valid()).to_numpy()
-            rng = np.random.default_rng([seed, number, text["shard"][0].as_py()])
-            skipgram.train(vectors, contexts, ids.drop_null().to_numpy(), sentences, rng)
+            rng = np.random.default_rng([seed, passes_done + 1, text["shard"][0].as_py(), number])
+            share = (number / n_rounds, (number + 1) / n_rounds)
+            skipgram.train(vectors, contexts, ids.drop_null().to_numpy(), sentences, rng, share)
         moves = from_matrix(np.hstack([vectors, contexts]) - pairs)
-        return words.select(_COUNTS).append_column("pair", from_matrix(pairs)).append_column("move", moves)
+        counted = words.select(["shard", "count", "lemma", "occurrences"])
+        return counted.append_column("pair", from_matrix(pairs)).append_column("move", moves)
 
     return train
 
 
-def _step_together(trained: pa.Table) -> pa.Table:
-    """For some words in all their shards, the rows after the step that those shards take together."""
-    trained = trained.sort_by([("lemma", "ascending"), ("shard", "ascending")])
-    width, words = len(trained["pair"][0]), trained["lemma"].combine_chunks().dictionary_encode().indices.to_numpy()
-    pairs, moves = (to_matrix(trained[name].combine_chunks(), width) for name in ("pair", "move"))
-    steps = skipgram.joint_moves(moves, words, trained["count"].to_numpy() / trained["occurrences"].to_numpy())
-    return trained.select(_COUNTS).append_column("pair", from_matrix(pairs + steps[words].astype(np.float32)))
+def _step_together(trained: DataFrame, shards: int, stretch: bool) -> DataFrame:
+    """Each word of a round once, after the step that its shards take together."""
+
+    def step(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("lemma", "ascending"), ("shard", "ascending")])
+        width, words = len(rows["pair"][0]), rows["lemma"].combine_chunks().dictionary_encode().indices.to_numpy()
+        pairs, moves = (to_matrix(rows[name].combine_chunks(), width) for name in ("pair", "move"))
+        counts, firsts = rows["count"].to_numpy(), np.flatnonzero(np.diff(words, prepend=-1))
+        steps = skipgram.joint_moves(moves, words, counts / np.bincount(words, counts)[words], stretch)
+        moved = from_matrix(pairs[firsts] + steps.astype(np.float32))
+        return rows.select(["lemma", "occurrences"]).take(firsts).append_column("pair", moved)
+
+    by_word = trained.withColumn("share", F.pmod(F.hash("lemma"), F.lit(shards)))
+    return by_word.repartitionById(shards, "share").groupBy("share").applyInArrow(step, _WORDS)
 
 
 def nearest_words(model: DataFrame, words: int, neighbours: int) -> DataFrame:

@@ -26,12 +26,14 @@ def train_word_vectors(
     seed: int = 42,
     passes: int = 2,
     shards: int = word2vec.SHARDS,
+    round_lemmas: int = word2vec.ROUND_LEMMAS,
     output: str | None = None,
 ) -> DataFrame:
     """Write the folder ``lemmas``, learn a vector per lemma, save them as ``word_model`` and load that."""
     output = output or scratch_folder(spark)
     stage_folders.write_lemmas(Inputs(spark, data).lemmatized_articles(), f"{output}/lemmas")
-    jobs.learn_words(spark, f"{output}/lemmas", f"{output}/word_model", vector_size, min_count, seed, passes, shards)
+    settings = (vector_size, min_count, seed, passes, shards, round_lemmas)
+    jobs.learn_words(spark, f"{output}/lemmas", f"{output}/word_model", *settings)
     return load_word_model(spark, f"{output}/word_model")
 
 
@@ -69,10 +71,13 @@ def learned_word_neighbours(
     min_count: int = 5,
     passes: int = 6,
     shards: int = word2vec.SHARDS,
+    round_lemmas: int = word2vec.ROUND_LEMMAS,
     output: str | None = None,
 ) -> DataFrame:
     """Learn wider word vectors and list the closest words to the commonest lemmas, to assess the embedding."""
-    model = train_word_vectors(spark, data, vector_size, min_count, passes=passes, shards=shards, output=output)
+    model = train_word_vectors(
+        spark, data, vector_size, min_count, passes=passes, shards=shards, round_lemmas=round_lemmas, output=output
+    )
     return word2vec.nearest_words(model, words, neighbours)
 
 
@@ -84,6 +89,7 @@ def discover_topics(
     min_count: int = 5,
     passes: int = 6,
     shards: int = word2vec.SHARDS,
+    round_lemmas: int = word2vec.ROUND_LEMMAS,
     output: str | None = None,
 ) -> DataFrame:
     """Discover themes with word vectors wide enough to separate them.
@@ -91,7 +97,9 @@ def discover_topics(
     Saves ``word_model`` and ``cluster_model``, and writes ``cluster_sizes`` and ``cluster_lemmas`` for naming them.
     """
     output = output or scratch_folder(spark)
-    model = train_word_vectors(spark, data, vector_size, min_count, passes=passes, shards=shards, output=output)
+    model = train_word_vectors(
+        spark, data, vector_size, min_count, passes=passes, shards=shards, round_lemmas=round_lemmas, output=output
+    )
     lemmas = stage_folders.read_lemmas(spark, f"{output}/lemmas")
     vectors = word2vec.as_word_vectors(model, vector_size).average(lemmas, "lemmas")
     vectors = checkpointed(vectors.select(*ARTICLE_KEY, "lemmas", "vector"))
