@@ -19,7 +19,9 @@ from topicloom.llm.quality import MEASURES, VERDICTS, judge_quality
 from topicloom.llm.simhash import simhash_groups
 from topicloom.llm.substring_dedup import remove_repeated_passages
 from topicloom.llm.suffix_dedup import remove_repeated_bytes
+from topicloom.llm.token_files import checksum, write_token_files
 from topicloom.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_host_words
+from topicloom.sources.scratch import scratch_folder
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -96,5 +98,18 @@ def sequence_packing(spark: SparkSession, data: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack by the byte-level BPE in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``."""
-    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer_file = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     return pack_documents(docs, tokenizer_file, capacity=1024, end_id=2, with_ids=False)
+
+
+def token_output(
+    spark: SparkSession, data: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids to the new folder ``output``, and tell from the files where each lies."""
+    tokenizer_file, output = _tokenizer_file("word_bpe_49k.json", tokenizer_dir), output or scratch_folder(spark)
+    files = write_token_files(read_table(spark, data, "documents"), output, tokenizer_file, end_id=2)
+    return files.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"

@@ -21,7 +21,7 @@ from topicloom.llm.buffers import Strings, expand, offsets_of, small_batches
 from topicloom.llm.frames import on_all_cores, or_empty
 from topicloom.sources.filesystem import Location
 
-_TEXT_BYTES = 2**22
+TEXT_BYTES = 2**22
 _CACHE_BYTES = 160 * 2**20
 _CACHE_ENTRY_BYTES = 110
 _WORDS_AT_ONCE = 256
@@ -33,6 +33,15 @@ _IS_CUT = np.isin(np.arange(256), list(_CUT_BEFORE.encode()))
 # The bytes in which the UTF-8 form of a white-space character can end.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
+# The steps of tokenizers that mark word ends and drop white space, under which words are also encoded one by one.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+
 
 def token_pieces(
     docs: DataFrame,
@@ -52,35 +61,57 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    spark = docs.sparkSession
-    remote = "://" in tokenizer_file
-    definition = Location(spark, tokenizer_file).read_text() if remote else Path(tokenizer_file).read_text("utf-8")
-    encoder = spark.sparkContext.broadcast({"definition": definition, "by_word": _splits_into_words(definition)})
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     texts = on_all_cores(docs.select(F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).alias("text")))
     schema = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     pieces = texts.mapInArrow(partial(_pieces, encoder, max_length, end_id, with_ids), schema)
     return pieces.withColumnRenamed("id", id_col)
 
 
-def _splits_into_words(definition: str) -> bool:
-    """Whether a text's tokens are those of its words one after the other, as in plain byte-level BPE."""
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """A tokenizer in the JSON format of ``tokenizers``, for ``encode_documents``; executors need no copy of it."""
+    remote = "://" in tokenizer_file
+    definition = Location(spark, tokenizer_file).read_text() if remote else Path(tokenizer_file).read_text("utf-8")
     parts = json.loads(definition)
+    keeps_bytes = _is_plain_byte_level(parts)
+    by_word = (keeps_bytes or _drops_white_space(parts)) and _keeps_tokens_within_words(parts)
+    return spark.sparkContext.broadcast({"definition": definition, "by_word": by_word, "keeps_bytes": keeps_bytes})
+
+
+def encode_documents(encoder: Broadcast, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """In a task: the ids of all texts, each followed by ``end_id``, and how many belong to each."""
+    ids, offsets = _encode(encoder.value, Strings.of(texts))
+    return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
     splitter = parts.get("pre_tokenizer") or {}
+    is_altered = splitter.get("add_prefix_space") or parts.get("normalizer")
+    return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not is_altered
+
+
+def _drops_white_space(parts: dict) -> bool:
+    """Whether the text is cut by ``_WORD_SPLITTER``, after steps that do not look beyond a word."""
+    normalizer, splitter = parts.get("normalizer") or {"normalizers": []}, parts.get("pre_tokenizer") or {}
+    first, *later = splitter.get("pretokenizers", [splitter])
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or parts.get("normalizer") or parts["model"].get("dropout"))
-        and not any(token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
-        and not any(set(token["content"]) & set(_CUT_BEFORE) for token in parts["added_tokens"])
+        first == _WORD_SPLITTER
+        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
     )
 
 
+def _keeps_tokens_within_words(parts: dict) -> bool:
+    added = parts["added_tokens"]
+    reaching = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_CUT_BEFORE) for token in added)
+    return not (reaching or parts["model"].get("dropout"))
+
+
 def _pieces(
     encoder: Broadcast, max_length: int, end_id: int, with_ids: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _TEXT_BYTES):
-        ids, offsets = _encode(encoder.value, Strings.of(batch["text"]))
-        ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    for batch in small_batches(batches, TEXT_BYTES):
+        ids, n_tokens = encode_documents(encoder, batch["text"], end_id)
         document, piece = expand(-(-n_tokens // max_length))
         ends = ((n_tokens - 1) % max_length + 1)[document] + piece * max_length
         starts = np.maximum(ends - max_length, 0)
@@ -123,7 +154,8 @@ def _encode_by_word(encoder: dict, texts: Strings) -> tuple[np.ndarray, np.ndarr
     encoded = np.fromiter(map(encoder["known"].get, distinct), object)
     missing = np.flatnonzero(~encoded.astype(bool))
     if len(missing):
-        encoded[missing] = np.fromiter(_encode_words(encoder, distinct[missing]), object)
+        encode_words = _encode_words if encoder["keeps_bytes"] else _encode_altered_words
+        encoded[missing] = np.fromiter(encode_words(encoder, distinct[missing]), object)
         encoder["known"].update(zip(distinct[missing], encoded[missing]))
         encoder["stored_bytes"] += _CACHE_ENTRY_BYTES * len(missing) + 3 * sum(map(len, distinct[missing]))
     tokens = Strings.of(pa.array(encoded, pa.large_binary()).take(words.indices))
@@ -146,6 +178,15 @@ def _encode_words(encoder: dict, words: np.ndarray) -> Iterator[bytes]:
         yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
 
 
+def _encode_altered_words(encoder: dict, words: np.ndarray) -> Iterator[bytes]:
+    """The same for a tokenizer that changes or drops bytes, and so has to say which word each token is from."""
+    for group in batched(words, _WORDS_AT_ONCE):
+        decoded = [word.decode(errors="replace") for word in group]
+        found = encoder["tokenizer"].encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        cuts, packed = 4 * np.searchsorted(found.word_ids, range(len(group) + 1)), np.array(found.ids, "<u4").tobytes()
+        yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
+
+
 def _word_cuts(texts: Strings) -> np.ndarray:
     """Places that no token spans: the ends of texts, a space after a visible character, a stop after a letter."""
     data = texts.data
