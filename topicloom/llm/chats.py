@@ -1,16 +1,16 @@
 """Rendering logged conversations for training, without the snapshots that later ones contain.
 
-A chat log often stores a conversation again after every turn. Each turn gets a 128-bit hash, and the running
-XOR of those is a rolling hash of every prefix of turns. A conversation whose whole hash is that of a proper
-prefix of another is such a snapshot, and an anti-join leaves the maximal ones. Only hashes are shuffled for
-this; the texts are shuffled once, to be rendered.
+A chat log often stores a conversation again after every turn. Each turn gets a 128-bit hash of its rank and content,
+and the running XOR of those is a rolling hash of every prefix of turns. A conversation whose whole hash is that of
+a proper prefix of another is such a snapshot, and an anti-join leaves the maximal ones. Only hashes are shuffled for
+this, in segments of bounded size; the texts are shuffled once, to be rendered.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicloom.llm.frames import look_up, or_empty, stored
@@ -18,6 +18,9 @@ from topicloom.llm.ranges import sortable_hex
 
 _HALVES = ("high", "low")
 
+# A long conversation is ranked and hashed in segments of about so many turns. That does not show in the result.
+SEGMENT_TURNS = 512
+
 
 @dataclass(frozen=True)
 class Template:
@@ -28,11 +31,17 @@ class Template:
     after_text: str = "<|im_end|>\n"
     trained_roles: tuple[str, ...] = ("assistant",)
 
+    @property
+    def markers(self) -> list[str]:
+        """What tells a model where turns begin and end. A single character or white space cannot."""
+        parts = (self.before_role, self.before_text, self.after_text)
+        return [part.strip() for part in parts if len(part.strip()) > 1]
+
 
 def format_chats(
     turns: DataFrame,
     template: Template = Template(),
-    part_turns: int = 512,
+    part_turns: int | None = None,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -41,16 +50,17 @@ def format_chats(
     """Render the conversations that are no prefix of another; of equal ones, that with the smallest id.
 
     Returns the id, ``part``, ``n_parts``, ``n_turns`` (of the conversation), ``n_copies`` (conversations equal to
-    it, itself included), the rendered ``text`` and ``trained_spans``, the characters that a model should
-    learn to write (from 0, end excluded). A conversation is one row unless its turn numbers go beyond
-    ``part_turns``; then its parts, in order, are its whole text, and no task ever holds all of it.
-
-    Turns are equal if their number, role and text are, and a repeated row counts once. Different turns with
-    one number all stay, in the order of their hashes; turns without a number come first. A null role is
-    ``unknown`` and a null text is empty. Rows without a conversation id belong to none and are left out.
-    Other columns are ignored, and an empty table gives no rows.
+    it, itself included), the rendered ``text``, ``trained_spans``, the characters that a model should learn to
+    write (from 0, end excluded), and ``n_escaped``. A conversation is one row, however many turns and however long
+    texts it has. Only on request is it cut after every ``part_turns`` turns; no task then holds all of it.
+
+    Turn numbers give the order and nothing else: turns are equal if their role and text are. A repeated row counts
+    once. Different turns with one number all stay, in the order of their hashes; turns without a number come first.
+    So that no content can pose as a turn, a backslash breaks up the template's markers in a text or role, and stands
+    for ``before_text`` in a role; ``n_escaped`` counts those turns. A null role is ``unknown`` and a null text is
+    empty. Rows without a conversation id are left out. Other columns are ignored, and an empty table gives no rows.
     """
-    if part_turns < 1:
+    if part_turns is not None and part_turns < 1:
         raise ValueError("part_turns must be positive")
     rows = turns.select(
         F.col(id_col).alias("id"),
@@ -58,31 +68,46 @@ def format_chats(
         F.coalesce(role_col, F.lit("unknown")).alias("role"),
         or_empty(text_col).alias("text"),
     )
-    content = (F.col("turn").isNull(), "turn", "role", "text")
-    hashed = rows.where("id is not null").withColumns({half: F.xxhash64(F.lit(half), *content) for half in _HALVES})
-    placed = _with_segments(hashed, part_turns)
-
-    in_order = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, "role", "text"))).alias("turns")
-    parts = placed.groupBy("id", "segment").agg(in_order).join(_maximal_segments(placed), ["id", "segment"])
-    return parts.select(
+    placed = _with_segments(rows.where("id is not null").select("*", *_hash_of("role", "text")))
+    hashes = stored(placed.select("id", "segment", "turn", *_HALVES).distinct())
+    sizes = hashes.groupBy("id", "segment").count()
+    starts = stored(sizes.select("id", "segment", F.zeroifnull(F.sum("count").over(_earlier())).alias("first_rank")))
+
+    in_order = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, "role", "text", "is_escaped"))).alias("turns")
+    if part_turns is None:
+        parts = _escaped(placed, template).groupBy("id").agg(F.lit(0).cast("bigint").alias("part"), in_order)
+    else:
+        ranked = _escaped(_ranked(placed.distinct(), starts), template)
+        parts = ranked.groupBy("id", F.expr(f"rank div {part_turns}").alias("part")).agg(in_order)
+    return parts.join(_maximal(_ranked(hashes, starts)), "id").select(
         F.col("id").alias(id_col),
         "part",
-        "n_parts",
+        F.ceil(F.col("n_turns") / (part_turns or F.col("n_turns"))).alias("n_parts"),
         "n_turns",
         "n_copies",
         F.concat_ws("", F.transform("turns", lambda turn: F.concat(*_rendered(turn, template)))).alias("text"),
         _trained_spans(F.col("turns"), template).alias("trained_spans"),
+        F.size(F.array_remove("turns.is_escaped", False)).alias("n_escaped"),
     )
 
 
-def _with_segments(turns: DataFrame, part_turns: int) -> DataFrame:
+def _hash_of(*content: str) -> list[Column]:
+    return [F.xxhash64(F.lit(half), *content).alias(half) for half in _HALVES]
+
+
+def _earlier() -> WindowSpec:
+    """A conversation's segments before the current one."""
+    return Window.partitionBy("id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_segments(turns: DataFrame) -> DataFrame:
     """Add a ``segment`` that sorts as the turns do and holds a bounded number of a conversation's turns.
 
     It is a span of turn numbers. Where many turns share their numbers, it is one number and a range of hashes.
     """
-    span = F.greatest(F.expr(f"turn div {part_turns}"), F.lit(0))
+    span = F.greatest(F.expr(f"turn div {SEGMENT_TURNS}"), F.lit(0))
     spans = turns.withColumn("span", F.xxhash64("id", span))
-    lanes = F.ceil(F.approx_count_distinct("high", 0.1) / part_turns).alias("lanes")
+    lanes = F.ceil(F.approx_count_distinct(F.xxhash64("turn", "high"), 0.1) / SEGMENT_TURNS).alias("lanes")
     crowded = stored(spans.groupBy("span").agg(lanes).where("lanes > 2"))
     lane = F.floor((F.col("high") / 2.0**64 + 0.5) * F.col("lanes"))
     number = F.coalesce(F.concat(F.lit("1"), sortable_hex(F.col("turn"))), F.lit("0"))
@@ -90,32 +115,50 @@ def _with_segments(turns: DataFrame, part_turns: int) -> DataFrame:
     return look_up(spans, crowded, "span").withColumn("segment", segment)
 
 
-def _maximal_segments(placed: DataFrame) -> DataFrame:
-    """The segments of the conversations that stay, with ``part``, ``n_parts``, ``n_turns`` and ``n_copies``."""
-    hashes = stored(placed.select("id", "segment", "turn", *_HALVES).distinct())
-    whole = Window.partitionBy("id")
-    before = whole.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(F.coalesce(F.bit_xor(half).over(before), F.lit(0)).alias(half) for half in _HALVES))
+def _ranked(turns: DataFrame, starts: DataFrame) -> DataFrame:
+    """Distinct turns with their ``rank`` in their conversation, from 0."""
+    in_segment = F.row_number().over(Window.partitionBy("id", "segment").orderBy("turn", *_HALVES))
+    return turns.join(starts, ["id", "segment"]).withColumn("rank", F.col("first_rank") + in_segment - 1)
+
+
+def _maximal(ranked: DataFrame) -> DataFrame:
+    """The ``id``, ``n_turns`` and ``n_copies`` of the conversations that stay."""
+    hashes, whole = ranked.select("id", "segment", "rank", *_hash_of("rank", *_HALVES)), Window.partitionBy("id")
     segments = stored(
         hashes.groupBy("id", "segment")
         .agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HALVES))
         .select(
             "id",
             "segment",
-            F.count("*").over(before).alias("part"),
-            F.count("*").over(whole).alias("n_parts"),
+            (F.count("*").over(_earlier()) == 0).alias("is_first"),
             F.sum("size").over(whole).alias("n_turns"),
-            carry.alias("carry"),
+            F.struct(*(F.zeroifnull(F.bit_xor(half).over(_earlier())).alias(half) for half in _HALVES)).alias("carry"),
             F.struct(*(F.bit_xor(half).over(whole).alias(half) for half in _HALVES)).alias("whole"),
         )
     )
 
-    so_far = Window.partitionBy("id", "segment").orderBy("turn", *_HALVES)
+    so_far = Window.partitionBy("id", "segment").orderBy("rank")
     rolling = F.struct(*(F.bit_xor(half).over(so_far).bitwiseXOR(F.col("carry")[half]).alias(half) for half in _HALVES))
     prefixes = hashes.join(segments, ["id", "segment"]).select("whole", rolling.alias("prefix"))
     continued = prefixes.where("prefix != whole").select(F.col("prefix").alias("whole")).distinct()
-    distinct = segments.where("part = 0").groupBy("whole").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-    return segments.join(distinct.join(continued, "whole", "left_anti").drop("whole"), "id")
+    alike = segments.where("is_first").groupBy("whole", "n_turns")
+    distinct = alike.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
+    return distinct.join(continued, "whole", "left_anti").drop("whole")
+
+
+def _escaped(turns: DataFrame, template: Template) -> DataFrame:
+    """The turns without any marker in their role or text, and whether that changed them as ``is_escaped``."""
+
+    def broken_up(content: Column) -> Column:
+        # The lookahead also finds markers that overlap; the plain search spares most texts the pattern.
+        pattern = "|".join(rf"\Q{marker}\E" for marker in template.markers)
+        has_marker = F.array_contains(F.array(F.lit(False), *map(content.contains, template.markers)), True)
+        return F.when(has_marker, F.regexp_replace(content, f"(?={pattern})(.)", r"$1\\")).otherwise(content)
+
+    role, text = broken_up(F.replace("role", F.lit(template.before_text), F.lit("\\"))), broken_up(F.col("text"))
+    safe = turns.withColumns({"safe_role": role, "safe_text": text})
+    is_escaped = F.expr("safe_role != role or safe_text != text")
+    return safe.withColumns({"role": F.col("safe_role"), "text": F.col("safe_text"), "is_escaped": is_escaped})
 
 
 def _rendered(turn: Column, template: Template) -> tuple[Column, Column]:
