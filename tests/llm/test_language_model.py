@@ -1,12 +1,15 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, fetch
 from tests.llm.documents import frame, odd_documents, prose, with_clashing_columns, words_of
-from topicloom.llm.hash_arrays import Shard
+from topicloom.llm import language_model, queries
+from topicloom.llm.hash_arrays import MAX_FILES, MappedTable, Shards, join_file, shard_file
 from topicloom.llm.language_model import NgramModel, fit_ngram_model
 
 
@@ -51,11 +54,11 @@ class KneserNeyByHand:
         return doc_id, len(ngrams), sum(map(bool, counts)), base, score, 10 ** (-score / len(ngrams))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 40_000), (3, 1_400), (4, 40_000)])
+def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
     training = [*odd_documents(), (7, "one"), (7, "one")]
     scored = [*training, (None, prose(30, 200)), (300, "never seen words, the of")]
-    fit_ngram_model(with_clashing_columns(frame(spark, training)), order, str(tmp_path / "a b"), shard_bytes=40_000)
+    fit_ngram_model(with_clashing_columns(frame(spark, training)), order, str(tmp_path / "a b"), shard_bytes)
     by_hand = KneserNeyByHand([text for _, text in training], order)
     scores = NgramModel.load(spark, str(tmp_path / "a b")).score(with_clashing_columns(frame(spark, scored), "score"))
     assert_rows(scores, [by_hand.row(*doc) for doc in scored])
@@ -73,13 +76,55 @@ def test_no_training_text(spark):
     assert model.score(frame(spark, [])).collect() == []
 
 
+def test_the_query_learns_from_four_fifths_and_scores_all(spark, tiny_tables):
+    docs = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist()]
+    held_out = {key: zlib.crc32(str(key).encode()) % 5 == 1 for key, _ in docs}
+    by_hand = KneserNeyByHand([text for key, text in docs if not held_out[key]], 3)
+    rows = [by_hand.row(*doc) for doc in docs]
+    expected = [(key, held_out[key], *own[:2], by_hand.frequencies.total(), *own[2:]) for key, *own in rows]
+    assert_rows(queries.perplexity_scores(spark, tiny_tables), expected)
+
+
+def test_a_model_in_a_store_that_only_spark_reads_is_copied_to_the_executors(spark, tmp_path):
+    docs = frame(spark, [(number, prose(number, 200)) for number in range(5)])
+    expected = fit_ngram_model(docs, 2, str(tmp_path)).score(docs).collect()
+    # A mount table stands in for the remote store. Executors take their Hadoop settings from Spark's own.
+    context, link = spark.sparkContext._jsc, "fs.viewfs.mounttable.models.link./prose"
+    context.hadoopConfiguration().set(link, tmp_path.as_uri())
+    context.sc().env().conf().set(f"spark.hadoop.{link}", tmp_path.as_uri())
+    remote = NgramModel.load(spark, "viewfs://models/prose")
+    assert remote.uri.startswith("viewfs:")
+    assert_rows(remote.score(docs), expected)
+
+
+def test_ngrams_whose_sort_keys_collide_are_still_counted_once(monkeypatch):
+    monkeypatch.setattr(language_model, "hash_rows", lambda columns: columns[0].view(np.uint64) << np.uint64(63))
+    ngrams = np.random.default_rng(0).integers(4, size=(3, 2_000))
+    words, (counts,) = language_model._add_up(list(ngrams), [np.ones(2_000, np.int64)])
+    assert sorted(zip(zip(*words), counts)) == sorted(Counter(zip(*ngrams)).items())
+    assert (np.diff(words[0]) >= 0).all()
+
+
 @pytest.mark.parametrize("size", [0, 1, 17, 5000])
 @pytest.mark.parametrize("key_type", [np.uint32, np.uint64])
 def test_a_mapped_shard_finds_just_its_hashes(tmp_path, size, key_type):
     hashes = np.random.default_rng(0).integers(0, 2**64, 2 * size + 5, np.uint64)
     values = np.stack([np.arange(size) % 300, np.full(size, 2**40)])
-    Shard.build(hashes[:size], values, key_type).write((tmp_path / "shard").as_uri())
-    shard = Shard.map(str(tmp_path / "shard"), 2)
-    present, found = shard.find(hashes)
+    Shards.build(hashes[:size], values, key_type).write((tmp_path / "shard").as_uri())
+    shard = Shards.map(str(tmp_path / "shard"))
+    present, found = shard.find(np.zeros(len(hashes), int), hashes)
     assert present.tolist() == list(range(size)) and found.tolist() == values.T.tolist()
     assert not shard.keys.flags.owndata or not size
+
+
+def test_a_thousand_shards_are_searched_in_a_few_files(tmp_path):
+    rng, n_shards = np.random.default_rng(0), 1_000
+    hashes, shards = rng.integers(0, 2**64, 40_000, np.uint64), (n_shards * rng.random(40_000) ** 8).astype(int)
+    values = np.stack([np.arange(40_000) + 1, shards**3]) * (np.arange(40_000) < 20_000)
+    for shard in range(n_shards):
+        own = np.flatnonzero(shards[:20_000] == shard)
+        Shards.build(hashes[own], values[:, own], np.uint32).write(shard_file(tmp_path.as_uri(), shard))
+    for first in [*range(0, n_shards, math.ceil(n_shards / MAX_FILES)), 0]:
+        join_file(tmp_path.as_uri(), first, n_shards)
+    assert len(list(tmp_path.iterdir())) <= MAX_FILES
+    assert (MappedTable(str(tmp_path), n_shards, 2).look_up(shards, hashes) == values).all()

@@ -1,39 +1,52 @@
-"""Large read-only lookup tables as shards of sorted hashes, which tasks write and workers map into memory."""
+"""Large read-only lookup tables as shards of sorted hashes, which tasks write and workers map into memory.
+
+A table has as many shards as counting it took tasks. They are then laid end to end in at most ``MAX_FILES`` files,
+each of which a batch searches at once, so what a lookup costs does not grow with the number of shards.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from topicloom.llm.buffers import classes_of, hash_rows, offsets_of, run_heads
 from topicloom.sources.filesystem import open_in_task
 
+MAX_FILES = 64
+
 _HASHES_PER_CELL = 16
 
-# Well below the number of mappings that a process may have.
-_MAPPED_SHARDS = 8192
+# A file starts with the types and shapes of its arrays as JSON. Their bytes follow, each from a multiple of eight.
+_HEADER_BYTES = 512
+_ALIGNMENT = 8
 
 
-class Shard(NamedTuple):
-    """Sorted hashes, each with the number of its row among the distinct ``values``.
+class Shards(NamedTuple):
+    """One or more shards end to end. A shard has sorted hashes, each with its row among the distinct ``values``.
 
     A hash's top bits choose a cell of the ``directory``, which tells where its ``keys`` are. Keys of 32
     bits mistake an absent hash for a present one about once in 300 million lookups, at any size.
+    ``starts`` has a row each for where the shards begin in the directory, the keys and the values.
     """
 
+    starts: np.ndarray
     directory: np.ndarray
     keys: np.ndarray
     codes: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def build(cls, hashes: np.ndarray, values: np.ndarray, key_type: type) -> Shard:
-        """``values`` has one column for each hash."""
+    def build(cls, hashes: np.ndarray, values: np.ndarray, key_type: type) -> Shards:
+        """One shard. ``values`` has one column for each hash."""
         n_cells = len(hashes) // _HASHES_PER_CELL + 1
         cells, keys = _cells(hashes, n_cells), hashes.astype(key_type)
         order = np.argsort(hashes if key_type is np.uint64 else cells << 32 | keys)
@@ -41,60 +54,144 @@ class Shard(NamedTuple):
         distinct = np.zeros((codes.max(initial=-1) + 1, len(values)), np.int64)
         distinct[codes] = values.T
         directory = offsets_of(np.bincount(cells, minlength=n_cells))
-        return cls(_narrowed(directory), keys[order], _narrowed(codes)[order], _narrowed(distinct))
+        starts = np.array([[0, len(array)] for array in (directory, keys, distinct)])
+        return cls(starts, _narrowed(directory), keys[order], _narrowed(codes)[order], _narrowed(distinct))
 
     @classmethod
-    def map(cls, path: str, width: int) -> Shard:
+    def map(cls, path: str) -> Shards:
         with pa.memory_map(path) as file:
-            *arrays, values = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
-        return cls(*arrays, values.reshape(-1, width))
+            return cls(*(_read_array(file, number) for number in range(len(cls._fields))))
 
     def write(self, uri: str) -> None:
-        """Save as an Arrow file, which appears whole or not at all, so a task may be repeated."""
-        filesystem, path = open_in_task(uri)
-        lists = [pa.LargeListArray.from_arrays([0, array.size], array.ravel()) for array in self]
-        batch, draft = pa.record_batch(lists, names=self._fields), f"{path}.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
-        filesystem.move(draft, path)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the hashes that are present, and their values, by binary search in their cells."""
+        _write_arrays(uri, [(array.dtype.str, array.shape) for array in self], [[array] for array in self])
+
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the hashes that are in their shards, and their values, by binary search in their cells."""
         if not len(self.keys):
             return np.empty(0, np.int64), self.values
-        cells, wanted = _cells(hashes, len(self.directory) - 1), hashes.astype(self.keys.dtype)
-        places, lasts = self.directory[cells].astype(np.int64), self.directory[cells + 1].astype(np.int64) - 1
+        first_cells, first_keys, first_values = self.starts
+        cells = first_cells[shards] + _cells(hashes, (np.diff(first_cells) - 1)[shards])
+        wanted, base = hashes.astype(self.keys.dtype), first_keys[shards]
+        places, lasts = base + self.directory[cells], base + self.directory[cells + 1] - 1
         filled = places <= lasts
         for power in reversed(range(int((lasts - places).max()).bit_length())):
             further = np.minimum(places + 2**power, lasts)
             places = np.where(self.keys[further] <= wanted, further, places)
         present = np.flatnonzero(filled & (self.keys.take(places, mode="clip") == wanted))
-        return present, self.values[self.codes[places[present]]]
+        return present, self.values[first_values[shards[present]] + self.codes[places[present]]]
 
 
 class MappedTable:
-    """A task's view of the shards in a folder. Pages are read when a lookup needs them, and shared by all workers."""
+    """A task's view of the joined shards in a folder. Pages are read when needed, and shared by all workers."""
 
     def __init__(self, folder: str, n_shards: int, width: int):
-        self._n_shards, self._width = n_shards, width
-        self.shard = lru_cache(_MAPPED_SHARDS)(lambda number: Shard.map(shard_file(folder, number), width))
+        self._per_file, self._width = _shards_per_file(n_shards), width
+        self._file = cache(lambda number: Shards.map(shard_file(folder, number * self._per_file, self._per_file)))
 
     def look_up(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The values of the hashes in their shards, one column each; zeros for those that are absent."""
-        order = np.argsort(shards.astype(np.min_scalar_type(self._n_shards)), kind="stable")
-        shards, hashes = shards[order], hashes[order]
+        shards = shards.astype(np.int64)
+        files = (shards // self._per_file).astype(np.min_scalar_type(MAX_FILES))
+        order = np.argsort(files, kind="stable")
+        files, shards, hashes = files[order], shards[order], hashes[order]
         found = np.zeros((len(hashes), self._width), np.int64)
-        for start, end in pairwise(np.append(np.flatnonzero(run_heads(shards)), len(shards))):
-            present, values = self.shard(int(shards[start])).find(hashes[start:end])
+        for start, end in pairwise(np.append(np.flatnonzero(run_heads(files)), len(files))):
+            number = int(files[start])
+            present, values = self._file(number).find(shards[start:end] - number * self._per_file, hashes[start:end])
             found[order[start + present]] = values
         return found.T
 
+    def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of values in a shard, and how many hashes have each."""
+        number, place = divmod(shard, self._per_file)
+        file = self._file(number)
+        _, keys, values = (slice(*starts[place : place + 2]) for starts in file.starts)
+        return file.values[values], np.bincount(file.codes[keys])
+
+
+def shard_file(folder: str, first: int, count: int = 1) -> str:
+    """The file with so many shards from the first on."""
+    return f"{folder}/{first}-{count}.shards"
+
+
+def join_shards(spark: SparkSession, uri: str, n_shards: int) -> None:
+    """Replace the files of single shards in a folder by those that ``MappedTable`` reads, unless they are the same."""
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch["id"].to_pylist():
+                join_file(uri, first, n_shards)
+            yield batch
+
+    if (per_file := _shards_per_file(n_shards)) > 1:
+        firsts = spark.range(0, n_shards, per_file, math.ceil(n_shards / per_file))
+        firsts.mapInArrow(join, firsts.schema).count()
+
+
+def join_file(uri: str, first: int, n_shards: int) -> None:
+    """In a task: copy the shards of one file into it, one array of one shard at a time. It may be repeated."""
+    (filesystem, folder), per_file = open_in_task(uri), _shards_per_file(n_shards)
+    paths = [shard_file(folder, shard) for shard in range(first, min(first + per_file, n_shards))]
+
+    def of_each(read: Callable[[pa.NativeFile], object]) -> Iterator:
+        for path in paths:
+            with filesystem.open_input_file(path) as file:
+                yield read(file)
+
+    if not filesystem.get_file_info(shard_file(folder, first, per_file)).is_file:
+        sizes = np.column_stack([own[:, 1] for own in of_each(partial(_read_array, number=0))])
+        starts = np.stack([offsets_of(own) for own in sizes])
+        layouts = [_joined_layout(own) for own in zip(*of_each(_read_layouts))]
+        layouts[0] = (starts.dtype.str, starts.shape)
+        pieces = [of_each(partial(_read_array, number=number)) for number in range(1, len(Shards._fields))]
+        _write_arrays(shard_file(uri, first, per_file), layouts, [[starts], *pieces])
+    for single in filesystem.get_file_info(paths):
+        if single.is_file:
+            filesystem.delete_file(single.path)
+
+
+# An array's type and shape.
+_Layout = tuple[str, Sequence[int]]
+
+
+def _joined_layout(layouts: Sequence[_Layout]) -> _Layout:
+    kinds, shapes = zip(*layouts)
+    return np.result_type(*set(kinds)).str, (sum(shape[0] for shape in shapes), *shapes[0][1:])
+
+
+def _size(layout: _Layout) -> int:
+    return np.dtype(layout[0]).itemsize * math.prod(layout[1])
+
+
+def _write_arrays(uri: str, layouts: Sequence[_Layout], pieces: Sequence[Iterable[np.ndarray]]) -> None:
+    """The file appears whole or not at all, so a task may be repeated."""
+    filesystem, path = open_in_task(uri)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(draft) as sink:
+        sink.write(json.dumps(layouts).encode().ljust(_HEADER_BYTES))
+        for layout, own in zip(layouts, pieces):
+            for piece in own:
+                sink.write(piece.astype(layout[0], copy=False).tobytes())
+            sink.write(bytes(-_size(layout) % _ALIGNMENT))
+    filesystem.move(draft, path)
+
+
+def _read_layouts(file: pa.NativeFile) -> list[_Layout]:
+    return json.loads(file.read_at(_HEADER_BYTES, 0))
+
+
+def _read_array(file: pa.NativeFile, number: int) -> np.ndarray:
+    layouts = _read_layouts(file)
+    file.seek(_HEADER_BYTES + sum(size + -size % _ALIGNMENT for size in map(_size, layouts[:number])))
+    kind, shape = layouts[number]
+    return np.frombuffer(file.read_buffer(_size(layouts[number])), kind).reshape(shape)
+
 
-def shard_file(folder: str, number: int) -> str:
-    return f"{folder}/{number}.arrow"
+def _shards_per_file(n_shards: int) -> int:
+    return math.ceil(n_shards / MAX_FILES)
 
 
-def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
+def _cells(hashes: np.ndarray, n_cells: int | np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).view(np.int64) * n_cells >> 32
 
 

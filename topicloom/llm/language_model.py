@@ -2,8 +2,8 @@
 
 Spark counts the words, then the longest n-grams, and derives each shorter order from the one above it. Every
 count is spread by the hash of its whole n-gram and added up before it is shuffled, so no word is a hot
-key. Nothing is pruned. Each counting task writes one shard of sorted hashes; scoring maps the shards into
-memory and needs no shuffle.
+key. Nothing is pruned. Each counting task writes one shard of sorted hashes, and the shards are joined into a
+few files; scoring maps those into memory and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.buffers import Strings, hash_rows, lower_ascii, run_heads, scramble, small_batches, split_words
 from topicloom.llm.frames import on_all_cores, or_empty, shuffle_partitions
-from topicloom.llm.hash_arrays import MappedTable, Shard, shard_file
+from topicloom.llm.hash_arrays import MappedTable, Shards, join_shards, shard_file
 from topicloom.llm.parcels import PARCELS, Exchange
 from topicloom.sources.filesystem import Location, open_in_task
 from topicloom.sources.scratch import scratch_folder
@@ -67,6 +67,11 @@ class _Table:
     def addressed(self, words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple[np.ndarray, pa.Table]:
         return self.address(words)[0], pa.table([*words, *values], names=self.exchange.columns)
 
+    def finish(self, spark: SparkSession) -> None:
+        """Make the written shards ready to be mapped."""
+        join_shards(spark, self.uri, self.n_shards)
+        self.distribute(spark)
+
     def distribute(self, spark: SparkSession) -> None:
         """Files in a remote store cannot be mapped, so Spark gives each executor a copy of those."""
         if not self.uri.startswith("file:"):
@@ -173,13 +178,13 @@ def fit_ngram_model(
         Location(spark, f"{folder}/{model.name}-{length}").make_folder()
 
     _write_table(texts.mapInArrow(partial(_count_words, tables[0]), PARCELS), tables, 0).count()
-    tables[0].distribute(spark)
+    tables[0].finish(spark)
     parcels = texts.mapInArrow(partial(_count_ngrams, tables), PARCELS)
     for length in range(order, 0, -1):
         parcels = _write_table(parcels, tables, length)
     parcels.count()
     for table in tables[1:]:
-        table.distribute(spark)
+        table.finish(spark)
 
     shards = spark.range(n_shards).mapInArrow(partial(_summarize, tables), "length int, figures array<bigint>")
     sums = shards.groupBy("length").agg(F.array(*(F.sum(F.col("figures")[place]) for place in range(6))))
@@ -210,9 +215,18 @@ def _tokens(texts: pa.Array, vocabulary: _Table, mapped: MappedTable, order: int
 def _add_up(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct n-grams, sorted by their first word, and the sums of their values."""
     id_bits = np.uint64(int(words[0].max(initial=1)).bit_length())
-    order = np.argsort(words[0].view(np.uint64) << (np.uint64(64) - id_bits) | hash_rows(words[1:]) >> id_bits)
-    words = [column[order] for column in words]
-    heads = np.flatnonzero(run_heads(*words))
+    keys = words[0].view(np.uint64) << (np.uint64(64) - id_bits) | hash_rows(words[1:]) >> id_bits
+    order = np.argsort(keys)
+    keys, words = keys[order], [column[order] for column in words]
+    is_head = run_heads(*words)
+    if (colliding := is_head & ~run_heads(keys)).any():
+        # Different n-grams under one key may lie interleaved, so those few are sorted by their words.
+        tied = np.flatnonzero(np.isin(keys, keys[colliding]))
+        untied = tied[np.lexsort([*(column[tied] for column in words), keys[tied]])]
+        for column in (order, *words):
+            column[tied] = column[untied]
+        is_head = run_heads(*words)
+    heads = np.flatnonzero(is_head)
     ends = np.append(heads, len(order))[1:] - 1
     return [column[heads] for column in words], [np.diff(np.cumsum(own[order])[ends], prepend=0) for own in values]
 
@@ -242,7 +256,7 @@ def _write_table(parcels: DataFrame, tables: list[_Table], length: int) -> DataF
         words, values = _add_up(columns[:length], columns[length:]) if length else _number_words(*columns, table, shard)
         del columns
         key_type = np.uint32 if length else np.uint64
-        Shard.build(table.address(words)[1], np.stack(values), key_type).write(shard_file(table.uri, shard))
+        Shards.build(table.address(words)[1], np.stack(values), key_type).write(shard_file(table.uri, shard))
         return shorter.exchange.send(_shorten(words, values[0], shorter) if length > 1 else [])
 
     return table.exchange.deliver(parcels, every_bucket=True).applyInArrow(write, PARCELS)
@@ -267,11 +281,11 @@ def _shorten(words: list[np.ndarray], counts: np.ndarray, shorter: _Table) -> It
 
 
 def _summarize(tables: list[_Table], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    figures = np.zeros((len(tables), 6), np.int64)
+    figures, mapped = np.zeros((len(tables), 6), np.int64), [table.mapped() for table in tables]
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
         for table in (table for table in tables if number < table.n_shards):
-            shard = table.mapped().shard(number)
-            counts, uses = shard.values[:, 0].astype(np.int64), np.bincount(shard.codes)
+            values, uses = mapped[table.length].value_counts(number)
+            counts = values[:, 0].astype(np.int64)
             figures[table.length] += np.stack([counts, counts > 0, *(counts == rare for rare in (1, 2, 3, 4))]) @ uses
     yield pa.record_batch({"length": np.arange(len(tables), dtype=np.int32), "figures": figures.tolist()})
 
