@@ -13,3 +13,9 @@ def tiny_tables() -> str:
 def labelled_tables() -> str:
     """Tables with enough labelled documents to measure accuracy on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_tables() -> str:
+    """Tables in which every site has enough pages to learn from."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -1,17 +1,19 @@
 """Filtering URLs by rules and, where no rule fits, by gradient-boosted trees on what a URL looks like.
 
-MLlib fits the trees. They then become one SQL expression, so judging URLs takes built-in functions only.
+The features are built-in expressions, and MLlib fits and applies the trees in the JVM, so no Python runs on the
+executors. Beside measures of a URL's form, they hold what the labels say of its host's words and suffixes.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ UNWANTED_HOST_WORDS = (
 # The host suffixes whose statistics are features, by their number of labels.
 _SUFFIX_LABELS = (1, 2)
 
-# A labelled URL's suffix statistics come from the other folds, so that its own label is not among its features.
+# A labelled URL's statistics come from the other folds, so that its own label is not among its features.
 _FOLDS = 5
 
-# A suffix's share of blocked URLs is drawn towards the overall share as by so many URLs.
+# A word's or suffix's share of blocked URLs is drawn towards the overall share as by so many URLs.
 _SMOOTHING = 20
 
 _ROWS_PER_TRAINING_TASK = 25_000
@@ -48,12 +50,26 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees as an SQL expression for the log odds of blocking, with the suffix statistics that it reads."""
+    """Boosted trees, and per word and suffix of a host how many URLs of each fold were ``seen`` and ``blocked``.
 
-    log_odds: str
-    suffixes: DataFrame
+    Without ``trees``, a URL is blocked just if all labelled ones were.
+    """
+
+    trees: PipelineModel | None
+    statistics: DataFrame
     blocked_share: float
 
+    def features(self, urls: DataFrame) -> DataFrame:
+        """Rows of a ``url`` that is not null, with its ``host``, its ``path`` and the struct ``features``."""
+        return _with_features(urls.withColumn("fold", F.lit(None).cast("int")), self.statistics, self.blocked_share)
+
+    def judge(self, urls: DataFrame) -> DataFrame:
+        """The same with the ``block_probability``."""
+        if self.trees is None:
+            return self.features(urls).withColumn("block_probability", F.lit(float(self.blocked_share == 1)))
+        scored = self.trees.transform(self.features(urls).select("*", "features.*"))
+        return scored.withColumn("block_probability", vector_to_array(F.col("probability"))[1])
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
@@ -67,10 +83,13 @@ def path_of(url: Column) -> Column:
 
 
 def label_by_host_words(urls: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS, url_col: str = "url") -> DataFrame:
-    """Weak labels for want of reviewed ones: ``url``, and ``blocked`` if its host has one of the words."""
-    parts = F.split(host_of(F.col(url_col)), "[^a-z]+")
+    """Weak labels for want of reviewed ones: ``url``, and ``blocked`` if its host has one of the words.
+
+    A URL that is null or has no host is not blocked. Repeated rows stay, and other columns are dropped.
+    """
     listed = F.lit(list(words)).cast("array<string>")
-    return urls.select(F.col(url_col).alias("url"), F.arrays_overlap(parts, listed).alias("blocked"))
+    blocked = F.arrays_overlap(_words_of(host_of(F.col(url_col))), listed)
+    return urls.select(F.col(url_col).alias("url"), blocked.alias("blocked"))
 
 
 def fit_url_model(
@@ -79,45 +98,45 @@ def fit_url_model(
     n_trees: int = 12,
     max_depth: int = 4,
     seed: int = 0,
+    for_new_hosts: bool = False,
     url_col: str = "url",
     label_col: str = "blocked",
 ) -> UrlModel:
     """Learn to tell blocked URLs from others.
 
-    Suffix statistics cover all labelled rows; the trees are fitted to at most ``max_examples`` of their
-    distinct URLs, drawn by hash. Rows with a null URL or label are ignored. With one class only, or no
-    rows, the model is a constant that blocks just if all examples were blocked.
+    The statistics cover all labelled rows; the trees are fitted to at most ``max_examples`` of their distinct URLs,
+    drawn by hash. An example's statistics leave out its own URL, or ``for_new_hosts`` its whole host: the trees then
+    rely on them only as far as they carry over to other hosts, which takes labels for many. Rows with a null URL or
+    label are ignored. With one class only among the examples, or none, the model has no trees.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("boolean").cast("int").alias("label"))
-    rows = rows.dropna().withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int"))
-    n_urls, share = rows.agg(F.approx_count_distinct("url"), F.avg("label")).first()
+    host = host_of(F.col("url"))
+    fold = F.pmod(F.xxhash64(host if for_new_hosts else "url"), F.lit(_FOLDS)).cast("int")
+    rows = rows.dropna().withColumn("fold", fold)
+    n_urls, share = rows.agg(F.approx_count_distinct("url"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
 
     def by_fold(value: Column) -> Column:
         return F.array(*(F.sum(F.when(F.col("fold") == fold, value).otherwise(0)) for fold in range(_FOLDS)))
 
-    suffixes = stored(
-        rows.withColumn("suffix", F.explode(F.array(*map(_suffix, _SUFFIX_LABELS))))
-        .groupBy("suffix")
+    statistics = stored(
+        rows.withColumn("host", host)
+        .withColumn("part", F.explode(F.concat(_words_of(F.col("host")), F.array(*map(_suffix, _SUFFIX_LABELS)))))
+        .groupBy("part")
         .agg(by_fold(F.lit(1)).alias("seen"), by_fold(F.col("label")).alias("blocked"))
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(2**40)).alias("draw")
     drawn = rows.where(draw < 2.0**40 * 1.25 * max_examples / max(n_urls, 1)).distinct()
-    sample = drawn.orderBy(draw, "url", "label").limit(max_examples)
-    examples = stored(_with_features(sample, suffixes, share or 0.0).select("url", "label", "features.*"))
+    sample = stored(drawn.orderBy(draw, "url", "label").limit(max_examples))
+    examples = stored(_with_features(sample, statistics, share).select("url", "label", "features.*"))
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return UrlModel("double('inf')" if highest else "double('-inf')", suffixes, share or 0.0)
+        return UrlModel(None, statistics, share)
 
-    names = examples.columns[2:]
+    assembler = VectorAssembler(inputCols=examples.columns[2:], outputCol="vector")
+    boosting = GBTClassifier(featuresCol="vector", maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, seed=seed)
     tasks = min(max_examples // _ROWS_PER_TRAINING_TASK + 1, spark.sparkContext.defaultParallelism)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples.coalesce(tasks))
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, seed=seed).fit(vectors)
-    terms = (
-        f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names)}"
-        for tree, weight in zip(trees.trees, trees.treeWeights)
-    )
-    return UrlModel(f"2 * ({' + '.join(terms)})", suffixes, share)
+    return UrlModel(Pipeline(stages=[assembler, boosting]).fit(examples.coalesce(tasks)), statistics, share)
 
 
 def filter_urls(
@@ -127,12 +146,13 @@ def filter_urls(
 
     Of the rules that fit, the longest decides, and the first listed of equally long ones. Without one, a URL
     is blocked if its probability is above ``threshold``. A URL that is null or has no ``://`` has an empty
-    host and path, and is judged by the model. Repeated rows are judged alike, and an empty table gives no rows.
+    host and path, and is judged by the model. A URL of any length is measured whole. Repeated rows are judged
+    alike, and an empty table gives no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError('a verdict must be "allow" or "block"')
     carried = Carried(pages)
-    urls = carried.rows.withColumns({"url": or_empty(carried[url_col]), "fold": F.lit(None).cast("int")})
+    urls = carried.rows.withColumn("url", or_empty(carried[url_col]))
     host, path = F.col("host"), F.col("path")
 
     def if_fitting(rule: Rule) -> Column:
@@ -143,19 +163,23 @@ def filter_urls(
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
     by_model = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     judged = (
-        _with_features(urls, model.suffixes, model.blocked_share)
-        .withColumn("block_probability", 1 / (1 + F.exp(-F.expr(model.log_odds))))
+        model.judge(urls)
         .withColumn("fitting", F.coalesce(*map(if_fitting, longest_first), no_rule))
         .withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_model)})
     )
     return carried.restore(judged, "host", "path", "rule", "verdict", "block_probability")
 
 
+def _words_of(host: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(host, F.lit("[a-z]+"), 0))
+
+
 def _suffix(n_labels: int) -> Column:
-    return F.concat(F.lit(f"{n_labels}:"), F.substring_index(host_of(F.col("url")), ".", -n_labels))
+    """The last labels of the ``host``, marked so that they equal no word."""
+    return F.concat(F.lit(f"{n_labels}:"), F.substring_index("host", ".", -n_labels))
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
+def _with_features(urls: DataFrame, statistics: DataFrame, blocked_share: float) -> DataFrame:
     """Rows of a ``url`` and its ``fold``, null outside training, with ``host``, ``path`` and ``features``."""
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1)
@@ -168,7 +192,16 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -
         others = (total - F.get(counts, F.col("fold"))) * _FOLDS / (_FOLDS - 1)
         return F.coalesce(others, total, F.lit(0))
 
+    blocked = (outside_fold("blocked") + _SMOOTHING * blocked_share) / (outside_fold("seen") + _SMOOTHING)
+    urls = urls.withColumns({"host": host_of(url), "path": path_of(url)})
+    urls = urls.withColumn("host_in_fold", F.concat_ws("/", "host", "fold"))
+    words = urls.select("host_in_fold", "host", "fold").distinct().withColumn("part", F.explode(_words_of(host)))
+    worst = look_up(words, statistics, "part").groupBy("host_in_fold").agg(F.max(blocked).alias("worst_word"))
+    urls = look_up(urls, stored(worst), "host_in_fold")
+
+    # Of features that split the examples equally well, a tree takes the first: what the labels say of a host's words.
     features = {
+        "host_word_blocked": F.coalesce("worst_word", F.lit(blocked_share)),
         "length": F.length(url),
         "host_length": F.length(host),
         "path_length": F.length(path),
@@ -184,16 +217,12 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -
         "extension_length": F.length(F.regexp_extract(path, r"\.([^./]*)\z", 1)),
     }
     for n_labels in _SUFFIX_LABELS:
-        statistics = {
-            f"suffix{n_labels}_rarity": -F.round(F.log1p(outside_fold("seen"))),
-            f"suffix{n_labels}_blocked": (outside_fold("blocked") + _SMOOTHING * blocked_share)
-            / (outside_fold("seen") + _SMOOTHING),
-        }
-        joined = look_up(urls.withColumn("suffix", _suffix(n_labels)), suffixes, "suffix")
-        urls = joined.withColumns(statistics).drop("suffix", "seen", "blocked")
-        features |= {name: F.col(name) for name in statistics}
+        known = F.struct((-F.round(F.log1p(outside_fold("seen")))).alias("rarity"), blocked.alias("blocked"))
+        joined = look_up(urls.withColumn("part", _suffix(n_labels)), statistics, "part")
+        urls = joined.withColumn(f"suffix{n_labels}", known).drop("part", "seen", "blocked")
+        features |= {f"suffix{n_labels}_{name}": F.col(f"suffix{n_labels}.{name}") for name in ("rarity", "blocked")}
     values = F.struct(*(value.cast("double").alias(name) for name, value in features.items()))
-    return urls.withColumns({"host": host_of(url), "path": path_of(url)}).withColumn("features", fenced(values))
+    return urls.withColumn("features", fenced(values))
 
 
 def _entropy(text: Column) -> Column:
@@ -204,13 +233,3 @@ def _entropy(text: Column) -> Column:
         return bits - let(share, lambda own: own * F.log2(own))
 
     return F.aggregate(F.array_remove(F.array_distinct(F.split(text, "")), ""), F.lit(0.0), add)
-
-
-def _tree_sql(lines: Iterator[str], names: Sequence[str]) -> str:
-    """One tree of MLlib's printed form, which lists its nodes in preorder, as nested conditions."""
-    line = next(lines).strip()
-    if line.startswith("Predict:"):
-        return f"({float(line.removeprefix('Predict:'))!r}D)"
-    feature, limit = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below, _, above = _tree_sql(lines, names), next(lines), _tree_sql(lines, names)
-    return f"if(features.{names[int(feature)]} <= {float(limit)!r}D, {below}, {above})"
