@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import fetch, physical_plan
+from tests.comparing import assert_rows, fetch, physical_plan
 from tests.llm.documents import with_clashing_columns
-from topicloom.llm.mixing import mix_sources, mixed_documents
+from topicloom.llm import queries
+from topicloom.llm.mixing import mix_sources, mixed_documents, number_copies
 
 SCHEMA = "doc_id bigint, source string, text string"
 SIZES = {"large": 3600, None: 400, "single": 1, "unwanted": 100}
@@ -53,6 +54,20 @@ def test_shares_of_bytes_with_odd_rows(spark):
     assert set(Counter(row.copy for row in found if row.doc_id == 2).values()) == {2}
 
 
+def test_the_query_brings_the_sources_to_their_target_shares(spark, tmp_path):
+    source = "if(id % 3 = 0, 'src0', nullif(concat('src', id % 8), 'src7')) as source"
+    spark.range(30_000).selectExpr("id as doc_id", source, "'' as text").write.parquet(f"{tmp_path}/documents.parquet")
+    shares = dict(queries.source_mixing(spark, str(tmp_path)).groupBy("source").count().collect())
+    weights = {"src0": 2, "src1": 4, "src2": 4, "src3": 2, "src4": 0.5, "src5": 0.5, "src6": 1, None: 1}
+    assert shares == pytest.approx({source: 2_000 * weight for source, weight in weights.items()}, rel=0.04, abs=100)
+
+
+def test_copies_get_back_their_numbers_and_their_place_in_the_shuffle(docs):
+    weights, columns = {"large": 1, "single": 1}, ("doc_id", "copy", "shuffle_key")
+    mixed = with_clashing_columns(mixed_documents(docs, weights=weights).repartition(5), "copy", "split", "first")
+    assert_rows(number_copies(mixed).select(*columns), mix_sources(docs, weights).select(*columns).collect())
+
+
 def test_nothing_to_mix(spark, docs):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     assert mix_sources(docs, weights={}).collect() == []

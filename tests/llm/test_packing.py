@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import fetch
 from tests.llm.documents import frame, odd_documents, with_clashing_columns
+from topicloom.llm import queries
 from topicloom.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from topicloom.llm.tokenizing import token_pieces
 
@@ -76,5 +78,22 @@ def test_packing_is_as_tight_as_best_fit_decreasing(spark, lengths):
     assert len(sequences_of(placed, 128)) <= 1.005 * best_fit_decreasing(lengths, 128)
 
 
+def test_unplaced_pieces_are_in_no_sequence(spark):
+    pieces = spark.createDataFrame([(2, [1, 2]), (9, [3] * 9), (None, None)], "length int, ids array<int>")
+    assert [row.ids for row in fetch(assemble_sequences(pack_pieces(pieces, 4)))] == [[1, 2]]
+
+
+def test_the_query_places_all_tokens_tightly(spark, tiny_tables):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
+    for doc in pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist():
+        ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2], "<u4")
+        for piece, own in enumerate(np.split(ids, range((len(ids) - 1) % 1024 + 1, len(ids), 1024))):
+            expected.append((doc["doc_id"], piece, len(own), zlib.crc32(own)))
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+    rows = fetch(queries.sequence_packing(spark, tiny_tables), f"{schema}, sequence_id bigint, offset bigint")
+    assert sorted((row.doc_id, row.piece, row.length, row.ids_crc32) for row in rows) == sorted(expected)
+    assert len(sequences_of(rows, 1024)) <= best_fit_decreasing([row.length for row in rows], 1024) + 1
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, []), tokenizer_file(), 1024, end_id=2).collect() == []

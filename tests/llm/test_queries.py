@@ -1,11 +1,17 @@
+from collections import defaultdict
+
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import assert_rows, fetch
 from tests.llm.documents import odd_documents, prose, with_clashing_columns
+from tests.llm.test_packing import tokenizer_file
 from topicloom.llm import queries, sql
 from topicloom.llm.frames import stored
+from topicloom.llm.packing import assemble_sequences
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
@@ -60,6 +66,20 @@ def test_each_stage_on_nulls_and_repeated_rows(spark):
     assert mixed and set(mixed) <= set(texts) and mixed.count(texts[2]) % 2 == 0
 
 
+def test_the_pipeline_ends_in_sequences_that_hold_every_copy_whole(spark, tiny_tables):
+    packed = corpus_pipeline.run(spark, tiny_tables)
+    pieces = sorted(fetch(packed), key=lambda row: row.piece)
+    assert len({(row.doc_id, row.copy, row.piece) for row in pieces}) == len(pieces)
+    sequences, copies = {row.sequence_id: row.ids for row in fetch(assemble_sequences(packed))}, defaultdict(list)
+    for row in pieces:
+        copies[row.doc_id, row.copy, row.shuffle_key] += sequences[row.sequence_id][row.offset :][: row.length]
+    assert max(map(len, sequences.values())) == 1024 and max(copy for _, copy, _ in copies) > 1
+    texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist()}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for (key, *_), ids in copies.items():
+        assert ids == [*tokenizer.encode(texts[key], add_special_tokens=False).ids, 2]
+
+
 def test_an_empty_table_runs_through_all_stages(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

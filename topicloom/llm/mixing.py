@@ -30,11 +30,12 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    other_weight: float = 0.0,
 ) -> DataFrame:
     """Repeat and leave out documents so that each source has its target share, in a globally shuffled order.
 
-    ``weights`` gives the shares in any scale; sources that it does not name are left out, and names
-    without documents are ignored. Without it a source's share follows its size to the power
+    ``weights`` gives the shares in any scale. Each source that it does not name has ``other_weight``, by default
+    none, and names without documents are ignored. Without it a source's share follows its size to the power
     ``1 / temperature``. Shares and sizes are in ``unit``, and the mixture is ``epochs`` times as large as
     the input, both in expectation. Each document's number of copies is Poisson distributed around its
     source's ``repeat_rate`` and depends only on that rate, its id and the ``seed``.
@@ -42,23 +43,21 @@ def mix_sources(
     Returns the input columns, ``repeat_rate``, ``n_copies``, ``copy`` (from 0) and ``shuffle_key``, sorted
     by the last; these replace input columns of the same name. A null source is a source like any other,
     a null text has no bytes, and a source without bytes cannot be given a share of them. Repeated rows
-    each count and draw alike. A row without an id draws by its text. An empty table gives no rows.
+    each count and draw alike. A row without an id draws by its text. A text of any length is copied whole.
+    An empty table gives no rows.
     """
     if unit not in ("documents", "bytes"):
         raise ValueError('unit must be "documents" or "bytes"')
-    if not (temperature > 0 and all(0 <= value < math.inf for value in [epochs, *(weights or {}).values()])):
+    amounts = [epochs, other_weight, *(weights or {}).values()]
+    if not (temperature > 0 and all(0 <= amount < math.inf for amount in amounts)):
         raise ValueError("the temperature must be positive, and epochs and weights finite and not negative")
     carried = Carried(docs)
-    doc_id, text = carried[id_col], or_empty(carried[text_col])
-    rows = carried.rows.withColumns(
-        {
-            "source": _source_key(carried[source_col]),
-            "draw": F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), text)),
-        }
-    )
+    text = or_empty(carried[text_col])
+    draw = _draw(seed, carried[id_col], text)
+    rows = carried.rows.withColumns({"source": _source_key(carried[source_col]), "draw": draw})
     size = F.lit(1) if unit == "documents" else F.octet_length(text)
     sizes = stored(rows.groupBy("source").agg(F.sum(size).alias("size")).where("size > 0"))
-    rates, highest_rate = _repeat_rates(sizes, weights, temperature, epochs)
+    rates, highest_rate = _repeat_rates(sizes, _weight(weights, other_weight, temperature), epochs)
 
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / 2.0**53
     counted = (
@@ -84,21 +83,44 @@ def mixed_documents(
     return carried.restore(mix_sources(named.withColumn("text", carried[text_col]), **mixture))
 
 
+def number_copies(mixed: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Give ``mixed_documents`` back the ``copy`` and ``shuffle_key`` that ``mix_sources`` gave them, shuffled anew.
+
+    Both replace input columns of their names. All rows of one id count as its copies, from 0, whatever their texts,
+    and so do all rows without an id. Each split of the input numbers its own, so a document may have any number of
+    copies. An empty table gives no rows.
+    """
+    carried = Carried(mixed)
+    rows = stored(carried.rows.withColumns({"original": F.struct(carried[id_col]), "split": F.spark_partition_id()}))
+    before = F.sum("count").over(Window.partitionBy("original").orderBy("split")) - F.col("count")
+    firsts = rows.groupBy("original", "split").count().select("original", "split", before.alias("first"))
+    in_split = F.row_number().over(Window.partitionBy("original", "split").orderBy(F.xxhash64(carried[text_col])))
+    numbered = rows.join(firsts, ["original", "split"]).withColumn("copy", F.col("first") + in_split - 1)
+    draw = _draw(seed, carried[id_col], or_empty(carried[text_col]))
+    keyed = numbered.withColumn("shuffle_key", F.xxhash64(draw, "copy"))
+    return carried.restore(keyed, "copy", "shuffle_key").sortWithinPartitions("shuffle_key")
+
+
+def _draw(seed: int, doc_id: Column, text: Column) -> Column:
+    return F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), text))
+
+
 def _source_key(source: Column) -> Column:
     """A join key that is never null and still tells a null source from every named one."""
     return or_empty(F.concat(F.lit("="), source.cast("string")))
 
 
-def _repeat_rates(
-    sizes: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float
-) -> tuple[DataFrame, float]:
-    """The ``repeat_rate`` of each source that has a share, and the highest of them."""
+def _weight(weights: Mapping[str | None, float] | None, other_weight: float, temperature: float) -> Column:
+    """The weight of a ``source`` of some ``size``."""
     if weights is None:
-        weight = F.pow("size", 1 / temperature)
-    else:
-        names = F.array(*(_source_key(F.lit(name)) for name in weights)).cast("array<string>")
-        shares = F.lit([float(value) for value in weights.values()]).cast("array<double>")
-        weight = F.try_element_at(F.map_from_arrays(names, shares), F.col("source"))
+        return F.pow("size", 1 / temperature)
+    names = F.array(*(_source_key(F.lit(name)) for name in weights)).cast("array<string>")
+    shares = F.lit([float(value) for value in weights.values()]).cast("array<double>")
+    return F.coalesce(F.try_element_at(F.map_from_arrays(names, shares), F.col("source")), F.lit(float(other_weight)))
+
+
+def _repeat_rates(sizes: DataFrame, weight: Column, epochs: float) -> tuple[DataFrame, float]:
+    """The ``repeat_rate`` of each source that has a share, and the highest of them."""
     total_size, total_weight, steepest = sizes.agg(F.sum("size"), F.sum(weight), F.max(weight / F.col("size"))).first()
     scale = epochs * total_size / total_weight if total_weight else 0.0
     rates = sizes.select("source", (weight * scale / F.col("size")).alias("repeat_rate")).where("repeat_rate > 0")

@@ -15,6 +15,7 @@ Only the count of each range leaves the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -38,9 +39,11 @@ def pack_documents(
     with_ids: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The ``token_pieces`` of the documents, placed by ``pack_pieces``; only documents over ``capacity`` are cut."""
-    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, with_ids, id_col, text_col), capacity)
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id, with_ids, id_col, text_col, keep)
+    return pack_pieces(pieces, capacity)
 
 
 def pack_pieces(
@@ -70,9 +73,12 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its token ``ids``, and the ``offsets`` at which pieces start."""
+    """One row per ``sequence_id`` of packed pieces: its token ``ids``, and the ``offsets`` at which pieces start.
+
+    Pieces that could not be placed are left out. Other columns are ignored, and an empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    sequences = packed.groupBy("sequence_id").agg(parts)
+    sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts)
     return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
 
 

@@ -6,6 +6,7 @@ Results that would repeat whole texts carry digests of them instead; the operato
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# The recipe of the training mixture. Every source that it does not name has the weight 1, whatever its size.
+MIXTURE = {"weights": {"src0": 2, "src1": 4, "src2": 4, "src3": 2, "src4": 0.5, "src5": 0.5}, "other_weight": 1}
+
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
@@ -41,10 +45,14 @@ def simhash_dedup(spark: SparkSession, data: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def url_filter(spark: SparkSession, data: str) -> DataFrame:
-    """A verdict on every page's URL: by ``URL_RULES``, or else by trees trained on weak labels from host names."""
+def url_filter(spark: SparkSession, data: str, labels: str | None = None) -> DataFrame:
+    """A verdict on every page's URL: by ``URL_RULES``, or else by boosted trees.
+
+    They learn from the table of ``url`` and ``blocked`` at ``labels``; without one, from words in the host names.
+    """
     pages = read_table(spark, data, "pages").select("page_id", "url")
-    return filter_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES).drop("url")
+    model = fit_url_model(spark.read.parquet(labels) if labels else label_by_host_words(pages))
+    return filter_urls(pages, model, URL_RULES).drop("url")
 
 
 def substring_dedup(spark: SparkSession, data: str) -> DataFrame:
@@ -87,19 +95,21 @@ def chat_formatting(spark: SparkSession, data: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data: str) -> DataFrame:
-    """One shuffled epoch of documents in which each source's share follows the square root of its size."""
-    return mix_sources(read_table(spark, data, "documents"), temperature=2.0)
+    """One shuffled epoch of documents in which each source has the share that ``MIXTURE`` gives it."""
+    return mix_sources(read_table(spark, data, "documents"), **MIXTURE)
 
 
 def sequence_packing(spark: SparkSession, data: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
-    return pack_for_training(read_table(spark, data, "documents"))
+    return pack_for_training(read_table(spark, data, "documents"), with_ids=False)
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(
+    docs: DataFrame, with_ids: bool = True, keep: Sequence[str] = (), tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack by the byte-level BPE in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``."""
     tokenizer_file = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    return pack_documents(docs, tokenizer_file, capacity=1024, end_id=2, with_ids=False)
+    return pack_documents(docs, tokenizer_file, capacity=1024, end_id=2, with_ids=with_ids, keep=keep)
 
 
 def token_output(

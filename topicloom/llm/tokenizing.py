@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from topicloom.llm.buffers import Strings, expand, offsets_of, small_batches
@@ -51,21 +52,24 @@ def token_pieces(
     with_ids: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's token ids, followed by ``end_id``, in pieces of ``max_length``; only the first may be shorter.
 
-    Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``, ``ids_crc32``
-    (of the ids as little-endian 32-bit integers) and, on request, the ``ids``. A null text counts as empty and
-    gives the end token alone. Repeated rows and rows with a null id get their pieces like any other. Other
-    columns are ignored. ``tokenizer_file`` is in the JSON format of ``tokenizers``; executors need no copy of it.
+    Returns the id, the columns to ``keep``, ``piece`` (from 0), ``start`` (the document's tokens before it),
+    ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit integers) and, on request, the ``ids``. A null text
+    counts as empty and gives the end token alone. Repeated rows and rows with a null id get their pieces like any
+    other. Other columns are ignored, and an empty table gives no rows. ``tokenizer_file`` is for ``shared_encoder``.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
-    texts = on_all_cores(docs.select(F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).alias("text")))
-    schema = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    owner = F.struct(F.col(id_col).cast("bigint").alias(id_col), *keep)
+    texts = on_all_cores(docs.select(owner.alias("owner"), or_empty(text_col).alias("text")))
+    figures = "piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    schema = StructType([texts.schema["owner"], *StructType.fromDDL(figures)])
     pieces = texts.mapInArrow(partial(_pieces, encoder, max_length, end_id, with_ids), schema)
-    return pieces.withColumnRenamed("id", id_col)
+    return pieces.select("owner.*", *pieces.columns[1:])
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -117,7 +121,7 @@ def _pieces(
         starts = np.maximum(ends - max_length, 0)
         cuts = offsets_of(ends - starts)
         columns = {
-            "id": batch["id"].take(document),
+            "owner": batch["owner"].take(document),
             "piece": piece.astype(np.int32),
             "start": starts,
             "length": ends - starts,
