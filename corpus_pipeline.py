@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.llm.exact_dedup import drop_exact_copies
 from topicloom.llm.frames import stored
-from topicloom.llm.mixing import mixed_documents
+from topicloom.llm.mixing import mixed_documents, number_copies
 from topicloom.llm.quality import drop_low_quality
-from topicloom.llm.queries import pack_for_training, read_table
+from topicloom.llm.queries import MIXTURE, pack_for_training, read_table
 from topicloom.llm.simhash import drop_near_copies
 
 
@@ -43,20 +43,22 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch with shares by the square root of source size. Copies keep their document's id.
+    """Draw one shuffled epoch in which each source has its target share. Copies keep their document's id.
 
     A null source is a source like any other. Repeated rows each count and get equally many copies. Texts, null
     ones too, play no part, except that a row without an id draws by its text.
     """
-    return mixed_documents(docs, temperature=2.0)
+    return mixed_documents(docs, **MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 1024 tokens.
+    """Place every piece of every copy in a sequence of 1024 tokens, which ``assemble_sequences`` puts together.
 
-    A null or empty text is the end token alone. Repeated rows and rows without an id are placed like any other.
+    A row is known by ``doc_id``, ``copy`` and ``piece``, and holds the token ``ids`` and the copy's ``shuffle_key``
+    in the mixture. A null or empty text is the end token alone. Repeated rows are copies, and rows without an id
+    are placed like any other.
     """
-    return pack_for_training(docs)
+    return pack_for_training(number_copies(docs.select("doc_id", "text")), keep=["copy", "shuffle_key"])
 
 
 STAGES = [
