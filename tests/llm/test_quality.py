@@ -18,6 +18,11 @@ def references(spark):
     return fit_references(spark.createDataFrame([(0, text, "xx") for text in TRUSTED], SCHEMA), n_common=3)
 
 
+def test_equally_frequent_words_are_common_in_alphabetical_order(spark):
+    docs = spark.createDataFrame([(0, "zu zu mir ka lo 12 12 12", "xx")], SCHEMA)
+    assert fit_references(docs, n_common=3, min_words=1).table.first().common_words == ["zu", "ka", "lo"]
+
+
 def measures_by_hand(text):
     words = [word.decode() for word in words_of(text)]
     lines = [line for line in (text or "").split("\n") if words_of(line)]

@@ -1,11 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, fetch
 from tests.llm.documents import frame, odd_documents, with_clashing_columns, words_of
+from topicloom.llm import queries
 from topicloom.llm.components import LINKS, connected_components
 from topicloom.llm.simhash import close_links, drop_near_copies, simhash_groups
 
@@ -67,5 +70,20 @@ def test_a_long_chain_over_many_partitions_is_one_component(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_the_query_gives_fingerprints_as_sixteen_hexadecimal_digits(spark, tiny_tables):
+    docs = pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist()
+    prints = {doc["doc_id"]: fingerprint_by_hand(doc["text"]) for doc in docs}
+    components = components_by_hand(prints, all_close_pairs(prints, 4))
+    expected = [(key, f"{bits:016x}", components[key]) for key, bits in prints.items()]
+    assert_rows(queries.simhash_dedup(spark, tiny_tables), expected)
+
+
+def test_rows_without_an_id_stay_and_do_not_meet_in_one_task(spark, settings, nothing_fits):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    kept = drop_near_copies(spark.range(0, 800, 1, 16).selectExpr("if(id < 8, id, null) as doc_id", "'same' as text"))
+    sizes = [count for _, count in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 793 and max(sizes) < 500
+
+
 def test_empty_table(spark):
     assert drop_near_copies(frame(spark, [])).collect() == []

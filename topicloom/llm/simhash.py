@@ -75,7 +75,10 @@ def drop_near_copies(
     groups = simhash_groups(docs, shingle_words, max_distance, seed, id_col, text_col)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy"))
     carried = Carried(docs)
-    return carried.restore(carried.rows.join(copies, carried[id_col] == F.col("copy"), "left_anti"))
+    # Rows without an id match nothing, and go by their split so that they do not all meet in one task.
+    keyed = carried.rows.withColumn("key", F.coalesce(carried[id_col].cast("bigint"), F.spark_partition_id()))
+    is_copy = (F.col("key") == F.col("copy")) & carried[id_col].isNotNull()
+    return carried.restore(keyed.join(copies, is_copy, "left_anti"))
 
 
 def close_links(
