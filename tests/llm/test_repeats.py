@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,12 +111,28 @@ def test_dictionary_and_parse_combine_into_suffix_order(texts, window):
     assert windows == [text[at : at + window].encode() for text in texts for at in range(len(text) - window + 1)]
     if windows:
         stretches = units.excerpts(anchors.first_windows, anchors.first_windows + anchors.n_windows + window - 1)
-        order, same = parsing.suffix_order(parsing.units(Strings.of(stretches)), anchors.places - anchors.first_windows)
+        order, same = parsing.suffix_order(parsing.units(Strings.of(stretches)))
         ordered = [windows[number] for number in order]
         assert ordered == sorted(windows)
         assert same.tolist() == [own == previous for own, previous in zip(ordered, [None, *ordered])]
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text("ab \0", min_size=24, max_size=70), min_size=1, max_size=4), st.integers(4, 24))
+def test_the_suffix_array_of_the_parse_sorts_as_the_text_does(texts, window):
+    parsing = PrefixFreeParsing(window)
+    units = parsing.units(Strings.of(pa.array(texts)))
+    parse = parsing.parse(units)
+    phrases, suffixes = parse.dictionary.to_arrow().to_pylist(), []
+    for text, origin, (first, last) in zip(texts, units.bounds, pairwise(parse.bounds)):
+        opening, *later = (phrases[number] for number in parse.phrases[first:last])
+        assert opening + b"".join(phrase[parsing.trigger_bytes :] for phrase in later) == text.encode()
+        suffixes += [text[start - origin :] for start in parse.starts[first + 1 : last]]
+    ranks = parse.suffix_ranks(np.array([sorted(phrases).index(phrase) for phrase in phrases]))
+    from_triggers = np.unique(np.delete(ranks, parse.bounds[:-1]), return_inverse=True)[1]
+    assert from_triggers.tolist() == [sorted(set(suffixes)).index(suffix) for suffix in suffixes]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab  \n", max_size=60), min_size=1, max_size=4), st.integers(1, 3), st.integers(0, 4))
 def test_equal_windows_pick_the_same_anchor(texts, anchor_words, slack):

@@ -6,14 +6,16 @@ suffix it starts with, and then by the suffix of the parse that follows. The dis
 dictionary, are suffix-sorted once however often they occur, which is what makes repetitive text cheap.
 
 A string is a trigger if the rolling hash is smallest at its first or its last place. That depends on the
-string alone, as the parsing needs, and puts a whole trigger into every window. The order is therefore built
-in independent shares, one for each set of triggers, and only as deep as a window; the suffixes that lead up
-to a trigger which occurs once cannot be repeats and are not sorted.
+string alone, as the parsing needs, and puts a whole trigger into every window. Equal phrase suffixes end in
+the same trigger, so Spark splits dictionary and parse by trigger, and each task builds the two suffix arrays
+of its share and combines them into its share of the corpus order, as deep as a window. The suffixes that lead
+up to a trigger which occurs once cannot be repeats and are not sorted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ from topicloom.llm.buffers import (
     BYTE_MASKS,
     GOLDEN,
     Strings,
+    classes_of,
     eight_bytes,
     expand,
     hash_spans,
@@ -54,6 +57,27 @@ def remove_repeated_bytes(
     return found.toDF(id_col, "n_bytes", "n_removed", "spans", "kept_bytes")
 
 
+class Parse(NamedTuple):
+    """Texts as ``phrases``, which are numbers in the ``dictionary``.
+
+    ``starts`` tells where in the bytes each entry begins, and text ``n`` has the entries from ``bounds[n]`` on.
+    """
+
+    dictionary: Strings
+    phrases: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+
+    def suffix_ranks(self, phrase_ranks: np.ndarray) -> np.ndarray:
+        """For each entry, how many distinct suffixes of the parse sort before its own, by prefix doubling."""
+        text, place = expand(np.diff(self.bounds))
+        remaining, ranks, step = np.diff(self.bounds)[text] - place, phrase_ranks[self.phrases], 1
+        while step < remaining.max():
+            later = np.where(step < remaining, np.roll(ranks, -step) + 1, 0)
+            ranks, step = np.unique(ranks * (ranks.max() + 2) + later, return_inverse=True)[1], 2 * step
+        return ranks
+
+
 @dataclass(frozen=True)
 class PrefixFreeParsing:
     """The ``Matcher`` for windows of bytes. A window's anchor is the trigger that ends the phrase it starts in."""
@@ -82,35 +106,50 @@ class PrefixFreeParsing:
         return Anchors(hash_spans(units.data, triggers, triggers + self.trigger_bytes), triggers, firsts, n_windows)
 
     def repeated(self, units: Units, leads: np.ndarray, ages: np.ndarray) -> np.ndarray:
-        order, same_as_previous = self.suffix_order(units, leads)
+        """A stretch that equals an older one has the same parse, so only the oldest is sorted for all of them."""
+        stretches = Strings(units.data, units.bounds).to_arrow()
+        is_oldest = ~has_older(classes_of(stretches), ages)
+        order, same_as_previous = self.suffix_order(self.units(Strings.of(stretches.filter(is_oldest))))
         stretch, place = expand(np.diff(units.bounds) - self.window + 1)
-        repeated = np.empty(len(order), bool)
-        repeated[order] = has_older(np.cumsum(~same_as_previous) - 1, (ages[stretch] + place)[order])
+        windows, repeated = np.flatnonzero(is_oldest[stretch])[order], np.ones(len(stretch), bool)
+        repeated[windows] = has_older(np.cumsum(~same_as_previous) - 1, ages[stretch[windows]] + place[windows])
         return repeated
 
-    def suffix_order(self, units: Units, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def parse(self, units: Units) -> Parse:
+        """A phrase runs from the start of its text or a trigger to the end of the next trigger or of the text."""
+        starts, ends = units.bounds[:-1], units.bounds[1:]
+        triggers = self._triggers(units.data)
+        triggers = triggers[triggers + self.trigger_bytes <= ends[units.text_at(triggers)]]
+        n_before = np.searchsorted(triggers, units.bounds)
+        cuts, bounds = np.insert(triggers, n_before[:-1], starts), n_before + np.arange(len(n_before))
+        phrase_ends = np.roll(cuts, -1) + self.trigger_bytes
+        phrase_ends[bounds[1:] - 1] = ends
+        phrases = units.excerpts(cuts, phrase_ends).dictionary_encode()
+        return Parse(Strings.of(phrases.dictionary), phrases.indices.to_numpy(), cuts, bounds)
+
+    def suffix_order(self, units: Units) -> tuple[np.ndarray, np.ndarray]:
         """The stretches' windows in lexicographic order, and which of them equal the one before.
 
-        Each stretch is one entry of the parse: a phrase with its trigger ``leads`` bytes in, and what follows.
+        A stretch's windows all start in its first phrase; the later phrases are there to be compared.
         """
-        starts, ends = units.bounds[:-1], units.bounds[1:]
-        triggers = starts + leads
+        dictionary, phrases, starts, bounds = parse = self.parse(units)
+        opening, seconds, ends = phrases[bounds[:-1]], bounds[:-1] + 1, units.bounds[1:]
 
-        phrases = units.excerpts(starts, triggers + self.trigger_bytes).dictionary_encode()
-        dictionary, parse = Strings.of(phrases.dictionary), phrases.indices.to_numpy()
-        n_suffixes = np.diff(dictionary.offsets) - self.trigger_bytes + 1
-        phrase, skipped = expand(n_suffixes)
+        # The dictionary's suffix array holds every whole phrase, and the further suffixes at which windows start.
+        n_suffixes = np.ones(len(dictionary), np.int64)
+        n_suffixes[opening] = np.diff(dictionary.offsets)[opening] - self.trigger_bytes + 1
+        (phrase, skipped), wholes = expand(n_suffixes), offsets_of(n_suffixes)[:-1]
         dictionary_ranks = _ranks(dictionary.data, dictionary.offsets[phrase] + skipped, dictionary.offsets[phrase + 1])
 
-        # Phrases are prefix-free, so the bytes from a trigger on sort as the phrases from there on do.
-        parse_order = np.argsort(_ranks(units.data, triggers, ends))
+        parse_order = np.argsort(parse.suffix_ranks(dictionary_ranks[wholes])[seconds])
         parse_ranks = np.argsort(parse_order)
-        parse_shared = _shared_with_previous(units.data, triggers[parse_order], ends[parse_order])
+        parse_shared = _shared_with_previous(units.data, starts[seconds][parse_order], ends[parse_order])
 
-        entry, place = expand(ends - starts - self.window + 1)
-        leading, following = dictionary_ranks[offsets_of(n_suffixes)[parse[entry]] + place], parse_ranks[entry]
-        order = np.argsort(leading * len(parse) + following)
-        following, missing = following[order], (self.window - leads[entry] + place)[order]
+        stretch, place = expand(np.diff(units.bounds) - self.window + 1)
+        leading, following = dictionary_ranks[wholes[opening[stretch]] + place], parse_ranks[stretch]
+        order = np.argsort(leading * len(opening) + following)
+        leads = starts[seconds] - units.bounds[:-1]
+        following, missing = following[order], (self.window - leads[stretch] + place)[order]
 
         same = ~run_heads(leading[order])
         tied = np.flatnonzero(same)
