@@ -57,6 +57,11 @@ def test_json_arrays_stay_bounded(spark, tmp_path, count):
     assert_rows(read_json_records(spark, str(tmp_path), "id bigint"), [(number,) for number in range(count)])
 
 
+def test_an_array_of_records_without_a_schema(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"id": 1, "a b": "x"}, {"id": 2}]')
+    assert_rows(read_json_records(spark, str(tmp_path)), [("x", 1), (None, 2)], "`a b` string, id bigint")
+
+
 def test_lists_in_json_files_keep_their_order(spark, tmp_path):
     (tmp_path / "accounts.json").write_text(json.dumps([{"handle": "b", "id": 2**60}, {"id": 1}], indent=4))
     (tmp_path / "topics.json").write_text('[\n"Z",\n"A & B"\n]\n')

@@ -1,8 +1,8 @@
 """Looking up every token of a document in a table of words.
 
-A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle. Of a larger
-table of vectors, the words that the first documents use most are broadcast and the rest is stored in
-buckets, both once for the whole job; after that only the rare vectors that documents ask for move.
+A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle. A larger one is
+stored in buckets, once for the whole job, and after that only the rows that documents ask for move. Of
+vectors, those of the words that the first documents use most are broadcast all the same.
 Joins need a batch, so a stream looks words up in ``foreachBatch``.
 """
 
@@ -33,10 +33,10 @@ _MAX_LITERAL_WORDS = 2_000
 # Longer words are never among the broadcast part of a table, which bounds its size.
 _MAX_COMMON_WORD_BYTES = 64
 
-# The size of a bucket of stored vectors, and the most that a block of documents needs if all its words are rare.
+# The size of a bucket of stored words, and the most that a block of documents needs if all its words are rare.
 _BUCKET_BYTES = _BLOCK_BYTES = 128 * 2**20
 
-# Up to so many requests per bucket are held in a hash table, which spares sorting the bucket's vectors.
+# Up to so many requests per bucket are held in a hash table, which spares sorting the bucket.
 _MAX_HASHED_REQUESTS = 1_000_000
 
 
@@ -47,6 +47,23 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return checkpointed(documents.withColumn("_row", F.monotonically_increasing_id()))
 
 
+class _StoredWords:
+    """A table of ``size`` bytes in buckets by ``word``, so that looking words up never shuffles it."""
+
+    def __init__(self, table: DataFrame, size: int):
+        self._n_buckets = max(math.ceil(size / _BUCKET_BYTES), table.sparkSession.sparkContext.defaultParallelism)
+        self._rows = bucketed(table, "word", self._n_buckets)
+
+    def answer(self, requests: DataFrame, at_most: int) -> DataFrame:
+        """Those of ``at_most`` so many requests whose ``word`` is stored, with its row."""
+        strategy = "shuffle_hash" if at_most <= _MAX_HASHED_REQUESTS * self._n_buckets else "merge"
+        return self._rows.join(requests.hint(strategy), "word")
+
+
+def _count_tokens(documents: DataFrame, tokens: str, extra_each: int = 0) -> int:
+    return documents.select(F.sum(F.zeroifnull(F.array_size(tokens)) + extra_each)).first()[0] or 0
+
+
 class WordMap:
     """Rewrites tokens by a table of unique ``word`` and its ``replacement``; a null one deletes the token."""
 
@@ -70,11 +87,17 @@ class WordMap:
 
         return documents.withColumn(tokens, rewrite_tokens(tokens))
 
+    @cached_property
+    def _stored(self) -> _StoredWords:
+        size = self.table.select(F.sum(F.octet_length(F.concat_ws(" ", "word", "replacement")))).first()[0]
+        return _StoredWords(self.table, size or 0)
+
     def _rewrite_by_join(self, documents: DataFrame, tokens: str) -> DataFrame:
         edit = F.struct("position", F.col("replacement").alias("token"))
         numbered = _numbered(documents)
         words = numbered.select("_row", F.posexplode(tokens).alias("position", "word"))
-        matches = join_salted(words, self.table, "word", "inner")
+        used = self._stored.answer(words.select("word").distinct(), _count_tokens(numbered, tokens))
+        matches = join_salted(words, used, "word", "inner")
         edited = numbered.join(matches.groupBy("_row").agg(F.collect_list(edit).alias("_edits")), "_row", "left")
         untouched = F.transform(
             F.array_except(F.transform(tokens, lambda _, position: position), "_edits.position"),
@@ -134,7 +157,7 @@ class WordVectors:
         self._size, self._entry_bytes = size or 0, _MAX_COMMON_WORD_BYTES + number_bytes * self.width
         self._n_common = limit // self._entry_bytes
         self._shared = self._broadcast(self.table) if self._size <= limit else None
-        self._parts: tuple[Broadcast, DataFrame] | None = None
+        self._parts: tuple[Broadcast, _StoredWords] | None = None
         self._splitting = threading.Lock()
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:
@@ -183,11 +206,7 @@ class WordVectors:
 
         return Points(documents.select(encode(tokens).alias("point")), self.width, decode)
 
-    @property
-    def _n_buckets(self) -> int:
-        return max(math.ceil(self._size / _BUCKET_BYTES), self.table.sparkSession.sparkContext.defaultParallelism)
-
-    def _split_by_use(self, documents: DataFrame, tokens: str) -> tuple[Broadcast, DataFrame]:
+    def _split_by_use(self, documents: DataFrame, tokens: str) -> tuple[Broadcast, _StoredWords]:
         """The broadcast common words and the stored others. The choice affects only how many vectors move.
 
         Room that the documents' words leave goes to the shortest others, which tend to be the most frequent.
@@ -197,7 +216,7 @@ class WordVectors:
         ranked = short.join(used, "word", "left").orderBy(F.desc_nulls_last("count"), F.length("word"), "word")
         shared = self._broadcast(self.table.join(F.broadcast(ranked.limit(self._n_common)), "word", "left_semi"))
         common = self.table.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]}))
-        return shared, bucketed(self.table.join(F.broadcast(common), "word", "left_anti"), "word", self._n_buckets)
+        return shared, _StoredWords(self.table.join(F.broadcast(common), "word", "left_anti"), self._size)
 
     def _average_in_two_parts(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Deal the documents into blocks of bounded size, and send each block the rare vectors that it needs.
@@ -210,13 +229,12 @@ class WordVectors:
         shared, stored = self._parts
 
         # A document's own mean takes the room of two vectors.
-        n_entries = numbered.select(F.sum(F.coalesce(F.array_size(tokens), F.lit(0)) + 2)).first()[0] or 0
+        n_entries = _count_tokens(numbered, tokens, extra_each=2)
         cores = documents.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(n_entries * self._entry_bytes / _BLOCK_BYTES), cores)
         blocks = numbered.withColumn("_block", F.pmod(F.hash("_row"), F.lit(n_blocks))).drop("_row")
         requests = blocks.select("_block", F.explode(tokens)).distinct().toDF("_asker", "word")
-        strategy = "shuffle_hash" if n_entries <= _MAX_HASHED_REQUESTS * self._n_buckets else "merge"
-        answers = stored.join(requests.hint(strategy), "word")
+        answers = stored.answer(requests, n_entries)
 
         names = blocks.columns[:-1]
         schema = StructType([*blocks.schema[:-1], *StructType.fromDDL("n_known int, vector array<double>")])

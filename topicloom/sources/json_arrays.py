@@ -70,8 +70,9 @@ def read_json_array(spark: SparkSession, path: str, element: str, chunk_bytes: i
     return texts.select("position", F.explode(parsed).alias("element"))
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of files that each hold one JSON array of objects."""
+def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The records of files that each hold one JSON array of objects. Inferring a schema takes an extra pass."""
+    schema = schema or spark.read.json(path, multiLine=True, mode="FAILFAST").schema.toDDL()
     return read_json_array(spark, path, f"struct<{schema}>").select("element.*")
 
 
