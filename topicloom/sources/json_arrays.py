@@ -25,7 +25,8 @@ from topicloom.operators.distribution import is_short
 from topicloom.sources.files import list_files
 from topicloom.sources.scratch import checkpointed
 
-CHUNK_BYTES = 2**20
+# Spark keeps about a hundred rows in memory while it reads them back, so chunks have to be small.
+CHUNK_BYTES = 2**17
 
 # How far the nesting rises over a chunk, and the level and the offsets of its least nested commas.
 _OUTLINE = pa.struct({"rise": pa.int64(), "level": pa.int64(), "commas": pa.list_(pa.int32())})
@@ -145,22 +146,26 @@ def _chunk_starts(chunks: DataFrame, files: DataFrame) -> DataFrame:
 
 def _element_texts(chunks: DataFrame) -> DataFrame:
     """Each element's ``text`` as an array of its own: every comma between two becomes the brackets of both."""
-    commas = F.when(F.col("parts_elements"), F.col("outlines")[F.col("case")]["commas"]).otherwise(F.array())
-    bounds, last = F.col("bounds"), F.size("bounds") - 2
 
-    def piece(number: Column) -> Column:
-        opening = F.when(number > 0, F.lit(b"[")).otherwise(F.lit(b""))
-        closing = F.when(number < last, F.lit(b"]")).otherwise(F.lit(b""))
-        length = bounds[number + 1] - bounds[number] - 1
-        text = F.concat(opening, F.substring("data", bounds[number] + 2, length), closing)
-        return F.struct((F.col("position") + number).alias("position"), text.alias("text"))
+    @F.arrow_udf("array<binary>")
+    def between_commas(data: pa.Array, offsets: pa.Array) -> pa.Array:
+        outlined = zip(data.to_pylist(), offsets.to_pylist())
+        texts = [[b"[%b]" % chunk[start + 1 : end] for start, end in pairwise(own)] for chunk, own in outlined]
+        return pa.array(texts, pa.list_(pa.binary()))
 
-    def pieces(numbers: Column) -> DataFrame:
-        cut = chunks.withColumn("bounds", F.concat(F.array(F.lit(-1)), commas, F.array(F.length("data"))))
-        return cut.select("path", "alone", "split", "chunk", F.inline(F.transform(numbers, piece)))
+    commas, position = F.col("outlines")[F.col("case")]["commas"], F.col("position")
+    enclosed = F.posexplode_outer(between_commas("data", commas)).alias("place", "text")
+    cut = chunks.where("parts_elements").select("path", "alone", position, enclosed).dropna(subset="text")
+    whole = cut.select("path", "alone", (position + F.col("place") + 1).alias("position"), "text")
 
-    ends = F.array_distinct(F.array(F.lit(0), last))
+    def piece(number: Column, *parts: Column) -> Column:
+        return F.struct((position + number).alias("position"), F.concat(*parts).alias("text"))
+
+    head = piece(F.lit(0), F.substr("data", F.lit(1), commas[0]), F.lit(b"]"))
+    tail = piece(F.size(commas), F.lit(b"["), F.substr("data", F.element_at(commas, -1) + 2))
+    is_cut = F.col("parts_elements") & (F.size(commas) > 0)
+    ends = F.when(is_cut, F.array(head, tail)).otherwise(F.array(piece(F.lit(0), F.col("data"))))
     in_order = F.sort_array(F.collect_list(F.struct("split", "chunk", "text")))["text"]
     joined = F.aggregate(in_order, F.lit(b""), lambda text, more: F.concat(text, more)).alias("text")
-    straddling = pieces(ends).groupBy("path", "alone", "position").agg(joined)
-    return straddling.unionByName(pieces(F.array_except(F.sequence(F.lit(0), last), ends)).drop("split", "chunk"))
+    pieces = chunks.select("path", "alone", "split", "chunk", F.inline(ends))
+    return pieces.groupBy("path", "alone", "position").agg(joined).unionByName(whole)
