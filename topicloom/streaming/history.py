@@ -41,7 +41,10 @@ class TopicCounts:
         return self._table.read()
 
     def catch_up(self, history: Version) -> None:
-        """Add what the history gained and take off what it lost, under the history's own version."""
+        """Add what the history gained and take off what it lost, under the history's own version.
+
+        A row knows only its last earlier form, so the counts have to catch up before the history is revised again.
+        """
         counted = self._table.at()
         if counted.number >= history.number:
             return
