@@ -24,6 +24,8 @@ def build_session(local_cores: int | None = None) -> SparkSession:
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
             .config("spark.ui.enabled", "false")
+            # Even without its web page Spark would keep the plans of a thousand queries, which a stream soon has run.
+            .config("spark.sql.ui.retainedExecutions", "20")
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
