@@ -68,6 +68,21 @@ def test_the_trie_is_the_same_however_it_is_cut_into_shards(spark, shard_turns):
     assert_rows(prefix_trie(turns, roster(spark, chats), shard_turns=shard_turns), trie_by_hand(chats))
 
 
+@pytest.mark.parametrize(("band_turns", "shard_turns"), [(1, 100_000), (2, 9), (3, 60)])
+def test_the_trie_is_the_same_however_it_is_cut_into_bands(spark, band_turns, shard_turns):
+    chats = branching_chats()
+    turns = with_clashing_columns(turns_frame(spark, chats), "band", "number", "path")
+    trie = prefix_trie(turns, roster(spark, chats), shard_turns=shard_turns, band_turns=band_turns)
+    assert_rows(trie, trie_by_hand(chats))
+
+
+def test_a_conversation_with_most_of_the_rows_is_numbered_and_built_in_pieces(spark):
+    turns = [("user", str(number % 3)) for number in range(3_000)]
+    # The same bands in another order, or after another first turn, are other prefixes.
+    chats = {5: turns, 4: turns[:640], 3: [*turns[20:40], *turns[:20], *turns[40:99]], 2: [("tool", "0"), *turns[1:99]]}
+    assert_rows(prefix_trie(turns_frame(spark, chats), shard_turns=30, band_turns=20), trie_by_hand(chats))
+
+
 def test_given_sizes_and_no_broadcasts(spark, nothing_fits):
     chats = {key: turns for key, turns in branching_chats().items() if turns}
     turns = turns_frame(spark, chats).withColumn("n_words", F.nullifzero(F.regexp_count("text", F.lit(r"\S+"))))

@@ -1,10 +1,15 @@
 """The trie of the turns that conversations start with, and what a cache of shared prefixes would save.
 
 1. Each distinct turn gets an id from a dictionary of digests, so no text is shuffled.
-2. The conversations, as sequences of ids, are sorted into ranges, and each task cuts its range into shards of bounded
-   size. The conversation's own id is part of the order, so a cut may also fall among copies of one conversation.
-3. A ternary search tree over each shard gives its nodes with their totals.
-4. Only the nodes on a shard's first and last sequence can belong to other shards too. Spark merges those.
+2. The conversations, as sequences of ids, are cut into segments, one for each band of depths that they reach. Most
+   have one. A later segment is anchored by a digest of the turns before it, so each band is a forest of its own.
+3. The segments are sorted into ranges, and each task cuts its range into shards of bounded size. The conversation's
+   own id is part of the order, so a cut may also fall among copies of one conversation.
+4. A ternary search tree over each shard gives its nodes with their totals.
+5. Only the nodes on a shard's first and last sequence can belong to other shards too. Spark merges those.
+
+A deeper node lies in a subtree just if its smallest member is a member of the subtree's top. So the later bands are
+built first, and each conversation brings along what its nodes there add up to, however many bands there are.
 """
 
 from __future__ import annotations
@@ -14,7 +19,8 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,15 +29,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicloom.llm.frames import Carried, look_up, or_empty, shuffle_partitions, stored
+from topicloom.llm.numbering import numbered_within
 from topicloom.llm.ternary_tree import ROOT, TernaryTree
 
 SHARD_TURNS = 100_000
+BAND_TURNS = 4_096
 
 _SHARDS_PER_TASK = 32
 _DIGESTS_AT_ONCE = 10_000
 
+# A segment's path starts with so many symbols that are no turns: its band, and the two halves of a digest.
+_ANCHOR = 3
+
+# What the later bands add to the ``n_leaves`` and ``saved_tokens`` of the nodes that a segment passes.
+_BELOW = ("leaves_below", "saved_below")
+
 _TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens", "n_ends")
-_NUMBERS = ("conv_id", "depth", "parent_conv_id", *_TOTALS, "size", "shard")
+_NUMBERS = ("conv_id", "depth", "parent_conv_id", *_TOTALS, "size", "band", "shard")
+_RESULT = ("conv_id", "depth", "parent_conv_id", *_TOTALS[:-1], "ends_sha256", "n_ends", "size")
 
 # A node on a shard's boundary has a digest of its ``prefix``, and the ids that end there as text instead of a digest.
 _NODE = pa.schema(
@@ -39,11 +54,20 @@ _NODE = pa.schema(
 )
 
 
+class _Segment(NamedTuple):
+    path: list[int]
+    id: int
+    sizes: list[int]
+    leaves_below: int
+    saved_below: int
+
+
 def prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     size_col: str | None = None,
     shard_turns: int = SHARD_TURNS,
+    band_turns: int = BAND_TURNS,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -61,10 +85,11 @@ def prefix_trie(
     Turns go by their number, null first, and then by role and text. A null role or text is empty, a null size 0, a text
     of any length counts whole, and a repeated row is a further turn. Rows without a conversation id are left out.
     ``conversations`` may list further ids, which have no turns and end at the root. Other columns are ignored, and
-    without any conversation there are no rows. A task holds about ``shard_turns`` turn ids, or one conversation's.
+    without any conversation there are no rows. A task holds about ``shard_turns`` turn ids, and takes a conversation
+    of any length ``band_turns`` at a time. Neither changes the result.
     """
-    if shard_turns < 1:
-        raise ValueError("shard_turns must be positive")
+    if min(shard_turns, band_turns) < 1:
+        raise ValueError("shard_turns and band_turns must be positive")
     carried = Carried(turns)
     text = or_empty(carried[text_col])
     size = F.octet_length(text) if size_col is None else F.coalesce(carried[size_col], F.lit(0))
@@ -76,20 +101,20 @@ def prefix_trie(
         size.cast("bigint").alias("size"),
     )
     digests = stored(_digested(rows.dropna(subset="id")))
-    paths = _paths(digests, None if conversations is None else conversations.select(F.col(id_col).cast("bigint")))
-
-    n_tasks = math.ceil(digests.count() / (shard_turns * _SHARDS_PER_TASK))
-    ranges = paths.repartitionByRange(max(n_tasks, shuffle_partitions(turns.sparkSession)), "path", "id")
-    build = partial(_nodes_of_range, shard_turns)
-    nodes = stored(ranges.sortWithinPartitions("path", "id").mapInArrow(build, from_arrow_schema(_NODE)))
-
-    merged = stored(_merge_boundaries(nodes.where(F.col("prefix").isNotNull())))
-    parents = merged.select(F.col("prefix").alias("parent_prefix"), F.col("conv_id").alias("merged_parent"))
-    whole = nodes.where(F.col("prefix").isNull()).unionByName(merged, allowMissingColumns=True)
-    parent = F.coalesce("merged_parent", "parent_conv_id").alias("parent_conv_id")
-    return look_up(whole, parents, "parent_prefix").select(
-        "conv_id", "depth", parent, "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256", "n_ends", "size"
-    )
+    steps = numbered_within(_encoded(digests), "id", ["turn", "tie_break"], shard_turns * _SHARDS_PER_TASK)
+    further_ids = None if conversations is None else conversations.select(F.col(id_col).cast("bigint").alias("id"))
+    segments = stored(_segments(steps, further_ids, band_turns))
+    n_turns, last_band = segments.agg(F.sum(F.size("path") + _ANCHOR), F.max("band")).first()
+    n_tasks = max(math.ceil((n_turns or 0) / (shard_turns * _SHARDS_PER_TASK)), shuffle_partitions(turns.sparkSession))
+
+    anchored = _anchored(segments, band_turns).withColumns(dict.fromkeys(_BELOW, F.lit(0)))
+    if last_band:
+        later_nodes = _nodes(anchored.where("band > 0"), n_tasks, shard_turns)
+        anchored = anchored.drop(*_BELOW).join(_totals_below(segments, later_nodes), ["id", "band"])
+    level = F.col("depth") - _ANCHOR
+    is_own = level.between(1, band_turns) | ((level == 0) & (F.col("band") == 0))
+    placed = {"depth": F.col("band") * band_turns + level, "parent_conv_id": F.when(level > 0, F.col("parent_conv_id"))}
+    return _nodes(anchored, n_tasks, shard_turns).where(is_own).withColumns(placed).select(*_RESULT)
 
 
 def _digested(turns: DataFrame) -> DataFrame:
@@ -101,25 +126,74 @@ def _digested(turns: DataFrame) -> DataFrame:
     return look_up(turns, stored(tied), "id").select("id", "turn", tie_break, digest, "size")
 
 
-def _paths(digests: DataFrame, further_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``id``, the ``path`` of its turns' ids, and their ``sizes``."""
+def _encoded(digests: DataFrame) -> DataFrame:
+    """The turns with the ``symbol`` and the ``size`` that the dictionary gives their content."""
     distinct = digests.groupBy("digest").agg(F.max("size").alias("size"))
     dictionary = stored(distinct.withColumn("symbol", F.monotonically_increasing_id()))
-    step = F.struct("turn", "tie_break", "symbol", "size").alias("step")
-    steps = look_up(digests.drop("size"), dictionary, "digest").select("id", step)
+    return stored(look_up(digests.drop("size"), dictionary, "digest").drop("digest"))
+
+
+def _segments(steps: DataFrame, further_ids: DataFrame | None, band_turns: int) -> DataFrame:
+    """Per conversation ``id`` and ``band``, the ``path`` of its turns' symbols there and their ``sizes``.
+
+    A segment also has the first turn of the next, which gives its last node its children. A conversation that just
+    fills a band has an empty segment in the next, so that the top of that band has all its members.
+    """
+    bands = F.expr(f"sequence(greatest((number - 2) div {band_turns}, 0), number div {band_turns})")
+    step = F.when(F.col("number") > F.col("band") * band_turns, F.struct("number", "symbol", "size"))
+    banded = steps.withColumn("band", F.explode(bands)).select("id", "band", step.alias("step"))
     if further_ids is not None:
-        steps = steps.unionByName(further_ids.toDF("id").dropna(), allowMissingColumns=True)
-    in_order = steps.groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return in_order.select("id", F.col("steps.symbol").alias("path"), F.col("steps.size").alias("sizes"))
+        banded = banded.unionByName(further_ids.dropna().withColumn("band", F.lit(0)), allowMissingColumns=True)
+    in_order = banded.groupBy("id", "band").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return in_order.select("id", "band", F.col("steps.symbol").alias("path"), F.col("steps.size").alias("sizes"))
+
+
+def _anchored(segments: DataFrame, band_turns: int) -> DataFrame:
+    """The segments with their anchor in front. Its digest is the running XOR of 120-bit hashes of the earlier ones."""
+    digest = F.sha2(F.to_json(F.struct("band", F.slice("path", 1, band_turns))), 256)
+    full = segments.where(F.size("path") >= band_turns).select("id", F.col("band") + 1, digest)
+    halves = (F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16))
+    so_far = Window.partitionBy("id").orderBy("band")
+    anchor = F.array("band", *(F.bit_xor(half).over(so_far) for half in halves))
+    anchors = full.toDF("id", "band", "digest").select("id", "band", anchor.alias("anchor"))
+
+    zeros = F.lit([0] * _ANCHOR).cast("array<bigint>")
+    first = segments.where("band = 0").withColumn("anchor", zeros)
+    together = first.unionByName(segments.where("band > 0").join(anchors, ["id", "band"]))
+    return together.withColumns({"path": F.concat("anchor", "path"), "sizes": F.concat(zeros, "sizes")}).drop("anchor")
+
+
+def _totals_below(segments: DataFrame, later_nodes: DataFrame) -> DataFrame:
+    """Per segment, what its conversation's nodes in all later bands add up to.
+
+    The band before has counted the first node of a segment already, and has taken it for a leaf.
+    """
+    own_saving = (F.col("n_convs") - 1) * F.col("size")
+    firsts = later_nodes.where(F.col("depth") == _ANCHOR + 1)
+    gains = firsts.select("conv_id", F.col("band") - 1, F.col("n_leaves") - 1, F.col("saved_tokens") - own_saving)
+    each = segments.select("id", "band").join(gains.toDF("id", "band", *_BELOW), ["id", "band"], "left")
+    from_below = Window.partitionBy("id").orderBy(F.desc("band"))
+    return each.withColumns({name: F.sum(F.zeroifnull(name)).over(from_below) for name in _BELOW})
+
+
+def _nodes(segments: DataFrame, n_tasks: int, shard_turns: int) -> DataFrame:
+    """The trie of anchored segments, each node once."""
+    ranges = segments.repartitionByRange(n_tasks, "path", "id").sortWithinPartitions("path", "id")
+    nodes = stored(ranges.mapInArrow(partial(_nodes_of_range, shard_turns), from_arrow_schema(_NODE)))
+    merged = stored(_merge_boundaries(nodes.where(F.col("prefix").isNotNull())))
+    parents = merged.select(F.col("prefix").alias("parent_prefix"), F.col("conv_id").alias("merged_parent"))
+    whole = nodes.where(F.col("prefix").isNull()).unionByName(merged, allowMissingColumns=True)
+    parent = F.coalesce("merged_parent", "parent_conv_id")
+    return look_up(whole, parents, "parent_prefix").withColumn("parent_conv_id", parent)
 
 
 def _nodes_of_range(shard_turns: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards are numbered in the order of their conversations, across all tasks."""
     shard, held, n_turns = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
-        for conversation in zip(*(batch[name].to_pylist() for name in ("path", "id", "sizes"))):
-            held.append(conversation)
-            n_turns += len(conversation[0]) + 1
+        for segment in map(_Segment, *(batch[name].to_pylist() for name in _Segment._fields)):
+            held.append(segment)
+            n_turns += len(segment.path)
             if n_turns >= shard_turns:
                 yield _nodes_of_shard(shard, held)
                 shard, held, n_turns = shard + 1, [], 0
@@ -127,25 +201,27 @@ def _nodes_of_range(shard_turns: int, batches: Iterable[pa.RecordBatch]) -> Iter
         yield _nodes_of_shard(shard, held)
 
 
-def _nodes_of_shard(shard: int, conversations: list[tuple[list[int], int, list[int]]]) -> pa.RecordBatch:
-    """The trie of sorted conversations, as if there were no others."""
-    copies = [list(alike) for _, alike in groupby(conversations, itemgetter(0))]
-    tree = TernaryTree([alike[0][0] for alike in copies])
+def _nodes_of_shard(shard: int, segments: list[_Segment]) -> pa.RecordBatch:
+    """The trie of sorted segments, as if there were no others."""
+    copies = [list(alike) for _, alike in groupby(segments, attrgetter("path"))]
+    tree = TernaryTree([alike[0].path for alike in copies])
+    makers = [copies[maker][0] for maker in tree.makers]
     n_convs, n_children, n_leaves, saved, n_ends, sizes, depths, parents = ([0] * len(tree) for _ in range(8))
     smallest, ends = [math.inf] * len(tree), [""] * len(tree)
     for node, alike in zip(tree.ends, copies):
-        smallest[node], ends[node] = alike[0][1], ",".join(str(own_id) for _, own_id, _ in alike)
+        smallest[node], ends[node] = alike[0].id, ",".join(str(segment.id) for segment in alike)
         n_convs[node] = n_ends[node] = len(alike)
+        n_leaves[node] = sum(segment.leaves_below for segment in alike)
+        saved[node] = sum(segment.saved_below for segment in alike)
 
     for node, parent, depth in reversed(list(tree.walk())):
-        parents[node], depths[node], sizes[node] = parent, depth, copies[tree.makers[node]][0][2][depth - 1]
-        n_leaves[node] = n_leaves[node] or 1
+        parents[node], depths[node], sizes[node] = parent, depth, makers[node].sizes[depth - 1]
+        n_leaves[node] += n_children[node] == 0
         saved[node] += (n_convs[node] - 1) * sizes[node]
         smallest[parent] = min(smallest[parent], smallest[node])
         n_children[parent] += 1
         for total in (n_convs, n_leaves, saved):
             total[parent] += total[node]
-    n_leaves[ROOT] = n_leaves[ROOT] or 1
 
     prefixes = _prefixes_of(tree.ends[0], tree, parents) | _prefixes_of(tree.ends[-1], tree, parents)
     totals = (n_convs, n_children, n_leaves, saved, n_ends)
@@ -156,7 +232,8 @@ def _nodes_of_shard(shard: int, conversations: list[tuple[list[int], int, list[i
         [prefixes.get(node) for node in range(len(tree))],
         [None, *map(prefixes.get, parents[1:])],
     ]
-    return pa.record_batch([*numbers, [shard] * len(tree), *texts], _NODE)
+    bands = [maker.path[0] for maker in makers]
+    return pa.record_batch([*numbers, bands, [shard] * len(tree), *texts], _NODE)
 
 
 def _prefixes_of(end: int, tree: TernaryTree, parents: list[int]) -> dict[int, str]:
@@ -186,7 +263,7 @@ def _merge_boundaries(partials: DataFrame) -> DataFrame:
         (-F.count_if(F.col("n_children") == 0).over(from_below)).alias("n_leaves"),
         F.sum("size").over(from_below).alias("saved_tokens"),
     )
-    alike = [F.min(name).alias(name) for name in ("conv_id", "depth", "size", "parent_prefix")]
+    alike = [F.min(name).alias(name) for name in ("conv_id", "depth", "size", "band", "parent_prefix")]
     added = partials.unionByName(corrections, allowMissingColumns=True).groupBy("prefix")
     merged = added.agg(*alike, *(F.sum(name).alias(name) for name in _TOTALS))
 
