@@ -242,6 +242,37 @@ def test_the_history_follows_the_account_list(spark, writer, thirds, tmp_path):
     assert_rows(writer.follow("second job"), counted_posts(writer.world([*listed, (2, 3, None)])))
 
 
+def test_posts_that_a_replaced_store_has_lost_leave_the_history_the_counts_and_the_answer(spark, writer, thirds):
+    rank = partial(live.stream_trending_topics, spark, writer.tables, output=f"{writer.folder}/ranking")
+    for posts in (thirds[0] + thirds[1], thirds[1] + thirds[2], []):
+        writer.store.replace(literal_rows(spark, map(as_tuple, posts), SCHEMAS["posts"]))
+        writer.posts = {post.post_id: post for post in posts}
+        (history, ranking), world = concurrently(spark, writer.follow, rank), writer.world()
+        assert_rows(history, counted_posts(world) if posts else [])
+        assert_rows(ranking, BATCH_ANSWERS[live.stream_trending_topics](world) if posts else [])
+    assert KeyedTable.open(spark, f"{writer.folder}/job/daily_counts").read().isEmpty()
+
+
+def test_a_renamed_account_reads_no_post_and_a_replaced_account_store_is_followed(spark, writer, thirds, monkeypatch):
+    writer.commit(thirds[0])
+    accounts = account_store(spark, writer.tables, f"{writer.folder}/accounts")
+    writer.tables = writer.tables.relocated(accounts=accounts.path)
+    writer.follow()
+    read, paths = set(), Version._paths
+
+    def noting(version, commit, parts):
+        read.update(version.table.path for _ in parts)
+        return paths(version, commit, parts)
+
+    accounts.upsert(accounts.read().where("account_id = 1").withColumn("handle", F.lit("renamed")))
+    monkeypatch.setattr(Version, "_paths", noting)
+    assert_rows(writer.follow(), counted_posts(writer.world()))
+    assert accounts.path in read and writer.store.path not in read
+
+    accounts.replace(literal_rows(spark, [(0, 2, "two")], SCHEMAS["accounts"]))
+    assert_rows(writer.follow(), counted_posts(writer.world([(0, 2, "two")])))
+
+
 def test_what_is_not_the_followed_store_is_refused(spark, writer, thirds, tmp_path):
     with pytest.raises(ValueError, match="no store"):
         follow_post_store(spark, writer.tables, f"{writer.odd.folder}/posts.parquet", f"{tmp_path}/job")
@@ -252,6 +283,12 @@ def test_what_is_not_the_followed_store_is_refused(spark, writer, thirds, tmp_pa
     with pytest.raises(OSError, match="is behind"):
         writer.follow()
 
+    (tmp_path / "posts/commits/0000000000.json").unlink()
+    for post in thirds[2][:2]:
+        writer.commit([post])
+    with pytest.raises(OSError, match="not the store that was followed"):
+        writer.follow()
+
 
 def test_a_revision_of_one_post_reads_one_file_of_each_large_table(spark, odd, writer, tmp_path, monkeypatch):
     """Every account has twelve posts in a row, and the newest post of one account loses its text."""

@@ -3,7 +3,8 @@
 A commit writes its rows, sorted by key, to a new folder, and then a marker to ``commits``. Only the marker makes
 them count. It names the commits beneath, whose rows hold for the other keys, and the bounds of the keys in each file,
 so an upsert and a lookup cost about what they touch. Every row carries the version that wrote it, and keeps it when
-commits are merged; so what changed since a version can always be told, however far behind a follower is.
+commits are merged; so what changed since a version can always be told, however far behind a follower is. Only a
+replacement drops keys without a trace, so markers also name the last one.
 """
 
 from __future__ import annotations
@@ -56,6 +57,13 @@ class Part(NamedTuple):
     version: int
 
 
+class Lineage(NamedTuple):
+    """An id that tells a table from one made later in its place, and the version that last replaced all its rows."""
+
+    table_id: str = ""
+    origin: int = 0
+
+
 @dataclass(frozen=True)
 class Commit:
     """What a marker holds."""
@@ -67,6 +75,7 @@ class Commit:
     beneath: list[str]
     folder: str
     parts: list[Part]
+    lineage: Lineage = Lineage()
 
     @property
     def n_rows(self) -> int:
@@ -149,18 +158,20 @@ class KeyedTable:
         with cached(self._stamped(rows, number)) as changes:
             n_rows = changes.count()
             if n_rows or progress or version is not None or not current.commits:
-                self._commit(changes, n_rows, number, progress or current.progress, current.commits)
+                self._commit(changes, n_rows, number, progress or current.progress, current.commits, current.lineage)
         if len(current.commits) >= self.compact_after:
             self.compact()
 
     def replace(self, rows: DataFrame, version: int | None = None, progress: Progress | None = None) -> None:
         """Let ``rows`` be the whole table. Readers see the old rows until the new ones are complete."""
-        number = self.version + 1 if version is None else version
+        current = self.at()
+        number = current.number + 1 if version is None else version
+        lineage = Lineage(current.lineage.table_id, origin=number)
         if self.small:
-            self._commit(self._stamped(rows, number), 1, number, progress or {}, [])
+            self._commit(self._stamped(rows, number), 1, number, progress or {}, [], lineage)
         else:
             with cached(self._stamped(rows, number)) as whole:
-                self._commit(whole, whole.count(), number, progress or {}, [])
+                self._commit(whole, whole.count(), number, progress or {}, [], lineage)
 
     def compact(self) -> None:
         """Merge the newest commits into one, down to the first that is much larger than they are. No row changes."""
@@ -171,7 +182,7 @@ class KeyedTable:
         while beneath and _MERGE_SHARE * beneath[-1].n_rows <= sum(commit.n_rows for commit in merged):
             merged.insert(0, beneath.pop())
         rows, n_rows = Version(self, merged).stored_rows(), sum(commit.n_rows for commit in merged)
-        self._commit(rows, n_rows, latest.number, latest.progress, beneath, suffix=_MERGED)
+        self._commit(rows, n_rows, latest.number, latest.progress, beneath, latest.lineage, suffix=_MERGED)
 
     @cached_property
     def position(self) -> Column:
@@ -192,10 +203,17 @@ class KeyedTable:
         if not self._marker(name).exists():
             raise OSError(f"the store {self.path} has lost its commit {name}")
         commit = Commit(**json.loads(self._marker(name).read_text()))
-        return replace(commit, parts=[Part(*part) for part in commit.parts])
+        return replace(commit, parts=[Part(*part) for part in commit.parts], lineage=Lineage(*commit.lineage))
 
     def _commit(
-        self, rows: DataFrame, n_rows: int, version: int, progress: Progress, beneath: list[Commit], suffix: str = ""
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        version: int,
+        progress: Progress,
+        beneath: list[Commit],
+        lineage: Lineage,
+        suffix: str = "",
     ) -> None:
         """Each attempt has a folder of its own, so one that was stopped is never read, nor in the way."""
         name = f"{version:010d}{suffix}"
@@ -203,7 +221,8 @@ class KeyedTable:
         Location(self.spark, f"{self.path}/{_COMMITS}").make_folder()
         parts = self._write_parts(rows, n_rows, version, f"{self.path}/{folder}") if n_rows else []
         layout = {"schema": self.schema, "key": list(self.key), "present": self.present}
-        commit = Commit(name, version, layout, progress, counting, folder, parts)
+        lineage = Lineage(lineage.table_id or uuid.uuid4().hex, lineage.origin)
+        commit = Commit(name, version, layout, progress, counting, folder, parts, lineage)
         self._marker(name).publish_text(json.dumps(asdict(commit)))
         self._written[name] = (folder, math.inf)
         self._clear_away({*counting, name})
@@ -247,6 +266,10 @@ class Version:
     def progress(self) -> Progress:
         return self.commits[-1].progress if self.commits else {}
 
+    @property
+    def lineage(self) -> Lineage:
+        return self.commits[-1].lineage if self.commits else Lineage()
+
     @property
     def ranges(self) -> KeyRanges:
         """Ranges of about a file each. They stay the same until the oldest commit is merged with the others."""
@@ -287,6 +310,19 @@ class Version:
         )
         return changed.drop("_version")
 
+    def replaced_since(self, number: int) -> bool:
+        """Whether all rows were replaced after that version, in which case ``changed_since`` lacks the lost keys."""
+        return self.lineage.origin > number
+
+    def come_or_gone_since(self, number: int) -> DataFrame:
+        """``changed_since`` without the keys that are known to have been there both then and now."""
+        changed = self.changed_since(number)
+        if self.table.present:
+            # A key that an old commit holds may have been removed by one that has since been merged away.
+            return changed
+        earlier = Version(self.table, [commit for commit in self.commits if commit.version <= number])
+        return changed.join(earlier.rows_of(changed), list(self.table.key), "left_anti")
+
     def stored_rows(self) -> DataFrame:
         """All rows with their ``_version``; also those that remove a key. The oldest commit is only probed."""
         oldest, changed = self._newest(self.commits[:1]), self._newest(self.commits[1:])

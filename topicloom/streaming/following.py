@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,32 @@ Step = Callable[[DataFrame], DataFrame]
 class Changes:
     """What lies between a follower's progress and a version of the post ``store`` and of the ``accounts``.
 
-    ``posts`` are the inserted and revised ones, each once and in its winning form. ``relisted`` has the ids of the
-    accounts that were added or renamed, if any were. A follower that starts ``afresh``, because it is new or its
-    account list was exchanged, gets all posts.
+    ``posts`` are the inserted and revised ones, each once and in its winning form. A follower starts ``afresh`` if it
+    is new, or if the posts or the accounts were replaced as a whole. It then gets all posts, and holds no others.
     """
 
     store: Version
     accounts: Version
     posts: DataFrame
-    relisted: DataFrame | None
     afresh: bool
+    taken: Progress
     progress: Progress
 
+    @cached_property
+    def relisted(self) -> DataFrame | None:
+        """The ids of the accounts that were added, removed or renamed, if the list has changed."""
+        return self._account_ids(self.accounts.changed_since)
+
+    @cached_property
+    def come_or_gone(self) -> DataFrame | None:
+        """Those of the ``relisted`` ids that may have been added or removed."""
+        return self._account_ids(self.accounts.come_or_gone_since)
+
+    def _account_ids(self, since: Callable[[int], DataFrame]) -> DataFrame | None:
+        if self.afresh or self.accounts.number <= self.taken["accounts"]:
+            return None
+        return since(self.taken["accounts"]).select("account_id")
+
 
 class Follower(Protocol):
     """Tables that are kept current with the posts. Every method has to bear being repeated after a stop."""
@@ -74,18 +89,26 @@ def follow_posts(inputs: Inputs, follower: Follower, folder: str, pace: Pace) ->
 
 
 def catch_up(follower: Follower, store: Version, accounts: Version) -> None:
-    """Bring a follower to a version of the post store and of the accounts."""
-    taken = follower.progress
-    progress = {"posts": store.number, "accounts": accounts.number, "account_files": accounts.progress.get("files")}
+    """Bring a follower to a version of the post store and of the accounts. Other stores than before are refused."""
+    taken, files = follower.progress, accounts.progress.get("files")
+    # A copy of a plain account list is the follower's own, and may take the place of a store or give way to one.
+    table_ids = [store.lineage.table_id, "" if files else accounts.lineage.table_id]
+    for version, now, before in zip((store, accounts), table_ids, taken.get("table_ids", ())):
+        if now and before and now != before:
+            # Its markers have names that the stream has seen already, so its commits would start no batch.
+            raise OSError(f"{version.table.path} is not the store that was followed so far; use a new output folder")
+    progress = {"posts": store.number, "accounts": accounts.number, "account_files": files, "table_ids": table_ids}
     follower.publish()
     if progress == taken:
         return
-    afresh = not taken or taken["account_files"] != progress["account_files"]
-    posts, relisted = store.read() if afresh else store.changed_since(taken["posts"]), None
-    if not afresh and accounts.number > taken["accounts"]:
-        relisted = accounts.changed_since(taken["accounts"]).select("account_id")
-    with cached(as_table("posts", posts)) as changed:
-        follower.revise(Changes(store, accounts, changed, relisted, afresh, progress))
+    afresh = (
+        not taken
+        or taken["account_files"] != files
+        or store.replaced_since(taken["posts"])
+        or accounts.replaced_since(taken["accounts"])
+    )
+    with cached(as_table("posts", store.read() if afresh else store.changed_since(taken["posts"]))) as changed:
+        follower.revise(Changes(store, accounts, changed, afresh, taken, progress))
     follower.publish()
 
 

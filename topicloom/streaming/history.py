@@ -98,12 +98,14 @@ class History:
             self._table.upsert(self._classify(spread(unseen, deliveries)))
 
     def revise(self, changes: Changes) -> None:
-        if changes.relisted is None:
+        accounts = changes.come_or_gone
+        if accounts is None or accounts.isEmpty():
             self._revise(changes.posts, changes)
             return
-        # An account's history lies all over the store, so following another one takes a pass over it.
-        earlier = keep_listed(as_table("posts", changes.store.read()), changes.relisted, "account_id")
-        with cached(changes.posts.unionByName(earlier).distinct()) as posts:
+        # An account's posts may lie anywhere. A pass over the ids finds them, and only their files give up texts.
+        authors = as_table("posts", changes.store.read()).select("post_id", "account_id")
+        ids = keep_listed(authors, accounts, "account_id").select("post_id").union(changes.posts.select("post_id"))
+        with cached(ids), cached(as_table("posts", changes.store.rows_of(ids))) as posts:
             self._revise(posts, changes)
 
     def publish(self) -> None:
@@ -112,7 +114,8 @@ class History:
 
     def _revise(self, posts: DataFrame, changes: Changes) -> None:
         chosen = followed_deliveries(posts.where(self._wanted), changes.accounts.rows_of(posts))
-        with cached(self._table.rows_of(posts).drop("text")) as held:
+        at_stake = self._table.read() if changes.afresh else self._table.rows_of(posts)
+        with cached(at_stake.drop("text")) as held:
             classified = label_new_texts(
                 chosen.withColumn("text_hash", F.xxhash64("text")),
                 held,

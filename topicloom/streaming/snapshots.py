@@ -122,7 +122,7 @@ class Snapshot:
         if tallies.number >= posts.number:
             return
         progress = {"ranges": hashlib.sha256(repr(ranges.cuts).encode()).hexdigest()}
-        if tallies.progress == progress:
+        if tallies.progress == progress and not posts.replaced_since(tallies.number):
             stale = list(ranges.sizes(posts.changed_since(tallies.number)))
             recounted, valid = posts.rows_in(stale), tallies.read().where(~F.col("range").isin(stale))
         else:
