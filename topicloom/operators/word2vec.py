@@ -3,26 +3,25 @@
 Rare names keep a news vocabulary growing with its corpus, and MLlib's Word2Vec holds the whole
 vocabulary in every process. Here no process does. The vocabulary is fixed first. A pass over the corpus is
 cut into rounds of bounded size. In a round each shard trains the words of its own sentences, from the same
-vectors as the other shards, and Spark then averages each word's moves over the shards. Words that a round
-does not use keep their vectors.
+vectors as the other shards, and Spark then averages each word's moves over the shards. A word is then put
+aside for the next round that uses it, so a round costs what its own words do, however large the vocabulary is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.models import skipgram
 from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.operators.ranking import check_count, top_per_group
-from topicloom.operators.rounds import Rounds
+from topicloom.operators.rounds import Agenda, Rounds
 from topicloom.operators.similarity import Anchors
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
@@ -35,10 +34,14 @@ ROUND_LEMMAS = 2_000_000
 
 _PASSES_PER_CHECKPOINT = 4
 
-# A word with its vector and its context vector end to end; and a shard's word, with how far a round moved them.
-_WORDS = "lemma string, occurrences bigint, pair array<float>"
+# A word with the rounds until its next use, and its vector and context vector end to end; and a shard's word, with
+# how far a round moved them.
+_WORDS = "lemma string, occurrences bigint, gap int, pair array<float>"
 _TRAINED = f"shard int, count bigint, {_WORDS}, move array<float>"
 
+# Given its number and the words learned so far, a step returns the words that it has moved.
+_Step = Callable[[int, DataFrame | None], DataFrame]
+
 
 def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
     """A learned model, ready to average over documents. ``vector_size`` matters only if it has no words."""
@@ -68,24 +71,51 @@ def learn_word_vectors(
     n_rounds = math.ceil(n_lemmas / (shards * round_lemmas))
 
     with Rounds(text, shards, n_rounds) as texts:
-        used = texts.rows.select("round", "shard", F.explode("lemmas")).toDF("round", "shard", "lemma")
-        counts = used.groupBy("round", "shard", "lemma").count()
-        totals = counts.withColumn("occurrences", F.sum("count").over(Window.partitionBy("lemma")))
-        vocabularies, model = texts.filed(totals.where(F.col("occurrences") >= min_count)), None
-        for done, number in product(range(passes), range(len(texts))):
-            is_last = (done + 1, number + 1) == (passes, len(texts))
+        vocabularies, n_steps = texts.filed(_vocabularies(texts, min_count)), passes * len(texts)
+
+        def take(step: int, learned: DataFrame | None) -> DataFrame:
+            done, number = divmod(step, len(texts))
             own = vocabularies.where(F.col("round") == number)
-            words = own if model is None else own.join(model.drop("occurrences"), "lemma", "left")
+            words = own if learned is None else own.join(learned.select("lemma", "pair"), "lemma", "left")
             together = texts[number].groupBy("shard").cogroup(texts.dealt(words).groupBy("shard"))
             trained = together.applyInArrow(_shard_round(vector_size, seed, done, number, len(texts)), _TRAINED)
-            moved = _step_together(trained, shards, stretch=not is_last)
-            if len(texts) > 1 and model is not None:
-                moved = moved.unionByName(model.join(own, "lemma", "left_anti"))
-            is_due = is_last or len(texts) > 1 or (done + 1) % _PASSES_PER_CHECKPOINT == 0
-            model = checkpointed(moved) if is_due else moved
+            return _step_together(trained, shards, stretch=step + 1 < n_steps)
+
+        model = _carrying_all(take, n_steps) if len(texts) == 1 else _handing_on(take, n_steps, text.sparkSession)
     return model.select("lemma", "occurrences", F.slice("pair", 1, vector_size).cast("array<double>").alias("vector"))
 
 
+def _vocabularies(texts: Rounds, min_count: int) -> DataFrame:
+    """Each shard's lemmas in each round. The ``gap`` to a lemma's next round may reach into the next pass."""
+    used = texts.rows.select("round", "shard", F.explode("lemmas")).toDF("round", "shard", "lemma")
+    uses, gap = Window.partitionBy("lemma"), F.lit(1)
+    if len(texts) > 1:
+        later = uses.orderBy(F.desc("round")).rangeBetween(Window.unboundedPreceding, -1)
+        gap = F.coalesce(F.min("round").over(later), F.min("round").over(uses) + len(texts)) - F.col("round")
+    counts = used.groupBy("round", "shard", "lemma").count()
+    totals = counts.withColumns({"occurrences": F.sum("count").over(uses), "gap": gap})
+    return totals.where(F.col("occurrences") >= min_count)
+
+
+def _carrying_all(take: _Step, n_steps: int) -> DataFrame:
+    """The model after steps that each use all words."""
+    model = None
+    for step in range(n_steps):
+        model = take(step, model)
+        if step + 1 == n_steps or (step + 1) % _PASSES_PER_CHECKPOINT == 0:
+            model = checkpointed(model)
+    return model
+
+
+def _handing_on(take: _Step, n_steps: int, spark: SparkSession) -> DataFrame:
+    """The model after steps that each get only their own words, from the steps that used them last."""
+    agenda = Agenda(spark, _WORDS)
+    for step in range(n_steps):
+        due = step + F.col("gap")
+        agenda.put(step, take(step, agenda.due_at(step)), F.when(due < n_steps, due))
+    return checkpointed(agenda.finished(n_steps))
+
+
 def _shard_round(
     size: int, seed: int, passes_done: int, number: int, n_rounds: int
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -107,7 +137,7 @@ def _shard_round(
             share = (number / n_rounds, (number + 1) / n_rounds)
             skipgram.train(vectors, contexts, ids.drop_null().to_numpy(), sentences, rng, share)
         moves = from_matrix(np.hstack([vectors, contexts]) - pairs)
-        counted = words.select(["shard", "count", "lemma", "occurrences"])
+        counted = words.select(["shard", "count", "lemma", "occurrences", "gap"])
         return counted.append_column("pair", from_matrix(pairs)).append_column("move", moves)
 
     return train
@@ -123,7 +153,7 @@ def _step_together(trained: DataFrame, shards: int, stretch: bool) -> DataFrame:
         counts, firsts = rows["count"].to_numpy(), np.flatnonzero(np.diff(words, prepend=-1))
         steps = skipgram.joint_moves(moves, words, counts / np.bincount(words, counts)[words], stretch)
         moved = from_matrix(pairs[firsts] + steps.astype(np.float32))
-        return rows.select(["lemma", "occurrences"]).take(firsts).append_column("pair", moved)
+        return rows.select(["lemma", "occurrences", "gap"]).take(firsts).append_column("pair", moved)
 
     by_word = trained.withColumn("share", F.pmod(F.hash("lemma"), F.lit(shards)))
     return by_word.repartitionById(shards, "share").groupBy("share").applyInArrow(step, _WORDS)
