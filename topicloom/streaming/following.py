@@ -69,6 +69,9 @@ class Follower(Protocol):
     def add(self, deliveries: DataFrame, accounts: DataFrame) -> None:
         """Take in posts that never change, but may be delivered any number of times."""
 
+    def relist(self, accounts: DataFrame) -> None:
+        """Let go of the posts of accounts that a new list lacks, and take its order for the others."""
+
     def revise(self, changes: Changes) -> None:
         """Take in the changes of a store, and commit their progress."""
 
@@ -85,6 +88,7 @@ def follow_posts(inputs: Inputs, follower: Follower, folder: str, pace: Pace) ->
         follower.add(deliveries, inputs.accounts)
         follower.publish()
 
+    _adopt_account_list(inputs, follower, Location(inputs.spark, f"{folder}/account_list"))
     return start(inputs.spark, _delivery_stream(inputs.tables, pace).writeStream.foreachBatch(on_batch), folder, pace)
 
 
@@ -119,6 +123,23 @@ def label_new_texts(posts: DataFrame, held: DataFrame, labels: Sequence[str], de
     return known.unionByName(describe(posts.join(held, same, "left_anti")).select(*known.columns))
 
 
+def _adopt_account_list(inputs: Inputs, follower: Follower, note: Location) -> None:
+    """If the list is not the one in the ``note`` of the last run, judge the files that have landed by it once more.
+
+    The stream will not deliver them again. Held posts stay while their account does, even if their files are gone.
+    """
+    files = inputs.tables.fingerprint("accounts")
+    if note.exists() and note.read_text() != files:
+        # No list fits an empty note, so after a stop this is done again, whichever list is in place by then.
+        note.write_text("")
+        follower.publish()
+        follower.relist(inputs.accounts)
+        follower.publish()
+        follower.add(inputs.posts, inputs.accounts)
+        follower.publish()
+    note.write_text(files)
+
+
 def _delivery_stream(tables: Tables, pace: Pace) -> DataFrame:
     spark, location = tables.spark, tables.location("posts")
     reader = spark.readStream.options(**pace.source_options(spark))

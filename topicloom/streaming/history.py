@@ -26,6 +26,11 @@ _CLASSIFIED = "post_id bigint, account_id bigint, created_at timestamp, topic_id
 _BOOKKEEPING = "text_hash bigint, before struct<created_at: timestamp, topic: string>"
 
 
+def _where_counted(held: DataFrame) -> DataFrame:
+    """The ``before`` of held posts. Written without the other columns, such a row removes its post."""
+    return held.select("post_id", F.struct("created_at", "topic").alias("before"))
+
+
 class TopicCounts:
     """Per span of time and topic, its ``n_posts`` and its ``place`` in the span. A count that reaches 0 disappears.
 
@@ -97,6 +102,11 @@ class History:
             unseen = posts.join(self._table.rows_of(posts), "post_id", "left_anti")
             self._table.upsert(self._classify(spread(unseen, deliveries)))
 
+    def relist(self, accounts: DataFrame) -> None:
+        held = self._table.read()
+        with cached(held.select("account_id").distinct().join(accounts, "account_id", "left_anti")) as unlisted:
+            self._table.upsert(_where_counted(keep_listed(held, unlisted, "account_id")))
+
     def revise(self, changes: Changes) -> None:
         accounts = changes.come_or_gone
         if accounts is None or accounts.isEmpty():
@@ -122,8 +132,7 @@ class History:
                 ["topic_idx", "topic"],
                 lambda new: self._classify(spread(new, posts)),
             )
-            before = held.select("post_id", F.struct("created_at", "topic").alias("before"))
-            self._table.upsert(classified.join(before, "post_id", "full"), progress=changes.progress)
+            self._table.upsert(classified.join(_where_counted(held), "post_id", "full"), progress=changes.progress)
 
     def _classify(self, posts: DataFrame) -> DataFrame:
         classified = self._classifier.classify_posts(posts)

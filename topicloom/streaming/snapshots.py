@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topicloom.inputs import Inputs
 from topicloom.operators.cleaning import post_lemmas
 from topicloom.operators.distribution import cached, concurrently
-from topicloom.operators.posts import POST_COLUMNS, latest_posts, newest_within
+from topicloom.operators.posts import POST_COLUMNS, followed_accounts, latest_posts, newest_within
 from topicloom.operators.ranking import check_count, with_places
 from topicloom.operators.trends import rank_topics, tally
 from topicloom.sources.keyed_table import KeyedTable, Progress, Version
@@ -69,6 +69,9 @@ class Snapshot:
         with cached(arrivals), cached(self._posts.rows_of(arrivals)) as held:
             self._posts.upsert(self._merged(arrivals, held, staying=held))
 
+    def relist(self, accounts: DataFrame) -> None:
+        self._posts.replace(self._posts.read().drop("list_pos").join(followed_accounts(accounts), "account_id"))
+
     def revise(self, changes: Changes) -> None:
         if changes.afresh:
             self._start_afresh(changes)
