@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, fetch, physical_plan
 from topicloom.functions.dates import on_utc_date
 from topicloom.inputs import Inputs
+from topicloom.operators import word_tables
 from topicloom.operators.distribution import BROADCAST_SETTING, hot_keys, keep_listed, spread, sum_partials
 from topicloom.operators.posts import latest_posts
 from topicloom.operators.ranking import rows_from, top_per_group
@@ -63,6 +64,30 @@ def test_a_later_batch_neither_broadcasts_vectors_again_nor_shuffles_the_word_ta
     assert "Exchange" not in join_to_table and "Broadcast" not in plan and "Range" not in plan
 
 
+def rows_read_from_files(frame):
+    """What the file scans gave when the frame last ran, before any filter. Adaptive execution has to be off."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_only_the_row_groups_of_its_rare_words(spark, settings, monkeypatch):
+    settings({BROADCAST_SETTING: 3_200, "spark.sql.adaptive.enabled": False})
+    words = WordVectors(spark.range(50_000).selectExpr("string(id) as word", "array_repeat(float(id), 64) as vector"))
+
+    def rows_read_for(known, n_unknown=0):
+        tokens = [*map(str, known), *(f"unknown {number}" for number in range(n_unknown))]
+        documents = literal_rows(spark, [(0, tokens), (1, None)], "id int, tokens array<string>")
+        means = words.average(documents, "tokens").drop("tokens")
+        assert_rows(means, [(0, len(known), [sum(known) / len(tokens)] * 64), (1, 0, [0] * 64)])
+        return rows_read_from_files(means)
+
+    assert rows_read_for(range(10)) == 0
+    assert 0 < rows_read_for([3, 777, 777, 20_001, 49_999], n_unknown=2_000) <= 3 * 512
+    monkeypatch.setattr(word_tables, "_MAX_NAMED_WORDS", 2)
+    assert rows_read_for([3, 777, 20_001, 49_999]) == 50_000 - 10
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 @pytest.mark.parametrize("number", [np.nan, -np.inf, None])
 def test_a_word_table_of_any_size_must_be_finite(spark, settings, limit, number):

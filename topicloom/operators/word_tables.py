@@ -2,7 +2,8 @@
 
 A table of checked size is broadcast and applied to Arrow batches, which needs no shuffle. A larger one is
 stored in buckets, once for the whole job, and after that only the rows that documents ask for move. Of
-vectors, those of the words that the first documents use most are broadcast all the same.
+vectors, those of the words that the first documents use most are broadcast all the same, and a small
+batch reads just the row groups that hold its other words.
 Joins need a batch, so a stream looks words up in ``foreachBatch``.
 """
 
@@ -39,6 +40,22 @@ _BUCKET_BYTES = _BLOCK_BYTES = 128 * 2**20
 # Up to so many requests per bucket are held in a hash table, which spares sorting the bucket.
 _MAX_HASHED_REQUESTS = 1_000_000
 
+# Vectors from this size are stored in row groups of so many words, each with a Bloom filter of their hashes.
+_MIN_FILTERED_VECTOR_BYTES = 256
+_GROUP_WORDS = 512
+_FILTERED_GROUPS = {
+    "parquet.block.row.count.limit": _GROUP_WORDS,
+    "parquet.enable.dictionary": False,
+    "parquet.bloom.filter.enabled#_hash": True,
+    "parquet.bloom.filter.expected.ndv#_hash": _GROUP_WORDS,
+    # A filter is asked about all words of a batch, and one mistake has its group read.
+    "parquet.bloom.filter.fpp#_hash": 1e-9,
+}
+
+# A scan is told up to so many words. More tokens are not searched for theirs, as they would need most groups anyway.
+_MAX_NAMED_WORDS = 20_000
+_MAX_NAMING_TOKENS = 10_000_000
+
 
 def _numbered(documents: DataFrame) -> DataFrame:
     """The documents with a ``_row`` number, stored before it is used so that a retry cannot deal it out differently."""
@@ -48,16 +65,30 @@ def _numbered(documents: DataFrame) -> DataFrame:
 
 
 class _StoredWords:
-    """A table of ``size`` bytes in buckets by ``word``, so that looking words up never shuffles it."""
+    """A table of ``size`` bytes in buckets by ``word``, so that looking words up never shuffles it.
+
+    If it is ``filtered``, a lookup of few words also skips the row groups that hold none of them.
+    """
 
-    def __init__(self, table: DataFrame, size: int):
+    def __init__(self, table: DataFrame, size: int, filtered: bool = False):
         self._n_buckets = max(math.ceil(size / _BUCKET_BYTES), table.sparkSession.sparkContext.defaultParallelism)
-        self._rows = bucketed(table, "word", self._n_buckets)
+        self._filtered = filtered
+        rows, options = (table.withColumn("_hash", F.xxhash64("word")), _FILTERED_GROUPS) if filtered else (table, {})
+        self._rows = bucketed(rows, "word", self._n_buckets, **options)
 
     def answer(self, requests: DataFrame, at_most: int) -> DataFrame:
         """Those of ``at_most`` so many requests whose ``word`` is stored, with its row."""
+        rows = self._named_in(requests) if self._filtered and at_most <= _MAX_NAMING_TOKENS else self._rows
         strategy = "shuffle_hash" if at_most <= _MAX_HASHED_REQUESTS * self._n_buckets else "merge"
-        return self._rows.join(requests.hint(strategy), "word")
+        return rows.drop("_hash").join(requests.hint(strategy), "word")
+
+    def _named_in(self, requests: DataFrame) -> DataFrame:
+        """The rows with the hash of a requested word; all rows if those words are many."""
+        hashes = fetch_if_small(requests.select(F.xxhash64("word")).distinct(), _MAX_NAMED_WORDS)
+        if hashes is None:
+            return self._rows
+        # As text the list reaches the JVM in one call, and not in one for each word.
+        return self._rows.where(f"_hash in ({', '.join(f'{own}L' for own in hashes[0].to_pylist()) or 'null'})")
 
 
 def _count_tokens(documents: DataFrame, tokens: str, extra_each: int = 0) -> int:
@@ -216,7 +247,8 @@ class WordVectors:
         ranked = short.join(used, "word", "left").orderBy(F.desc_nulls_last("count"), F.length("word"), "word")
         shared = self._broadcast(self.table.join(F.broadcast(ranked.limit(self._n_common)), "word", "left_semi"))
         common = self.table.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]}))
-        return shared, _StoredWords(self.table.join(F.broadcast(common), "word", "left_anti"), self._size)
+        filtered = self._entry_bytes - _MAX_COMMON_WORD_BYTES >= _MIN_FILTERED_VECTOR_BYTES
+        return shared, _StoredWords(self.table.join(F.broadcast(common), "word", "left_anti"), self._size, filtered)
 
     def _average_in_two_parts(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Deal the documents into blocks of bounded size, and send each block the rare vectors that it needs.
@@ -228,12 +260,17 @@ class WordVectors:
             self._parts = self._parts or self._split_by_use(numbered, tokens)
         shared, stored = self._parts
 
+        @F.arrow_udf("array<string>")
+        def uncommon(lists: pa.Array) -> pa.Array:
+            is_uncommon = pc.invert(pc.is_in(lists.flatten(), shared.value["words"]))
+            return regroup(lists.flatten().filter(is_uncommon), count_per_list(lists, is_uncommon))
+
         # A document's own mean takes the room of two vectors.
         n_entries = _count_tokens(numbered, tokens, extra_each=2)
         cores = documents.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(n_entries * self._entry_bytes / _BLOCK_BYTES), cores)
         blocks = numbered.withColumn("_block", F.pmod(F.hash("_row"), F.lit(n_blocks))).drop("_row")
-        requests = blocks.select("_block", F.explode(tokens)).distinct().toDF("_asker", "word")
+        requests = blocks.select("_block", F.explode(uncommon(tokens))).distinct().toDF("_asker", "word")
         answers = stored.answer(requests, n_entries)
 
         names = blocks.columns[:-1]

@@ -38,10 +38,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+def bucketed(rows: DataFrame, key: str, n_buckets: int, **writer_options: object) -> DataFrame:
     """Keep rows on shared storage in buckets by a key, so that no later join on that key shuffles them."""
     spark, name = rows.sparkSession, f"topicloom_{uuid.uuid4().hex}"
-    in_buckets = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    in_buckets = rows.repartition(n_buckets, key).write.options(**writer_options).bucketBy(n_buckets, key)
     in_buckets.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/buckets")
     # Only the catalog can declare buckets. Once the table is resolved it needs no name, and its files stay.
     table = spark.table(name)
