@@ -29,7 +29,8 @@ _TRACKED_KEYS = 3_000
 # Partial results that one task adds up, and that the application may fetch.
 FAN_IN = 64
 
-_STREAM_SALTS = 16
+# The share of a stream's rows that any one key is taken to hold.
+_STREAM_KEY_SHARE = 1 / 3
 
 # With this many tasks per core, their differences in size even out.
 _EVEN_WAVES = 3
@@ -107,12 +108,12 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
 
     One pass over the key column finds the hot keys, and only their rows of ``table`` are copied.
     The salt is the partition a row comes from, which also splits a flood of identical rows.
-    A stream cannot be measured in advance, so all its keys are split, fewer ways.
+    A stream cannot be measured in advance, so all its keys are split, each over a share of the cores.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
-        ways = F.lit(_STREAM_SALTS)
+        ways = F.lit(math.ceil(cores * _STREAM_KEY_SHARE))
     else:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         ways = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key)), cores).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
