@@ -98,6 +98,15 @@ def test_a_flood_of_one_row_is_shared_by_the_files(spark, tmp_path):
     assert max(file.end - file.start for file in files.files) <= files.n_tokens / 2 == 4_000
 
 
+def test_a_limit_of_the_session_on_the_rows_of_a_file_moves_no_token(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxRecordsPerFile": 3})
+    texts = [prose(number, 5 + number) for number in range(40)]
+    *starts, n_tokens = accumulate(map(len, encoded(texts)), initial=0)
+    files = write(frame(spark, list(enumerate(texts))), tmp_path)
+    assert_rows(files.documents().select("doc_id", "start"), enumerate(starts))
+    assert files.n_tokens == n_tokens
+
+
 def test_an_empty_table_a_used_folder_and_an_unfinished_one(spark, tmp_path):
     files = write(frame(spark, []), tmp_path)
     assert (files.n_tokens, files.documents().collect(), files.documents_between(0, 9).collect()) == (0, [], [])

@@ -63,6 +63,8 @@ class FileLayout:
         """Version 2 of the format writes integers without a dictionary as packed deltas."""
         return {
             "compression": self.compression,
+            # The manifest needs each shard in one file, whatever limit the session has.
+            "maxRecordsPerFile": 0,
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": True,
             **{f"parquet.enable.dictionary#{name}": False for name in ("doc_id", "first_token", "end_token")},
