@@ -98,6 +98,12 @@ def test_shards_are_never_too_small_to_learn_nor_more_than_the_schedule_allows()
     assert [shard_count(10**11, Schedule(shards=shards)) for shards in (1, 8, 8_000)] == [1, 8, 8_000]
 
 
+def test_a_large_training_set_gets_both_more_shards_and_more_steps_in_each():
+    sizes = (100_000, 300_000, 4_000_000, 400_000_000)
+    assert [shard_count(size) for size in sizes] == [8, 24, 120, 1_248]
+    assert [size // (64 * shard_count(size)) for size in sizes] == [195, 195, 520, 5_008]
+
+
 def training_rows(spark, features, labels):
     return literal_rows(spark, zip(range(len(labels)), features, labels), "id int, features array<float>, label int")
 
@@ -152,6 +158,20 @@ def test_more_examples_add_rounds_in_which_each_is_trained_on_once(spark):
     assert in_rounds >= at_once - 0.03 > 2 / 3
 
 
+def test_the_way_of_large_training_sets_gives_the_same_weights_up_to_rounding(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    rows = training_rows(spark, rng.normal(size=(200, 40)).astype(np.float32), rng.integers(3, size=200))
+    schedule = Schedule(epochs=2, batch_size=8, channels=4)
+
+    def weights():
+        with Shards(rows, ["id"], 40, schedule) as shards:
+            return shards.train(3, schedule).weights
+
+    direct = weights()
+    monkeypatch.setattr("topicloom.operators.training._MANY_EXAMPLES", 200)
+    assert 0 < np.abs(weights() - direct).max() < 1e-5
+
+
 def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(0)
     planted = [(number % 3, 10 * np.eye(3)[number % 3] + rng.normal(size=3)) for number in range(150)]
