@@ -13,6 +13,7 @@ from tests.comparing import assert_rows, fetch
 from topicloom.models.network import Network
 from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, trends, word2vec
 from topicloom.operators.catalog import Catalog
+from topicloom.operators.distribution import concurrently
 from topicloom.operators.points import Points
 from topicloom.operators.training import BATCH_LOG_SCHEMA, Schedule, Shards, shard_count
 from topicloom.operators.word_tables import WordVectors
@@ -172,6 +173,21 @@ def test_the_way_of_large_training_sets_gives_the_same_weights_up_to_rounding(sp
     assert 0 < np.abs(weights() - direct).max() < 1e-5
 
 
+def test_trainings_share_shards_that_are_tied_to_no_executor(spark):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    rng = np.random.default_rng(0)
+    rows = training_rows(spark, rng.normal(size=(200, 40)).astype(np.float32), rng.integers(3, size=200))
+    schedule, before = Schedule(epochs=1, batch_size=8, channels=4), cached()
+    with Shards(rows, ["id"], 40, schedule) as shards:
+        first, second = concurrently(spark, *[lambda: shards.train(3, schedule)] * 2)
+        assert cached() <= before
+        places = shards.rounds[0].select("shard", F.spark_partition_id()).distinct()
+        assert_rows(places, [(shard, shard) for shard in range(5)])
+    assert (first.weights == second.weights).all()
+
+
 def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(0)
     planted = [(number % 3, 10 * np.eye(3)[number % 3] + rng.normal(size=3)) for number in range(150)]
