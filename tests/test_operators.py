@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import backward
-from tests.comparing import assert_rows, fetch
+from tests.comparing import assert_rows, fetch, physical_plan
 from topicloom.models.network import Network
 from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, trends, word2vec
 from topicloom.operators.catalog import Catalog
 from topicloom.operators.distribution import concurrently
 from topicloom.operators.points import Points
+from topicloom.operators.rounds import Rounds
 from topicloom.operators.training import BATCH_LOG_SCHEMA, Schedule, Shards, shard_count
 from topicloom.operators.word_tables import WordVectors
 from topicloom.sources.files import literal_rows
@@ -188,6 +189,19 @@ def test_trainings_share_shards_that_are_tied_to_no_executor(spark):
     assert (first.weights == second.weights).all()
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_using_a_round_again_shuffles_nothing(spark, shared):
+    drawn, seen = spark.range(300).withColumn("draw", F.xxhash64("id")), []
+    with Rounds(drawn, shards=4, count=3, shared=shared) as rounds:
+        for number in range(3):
+            rows = rounds[number].withColumn("place", F.spark_partition_id())
+            assert "Exchange" not in physical_plan(rows).partition("InMemoryRelation")[0]
+            own = fetch(rows)
+            assert {(row.round, row.shard, row.place) for row in own} == {(number, n, n) for n in range(4)}
+            seen += [row.id for row in own]
+    assert sorted(seen) == list(range(300))
+
+
 def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(0)
     planted = [(number % 3, 10 * np.eye(3)[number % 3] + rng.normal(size=3)) for number in range(150)]
