@@ -1,3 +1,6 @@
+import gzip
+import json
+
 import pytest
 
 from tests.by_hand import TEXT_COLUMNS, TOKEN, read_json
@@ -63,6 +66,14 @@ def test_feature_folder(spark, world, tmp_path):
     assert_rows(read_feature_vectors(spark, f"{tmp_path}/features"), expected, schema)
 
 
+def test_the_feature_folder_is_compressed_and_loses_no_digit(spark, small, tmp_path):
+    features = corpus.embed_corpus(spark, small.folder, str(tmp_path)).collect()
+    files = [file.read_bytes() for file in tmp_path.glob("features/part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert sum(map(len, files)) < len(text) / 3
+    assert sorted(tuple(json.loads(line).values()) for line in text.splitlines()) == sorted(map(tuple, features))
+
+
 def test_plain_articles_get_keys_that_all_stages_share(spark, world, tmp_path):
     expected = [
         (file.path, number, text, world.lemmas(text), world.mean_vector(world.content_tokens(text))[2])
