@@ -20,6 +20,9 @@ TENSOR_NAMES = ("conv1.weight", "conv1.bias", "conv2.weight", "conv2.bias", "fc.
 
 _ROWS_PER_PRODUCT = 64
 
+# The last layer's gradient needs its rows' features at once, which take over ten times the room of their vectors.
+_ROWS_PER_GRADIENT = 512
+
 
 def pooled_length(width: int, kernel: int) -> int:
     """Positions left of a vector of ``width`` numbers after both blocks."""
@@ -189,6 +192,16 @@ class Network:
 
         ``keep`` scales each row's features before the last layer, which is how dropout enters.
         """
+        total = np.zeros_like(self.weights)
+        logits = np.empty((len(vectors), self.layout.classes), self.weights.dtype)
+        for rows in _slices(len(vectors), _ROWS_PER_GRADIENT):
+            own, logits[rows] = self._gradient(vectors[rows], labels[rows], None if keep is None else keep[rows])
+            total += own
+        return total, logits
+
+    def _gradient(
+        self, vectors: np.ndarray, labels: np.ndarray, keep: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         dense, bias = self._layers[-1]
         slopes = [[np.zeros_like(part) for part in layer] for layer in self._layers[:2]]
         features = np.empty((len(vectors), dense.shape[1]), dense.dtype)
