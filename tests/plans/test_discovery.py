@@ -5,8 +5,9 @@ import pytest
 from pyspark.ml.clustering import KMeansModel
 
 from tests.by_hand import CLUSTER_NAMES, grouped, nearest, ranked
-from tests.comparing import assert_rows, fetch
+from tests.comparing import assert_rows, fetch, physical_plan
 from tests.odd_tables import write_table
+from topicloom.operators import word2vec
 from topicloom.operators.word2vec import nearest_words
 from topicloom.plans import discovery
 from topicloom.sources.tables import Tables
@@ -30,6 +31,19 @@ def occurrences(world):
     return Counter(lemma for article in world.articles for lemma in article.lemmas)
 
 
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The plan of each step that word training takes during a test."""
+    plans, step_together = [], word2vec._step_together
+
+    def recording(trained, *arguments, **options):
+        plans.append(physical_plan(trained))
+        return step_together(trained, *arguments, **options)
+
+    monkeypatch.setattr(word2vec, "_step_together", recording)
+    return plans
+
+
 def test_every_lemma_gets_a_vector(spark, world):
     schema = "lemma string, occurrences bigint, vector array<double>"
     rows = fetch(discovery.train_word_vectors(spark, world.folder), schema)
@@ -100,6 +114,12 @@ def test_neighbours_are_the_closest_words(spark, world, tmp_path):
     assert_rows(neighbours, expected, "lemma string, place int, neighbour string, similarity double")
 
 
+def test_words_go_from_round_to_round_without_passing_the_driver(spark, small, step_plans):
+    layout = {"passes": 1, "shards": 2, "round_lemmas": occurrences(small).total() // 6 + 1}
+    assert fetch(discovery.learned_word_neighbours(spark, small.folder, **layout))
+    assert len(step_plans) == 3 and not any("Broadcast" in plan for plan in step_plans)
+
+
 @pytest.mark.parametrize(("shards", "rounds"), [(4, 1), (64, 1), (4, 3)])
 def test_neighbours_and_themes_are_meaningful_with_any_shards_and_rounds(spark, learnable, tmp_path, shards, rounds):
     layout = {"shards": shards, "round_lemmas": occurrences(learnable).total() // (shards * rounds) + 1}

@@ -76,7 +76,8 @@ def learn_word_vectors(
         def take(step: int, learned: DataFrame | None) -> DataFrame:
             done, number = divmod(step, len(texts))
             own = vocabularies.where(F.col("round") == number)
-            words = own if learned is None else own.join(learned.select("lemma", "pair"), "lemma", "left")
+            # Left to choose, Spark would fetch the learned words to the driver in every step, to broadcast them.
+            words = own if learned is None else own.join(learned.select("lemma", "pair").hint("merge"), "lemma", "left")
             together = texts[number].groupBy("shard").cogroup(texts.dealt(words).groupBy("shard"))
             trained = together.applyInArrow(_shard_round(vector_size, seed, done, number, len(texts)), _TRAINED)
             return _step_together(trained, shards, stretch=step + 1 < n_steps)
