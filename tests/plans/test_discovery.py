@@ -141,6 +141,12 @@ def test_discovered_themes_follow_the_saved_models(spark, world, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/cluster_sizes"), Counter(clusters.values()).items())
 
 
+def test_themes_are_learned_without_broadcasting_the_words_of_a_pass(spark, small, step_plans):
+    layout = {"passes": 2, "shards": 2, "round_lemmas": occurrences(small).total() // 4 + 1}
+    assert len(fetch(discovery.discover_topics(spark, small.folder, **layout))) == len(small.articles)
+    assert len(step_plans) == 4 and not any("Broadcast" in plan for plan in step_plans)
+
+
 def assert_themes_gather_articles_of_the_same_topic(rows, learnable):
     clusters = {(row.source, row.record_id): row.cluster for row in rows}
 
