@@ -8,6 +8,7 @@ from tests.by_hand import CLUSTER_NAMES, grouped, nearest, ranked
 from tests.comparing import assert_rows, fetch, physical_plan
 from tests.odd_tables import write_table
 from topicloom.operators import word2vec
+from topicloom.operators.distribution import BROADCAST_SETTING
 from topicloom.operators.word2vec import nearest_words
 from topicloom.plans import discovery
 from topicloom.sources.tables import Tables
@@ -147,6 +148,23 @@ def test_themes_are_learned_without_broadcasting_the_words_of_a_pass(spark, smal
     assert len(step_plans) == 4 and not any("Broadcast" in plan for plan in step_plans)
 
 
+@pytest.mark.parametrize("limit", [2**14, 2**28])
+def test_articles_get_their_means_without_the_learned_vectors_passing_the_driver(
+    spark, small, tmp_path, settings, monkeypatch, limit
+):
+    frame, fetched = type(spark.range(0)), set()
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: fetched.update(rows.columns) or to_arrow(rows))
+    settings({BROADCAST_SETTING: limit})
+    discovered = discovery.discover_topics(spark, small.folder, passes=1, output=str(tmp_path))
+    assert fetched and "vector" not in fetched
+
+    words = saved_words(spark, tmp_path)
+    assert sum(vector.nbytes for vector in words.values()) > 2**14
+    expected = [(*article.key, mean_of(article.lemmas, words, 16)) for article in small.articles]
+    assert_rows(discovered.drop("cluster"), expected)
+
+
 def assert_themes_gather_articles_of_the_same_topic(rows, learnable):
     clusters = {(row.source, row.record_id): row.cluster for row in rows}
 

@@ -23,7 +23,7 @@ from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.operators.ranking import check_count, top_per_group
 from topicloom.operators.rounds import Agenda, Rounds
 from topicloom.operators.similarity import Anchors
-from topicloom.operators.word_tables import WordVectors
+from topicloom.operators.word_tables import LearnedVectors, WordVectors
 from topicloom.sources.files import literal_rows
 from topicloom.sources.scratch import checkpointed
 
@@ -45,7 +45,7 @@ _Step = Callable[[int, DataFrame | None], DataFrame]
 
 def as_word_vectors(model: DataFrame, vector_size: int = 1) -> WordVectors:
     """A learned model, ready to average over documents. ``vector_size`` matters only if it has no words."""
-    return WordVectors(model.withColumnRenamed("lemma", "word"), vector_size)
+    return LearnedVectors(model.withColumnRenamed("lemma", "word"), vector_size)
 
 
 def learn_word_vectors(

@@ -16,6 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from topicloom.models.arrays import count_per_list, from_matrix, list_lengths, r
 from topicloom.models.batches import MeanBatch
 from topicloom.operators.distribution import fetch_if_small, join_salted, max_broadcast_bytes, max_broadcast_rows
 from topicloom.operators.points import Points
-from topicloom.sources.scratch import bucketed, checkpointed
+from topicloom.sources.filesystem import Location, open_in_task
+from topicloom.sources.scratch import bucketed, checkpointed, scratch_folder
 
 _MAX_LITERAL_WORDS = 2_000
 
@@ -162,6 +164,10 @@ def _matrix_rows(tokens: pa.Array, words: pa.Array) -> pa.Array:
     return regroup(pc.index_in(tokens.flatten(), words), list_lengths(tokens))
 
 
+def _words_and_matrix(rows: pa.Table, width: int) -> dict[str, pa.Array | np.ndarray]:
+    return {"words": rows["word"].combine_chunks(), "matrix": to_matrix(rows["vector"].combine_chunks(), width)}
+
+
 class WordVectors:
     """Averages word vectors, given as a table of unique ``word`` and its ``vector``.
 
@@ -192,9 +198,10 @@ class WordVectors:
         self._splitting = threading.Lock()
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:
-        fetched = rows.toArrow()
-        words, matrix = fetched["word"].combine_chunks(), to_matrix(fetched["vector"].combine_chunks(), self.width)
-        return rows.sparkSession.sparkContext.broadcast({"words": words, "matrix": matrix})
+        return rows.sparkSession.sparkContext.broadcast(_words_and_matrix(rows.toArrow(), self.width))
+
+    def _words_of(self, shared: Broadcast) -> DataFrame:
+        return self.table.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]}))
 
     def average(self, documents: DataFrame, tokens: str) -> DataFrame:
         """Add ``n_known`` and ``vector``, the mean over the column ``tokens`` in double precision.
@@ -246,7 +253,7 @@ class WordVectors:
         short = self.table.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES).select("word")
         ranked = short.join(used, "word", "left").orderBy(F.desc_nulls_last("count"), F.length("word"), "word")
         shared = self._broadcast(self.table.join(F.broadcast(ranked.limit(self._n_common)), "word", "left_semi"))
-        common = self.table.sparkSession.createDataFrame(pa.table({"word": shared.value["words"]}))
+        common = self._words_of(shared)
         filtered = self._entry_bytes - _MAX_COMMON_WORD_BYTES >= _MIN_FILTERED_VECTOR_BYTES
         return shared, _StoredWords(self.table.join(F.broadcast(common), "word", "left_anti"), self._size, filtered)
 
@@ -291,3 +298,34 @@ class WordVectors:
             return rows.repartitionById(n_blocks, block).groupBy(block)
 
         return by("_block", blocks).cogroup(by("_asker", answers)).applyInArrow(average_block, schema)
+
+
+class _VectorFolder:
+    """The ``words`` and the ``matrix`` of a Parquet folder, which a worker reads when it first asks for either."""
+
+    def __init__(self, path: str, uri: str, width: int):
+        self.path, self._uri, self._width = path, uri, width
+
+    def __getitem__(self, part: str) -> pa.Array | np.ndarray:
+        return self._loaded[part]
+
+    @cached_property
+    def _loaded(self) -> dict[str, pa.Array | np.ndarray]:
+        filesystem, path = open_in_task(self._uri)
+        return _words_and_matrix(pq.read_table(path, filesystem=filesystem, use_threads=False), self._width)
+
+
+class LearnedVectors(WordVectors):
+    """Word vectors whose table grows with a corpus, and therefore never passes the driver.
+
+    Tasks write the vectors that all workers need to shared storage, and only the folder's name is broadcast.
+    """
+
+    def _broadcast(self, rows: DataFrame) -> Broadcast:
+        spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/vectors"
+        # The session's own codec may be one that Arrow cannot read.
+        rows.write.parquet(folder, compression="snappy")
+        return spark.sparkContext.broadcast(_VectorFolder(folder, Location(spark, folder).uri, self.width))
+
+    def _words_of(self, shared: Broadcast) -> DataFrame:
+        return self.table.sparkSession.read.schema("word string").parquet(shared.value.path)
