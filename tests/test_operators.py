@@ -5,13 +5,15 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import backward
 from tests.comparing import assert_rows, fetch, physical_plan
+from topicloom.models.arrays import from_matrix, to_matrix
 from topicloom.models.network import Network
-from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, trends, word2vec
+from topicloom.operators import clustering, corpus, evaluation, examples, kmeans, training, trends, word2vec
 from topicloom.operators.catalog import Catalog
 from topicloom.operators.distribution import concurrently
 from topicloom.operators.points import Points
@@ -174,6 +176,21 @@ def test_the_way_of_large_training_sets_gives_the_same_weights_up_to_rounding(sp
     assert 0 < np.abs(weights() - direct).max() < 1e-5
 
 
+def test_arrow_batches_are_converted_once_and_their_sizes_change_neither_weights_nor_log(monkeypatch):
+    rng, converted = np.random.default_rng(0), []
+    features, labels = from_matrix(rng.normal(size=(203, 40)).astype(np.float32)), rng.integers(3, size=203)
+    rows, schedule = pa.record_batch({"features": features, "label": labels}), Schedule(batch_size=8, channels=4)
+    monkeypatch.setattr(training, "to_matrix", lambda own, width: converted.append(len(own)) or to_matrix(own, width))
+
+    def descend(*batches):
+        return training._descend(schedule.fresh_network(40, 3), batches, 40, schedule, np.random.default_rng(1), True)
+
+    (whole, log), (pieced, pieced_log) = descend(rows), descend(rows[:3], rows[3:5], rows[5:101], rows[101:])
+    assert [size for size, _, _ in log] == [8] * 9 + [3] + [8] * 16
+    assert log == pieced_log and (whole.weights == pieced.weights).all()
+    assert converted == [203, 3, 2, 96, 102]
+
+
 def test_trainings_share_shards_that_are_tied_to_no_executor(spark):
     def cached():
         return set(spark.sparkContext._jsc.getPersistentRDDs())
